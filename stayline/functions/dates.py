@@ -67,9 +67,15 @@ def month_label(day: str) -> str:
     return f"substr(string({day}), 1, 7)"
 
 
-def span(start: str, end: str, unit: str) -> str:
-    """The time between two dates or timestamps in fractional units; every day has 24 hours."""
+def seconds_between(start: str, end: str, whole_days: bool) -> str:
+    """The time between two dates, or else timestamps, in seconds; every day has 24 hours."""
+    if whole_days:
+        return f"(datediff({end}, {start}) * {SECONDS_PER_UNIT['days']}D)"
+    return f"(timestampdiff(MICROSECOND, cast({start} AS timestamp_ntz), cast({end} AS timestamp_ntz)) / 1e6D)"
+
+
+def in_unit(seconds: str, unit: str) -> str:
+    """Seconds as a fractional number of days, hours, minutes or seconds."""
     if unit not in SECONDS_PER_UNIT:
         raise ValueError(f"unknown unit {unit!r}; use one of {', '.join(SECONDS_PER_UNIT)}")
-    micros = f"timestampdiff(MICROSECOND, cast({start} AS timestamp_ntz), cast({end} AS timestamp_ntz))"
-    return f"({micros} / {SECONDS_PER_UNIT[unit]}e6D)"
+    return f"({seconds} / {SECONDS_PER_UNIT[unit]})"

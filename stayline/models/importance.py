@@ -13,7 +13,6 @@ from stayline.operators.curves import roc_area
 from stayline.operators.frames import aggregate
 from stayline.operators.metrics import class_ratios
 from stayline.operators.ordering import with_shuffled_position
-from stayline.operators.quantiles import approximate_quantiles
 from stayline.runtime import concurrent_map, materialize
 from stayline.schemas import LABEL
 from stayline.sources.tables import small_table
@@ -74,7 +73,7 @@ def morris_sensitivity(
     if levels < 2 or levels % 2:
         raise ValueError("the number of levels must be even")
     values = examples.selectExpr("posexplode(features) AS (place, value)")
-    ends = aggregate(values, ["place"], {"ends": approximate_quantiles("value", (0.0, 0.01, 0.99, 1.0))})
+    ends = aggregate(values, ["place"], {"ends": "percentile_approx(value, array(0, 0.01, 0.99, 1), 1000)"})
     ranges = [(low, high) if low < high else (least, most) for _, (least, low, high, most) in sorted(ends.collect())]
     grid = [[low + (high - low) * level / (levels - 1) for level in range(levels)] for low, high in ranges]
 

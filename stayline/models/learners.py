@@ -27,8 +27,8 @@ from stayline.schemas import LABEL
 
 PREDICTED_CLASS = "int(prob_churn > 0.5)"
 
-_EXAMPLES_PER_TASK = 20_000
-_MOST_TASKS_PER_CORE = 4
+_FEWEST_EXAMPLES_PER_TASK = 20_000
+_MOST_EXAMPLES_PER_TASK = 500_000
 _COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "predictionCol": "_class"}
 
 # Declares both classes, so that a training set which happens to hold one still gives two probabilities.
@@ -45,7 +45,7 @@ def settle(examples: DataFrame, key: str) -> DataFrame:
     if not rows:
         raise ValueError("there are no examples to train on")
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(rows / _EXAMPLES_PER_TASK), _MOST_TASKS_PER_CORE * cores)
+    tasks = math.ceil(max(rows / _MOST_EXAMPLES_PER_TASK, min(cores, rows / _FEWEST_EXAMPLES_PER_TASK)))
     return materialize(examples.repartition(tasks, key).sortWithinPartitions(key))
 
 

@@ -75,10 +75,11 @@ def with_calendar_labels(df: DataFrame, column: str) -> DataFrame:
 
 def with_spans(df: DataFrame, start: str, end: str, units: Mapping[str, str]) -> DataFrame:
     """Add the time from ``start`` to ``end``; ``units`` maps each new column to its unit."""
-    ends = [quote(name) if column_type(df, name).startswith("timestamp") else day_of(df, name) for name in (start, end)]
-    moments = with_columns(df, dict(zip(("_start", "_end"), ends)))
-    spans = {name: dates.span("_start", "_end", unit) for name, unit in units.items()}
-    return with_columns(moments, spans).drop("_start", "_end")
+    timed = [name for name in (start, end) if column_type(df, name).startswith("timestamp")]
+    ends = (quote(name) if name in timed else day_of(df, name) for name in (start, end))
+    measured = with_columns(df, {"_seconds": dates.seconds_between(*ends, whole_days=not timed)})
+    spans = {name: dates.in_unit("_seconds", unit) for name, unit in units.items()}
+    return with_columns(measured, spans).drop("_seconds")
 
 
 def check_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from stayline.functions.numeric import combine, natural_log
 from stayline.functions.sql import literal, named, quote, translate
 from stayline.operators.frames import FLOATING_TYPES, column_type, require_columns, with_columns
 
-CAST_TYPES = {"str": "string", "int": "bigint", "float": "double"}
+CAST_TYPES = {"str": "string", "int": "bigint", "float": "double", "float32": "float"}
 
 
 def present(df: DataFrame, column: str) -> str:
@@ -66,7 +66,7 @@ def replace_where(df: DataFrame, column: str, condition: str, replacement: Colum
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
-    """Convert columns to 'str', 'int' (cutting off fractions) or 'float'; null stays null.
+    """Convert columns to 'str', 'int' (cutting off fractions), 'float' or 'float32'; null stays null.
 
     A value that cannot be converted fails the job, or becomes null unless ``strict``.
     """

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayline.functions.numeric import finite
-from stayline.functions.sql import quote
-from stayline.operators.frames import aggregate
+from stayline.functions.sql import literal, quote
+from stayline.operators.frames import SKETCH_LANE, aggregate
 from stayline.operators.ordering import cut_into_ranges, with_group_sum, with_running_sums
-from stayline.operators.quantiles import approximate_quantiles
 
 # A threshold's negatives lose against the positives above it, and half against those beside them.
 _PAIRS_WON = "negatives * (tp - positives / 2)"
 _AREA = f"try_divide(sum({_PAIRS_WON}), double(sum(positives)) * sum(negatives))"
 
-_POINTS_PER_CLASS = 1000
+_POINTS_PER_SKETCH = 1000
+_SKETCH_ACCURACY = 4000
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -55,32 +55,27 @@ def precision_recall_curve(df: DataFrame, label: str, score: str, by: Sequence[s
 def approximate_roc_area(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's class sizes and ``auc_estimate``, from one scan that shuffles only sketches.
 
-    Each class is stood in for by 1,000 evenly spaced quantiles of its scores. That moves either
-    distribution function by under 0.001, and so the area by under 0.002, however the scores crowd.
+    The scores behind each sketch are stood in for by 1,000 evenly spaced quantiles. That moves either
+    class's distribution function by under 0.001, and so the area by under 0.002, however the scores crowd.
     """
-    probabilities = [(index + 0.5) / _POINTS_PER_CLASS for index in range(_POINTS_PER_CLASS)]
-    classes = aggregate(
-        _scored(df, label, score, by),
-        [*by, "outcome"],
-        {"size": "count(*)", "points": approximate_quantiles("threshold", probabilities)},
+    probabilities = literal([(index + 0.5) / _POINTS_PER_SKETCH for index in range(_POINTS_PER_SKETCH)])
+    sketches = aggregate(
+        _scored(df, label, score, by).selectExpr("*", f"{SKETCH_LANE} AS lane"),
+        [*by, "outcome", "lane"],
+        {"size": "count(*)", "points": f"percentile_approx(threshold, {probabilities}, {_SKETCH_ACCURACY})"},
     )
     points = aggregate(
-        classes.selectExpr(*map(quote, by), "outcome", "size", "explode(points) AS threshold"),
+        sketches.selectExpr(*map(quote, by), "outcome", "size", "explode(points) AS threshold"),
         [*by, "threshold"],
-        {
-            "positives": "count_if(outcome = 1)",
-            "negatives": "count_if(outcome = 0)",
-            "positive_rows": "max(IF(outcome = 1, size, 0))",
-            "negative_rows": "max(IF(outcome = 0, size, 0))",
-        },
+        {"positives": "sum(IF(outcome = 1, size, 0))", "negatives": "sum(IF(outcome = 0, size, 0))"},
     )
     groups = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
     return aggregate(
         points.selectExpr("*", f"sum(positives) OVER ({groups} ORDER BY threshold DESC) AS tp"),
         by,
         {
-            "positive_rows": "max(positive_rows)",
-            "negative_rows": "max(negative_rows)",
+            "positive_rows": f"sum(positives) DIV {_POINTS_PER_SKETCH}",
+            "negative_rows": f"sum(negatives) DIV {_POINTS_PER_SKETCH}",
             "auc_estimate": _AREA,
         },
     )

@@ -13,6 +13,11 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 FLOATING_TYPES = ("float", "double")
 NUMERIC_TYPES = (*INTEGER_TYPES, *FLOATING_TYPES)
 
+# Grouping by this as well merges sketches in two levels, so that no task gets one from every input split.
+SKETCH_LANE = "pmod(spark_partition_id() DIV 16, 256)"
+
+_MOST_SIDE_BY_SIDE = 14
+
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     """Refuse names that the table lacks, before any job starts."""
@@ -54,18 +59,13 @@ def column_statistics(
 ) -> DataFrame:
     """The same statistics of many columns from one aggregation, as a row per group and ``column_name``.
 
-    ``values`` maps names to expressions. ``statistics`` maps output names to aggregates in which ``{}``
-    or ``{0}`` stands for the value.
+    ``values`` maps names to expressions of one type. ``statistics`` maps output names to aggregates that
+    skip nulls, in which ``{}`` or ``{0}`` stands for the value. A few columns are aggregated side by side,
+    which is fastest per row. Many would be too wide for whole-stage code generation, so they are
+    stacked into one column first.
     """
-    slots = {name: f"_value{index}" for index, name in enumerate(values)}
-    projected = df.selectExpr(*map(quote, by), *named({slots[name]: value for name, value in values.items()}))
-
-    def figures(name: str) -> str:
-        results = {output: template.format(slots[name]) for output, template in statistics.items()}
-        return f"struct({', '.join(named({'column_name': literal(name), **results}))})"
-
-    wide = aggregate(projected, by, {"_figures": f"array({', '.join(map(figures, values))})"})
-    return wide.selectExpr(*map(quote, by), "inline(_figures)")
+    statistics_of = _statistics_side_by_side if len(values) <= _MOST_SIDE_BY_SIDE else _statistics_stacked
+    return statistics_of(df, values, statistics, by)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,3 +80,30 @@ def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], Dat
         return report(tables[name]).selectExpr(f"{literal(name)} AS table_name", "*")
 
     return union_all(concurrent_map(next(iter(tables.values())).sparkSession, titled, tables))
+
+
+def _statistics_side_by_side(
+    df: DataFrame, values: Mapping[str, str], statistics: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    slots = {name: f"_value{index}" for index, name in enumerate(values)}
+    projected = df.selectExpr(*map(quote, by), *named({slots[name]: value for name, value in values.items()}))
+
+    def figures(name: str) -> str:
+        results = {output: template.format(slots[name]) for output, template in statistics.items()}
+        return f"struct({', '.join(named({'column_name': literal(name), **results}))})"
+
+    wide = aggregate(projected, by, {"_figures": f"array({', '.join(map(figures, values))})"})
+    return wide.selectExpr(*map(quote, by), "inline(_figures)")
+
+
+def _statistics_stacked(
+    df: DataFrame, values: Mapping[str, str], statistics: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    cells = df.selectExpr(*map(quote, by), f"posexplode(array({', '.join(values.values())})) AS (_place, _value)")
+    if not by:
+        # A null per column keeps that column in the result when the table is empty.
+        cells = union_all([cells, df.sparkSession.sql(f"SELECT explode(sequence(0, {len(values) - 1})) AS _place")])
+    results = {output: template.format("_value") for output, template in statistics.items()}
+    return aggregate(cells, [*by, "_place"], results).selectExpr(
+        *map(quote, by), f"{literal(list(values))}[_place] AS column_name", *map(quote, statistics)
+    )

@@ -62,9 +62,6 @@ class Summary:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
-        # Spark copies its input once per distinct count, so the rows are condensed before that.
-        if len(self._distinct_columns) > 1 and self._mergeable:
-            return self.from_partials(self.partials(rows))
         return self._aggregate(rows, STATISTICS)
 
     def of_stream(self, rows: DataFrame) -> DataFrame:
@@ -80,14 +77,15 @@ class Summary:
 
         Columns that are counted distinctly become part of the grouping, which keeps those counts exact.
         """
-        if not self._mergeable:
+        if any(statistic not in _MERGEABLE for statistic, _ in self.outputs.values()):
             raise ValueError(f"only {', '.join(_MERGEABLE)} can be merged from parts")
         parts = {
             f"{column}__{part}": _PARTIALS[part].format(quote(column))
             for statistic, column in self.outputs.values()
             for part in _MERGEABLE[statistic][0]
         }
-        return aggregate(self._keyed(rows), [self.key, *self._distinct_columns], parts or {"_rows": "count(*)"})
+        distinct = sorted({column for statistic, column in self.outputs.values() if statistic == "nunique"})
+        return aggregate(self._keyed(rows), [self.key, *distinct], parts or {"_rows": "count(*)"})
 
     def from_partials(self, partials: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
         """One row per key from any number of ``partials``, with ``extra`` aggregates at the end."""
@@ -97,26 +95,15 @@ class Summary:
             )
             for name, (statistic, column) in self.outputs.items()
         }
-        if len(self._distinct_columns) > 1:
-            # One shuffle by key then serves all stages of the distinct counts.
-            partials = partials.repartition(self.key)
         return aggregate(partials, [self.key], {**merged, **(extra or {})})
 
-    @property
-    def _distinct_columns(self) -> list[str]:
-        return sorted({column for statistic, column in self.outputs.values() if statistic == "nunique"})
-
-    @property
-    def _mergeable(self) -> bool:
-        return all(statistic in _MERGEABLE for statistic, _ in self.outputs.values())
-
     def _keyed(self, rows: DataFrame) -> DataFrame:
         rows = self.prepare(rows)
         require_columns(rows, [self.key, *(column for _, column in self.outputs.values())])
         return rows.where(f"{quote(self.key)} IS NOT NULL")
 
     def _aggregate(self, rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
-        results = {name: templates[statistic].format(quote(column)) for name, (statistic, column) in self.outputs.items()}
+        results = {name: templates[kind].format(quote(column)) for name, (kind, column) in self.outputs.items()}
         return aggregate(self._keyed(rows), [self.key], results)
 
 
@@ -130,6 +117,12 @@ def summarize(df: DataFrame, key: str, statistics: Mapping[str, Sequence[str]])
 
 
 def summarize_all(df: DataFrame, key: str, statistic: str = "mean") -> DataFrame:
-    """Per key, one statistic of every numeric column, under the column's own name."""
-    outputs = {column: (statistic, column) for column in columns_of_type(df, NUMERIC_TYPES, exclude=[key])}
-    return Summary(key, outputs).of(df)
+    """Per key, one statistic of every numeric column, under the column's own name.
+
+    The mean, minimum and maximum also cover date columns; a mean date is the day in which the mean falls.
+    """
+    dates = columns_of_type(df, ["date"], exclude=[key]) if statistic in ("mean", "min", "max") else []
+    numbers = with_columns(df, {name: f"unix_date({quote(name)})" for name in dates})
+    outputs = {column: (statistic, column) for column in columns_of_type(numbers, NUMERIC_TYPES, exclude=[key])}
+    as_dates = {name: f"date_from_unix_date(int(floor({quote(name)})))" for name in dates}
+    return with_columns(Summary(key, outputs).of(numbers), as_dates)

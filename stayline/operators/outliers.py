@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stayline.functions.numeric import finite
 from stayline.functions.sql import literal, quote
 from stayline.operators.frames import NUMERIC_TYPES, columns_of_type, require_columns
-from stayline.operators.quantiles import approximate_quantiles, exact_quantiles
+from stayline.operators.quantiles import distributions
 
 QUARTILES = (0.25, 0.75)
 WHISKER = 1.5
@@ -39,34 +39,20 @@ class Step(NamedTuple):
     fence: Fence
 
 
-def remove_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep the rows inside every column's fence, by default of all numeric columns.
+def remove_outliers(
+    df: DataFrame, columns: Sequence[str] | None = None, tolerance: float = 0.0
+) -> tuple[DataFrame, list[Step]]:
+    """The rows inside every column's fence, by default of all numeric columns, and the steps that led there.
 
-    Each fence comes from the exact quartiles of the rows still left, so column order matters. The
-    steps only add filters: each scan reads the columns judged so far, and no row is shuffled.
+    Each fence comes from the quartiles of the rows still left, so column order matters. They are exact
+    unless a rank ``tolerance`` is given. The steps only add filters: each scan reads the columns judged
+    so far, and no row is shuffled.
     """
-    for column in _checked(df, columns):
-        df = Fence.around(*exact_quantiles(df, [column], QUARTILES)[column]).keep(df, column)
-    return df
-
-
-def remove_outliers_approximately(
-    df: DataFrame, columns: Sequence[str] | None = None
-) -> tuple[DataFrame, list[Step]]:
-    """``remove_outliers`` with sketched quartiles, at exactly one scan per column. Also returns the steps."""
+    columns = columns_of_type(df, NUMERIC_TYPES) if columns is None else columns
+    require_columns(df, columns)
     steps = []
-    for column in _checked(df, columns):
-        [(rows, quartiles)] = df.selectExpr(
-            "count(*)", approximate_quantiles(finite(quote(column)), QUARTILES)
-        ).collect()
-        fence = Fence.around(*quartiles) if quartiles else Fence()
-        steps.append(Step(column, rows, fence))
-        df = fence.keep(df, column)
+    for column in columns:
+        found = distributions(df, {"values": finite(quote(column)), "rows": "0D"}, QUARTILES, tolerance)
+        steps.append(Step(column, found["rows"].size, Fence.around(*found["values"].quantiles)))
+        df = steps[-1].fence.keep(df, column)
     return df, steps
-
-
-def _checked(df: DataFrame, columns: Sequence[str] | None) -> Sequence[str]:
-    if columns is None:
-        return columns_of_type(df, NUMERIC_TYPES)
-    require_columns(df, columns)
-    return columns

@@ -17,15 +17,17 @@ from stayline.operators.frames import (
     FLOATING_TYPES,
     INTEGER_TYPES,
     NUMERIC_TYPES,
+    SKETCH_LANE,
     aggregate,
     column_statistics,
     column_type,
     columns_of_type,
     require_columns,
     unpivot,
+    with_columns,
 )
 from stayline.operators.ordering import with_position
-from stayline.operators.quantiles import approximate_quantiles, exact_quantiles
+from stayline.operators.quantiles import distributions
 from stayline.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -69,37 +71,28 @@ def missing_shares(df: DataFrame, decimals: int = 2) -> DataFrame:
     """Per column, the number and fraction of values that are null or NaN."""
     counts = column_statistics(
         df,
-        {name: present(df, name) for name in df.columns},
-        {"row_count": "count(*)", "missing_count": "count(*) - count({})"},
+        {name: f"{present(df, name)} IS NULL" for name in df.columns},
+        {"row_count": "count({})", "missing_count": "count_if({})"},
     )
     return counts.selectExpr("*", f"bround(try_divide(missing_count, row_count), {decimals}) AS missing_share")
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, decimals: int = 2) -> DataFrame:
-    """Per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
+    """Per numeric column: count, mean, sample deviation, extremes and exact quartiles, to so many decimals."""
     columns = columns_of_type(df, NUMERIC_TYPES) if columns is None else columns
-    found = exact_quantiles(df, columns, list(QUARTILES.values()))
-    quartiles = {
-        name: f"double({translate('column_name', {column: found[column][index] for column in columns})})"
-        for index, name in enumerate(QUARTILES)
-    }
-    figures = {"mean": "mean", "std": "std", "min": "min", **quartiles, "max": "max"}
-    return column_statistics(df, finite_columns(df, columns), MOMENTS).selectExpr(
-        "column_name", "value_count", *(f"bround({value}, {decimals}) AS {name}" for name, value in figures.items())
-    )
+    described = describe_values(df, finite_columns(df, columns))
+    figures = columns_of_type(described, FLOATING_TYPES)
+    return with_columns(described, {name: f"bround({name}, {decimals})" for name in figures})
 
 
-def describe_approximately(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Per named expression: exact count, mean and extremes, and sketched quartiles, from one scan."""
-    sketch = {"quartiles": approximate_quantiles("{}", list(QUARTILES.values()))}
-    return column_statistics(df, values, MOMENTS | sketch).selectExpr(
-        "column_name",
-        "value_count",
-        "mean",
-        "min",
-        *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
-        "max",
+def describe_values(df: DataFrame, values: Mapping[str, str], tolerance: float = 0.0) -> DataFrame:
+    """``describe`` for named expressions, at full precision and with a rank ``tolerance`` for the quartiles."""
+    rows = (
+        (name, found.size, found.mean, found.std, found.low, *found.quantiles, found.high)
+        for name, found in distributions(df, values, list(QUARTILES.values()), tolerance).items()
     )
+    figures = dict.fromkeys(("mean", "std", "min", *QUARTILES, "max"), "double")
+    return small_table(df.sparkSession, rows, {"column_name": "string", "value_count": "bigint", **figures})
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -205,11 +198,12 @@ def monthly_counts(df: DataFrame, key: str, date_column: str | None) -> DataFram
 def monthly_estimates(df: DataFrame, key: str, date_column: str) -> DataFrame:
     """Rows and estimated distinct keys per month, and for the whole table as month 'all'.
 
-    Only sketches are shuffled, and the overall figure is the union of the monthly ones.
+    Only sketches are shuffled, and the overall figure is the union of the monthly ones. A sketch holds
+    the smallest hashes of the keys, so neither repeats nor the order of the rows change an estimate.
     """
     months = aggregate(
-        df.selectExpr(f"trunc({day_of(df, date_column)}, 'month') AS first_day", quote(key)),
-        ["first_day"],
+        df.selectExpr(f"trunc({day_of(df, date_column)}, 'month') AS first_day", quote(key), f"{SKETCH_LANE} AS lane"),
+        ["first_day", "lane"],
         {"row_count": "count(*)", "sketch": f"theta_sketch_agg({quote(key)}, {_SKETCH_BITS})"},
     )
     scopes = months.selectExpr(f"explode(array({month_label('first_day')}, 'all')) AS month", "row_count", "sketch")

@@ -1,63 +1,75 @@
-"""Exact quantiles without sorting the table or holding a column's values in one place.
+"""Quantiles and moments without sorting the table or holding a column's values in one place.
 
-Spark's ``percentile`` gathers every distinct value in a single task. Here a scan builds a histogram of
-bounded size with each bin's count and extremes. A wanted rank lies in one bin: if that holds a single
-value the search is over, else the next scan divides only this bin. Small whole numbers take one
-scan and other values two or three, and only bins are ever shuffled.
+Spark's ``percentile`` gathers every distinct value in a single task, and ``percentile_approx`` every
+partition's sketch. Here a scan builds a histogram of bounded size with each bin's count and extremes. A
+wanted rank lies in one bin: if that holds a single value, or few enough rows for the tolerance, the search
+is over, else the next scan divides only this bin. Small whole numbers take one scan and other values two
+or three. Only bins are ever shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stayline.functions.numeric import finite
-from stayline.functions.sql import literal, quote
-from stayline.operators.frames import aggregate, require_columns, unpivot
+from stayline.functions.sql import literal, named
+from stayline.operators.frames import aggregate, unpivot
 
-# ``percentile_approx`` misses a rank by about one part in this many.
-SKETCH_ACCURACY = 5000
+# A rank error that makes no difference to a report or a fence, as a share of the rows.
+COARSE = 0.0005
 
-_UNIT_BINS = 1024
-_BINS_PER_DOUBLING = 32
-_BINS_PER_DIVISION = 2048
+_BINS_PER_DIVISION = 1024
+
+
+class Distribution(NamedTuple):
+    """A column's values in figures. ``std`` is the sample deviation."""
+
+    quantiles: Sequence[float | None]
+    size: int = 0
+    mean: float | None = None
+    std: float | None = None
+    low: float | None = None
+    high: float | None = None
 
 
 class _Stretch(NamedTuple):
-    """A column's finite values from ``low`` to ``high``, with the number of smaller ones."""
+    """A column's values from ``low`` to ``high``, with their number and that of the smaller ones."""
 
     column: str
     low: float = -math.inf
     high: float = math.inf
+    size: int = 0
     smaller: int = 0
 
+    def value_at(self, rank: int) -> float:
+        return self.low + (self.high - self.low) * (rank - self.smaller) / self.size
+
 
 class _Bin(NamedTuple):
     low: float
     high: float
     size: int
+    mean: float
+    variance: float
 
 
-def approximate_quantiles(value: str, probabilities: Sequence[float]) -> str:
-    """An aggregate expression for quantiles from a mergeable sketch, in a single scan."""
-    return f"percentile_approx({value}, {literal(list(probabilities))}, {SKETCH_ACCURACY})"
-
-
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Quantiles of each column's finite values; None for a column without any.
+def distributions(
+    df: DataFrame, values: Mapping[str, str], probabilities: Sequence[float], tolerance: float = 0.0
+) -> dict[str, Distribution]:
+    """The distribution of each named expression, which must give finite doubles or null.
 
-    Quantile p lies at position p*(n-1) of the sorted values and is interpolated linearly.
+    Quantile p lies at position p*(n-1) of the sorted values and is interpolated linearly. With a
+    ``tolerance`` it may be off by that share of the ranks, and never by more. The moments are exact.
     """
-    require_columns(df, columns)
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("probabilities must lie between 0 and 1")
-    histograms = _histograms(df, [_Stretch(column) for column in columns])
-    sizes = {stretch.column: sum(bin.size for bin in bins) for stretch, bins in histograms.items()}
-    positions = {column: [p * (size - 1) for p in probabilities] for column, size in sizes.items()}
+    columns = {name: f"value{index}" for index, name in enumerate(values)}
+    df = df.selectExpr(*named({columns[name]: value for name, value in values.items()}))
+    histograms = _histograms(df, [_Stretch(column) for column in columns.values()])
+    found = {stretch.column: _pool(bins) for stretch, bins in histograms.items()}
+    positions = {column: [p * (found[column].size - 1) for p in probabilities] for column in found}
     searches = {
         (column, side(position)): _Stretch(column)
         for column in positions
@@ -65,52 +77,69 @@ def exact_quantiles(
         for side in (math.floor, math.ceil)
     }
 
-    values = {}
+    at_rank = {}
     while searches:
-        narrowed = {target: _narrow(stretch, histograms[stretch], target[1]) for target, stretch in searches.items()}
-        values.update({target: found.low for target, found in narrowed.items() if found.low == found.high})
-        searches = {target: found for target, found in narrowed.items() if target not in values}
+        for column, rank in list(searches):
+            wide = searches[column, rank]
+            searches[column, rank] = stretch = _narrow(wide, histograms[wide], rank)
+            if stretch.low == stretch.high or stretch.size <= tolerance * found[column].size:
+                at_rank[column, rank] = searches.pop((column, rank)).value_at(rank)
         if searches:
             histograms = _histograms(df, sorted(set(searches.values())))
 
     def interpolate(column: str, position: float) -> float:
-        below, above = values[column, math.floor(position)], values[column, math.ceil(position)]
-        return below if below == above else below + (above - below) * (position % 1)
+        below, above = at_rank[column, math.floor(position)], at_rank[column, math.ceil(position)]
+        return below + (above - below) * (position % 1)
 
-    found = {column: [interpolate(column, position) for position in positions[column]] for column in positions}
-    return {column: found.get(column, [None] * len(probabilities)) for column in columns}
+    for column in found:
+        found[column] = found[column]._replace(quantiles=[interpolate(column, at) for at in positions[column]])
+    return {name: found.get(column, Distribution([None] * len(probabilities))) for name, column in columns.items()}
+
+
+def _pool(bins: Sequence[_Bin]) -> Distribution:
+    size = sum(part.size for part in bins)
+    mean = math.fsum(part.size / size * part.mean for part in bins)
+    squares = math.fsum(part.size * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in bins)
+    std = math.sqrt(squares / (size - 1)) if size > 1 else None
+    return Distribution((), size, mean, std, min(bins).low, max(bins).high)
 
 
 def _narrow(stretch: _Stretch, bins: Sequence[_Bin], rank: int) -> _Stretch:
     smaller = stretch.smaller
-    for low, high, size in sorted(bins):
-        if rank < smaller + size:
-            return _Stretch(stretch.column, low, high, smaller)
-        smaller += size
-    raise RuntimeError(f"the values of {stretch.column} changed between two scans")
+    for part in sorted(bins):
+        if rank < smaller + part.size:
+            return _Stretch(stretch.column, part.low, part.high, part.size, smaller)
+        smaller += part.size
+    raise RuntimeError("the table changed between two scans")
 
 
 def _histograms(df: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, list[_Bin]]:
-    rows = (
-        {"stretch": str(index), "bin": _bin(stretch), "value": f"double({quote(stretch.column)})"}
+    inside = [f"{column} BETWEEN {literal(low)} AND {literal(high)}" for column, low, high, *_ in stretches]
+    if all(math.isfinite(stretch.low) for stretch in stretches):
+        df = df.where(" OR ".join(inside))
+    cells = (
+        {"stretch": str(index), "bin": f"IF({inside[index]}, {_bin(stretch)}, NULL)", "value": stretch.column}
         for index, stretch in enumerate(stretches)
     )
-    bins = aggregate(
-        unpivot(df, rows).where("bin IS NOT NULL"),
-        ["stretch", "bin"],
-        {"low": "min(value)", "high": "max(value)", "size": "count(*)"},
-    )
+    figures = ("min(value)", "max(value)", "count(*)", "avg(value)", "var_pop(value)")
+    bins = aggregate(unpivot(df, cells).where("bin IS NOT NULL"), ["stretch", "bin"], dict(zip(_Bin._fields, figures)))
     histograms = defaultdict(list)
-    for index, _, low, high, size in bins.collect():
-        histograms[stretches[index]].append(_Bin(low, high, size))
+    for index, _, *part in bins.collect():
+        histograms[stretches[index]].append(_Bin(*part))
     return histograms
 
 
 def _bin(stretch: _Stretch) -> str:
-    """A bin number that never falls as the value rises; null outside the stretch."""
-    value = finite(quote(stretch.column))
-    if math.isinf(stretch.low):
-        far = f"{_UNIT_BINS} + floor({_BINS_PER_DOUBLING} * log2(abs({value})))"
-        return f"IF(abs({value}) < {_UNIT_BINS}, floor({value}), bigint(sign({value})) * ({far}))"
-    low, high, width = literal(stretch.low), literal(stretch.high), literal(stretch.high - stretch.low)
-    return f"IF({value} BETWEEN {low} AND {high}, floor(({value} - {low}) / {width} * {_BINS_PER_DIVISION}), NULL)"
+    """A number that only neighbouring values share.
+
+    While the range is unknown, bins are fine near zero, one unit wide up to 1,024, and 32 to a doubling
+    beyond. That makes under 80,000 bins for all doubles there are.
+    """
+    value = stretch.column
+    if math.isfinite(stretch.low):
+        return f"floor(({value} - {literal(stretch.low)}) / {literal(stretch.high - stretch.low)} * {_BINS_PER_DIVISION})"
+    size = f"abs({value})"
+    return (
+        f"int(sign({value})) * CASE WHEN {size} < 16 THEN int({size} * 256) WHEN {size} < 1024 THEN 4096 + int({size}) "
+        f"ELSE 5120 + int(32 * log2({size})) END"
+    )

@@ -1,6 +1,7 @@
 """The load stage: delivered CSV sources into the four raw tables of the feature store."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +30,19 @@ _LOGS = ("transactions", "user_logs")
 
 
 def run_load(spark: SparkSession, sources: Sources, location: str, settings: Settings = Settings()) -> Warehouse:
-    """The load stage on its own. It follows the stored flags; a new store starts with all of them at 1."""
+    """Load the sources with compact column types, and do no more.
+
+    This follows the stored flags; a new store starts with all of them at 1.
+    """
     warehouse = Warehouse(spark, location, rebuild=settings.rebuild)
     if not warehouse.control.exists(FLAGS_TABLE):
         warehouse.set_flags(FLAGS)
-    load_sources(warehouse, sources, settings)
+    load_sources(warehouse, sources, replace(settings, narrow=True))
     return warehouse
 
 
 def load_sources(warehouse: Warehouse, sources: Sources, settings: Settings) -> None:
-    """Store every source that can be read, with narrow integer types, then raise for those that cannot."""
+    """Store every source that can be read, then raise for those that cannot."""
     spark, store = warehouse.spark, warehouse.features
 
     def rows(table: str) -> DataFrame:
@@ -47,7 +51,7 @@ def load_sources(warehouse: Warehouse, sources: Sources, settings: Settings) ->
         if settings.mode == "append" and table in _LOGS:
             intake = Intake(store.read("members"), store.read("train"), settings.window, settings.expiry_limit)
             found = intake.appended(found, sources.read(spark, new))
-        return found if table == "train" else narrow(found)
+        return narrow(found) if settings.narrow and table != "train" else found
 
     def load(table: str) -> str | None:
         try:

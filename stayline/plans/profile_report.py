@@ -18,6 +18,7 @@ from stayline.sources.tables import small_table
 
 _TOP_VALUES = 5
 _EXAMPLES = 5
+_QUARTILE_TOLERANCE = 0.02
 _HISTOGRAM_BINS = 20
 _INTERACTIONS = 6
 _INTERACTION_BINS = 8
@@ -65,7 +66,7 @@ class Profile:
             lambda: profiling.profile_columns(df).collect(),
             lambda: profiling.top_values(df, df.columns, _TOP_VALUES).collect(),
             lambda: df.take(_EXAMPLES),
-            of_numbers(lambda: profiling.describe_approximately(df, profiling.finite_columns(df, numeric))),
+            of_numbers(lambda: profiling.describe_values(df, profiling.finite_columns(df, numeric), _QUARTILE_TOLERANCE)),
             of_numbers(lambda: profiling.histograms(df, numeric, _HISTOGRAM_BINS)),
             of_numbers(lambda: correlations(df, numeric).where("correlation IS NOT NULL"), at_least=2),
         )

@@ -40,8 +40,9 @@ class Settings:
     """The choices that the weekly jobs share.
 
     ``mode`` loads the history alone, the history with the accepted rows of the new period appended, or
-    the new period alone. ``rebuild`` writes tables anew even where finished ones exist.
-    ``strict_dates`` stops at invalid dates instead of reading them as null.
+    the new period alone. ``narrow`` stores the raw integers in the smallest types, for a second pass over
+    the sources. ``rebuild`` writes tables anew even where finished ones exist. ``strict_dates`` stops at
+    invalid dates instead of reading them as null.
     """
 
     mode: str = "history"
@@ -50,6 +51,7 @@ class Settings:
     recipe: Recipe = STANDARD
     learner: BoostedTrees = BoostedTrees()
     search: Search = field(default_factory=Search)
+    narrow: bool = False
     rebuild: bool = False
     strict_dates: bool = False
 

@@ -1,17 +1,20 @@
 """Cleaning, combining and looking up raw rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline import schemas
 from stayline.features.members import UNSTATED_GENDER
+from stayline.features.new_period import with_dates
 from stayline.functions.dates import SECONDS_PER_UNIT
 from stayline.functions.sql import translate
 from stayline.operators import calendar, cleaning, outliers
 from stayline.operators.frames import with_columns
-from stayline.operators.grouping import summarize
+from stayline.operators.grouping import summarize, summarize_all
 from stayline.operators.joins import lookup, merge
+from stayline.operators.quantiles import COARSE
 from stayline.sources.store import Store
 from stayline.sources.tables import read_table, read_tables, small_table
 
@@ -51,15 +54,25 @@ def column_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select(schemas.MEMBER, *operands, *results, *spans)
 
 
+def price_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """What each transaction costs per day, exactly and in whole units; a paid plan of 0 days costs 0."""
+    operands = ("actual_amount_paid", "payment_plan_days")
+    transactions = read_table(spark, folder, "transactions_logs").select(schemas.MEMBER, *operands)
+    divided = cleaning.with_arithmetic(transactions, *operands, {"per_day": "/"})
+    priced = cleaning.replace_values(divided, "per_day", [math.inf, -math.inf], 0.0)
+    return cleaning.cast_columns(priced.selectExpr("*", "per_day AS whole_units"), {"whole_units": "int"})
+
+
 def iqr_outlier_removal(spark: SparkSession, folder: str) -> DataFrame:
     """The log rows that pass the interquartile rule for one listening measure after the other."""
-    return outliers.remove_outliers(read_table(spark, folder, "user_logs"), schemas.LISTENING_MEASURES)
+    kept, _ = outliers.remove_outliers(read_table(spark, folder, "user_logs"), schemas.LISTENING_MEASURES)
+    return kept
 
 
 def iqr_fences_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listening measure's outlier limits from sketched quartiles, and the rows each step leaves."""
+    """Each listening measure's outlier limits from approximate quartiles, and the rows each step leaves."""
     logs = read_table(spark, folder, "user_logs")
-    kept, steps = outliers.remove_outliers_approximately(logs, schemas.LISTENING_MEASURES)
+    kept, steps = outliers.remove_outliers(logs, schemas.LISTENING_MEASURES, COARSE)
     stored = Store.scratch(spark, "outliers").write("user_logs", kept)
     remaining = [*(step.rows_before for step in steps[1:]), stored.count()]
     rows = (
@@ -95,6 +108,11 @@ def member_listening_stats(
     return summarize(logs, schemas.MEMBER, statistics or LISTENING_STATISTICS)
 
 
+def member_payment_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's typical transaction: the mean of every column, the two dates included."""
+    return summarize_all(with_dates(read_table(spark, folder, "transactions_logs")), schemas.MEMBER)
+
+
 def member_lookup(spark: SparkSession, folder: str, member: str | None = None) -> DataFrame:
     """One member's transactions; by default those of the member with the most."""
     transactions = read_table(spark, folder, "transactions_logs")

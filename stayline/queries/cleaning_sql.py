@@ -1,7 +1,7 @@
 """The results of ``cleaning`` in DuckDB SQL."""
 
 from stayline.queries.shared_sql import day, each, finite, log_or_zero
-from stayline.schemas import LISTENING_MEASURES, MEMBERS, SUMMARY_DATES
+from stayline.schemas import LISTENING_MEASURES, MEMBERS, RAW_DATES, SUMMARY_DATES, TRANSACTIONS
 
 _TEXT_DAY = """
     CASE WHEN regexp_full_match(trim(@, ' '), '[0-9]{8}|[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
@@ -32,11 +32,19 @@ COLUMN_ARITHMETIC = f"""
             ({day("membership_expire_date")} - {day("transaction_date")})::DOUBLE AS span
         FROM transactions_logs)"""
 
+PRICE_PER_DAY = """
+    SELECT msno, actual_amount_paid, payment_plan_days,
+        CASE WHEN payment_plan_days <> 0 THEN actual_amount_paid / payment_plan_days
+            WHEN payment_plan_days = 0 AND actual_amount_paid <> 0 THEN 0 END AS per_day,
+        trunc(per_day)::BIGINT AS whole_units
+    FROM transactions_logs"""
+
 _OUTLIER_STEPS = ", ".join(
     f"""step{step} AS MATERIALIZED (
         SELECT * EXCLUDE (q1, q3)
         FROM (
-            SELECT *, quantile_cont({finite(name)}, 0.25) OVER () AS q1, quantile_cont({finite(name)}, 0.75) OVER () AS q3
+            SELECT *, quantile_cont({finite(name)}, 0.25) OVER () AS q1,
+                quantile_cont({finite(name)}, 0.75) OVER () AS q3
             FROM step{step - 1})
         WHERE {finite(name)} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))"""
     for step, name in enumerate(LISTENING_MEASURES, start=1)
@@ -61,6 +69,10 @@ MEMBER_LISTENING_STATS = f"""
     FROM (SELECT *, {day("date")} AS dated, {finite("total_secs")} AS secs FROM user_logs)
     WHERE msno IS NOT NULL GROUP BY msno"""
 
+_MEAN_DAY = f"DATE '1970-01-01' + floor(avg({day('@')} - DATE '1970-01-01'))::INT AS @"
+_MEANS = (each(_MEAN_DAY if name in RAW_DATES else "avg(@) AS @", [name]) for name in TRANSACTIONS if name != "msno")
+MEMBER_PAYMENT_MEANS = f"SELECT msno, {', '.join(_MEANS)} FROM transactions_logs WHERE msno IS NOT NULL GROUP BY msno"
+
 MEMBER_LOOKUP = """
     SELECT * FROM transactions_logs
     WHERE msno = (

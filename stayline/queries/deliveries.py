@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.features.new_period import Intake, date_columns
-from stayline.operators.calendar import check_dates, require_valid
+from stayline.features.new_period import DEFAULT_WINDOW, Intake, date_columns, with_dates
+from stayline.operators.calendar import DateWindow, check_dates, require_valid, within
 from stayline.operators.frames import per_table
 from stayline.operators.narrowing import choose_types, narrow
 from stayline.runtime import concurrent_map, materialize, scratch_folder
@@ -30,6 +30,11 @@ def new_period_transactions_export(spark: SparkSession, folder: str, **rules) ->
     return _export_accepted(spark, folder, "transactions_logs_new", rules)
 
 
+def new_period_window_logs(spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The new listening rows that the drift job measures: all that are dated in the window, ends included."""
+    return with_dates(within(read_table(spark, folder, "user_logs_new"), "date", window))
+
+
 def new_period_filter_counts(spark: SparkSession, folder: str, **rules) -> DataFrame:
     """How many new rows are accepted, and which rule turns the others away."""
     delivered = read_tables(spark, folder, ["user_logs_new", "transactions_logs_new"])

@@ -20,6 +20,9 @@ ACCEPTED_TRANSACTIONS = f"""
 NEW_PERIOD_LOGS_EXPORT = f"SELECT {DATED_LOG_COLUMNS} FROM ({ACCEPTED_LOGS})"
 NEW_PERIOD_TRANSACTIONS_EXPORT = f"SELECT {DATED_TRANSACTION_COLUMNS} FROM ({ACCEPTED_TRANSACTIONS})"
 
+NEW_PERIOD_WINDOW_LOGS = f"""
+    SELECT * FROM (SELECT {DATED_LOG_COLUMNS} FROM user_logs_new) WHERE strftime(date, '%Y-%m') = '2017-03'"""
+
 NEW_PERIOD_FILTER_COUNTS = f"""
     WITH delivered AS (
         SELECT 'user_logs_new' AS table_name, msno, {day("date")} AS dated, TRUE AS plausible FROM user_logs_new

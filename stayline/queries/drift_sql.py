@@ -8,7 +8,7 @@ _SOURCES = (("user_logs", "date", LISTENING_MEASURES), ("transactions_logs", "tr
 _METRICS = (("std", "stddev_samp"), ("mean", "avg"))
 
 OLD_VALUES, NEW_VALUES = (
-    union(cells(table + ending, columns, f"'{table}' AS source, {day(dated)} AS day") for table, dated, columns in _SOURCES)
+    union(cells(name + ending, columns, f"'{name}' AS source, {day(date)} AS day") for name, date, columns in _SOURCES)
     for ending in ("", "_new")
 )
 OLD_SPREADS = f"SELECT source, column_name, stddev_samp(value) AS old_value FROM ({OLD_VALUES}) GROUP BY ALL"

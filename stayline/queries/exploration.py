@@ -13,6 +13,7 @@ from stayline.operators import profiling
 from stayline.operators.calendar import with_calendar_labels
 from stayline.operators.correlation import correlations
 from stayline.operators.frames import NUMERIC_TYPES, aggregate, columns_of_type, per_table, unpivot
+from stayline.operators.quantiles import COARSE
 from stayline.operators.sampling import PLACE_IN_FILE, sample_rows
 from stayline.plans.profile_report import write_reports
 from stayline.queries.deliveries import LARGE_TABLES
@@ -64,12 +65,12 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The listening measures before and after the log transform, with sketched quartiles."""
+    """The listening measures before and after the log transform, with approximate quartiles."""
     logs = read_table(spark, folder, "user_logs")
     values = {}
     for name, value in profiling.finite_columns(logs, schemas.LISTENING_MEASURES).items():
         values.update({f"{name} raw": value, f"{name} log": natural_log(value)})
-    described = profiling.describe_approximately(logs, values)
+    described = profiling.describe_values(logs, values, COARSE).drop("std")
     names = ("split_part(column_name, ' ', 1) AS column_name", "split_part(column_name, ' ', 2) AS scale")
     return described.selectExpr(*names, *described.columns[1:])
 

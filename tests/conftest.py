@@ -3,8 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from stayline.runtime import build_session
+from stayline import schemas
+from stayline.plans.settings import Sources
+from stayline.runtime import build_session, concurrent_map
+from stayline.sources.csv_files import write_csv
 from stayline.sources.store import Store
+from stayline.sources.tables import read_table
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +27,31 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory) -> str:
+    """A folder of small Parquet tables with awkward rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_awkward_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sources(spark, tables, tmp_path_factory) -> Sources:
+    """The same raw tables as delivered CSV."""
+    folder = str(tmp_path_factory.mktemp("delivery"))
+    names = [*schemas.HISTORY_TABLES, *schemas.NEW_PERIOD_TABLES]
+    concurrent_map(spark, lambda name: write_csv(read_table(spark, tables, name), f"{folder}/{name}"), names)
+    return Sources(history=folder, new_period=folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Make small inputs run as large ones do: no broadcasts, and no merging of small shuffle partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
