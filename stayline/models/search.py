@@ -44,6 +44,10 @@ CHALLENGER_SPACE = {
     "min_leaf_rows": (10, 20, 40),
 }
 
+# What the adaptive search assumes: a parameter matters hardly or much, and this share of variance is noise.
+_RELEVANCES = (0.02, 1.0)
+_NOISE = 0.02
+
 # Prediction plus label is 2 for a true positive and 1 for either kind of error.
 _F1_OF_SUMS = ratio_or_zero("2 * count_if({0} = 2)", "sum({0})")
 
@@ -141,26 +145,29 @@ def random_candidates(space: Space, count: int, seed: int = 0) -> list[BoostedTr
 def expected_improvement(done: Sequence[Trial], candidates: Sequence[BoostedTrees], space: Space) -> np.ndarray:
     """How far each candidate is expected to beat the best trial, by a Gaussian process over the settings.
 
-    This is the acquisition rule of Jones, Schonlau and Welch (1998), in units of the trials' spread.
+    Few trials cannot tell which parameters matter, so the expectation is averaged over every choice of
+    them, weighted by how well it explains the results (Snoek, Larochelle and Adams, 2012).
     """
 
     def locate(learners: Sequence[BoostedTrees]) -> np.ndarray:
         places = [[values.index(getattr(learner, name)) for name, values in space.items()] for learner in learners]
         return np.array(places) / [max(len(values) - 1, 1) for values in space.values()]
 
-    def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.exp(-((left[:, None] - right[None]) ** 2).sum(axis=2) / 2)
-
-    known, unknown = locate([trial.learner for trial in done]), locate(candidates)
+    known = locate([trial.learner for trial in done])
+    gaps_within, gaps_across = ((known[:, None] - other[None]) ** 2 for other in (known, locate(candidates)))
     results = np.array([trial.mean_f1 for trial in done])
     results = (results - results.mean()) / (results.std() or 1.0)
-    noise = 0.05 * np.eye(len(done))
-    links = similarity(known, unknown)
-    weights = np.linalg.solve(similarity(known, known) + noise, links)
-    spread = np.sqrt(np.maximum(1 - (links * weights).sum(axis=0), 1e-12))
-    leads = (results @ weights - results.max()) / spread
-    normal = NormalDist()
-    return spread * [lead * normal.cdf(lead) + normal.pdf(lead) for lead in leads]
+    normal, evidence, improvements = NormalDist(), [], []
+    for relevance in itertools.product(_RELEVANCES, repeat=len(space)):
+        # Not ``solve``: in some OpenBLAS builds it deadlocks once the process has forked, as it does for Spark.
+        variances, axes = np.linalg.eigh(np.exp(-gaps_within @ relevance) + _NOISE * np.eye(len(done)))
+        whiten = (axes / np.sqrt(variances)).T
+        seen, links = whiten @ results, whiten @ np.exp(-gaps_across @ relevance)
+        spread = np.sqrt(np.maximum(1 - (links**2).sum(axis=0), 1e-12))
+        leads = (seen @ links - results.max()) / spread
+        improvements.append(spread * [lead * normal.cdf(lead) + normal.pdf(lead) for lead in leads.tolist()])
+        evidence.append(-(seen @ seen + np.log(variances).sum()) / 2)
+    return np.average(improvements, axis=0, weights=np.exp(evidence - np.max(evidence)))
 
 
 def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.new_period import Intake, date_columns
+from stayline.operators.calendar import check_dates, require_valid
 from stayline.operators.frames import per_table
 from stayline.operators.narrowing import narrow
 from stayline.operators.profiling import monthly_counts
@@ -50,7 +51,11 @@ def load_sources(warehouse: Warehouse, sources: Sources, settings: Settings) ->
         found = sources.read(spark, new if settings.mode == "new" else old)
         if settings.mode == "append" and table in _LOGS:
             intake = Intake(store.read("members"), store.read("train"), settings.window, settings.expiry_limit)
-            found = intake.appended(found, sources.read(spark, new))
+            delivered = sources.read(spark, new)
+            if settings.strict_dates:
+                # This mode stores parsed dates, so the feature stages would no longer see invalid ones.
+                require_valid(per_table({old: found, new: delivered}, lambda df: check_dates(df, date_columns(df))))
+            found = intake.appended(found, delivered)
         return narrow(found) if settings.narrow and table != "train" else found
 
     def load(table: str) -> str | None:

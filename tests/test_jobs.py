@@ -109,14 +109,15 @@ def test_unmeasurable_drift_calls_for_manual_work_and_builds_nothing(spark, sour
 
 
 def test_append_mode_after_a_stop(spark, tables, sources, tmp_path):
-    with pytest.raises(InvalidDates):
-        data_job.run_data_job(spark, sources, str(tmp_path), Settings(mode="append", narrow=True, strict_dates=True))
+    settings = Settings(mode="append", narrow=True)
+    with pytest.raises(InvalidDates, match=r"transactions_logs\.transaction_date"):
+        data_job.run_data_job(spark, sources, str(tmp_path), replace(settings, strict_dates=True))
     half_written = tmp_path / "features" / LISTENING_STAGE.table / "000001.full..stopped"
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("made up: the start of a file that was never finished")
 
-    warehouse = data_job.run_data_job(spark, sources, str(tmp_path), Settings(mode="append"))
-    assert {table for table, action in warehouse.actions.items() if action == "kept"} == set(loading.SOURCE_OF)
+    warehouse = data_job.run_data_job(spark, sources, str(tmp_path), settings)
+    assert {table for table, action in warehouse.actions.items() if action == "kept"} == {"members", "train"}
     assert_matches_sql(warehouse.features.read(MERGED_TABLE), features_sql.WIDE_FEATURES_WITH_NEW_PERIOD, tables)
     assert {("date", "date"), ("num_50", "tinyint")} <= set(warehouse.features.read("user_logs").dtypes)
     assert sorted(column(warehouse.control.read(NOTICES_TABLE), "severity")) == ["error", "info"]
