@@ -36,11 +36,11 @@ def read_new_period(spark: SparkSession, folder: str) -> RawTables:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: schemas.Schema) -> DataFrame:
-    """A handful of report or control rows as an inline table, which needs no Python worker to read."""
+    """A few report or control rows as an inline table, which needs no Python worker and is stored as one file."""
     rows = list(rows)
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [[None] * len(schema)])
     columns = ", ".join(
         f"cast(col{position} AS {kind}) AS {quote(name)}"
         for position, (name, kind) in enumerate(schema.items(), start=1)
     )
-    return spark.sql(f"SELECT {columns} FROM VALUES {values} WHERE {literal(bool(rows))}")
+    return spark.sql(f"SELECT {columns} FROM VALUES {values} WHERE {literal(bool(rows))}").coalesce(1)
