@@ -48,9 +48,9 @@ class Intake:
     def outcomes(self, rows: DataFrame) -> DataFrame:
         """Rows and members by the first rule that turns them away, or 'accepted'."""
         broken = {outcome: f"({rule}) IS NOT TRUE" for outcome, rule in self._date_rules(rows).items()}
-        judged = rows.selectExpr(MEMBER, f"{first_match(broken)} AS date_fault")
+        vetted = rows.selectExpr(MEMBER, f"{first_match(broken)} AS date_fault")
         per_member = (
-            aggregate(judged, [MEMBER, "date_fault"], {"row_count": "count(*)"})
+            aggregate(vetted, [MEMBER, "date_fault"], {"row_count": "count(*)"})
             .join(self.members.selectExpr(MEMBER, "TRUE AS profiled"), MEMBER, "left")
             .join(self.labels.selectExpr(MEMBER, "TRUE AS labelled"), MEMBER, "left")
         )

@@ -58,8 +58,8 @@ class Recipe:
     def _redundant(self, values: DataFrame) -> list[str]:
         if self.correlation_limit is None:
             return []
-        judged = values.columns if self.filter_derived else self.numbers
-        return redundant_columns(values, judged, self.correlation_limit)
+        candidates = values.columns if self.filter_derived else self.numbers
+        return redundant_columns(values, candidates, self.correlation_limit)
 
 
 @dataclass(frozen=True)

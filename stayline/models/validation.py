@@ -1,4 +1,4 @@
-"""Judging learners on rows they have not seen.
+"""Testing learners on rows they have not seen.
 
 Every fit is a distributed Spark ML job. Independent fits run side by side, so that the cluster is not
 left idle while one of them waits between its passes.

@@ -122,7 +122,8 @@ def _batch_moments(values: np.ndarray) -> _Moments:
     shifted, mask = np.where(present, values - origin, 0.0), present.astype(float)
     count, total, raw_square = mask.T @ mask, shifted.T @ mask, (shifted**2).T @ mask
     offset = total / np.maximum(count, 1)
-    moments = _Moments(count, origin[:, None] + offset, raw_square - offset * total, shifted.T @ shifted - offset * total.T)
+    product = shifted.T @ shifted - offset * total.T
+    moments = _Moments(count, origin[:, None] + offset, raw_square - offset * total, product)
 
     # Where a pair's rows lie far from the origin, subtraction has eaten their spread: redo that pair.
     for i, j in zip(*np.nonzero(moments.square < 1e-6 * raw_square)):

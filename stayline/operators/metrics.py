@@ -13,7 +13,7 @@ CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 ROWS = "(tn + fp + fn + tp)"
 ACCURACY = f"try_divide(tn + tp, {ROWS})"
-KAPPA = "try_divide(2D * (double(tp) * tn - double(fn) * fp), double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))"
+KAPPA = "try_divide(2D * tp * tn - 2D * fn * fp, double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))"
 
 _SUPPORT = ("(tn + fp)", "(fn + tp)")
 _OCCURS = ("tn + fp + fn > 0", "tp + fp + fn > 0")
@@ -68,7 +68,7 @@ def class_report(counts: DataFrame) -> DataFrame:
         ("macro avg", macro_ratios(only_occurring=True), ROWS, "TRUE"),
         ("weighted avg", weighted, ROWS, "TRUE"),
     ]
-    rows = ({"label": literal(label), **values, "support": support, "shown": shown} for label, values, support, shown in lines)
+    rows = ({"label": literal(label), **own, "support": size, "shown": shown} for label, own, size, shown in lines)
     return unpivot(counts, rows, keep=_groups(counts)).where("shown").drop("shown")
 
 

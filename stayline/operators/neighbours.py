@@ -107,7 +107,8 @@ def nearest_neighbours(points: DataFrame, k: int, box_size: int = 1024) -> DataF
 
     placed = "id bigint, point array<double>, box bigint"
     found = "neighbour array<bigint>, distance array<double>, radius double, reach array<bigint>"
-    at_home = materialize(drawn.mapInPandas(place, placed).groupBy("box").applyInPandas(search_home, f"{placed}, {found}"))
+    boxes = drawn.mapInPandas(place, placed).groupBy("box")
+    at_home = materialize(boxes.applyInPandas(search_home, f"{placed}, {found}"))
     visitors = at_home.selectExpr("id", "point", "radius", "explode(array_remove(reach, box)) AS visited")
     residents = at_home.select("id", "point", "box").toDF("id", "point", "box")
     abroad = (
@@ -123,11 +124,9 @@ def nearest_neighbours(points: DataFrame, k: int, box_size: int = 1024) -> DataF
 def _fit_cuts(points: DataFrame, box_size: int) -> _Cuts:
     total = points.count()
     levels = min(math.ceil(math.log2(max(total / box_size, 1))), _MOST_LEVELS)
-    sample = []
-    if levels:
-        share = _SAMPLE_PER_BOX * 2**levels / total
-        sample = sorted(points.where(f"{uniform(0, 'cuts', 'id')} < {literal(share)}").collect())
-    return _Cuts.fit(np.array([row.point for row in sample]), np.array([row.draw for row in sample]), levels)
+    share = _SAMPLE_PER_BOX * 2**levels / total if levels else 0.0
+    sample = points.where(f"{uniform(0, 'cuts', 'id')} < {literal(share)}").toArrow().sort_by("id").to_pandas()
+    return _Cuts.fit(np.array(list(sample.point)), sample.draw.to_numpy(), levels)
 
 
 def _closest(seekers: pd.DataFrame, residents: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,14 +45,14 @@ def remove_outliers(
     """The rows inside every column's fence, by default of all numeric columns, and the steps that led there.
 
     Each fence comes from the quartiles of the rows still left, so column order matters. They are exact
-    unless a rank ``tolerance`` is given. The steps only add filters: each scan reads the columns judged
+    unless a rank ``tolerance`` is given. The steps only add filters: each scan reads the columns fenced
     so far, and no row is shuffled.
     """
     columns = columns_of_type(df, NUMERIC_TYPES) if columns is None else columns
     require_columns(df, columns)
     steps = []
     for column in columns:
-        found = distributions(df, {"values": finite(quote(column)), "rows": "0D"}, QUARTILES, tolerance)
-        steps.append(Step(column, found["rows"].size, Fence.around(*found["values"].quantiles)))
+        found = distributions(df, {column: finite(quote(column))}, QUARTILES, tolerance)[column]
+        steps.append(Step(column, found.size + found.missing, Fence.around(*found.quantiles)))
         df = steps[-1].fence.keep(df, column)
     return df, steps

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.dates import month_label
 from stayline.functions.numeric import finite
-from stayline.functions.sql import literal, named, quote, translate
+from stayline.functions.sql import literal, quote
 from stayline.operators.calendar import day_of
 from stayline.operators.cleaning import present
 from stayline.operators.frames import (
@@ -23,6 +23,7 @@ from stayline.operators.frames import (
     column_type,
     columns_of_type,
     require_columns,
+    union_all,
     unpivot,
     with_columns,
 )
@@ -208,7 +209,7 @@ def monthly_estimates(df: DataFrame, key: str, date_column: str) -> DataFrame:
     )
     scopes = months.selectExpr(f"explode(array({month_label('first_day')}, 'all')) AS month", "row_count", "sketch")
     return aggregate(
-        scopes.where("month IS NOT NULL"),
+        union_all([scopes.where("month IS NOT NULL"), df.sparkSession.sql("SELECT 'all' AS month, 0L AS row_count")]),
         ["month"],
         {
             "row_count": "sum(row_count)",
@@ -234,5 +235,5 @@ def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = unpivot(df, (_cell(df, name) for name in columns))
     filled = cells.where("whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL")
     counts = aggregate(filled, ["place", "whole", "fraction", "text"], {"row_count": "count(*)"})
-    labels = {"column_name": f"{literal(df.columns)}[place]", "value": "coalesce(string(whole), string(fraction), text)"}
-    return counts.selectExpr("*", *named(labels))
+    value = "coalesce(string(whole), string(fraction), text)"
+    return counts.selectExpr("*", f"{literal(df.columns)}[place] AS column_name", f"{value} AS value")

@@ -10,6 +10,7 @@ or three. Only bins are ever shuffled.
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ class Distribution(NamedTuple):
     """A column's values in figures. ``std`` is the sample deviation."""
 
     quantiles: Sequence[float | None]
+    missing: int = 0
     size: int = 0
     mean: float | None = None
     std: float | None = None
@@ -55,6 +57,12 @@ class _Bin(NamedTuple):
     variance: float
 
 
+@dataclass
+class _Histogram:
+    bins: list[_Bin] = field(default_factory=list)
+    outside: int = 0
+
+
 def distributions(
     df: DataFrame, values: Mapping[str, str], probabilities: Sequence[float], tolerance: float = 0.0
 ) -> dict[str, Distribution]:
@@ -68,8 +76,9 @@ def distributions(
     columns = {name: f"value{index}" for index, name in enumerate(values)}
     df = df.selectExpr(*named({columns[name]: value for name, value in values.items()}))
     histograms = _histograms(df, [_Stretch(column) for column in columns.values()])
-    found = {stretch.column: _pool(bins) for stretch, bins in histograms.items()}
-    positions = {column: [p * (found[column].size - 1) for p in probabilities] for column in found}
+    found = {column: _pool(histograms[_Stretch(column)], len(probabilities)) for column in columns.values()}
+    sizes = {column: found[column].size for column in found if found[column].size}
+    positions = {column: [p * (size - 1) for p in probabilities] for column, size in sizes.items()}
     searches = {
         (column, side(position)): _Stretch(column)
         for column in positions
@@ -81,8 +90,8 @@ def distributions(
     while searches:
         for column, rank in list(searches):
             wide = searches[column, rank]
-            searches[column, rank] = stretch = _narrow(wide, histograms[wide], rank)
-            if stretch.low == stretch.high or stretch.size <= tolerance * found[column].size:
+            searches[column, rank] = stretch = _narrow(wide, histograms[wide].bins, rank)
+            if stretch.low == stretch.high or stretch.size <= tolerance * sizes[column]:
                 at_rank[column, rank] = searches.pop((column, rank)).value_at(rank)
         if searches:
             histograms = _histograms(df, sorted(set(searches.values())))
@@ -91,17 +100,21 @@ def distributions(
         below, above = at_rank[column, math.floor(position)], at_rank[column, math.ceil(position)]
         return below + (above - below) * (position % 1)
 
-    for column in found:
+    for column in positions:
         found[column] = found[column]._replace(quantiles=[interpolate(column, at) for at in positions[column]])
-    return {name: found.get(column, Distribution([None] * len(probabilities))) for name, column in columns.items()}
+    return {name: found[column] for name, column in columns.items()}
 
 
-def _pool(bins: Sequence[_Bin]) -> Distribution:
+def _pool(histogram: _Histogram, quantile_count: int) -> Distribution:
+    """The moments of a whole column, with its quantiles still open."""
+    bins, quantiles = histogram.bins, [None] * quantile_count
+    if not bins:
+        return Distribution(quantiles, histogram.outside)
     size = sum(part.size for part in bins)
     mean = math.fsum(part.size / size * part.mean for part in bins)
     squares = math.fsum(part.size * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in bins)
     std = math.sqrt(squares / (size - 1)) if size > 1 else None
-    return Distribution((), size, mean, std, min(bins).low, max(bins).high)
+    return Distribution(quantiles, histogram.outside, size, mean, std, min(bins).low, max(bins).high)
 
 
 def _narrow(stretch: _Stretch, bins: Sequence[_Bin], rank: int) -> _Stretch:
@@ -113,7 +126,7 @@ def _narrow(stretch: _Stretch, bins: Sequence[_Bin], rank: int) -> _Stretch:
     raise RuntimeError("the table changed between two scans")
 
 
-def _histograms(df: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, list[_Bin]]:
+def _histograms(df: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, _Histogram]:
     inside = [f"{column} BETWEEN {literal(low)} AND {literal(high)}" for column, low, high, *_ in stretches]
     if all(math.isfinite(stretch.low) for stretch in stretches):
         df = df.where(" OR ".join(inside))
@@ -122,10 +135,14 @@ def _histograms(df: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch,
         for index, stretch in enumerate(stretches)
     )
     figures = ("min(value)", "max(value)", "count(*)", "avg(value)", "var_pop(value)")
-    bins = aggregate(unpivot(df, cells).where("bin IS NOT NULL"), ["stretch", "bin"], dict(zip(_Bin._fields, figures)))
-    histograms = defaultdict(list)
-    for index, _, *part in bins.collect():
-        histograms[stretches[index]].append(_Bin(*part))
+    bins = aggregate(unpivot(df, cells), ["stretch", "bin"], dict(zip(_Bin._fields, figures)))
+    histograms = defaultdict(_Histogram)
+    for index, number, *measured in bins.collect():
+        histogram, part = histograms[stretches[index]], _Bin(*measured)
+        if number is None:
+            histogram.outside = part.size
+        else:
+            histogram.bins.append(part)
     return histograms
 
 
@@ -137,7 +154,8 @@ def _bin(stretch: _Stretch) -> str:
     """
     value = stretch.column
     if math.isfinite(stretch.low):
-        return f"floor(({value} - {literal(stretch.low)}) / {literal(stretch.high - stretch.low)} * {_BINS_PER_DIVISION})"
+        share = f"({value} - {literal(stretch.low)}) / {literal(stretch.high - stretch.low)}"
+        return f"floor({share} * {_BINS_PER_DIVISION})"
     size = f"abs({value})"
     return (
         f"int(sign({value})) * CASE WHEN {size} < 16 THEN int({size} * 256) WHEN {size} < 1024 THEN 4096 + int({size}) "

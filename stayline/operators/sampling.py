@@ -7,14 +7,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from stayline.functions.chance import uniform
-from stayline.functions.sql import first_match, literal, named, quote
-from stayline.operators.frames import aggregate, require_columns
+from stayline.functions.sql import first_match, literal, quote
+from stayline.operators.frames import aggregate, require_columns, with_columns
 from stayline.operators.ordering import with_position, with_shuffled_position
 from stayline.runtime import materialize
 
 # Tells the rows of a Parquet scan apart, copies too, however Spark splits the files.
 PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
+_COPIES_PER_BLOCK = 100_000
+
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 0, identity: Sequence[str] = ()) -> DataFrame:
     """Draw exactly ``fraction`` of the rows (halves to even), uniformly and without replacement.
@@ -76,13 +78,14 @@ def with_stratified_folds(
     if any(count < 2 for count in folds.values()):
         raise ValueError("cross-validation needs at least two folds")
     dealt = with_shuffled_position(df, "_turn", key, seed, by=[label])
-    return dealt.selectExpr("*", *named({name: f"int(_turn % {count})" for name, count in folds.items()})).drop("_turn")
+    return with_columns(dealt, {name: f"int(_turn % {count})" for name, count in folds.items()}).drop("_turn")
 
 
-def _numbered_copies(df: DataFrame, block: int = 100_000) -> DataFrame:
-    """The same rows, with ``_copy`` numbering equal ones. A huge group of copies is unfolded in blocks."""
-    return (
-        aggregate(df, df.columns, {"_copies": "count(*)"})
-        .selectExpr("*", f"explode(sequence(0, _copies - 1, {block})) AS _start")
-        .selectExpr("*", f"explode(sequence(_start, least(_start + {block}, _copies) - 1)) AS _copy")
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The same rows, with ``_copy`` numbering equal ones. A large group is unfolded block by block, in many tasks."""
+    blocks = aggregate(df, df.columns, {"_copies": "count(*)"}).selectExpr(
+        "*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_BLOCK})) AS _start"
     )
+    spread = blocks.where("_start = 0").unionByName(blocks.where("_start > 0").repartition("_start"))
+    last = f"least(_start + {_COPIES_PER_BLOCK}, _copies) - 1"
+    return spread.selectExpr("*", f"explode(sequence(_start, {last})) AS _copy")

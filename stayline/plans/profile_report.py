@@ -56,6 +56,7 @@ class Profile:
     @classmethod
     def of(cls, df: DataFrame, key: str) -> "Profile":
         numeric = columns_of_type(df, NUMERIC_TYPES)
+        values = profiling.finite_columns(df, numeric)
 
         def of_numbers(report: Callable[[], DataFrame], at_least: int = 1) -> Callable[[], list[Row]]:
             return lambda: report().collect() if len(numeric) >= at_least else []
@@ -66,7 +67,7 @@ class Profile:
             lambda: profiling.profile_columns(df).collect(),
             lambda: profiling.top_values(df, df.columns, _TOP_VALUES).collect(),
             lambda: df.take(_EXAMPLES),
-            of_numbers(lambda: profiling.describe_values(df, profiling.finite_columns(df, numeric), _QUARTILE_TOLERANCE)),
+            of_numbers(lambda: profiling.describe_values(df, values, _QUARTILE_TOLERANCE)),
             of_numbers(lambda: profiling.histograms(df, numeric, _HISTOGRAM_BINS)),
             of_numbers(lambda: correlations(df, numeric).where("correlation IS NOT NULL"), at_least=2),
         )

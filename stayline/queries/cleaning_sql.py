@@ -9,7 +9,8 @@ _TEXT_DAY = """
 CALENDAR_PARTS = """
     day(@)::INT AS @_day, month(@)::INT AS @_month, year(@)::INT AS @_year, (isodow(@) - 1)::INT AS @_weekday"""
 _FILLED_BY_MODE = """
-    coalesce(@, (SELECT @ FROM members_profile WHERE @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)) AS @"""
+    coalesce(@, (SELECT @ FROM members_profile WHERE @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1))
+        AS @"""
 _PROFILE_VALUES = [name for name in MEMBERS if name != "msno"]
 
 TEXT_DATE_PARTS = f"""

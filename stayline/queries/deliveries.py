@@ -6,9 +6,9 @@ from stayline.features.new_period import DEFAULT_WINDOW, Intake, date_columns, w
 from stayline.operators.calendar import DateWindow, check_dates, require_valid, within
 from stayline.operators.frames import per_table
 from stayline.operators.narrowing import choose_types, narrow
-from stayline.runtime import concurrent_map, materialize, scratch_folder
+from stayline.runtime import concurrent_map, materialize
 from stayline.sources import csv_lines
-from stayline.sources.csv_files import write_csv
+from stayline.sources.csv_files import export_csv
 from stayline.sources.store import Store
 from stayline.sources.tables import read_table, read_tables, small_table
 
@@ -20,14 +20,21 @@ def history_intake(spark: SparkSession, folder: str, **rules) -> Intake:
     return Intake(read_table(spark, folder, "members_profile"), read_table(spark, folder, "churn_logs"), **rules)
 
 
-def new_period_logs_export(spark: SparkSession, folder: str, **rules) -> DataFrame:
+def export(table: DataFrame, name: str, output_folder: str | None = None) -> DataFrame:
+    """Export a table as CSV into an existing folder, by default a new one in the shared folder."""
+    return export_csv(table, output_folder or Store.scratch(table.sparkSession, "export").location, name)
+
+
+def new_period_logs_export(spark: SparkSession, folder: str, output_folder: str | None = None, **rules) -> DataFrame:
     """The new period's listening rows that may join the history, also exported as CSV."""
-    return _export_accepted(spark, folder, "user_logs_new", rules)
+    return _export_accepted(spark, folder, "user_logs_new", output_folder, rules)
 
 
-def new_period_transactions_export(spark: SparkSession, folder: str, **rules) -> DataFrame:
+def new_period_transactions_export(
+    spark: SparkSession, folder: str, output_folder: str | None = None, **rules
+) -> DataFrame:
     """The new period's transactions that may join the history, also exported as CSV."""
-    return _export_accepted(spark, folder, "transactions_logs_new", rules)
+    return _export_accepted(spark, folder, "transactions_logs_new", output_folder, rules)
 
 
 def new_period_window_logs(spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -82,7 +89,6 @@ def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, (row for report in reports for row in report), texts | numbers)
 
 
-def _export_accepted(spark: SparkSession, folder: str, table: str, rules: dict) -> DataFrame:
-    accepted = materialize(history_intake(spark, folder, **rules).accepted(read_table(spark, folder, table)))
-    write_csv(accepted, f"{scratch_folder(spark, 'export')}/{table}")
-    return accepted
+def _export_accepted(spark: SparkSession, folder: str, table: str, output_folder: str | None, rules: dict) -> DataFrame:
+    accepted = history_intake(spark, folder, **rules).accepted(read_table(spark, folder, table))
+    return export(accepted, table, output_folder)

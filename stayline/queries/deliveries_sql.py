@@ -30,7 +30,7 @@ NEW_PERIOD_FILTER_COUNTS = f"""
         SELECT 'transactions_logs_new', msno, {day("transaction_date")},
             {day("membership_expire_date")} < DATE '2017-12-31'
         FROM transactions_logs_new),
-    judged AS (
+    vetted AS (
         SELECT *, CASE
             WHEN dated IS NULL THEN 'bad_date'
             WHEN NOT dated {_INSIDE} THEN 'outside_window'
@@ -40,7 +40,7 @@ NEW_PERIOD_FILTER_COUNTS = f"""
             ELSE 'accepted' END AS outcome
         FROM delivered)
     SELECT table_name, outcome, count(*) AS row_count, count(DISTINCT msno) AS member_count
-    FROM judged GROUP BY ALL"""
+    FROM vetted GROUP BY ALL"""
 
 # The unquoted fields of the line ``text``, and the typed listening columns that ``fields`` hold.
 CSV_FIELDS = """

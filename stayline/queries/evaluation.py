@@ -1,4 +1,4 @@
-"""Judging what models replied against what became of the members."""
+"""Measuring what models replied against what became of the members."""
 
 from pyspark.sql import DataFrame, SparkSession
 

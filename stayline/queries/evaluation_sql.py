@@ -10,7 +10,7 @@ CONFUSION_COUNTS = """
     count(*) FILTER (WHERE is_churn = 1 AND predicted = 0) AS fn,
     count(*) FILTER (WHERE is_churn = 1 AND predicted = 1) AS tp"""
 
-_JUDGED = f"SELECT * FROM ({CLASSED_REPLIES}) WHERE predicted IN (0, 1) AND is_churn IN (0, 1)"
+_USABLE = f"SELECT * FROM ({CLASSED_REPLIES}) WHERE predicted IN (0, 1) AND is_churn IN (0, 1)"
 
 _CLASSES = f"""
     SELECT *, coalesce(hits / nullif(claims, 0), 0) AS precision, coalesce(hits / nullif(support, 0), 0) AS recall,
@@ -18,7 +18,7 @@ _CLASSES = f"""
     FROM (
         SELECT model_name, class, count(*) FILTER (WHERE predicted = class AND is_churn = class) AS hits,
             count(*) FILTER (WHERE predicted = class) AS claims, count(*) FILTER (WHERE is_churn = class) AS support
-        FROM (SELECT *, unnest([0, 1]) AS class FROM ({_JUDGED})) GROUP BY ALL)
+        FROM (SELECT *, unnest([0, 1]) AS class FROM ({_USABLE})) GROUP BY ALL)
     WHERE claims + support > 0"""
 
 _THRESHOLDS = """
@@ -35,7 +35,7 @@ PREDICTIONS_VIEW = f"""
 CLASSIFICATION_METRICS = f"""
     SELECT model_name, tn, fp, fn, tp, accuracy, macro_precision, macro_recall, macro_f1,
         (accuracy - chance) / nullif(1 - chance, 0) AS kappa
-    FROM (SELECT model_name, {CONFUSION_COUNTS} FROM ({_JUDGED}) GROUP BY ALL)
+    FROM (SELECT model_name, {CONFUSION_COUNTS} FROM ({_USABLE}) GROUP BY ALL)
     JOIN (
         SELECT model_name, sum(hits) / sum(support) AS accuracy, avg(precision) AS macro_precision,
             avg(recall) AS macro_recall, avg(f1) AS macro_f1,
@@ -56,7 +56,7 @@ CONFUSION_MATRIX = f"""
     SELECT model_name, actual, guess AS predicted,
         count(*) FILTER (WHERE is_churn = actual AND cell.predicted = guess) AS row_count,
         100 * row_count / nullif(count(*) FILTER (WHERE is_churn = actual), 0) AS percent_of_actual
-    FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS guess FROM ({_JUDGED})) cell
+    FROM (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS guess FROM ({_USABLE})) cell
     GROUP BY 1, 2, 3"""
 
 ROC_CURVE = f"""

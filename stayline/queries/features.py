@@ -12,9 +12,8 @@ from stayline.operators.frames import union_all
 from stayline.operators.grouping import Summary
 from stayline.plans import feature_tables
 from stayline.plans.loading import SOURCE_OF
-from stayline.queries.deliveries import history_intake
+from stayline.queries.deliveries import export, history_intake
 from stayline.runtime import concurrent_map
-from stayline.sources.csv_files import export_csv
 from stayline.sources.store import Store
 from stayline.sources.tables import read_history, read_table, read_tables
 
@@ -46,12 +45,12 @@ def wide_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_features_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """The engineered training table, also exported as CSV into an existing folder."""
-    return _export(wide_features(spark, folder), "engineered_table", output_folder)
+    return export(wide_features(spark, folder), "engineered_table", output_folder)
 
 
 def baseline_wide_job(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """The first-version training table of plain means, also exported as CSV into an existing folder."""
-    return _export(wide.baseline_features(read_history(spark, folder)), "baseline_table", output_folder)
+    return export(wide.baseline_features(read_history(spark, folder)), "baseline_table", output_folder)
 
 
 def wide_features_with_new_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +92,6 @@ def _run_stage(spark: SparkSession, folder: str, stage: feature_tables.FeatureSt
     return stage.run(Store.scratch(spark, "features"), read_table(spark, folder, SOURCE_OF[stage.source]))
 
 
-def _export(table: DataFrame, name: str, output_folder: str | None) -> DataFrame:
-    store = Store.scratch(table.sparkSession, "export")
-    stored = store.write(name, table)
-    export_csv(stored, output_folder or store.location, name)
-    return stored
-
-
 def _upsert(spark: SparkSession, folder: str, source: str, name: str, summary: Summary) -> DataFrame:
     table, intake = FeatureTable(Store.scratch(spark, "features"), name, summary), history_intake(spark, folder)
     table.apply("history", read_table(spark, folder, source))

@@ -12,10 +12,10 @@ from stayline.models.search import Search
 from stayline.operators.frames import aggregate
 from stayline.plans import experiments, training
 from stayline.plans.training import TrainingSet
+from stayline.queries.deliveries import export
 from stayline.queries.features import wide_features
 from stayline.runtime import materialize, scratch_folder
 from stayline.schemas import LABEL, MEMBER
-from stayline.sources.csv_files import export_csv, read_csv
 from stayline.sources.store import Store
 from stayline.sources.tables import read_history, read_table
 
@@ -137,7 +137,6 @@ def _trials(spark: SparkSession, folder: str, search: Search) -> DataFrame:
 
 def _experiment_scores(table: DataFrame, experiment: experiments.Experiment) -> DataFrame:
     """Experiments start from the exported table, so that anyone can repeat one from the same file."""
-    spark = table.sparkSession
-    path = export_csv(table, Store.scratch(spark, "export").location, "training_table")
-    exported = materialize(read_csv(spark, path, dict(table.dtypes), multiline=True))
-    return experiments.run_experiment(exported, _registry(spark), experiment).tables.read(experiments.SCORES_TABLE)
+    exported = materialize(export(table, "training_table"))
+    run = experiments.run_experiment(exported, _registry(table.sparkSession), experiment)
+    return run.tables.read(experiments.SCORES_TABLE)

@@ -26,6 +26,8 @@ DIALECT = {
 # a bare empty field is still null and a quoted one stays empty text.
 _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
+_RECORDS_PER_FILE = 2_000_000
+
 
 class SourceError(Exception):
     """A delivered source is missing, empty, lacks a column or cannot be parsed."""
@@ -59,16 +61,7 @@ def read_csv(
     lacking = [name for name in (schema if required is None else required) if name not in header]
     if lacking:
         raise SourceError(f"unreadable: {path} lacks the columns {', '.join(lacking)}")
-    rows = spark.read.csv(
-        path,
-        schema=ddl({name: schema.get(name, "string") for name in header}),
-        nullValue=_UNUSED_NULL_SPELLING,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=multiline,
-        recursiveFileLookup=True,
-        **DIALECT,
-    )
+    rows = _scan(spark, path, {name: schema.get(name, "string") for name in header}, multiline)
     columns = {name: quote(name) if name in header else f"cast(NULL AS {kind})" for name, kind in schema.items()}
     return rows.selectExpr(*named(columns))
 
@@ -86,18 +79,31 @@ def naming_unreadable_files() -> Iterator[None]:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, one per partition, each with a header."""
-    df.write.csv(path, **DIALECT)
+    """Write a new folder of CSV files, each with a header and small enough for one task to read."""
+    df.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **DIALECT)
 
 
-def export_csv(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``<folder>/<name>_<epoch second>`` and return that path. The folder must exist."""
+def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``<folder>/<name>_<epoch second>`` and return the rows as exported. The folder must exist."""
     if not Files(df.sparkSession, folder).is_folder(folder):
         raise NotADirectoryError(f"the output folder {folder} does not exist")
     path = f"{folder.rstrip('/')}/{name}_{int(time.time())}"
     write_csv(df, path)
     log.info("exported %s", path)
-    return path
+    return _scan(df.sparkSession, path, dict(df.dtypes), multiline=True)
+
+
+def _scan(spark: SparkSession, path: str, schema: Schema, multiline: bool) -> DataFrame:
+    return spark.read.csv(
+        path,
+        schema=ddl(schema),
+        nullValue=_UNUSED_NULL_SPELLING,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=multiline,
+        recursiveFileLookup=True,
+        **DIALECT,
+    )
 
 
 def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:

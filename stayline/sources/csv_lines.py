@@ -157,7 +157,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def vet_lines(lines: DataFrame) -> DataFrame:
     """Type each line on its own, for feeds in which a file's lines arrive apart.
 
     First lines and blank lines are left out. ``reason`` is null for a good line, and otherwise names

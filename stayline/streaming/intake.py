@@ -7,7 +7,7 @@ from stayline import schemas
 from stayline.features.new_period import Intake, with_dates
 from stayline.models.registry import ChurnModel
 from stayline.plans.scoring import UPLOAD_PREDICTIONS_TABLE, with_prediction
-from stayline.sources.csv_lines import LOG_TABLE, judge_lines
+from stayline.sources.csv_lines import LOG_TABLE, vet_lines
 from stayline.streaming.feed import Feed
 
 QUARANTINE_TABLE = "quarantine"
@@ -18,14 +18,14 @@ def ingest_csv_lines(feed: Feed) -> StreamingQuery:
     """Append good listening records to the log table, and bad lines with their reason to the quarantine."""
 
     def deliver(lines: DataFrame, batch: str) -> None:
-        judged = judge_lines(lines).persist()
+        vetted = vet_lines(lines).persist()
         try:
-            good = judged.where("reason IS NULL").select("file_name", "line_no", *schemas.LISTENING)
-            bad = judged.where("reason IS NOT NULL").select(*schemas.CSV_LINES, "reason")
+            good = vetted.where("reason IS NULL").select("file_name", "line_no", *schemas.LISTENING)
+            bad = vetted.where("reason IS NOT NULL").select(*schemas.CSV_LINES, "reason")
             feed.store.append(LOG_TABLE, good, batch)
             feed.store.append(QUARANTINE_TABLE, bad, batch)
         finally:
-            judged.unpersist()
+            vetted.unpersist()
 
     return feed.start("csv_lines", feed.read(schemas.CSV_LINES), deliver)
 

@@ -54,7 +54,7 @@ def track_daily_drift(feed: Feed, history: DataFrame, window: DateWindow) -> Str
 
 
 def track_model_quality(feed: Feed) -> StreamingQuery:
-    """Per model and day: replies, those that cannot be read or judged, and the confusion counts of the rest."""
+    """Per model and day: replies, those that are unreadable or unlabelled, and the confusion counts of the rest."""
     replies = feed.read(schemas.REPLIES).selectExpr(
         "model_name", "date(scored_at) AS day", "is_churn", f"{predicted_class('prediction')} AS predicted"
     )

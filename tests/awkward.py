@@ -55,7 +55,7 @@ _REPLIES = [
 ]
 _FILES = {
     "blank.csv": ["\N{BOM}\r", "", "\r\r"],
-    "late header.csv": ["", HEADER, '" a ",20170301,+1,-2,1.0,"1,0",9223372036854775808,,1e999', '"b""c",20170229', " "],
+    "late.csv": ["", HEADER, '" a ",20170301,+1,-2,1.0,"1,0",9223372036854775808,,1e999', '"b""c",20170229', " "],
     "quoted header.csv": [",".join(f'"{name}"' for name in schemas.LISTENING), '"",20170301,1,1,1,1,1,1,.5e1'],
     "long header.csv": [HEADER + ",extra", "a,1", "a,1,2,3,4,5,6,7,8,9", "a,1,2,3,4,5,6,7,NaN,9,10"],
     "long record.csv": [HEADER, "a,20170301,1,1,1,1,1,1,1,", "a,20170301,1,1,1,1,1, 1,1"],

@@ -42,7 +42,7 @@ def test_spans_between_timestamps(spark):
     assert_same_rows(calendar.with_spans(df, "a", "b", units).select(*units), [(1.5, 36.0, 2160.0, 129600.0)])
 
 
-def test_outlier_steps_judge_only_the_rows_left(spark):
+def test_outlier_steps_see_only_the_rows_left(spark):
     rows = [(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0), (3, 9.0), (100, 9.0), (None, 9.0), (2, NAN)]
     kept, steps = remove_outliers(frame(spark, rows, "a bigint, b double"))
     assert_same_rows(kept, rows[:4])

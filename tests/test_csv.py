@@ -18,9 +18,10 @@ def test_every_value_survives_writing_and_reading(spark, tmp_path, multiline, br
     texts = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\", '\\"', "#a", "null", "NaN", "\N{NBSP}é", *breaks]
     numbers = [(None, None), (-(2**63), NAN), (2**63 - 1, INF), (0, -INF), (1, 0.1 + 0.2)]
     rows = [(text, *pair) for text in texts for pair in numbers]
-    path = export_csv(frame(spark, rows, SCHEMA), str(tmp_path), "rows")
-    assert re.search(r"/rows_\d{10}$", path)
-    assert_same_rows(read_csv(spark, path, SCHEMA, multiline=multiline), rows)
+    assert_same_rows(export_csv(frame(spark, rows, SCHEMA), str(tmp_path), "rows"), rows)
+    [path] = tmp_path.iterdir()
+    assert re.fullmatch(r"rows_\d{10}", path.name)
+    assert_same_rows(read_csv(spark, str(path), SCHEMA, multiline=multiline), rows)
 
 
 def test_export_refuses_a_missing_folder(spark, tmp_path):

@@ -38,7 +38,8 @@ def test_day_numbers_agree_with_the_calendar(spark, either_ansi_mode):
 
 def test_days_in_text(spark, either_ansi_mode):
     good = ("2017-03-06", " 20170306 ", "2017-03-06 23:59:59")
-    bad = (None, "", "2017-02-30", "2017-3-6", "2017-03-06 24:00:00", "2017-03-06\n", "\t20170306", "0000-01-01", "2017")
+    bad = (None, "", "2017-02-30", "2017-3-6", "2017-03-06 24:00:00")
+    bad += ("2017-03-06\n", "\t20170306", "0000-01-01", "2017")
     cases = [*((spelling, dt.date(2017, 3, 6)) for spelling in good), *((spelling, None) for spelling in bad)]
     check(spark, dates.day_from_text("x"), "x string", cases)
 

@@ -90,7 +90,8 @@ def test_drift_decides_what_is_rerun(spark, location, tmp_path, percent, action,
     for name, (dates, measures) in layouts.items():
         for ending, spread in (("", 100), ("_new", 100 + percent)):
             rows = [["a", *["20170301"] * len(dates), *[str(value)] * len(measures)] for value in (0, spread)]
-            (tmp_path / f"{name}{ending}.csv").write_text("\n".join(map(",".join, [["msno", *dates, *measures], *rows])))
+            lines = map(",".join, [["msno", *dates, *measures], *rows])
+            (tmp_path / f"{name}{ending}.csv").write_text("\n".join(lines))
 
     warehouse = Warehouse(spark, location)
     latest = max(warehouse.models.versions())
@@ -126,7 +127,8 @@ def test_append_mode_after_a_stop(spark, tables, sources, tmp_path):
 def test_load_stores_what_it_can_and_names_the_rest(spark, tmp_path):
     (tmp_path / "churn_logs.csv").write_text("msno,is_churn\na,1\n")
     (tmp_path / "userlogs.csv").touch()
-    with pytest.raises(SourceError, match="missing: .*members_profile.*missing: .*transactions_logs.*empty: .*userlogs"):
+    complaints = "missing: .*members_profile.*missing: .*transactions_logs.*empty: .*userlogs"
+    with pytest.raises(SourceError, match=complaints):
         loading.run_load(spark, Sources(str(tmp_path)), str(tmp_path / "warehouse"))
     assert_same_rows(Warehouse(spark, str(tmp_path / "warehouse")).features.read("train"), [("a", 1)])
 

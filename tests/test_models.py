@@ -139,7 +139,8 @@ def test_importances_find_the_planted_feature(spark, trained, data):
     drops = {row.feature: (row.f1_drop, row.baseline_auc - row.shuffled_auc) for row in shuffled}
     assert drops["constant"] == (0, 0) and min(drops["strong"]) > 0.25
 
-    effects = {row.feature: row for row in importance.morris_sensitivity(classifier, data.examples, "msno", NAMES).collect()}
+    stepped = importance.morris_sensitivity(classifier, data.examples, "msno", NAMES)
+    effects = {row.feature: row for row in stepped.collect()}
     assert effects["strong"].mu > effects["weak"].mu_star > effects["constant"].mu_star == 0
 
 

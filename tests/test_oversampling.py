@@ -14,7 +14,8 @@ from tests.support import frame
 @pytest.mark.parametrize("box_size", [4, 64])
 def test_neighbours_equal_brute_force(spark, box_size):
     random = np.random.default_rng(0)
-    cloud, grid, copies = random.normal(size=(200, 4)) * [100, 10, 1, 1], random.integers(0, 3, (100, 4)), np.ones((150, 4))
+    cloud = random.normal(size=(200, 4)) * [100, 10, 1, 1]
+    grid, copies = random.integers(0, 3, (100, 4)), np.ones((150, 4))
     points = np.vstack([cloud, grid, copies])
     df = frame(spark, enumerate(points.tolist()), "id bigint, point array<double>")
     found = defaultdict(list)
@@ -45,7 +46,9 @@ def test_synthetic_rows_lie_between_near_classmates(spark, tables):
         assert row.features == pytest.approx(list(base + row.weight * (neighbour - base)))
 
 
-@pytest.mark.parametrize(("labels", "made"), [([0, 0, 0, 1], []), ([0, 0, 1, 1], []), ([0, 0, 1, 1, 1, 1, 1], [0, 0, 0])])
+@pytest.mark.parametrize(
+    ("labels", "made"), [([0, 0, 0, 1], []), ([0, 0, 1, 1], []), ([0, 0, 1, 1, 1, 1, 1], [0, 0, 0])]
+)
 def test_tiny_classes(spark, labels, made):
     df = frame(spark, ((key, [float(key)], label) for key, label in enumerate(labels)), "k int, x array<double>, y int")
     assert [row.y for row in synthetic_rows(df, "k", "x", "y").collect()] == made

@@ -6,7 +6,6 @@ import math
 import numpy as np
 import pytest
 
-from stayline.functions.numeric import finite
 from stayline.operators import curves, profiling
 from stayline.operators.correlation import correlations
 from stayline.operators.quantiles import distributions
@@ -41,10 +40,11 @@ def shapes():
 def test_distributions_of_awkward_shapes(spark, shapes, tolerance):
     rows = [*zip(*shapes.values()), *([odd] * len(shapes) for odd in (None, NAN, INF))]
     df = frame(spark, rows, dict.fromkeys(shapes, "double"))
-    found = distributions(df, {**{name: finite(name) for name in shapes}, "none": "double(NULL)"}, PROBABILITIES, tolerance)
+    found = distributions(df, profiling.finite_columns(df, shapes) | {"none": "double(NULL)"}, PROBABILITIES, tolerance)
     assert found["none"].size == 0 and set(found["none"].quantiles) == {None}
     for name, values in shapes.items():
         assert (found[name].size, found[name].low, found[name].high) == (4000, values.min(), values.max())
+        assert found[name].missing == 3
         assert found[name].mean == pytest.approx(values.mean(), rel=1e-9, abs=0)
         assert all(near_rank(answer, values, p, tolerance) for answer, p in zip(found[name].quantiles, PROBABILITIES))
         if not tolerance:
@@ -104,7 +104,8 @@ def test_roc_areas_equal_the_share_of_pairs_won(spark, many_partitions):
 
     exact = {name: pairs_won(values) for name, values in scores.items()} | {"one class": None}
     assert_same_rows(curves.roc_area(df, "label", "score", ["model"]), exact.items())
-    estimates = {row.model: row for row in curves.approximate_roc_area(df.repartition(40), "label", "score", ["model"]).collect()}
+    estimated = curves.approximate_roc_area(df.repartition(40), "label", "score", ["model"])
+    estimates = {row.model: row for row in estimated.collect()}
     assert {name: row.auc_estimate for name, row in estimates.items()} == pytest.approx(exact, abs=0.002)
     assert estimates["equal"][1:] == (labels.sum(), 3000 - labels.sum(), 0.5)
 

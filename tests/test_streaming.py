@@ -1,6 +1,7 @@
 """Each stream gives the rows of its batch rule, whatever the batches and despite a repeated one."""
 
 import datetime as dt
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -88,10 +89,11 @@ def test_late_rows_correct_their_day(spark, store, replay):
 
     history = frame(spark, logs((20170101, 0), (20170101, 2), (20170101, 4)), schemas.LISTENING)
     arriving = logs((20170301, 0), (20170301, 6), (20170301, 3), (20170331, 1), (20170401, 1))
-    replay(arrow_table(arriving, schemas.LISTENING), lambda feed: summaries.track_daily_drift(feed, history, DEFAULT_WINDOW))
+    stream = partial(summaries.track_daily_drift, history=history, window=DEFAULT_WINDOW)
+    replay(arrow_table(arriving, schemas.LISTENING), stream)
     days = summaries.current(store, summaries.DAILY_DRIFT_TABLE)
-    expected = [(dt.date(2017, 3, 1), "num_25", 3, 2.0, 3.0, 50.0), (dt.date(2017, 3, 31), "num_25", 1, 2.0, None, None)]
-    assert_same_rows(days.where("column_name = 'num_25'"), expected)
+    expected = [(dt.date(2017, 3, 1), 3, 2.0, 3.0, 50.0), (dt.date(2017, 3, 31), 1, 2.0, None, None)]
+    assert_same_rows(days.where("column_name = 'num_25'").drop("column_name"), expected)
     assert days.count() == 14
 
 
