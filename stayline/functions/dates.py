@@ -9,6 +9,7 @@ SECONDS_PER_UNIT = {"days": 86400, "hours": 3600, "minutes": 60, "seconds": 1}
 # Weekday names, fixed so that they do not follow the locale.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_LONGEST_MONTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 _COMPACT_DAY = "(?!0000)[0-9]{8}"
 _DASHED_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
@@ -21,13 +22,15 @@ def day_number(day: dt.date) -> int:
 def day_from_number(number: str) -> str:
     """The day named by an eight-digit yyyyMMdd number.
 
-    Plain arithmetic: this runs on every log row, where a text parser would dominate the scan.
+    This runs on every log row, where a text parser would dominate the scan. It is also kept short, since
+    Spark repeats it in filters and the JVM does not compile a generated method that grows too long.
     """
-    year, month, day = f"({number} DIV 10000)", f"({number} DIV 100 % 100)", f"({number} % 100)"
-    leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
-    length = f"CASE WHEN {month} = 2 THEN IF({leap}, 29, 28) WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
-    valid = f"{year} BETWEEN 1000 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {length}"
-    return f"CASE WHEN {valid} THEN make_date(int({year}), int({month}), int({day})) END"
+    year, month, day = f"int({number} DIV 10000)", f"int({number} DIV 100 % 100)", f"{number} % 100"
+    in_month = f"{day} BETWEEN 1 AND get(array{(0, *_LONGEST_MONTHS)}, {month})"
+    leap_day = f"{number} % 40000 = 229 AND ({number} % 1000000 != 229 OR {number} % 4000000 = 229)"
+    valid = f"{in_month} AND ({number} % 10000 != 229 OR {leap_day})"
+    date = f"IF({valid}, make_date({year}, {month}, int({day})), NULL)"
+    return f"IF({number} BETWEEN 10000000 AND 99999999, {date}, NULL)"
 
 
 def day_from_text(text: str) -> str:

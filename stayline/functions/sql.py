@@ -47,8 +47,8 @@ def first_match(outcomes: Mapping[object, str], otherwise: object = None) -> str
 
 
 def translate(value: str, mapping: Mapping[object, object], otherwise: object = None) -> str:
-    """The entry of a small mapping for ``value``."""
+    """The entry of a small mapping for ``value``, which is evaluated once."""
     if not mapping:
         return literal(otherwise)
-    branches = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())
-    return f"CASE {value} {branches} ELSE {literal(otherwise)} END"
+    entries = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in mapping.items())
+    return f"coalesce(try_element_at(map({entries}), {value}), {literal(otherwise)})"

@@ -12,6 +12,7 @@ from stayline.operators.frames import require_columns
 MERGE_KINDS = ("inner", "left", "right", "outer")
 
 _SKEW_SAMPLE = 0.02
+_FEWEST_SIGHTINGS = 10
 _MOST_SALTED_KEYS = 100
 _SLICES_PER_PARTITION = 4
 
@@ -83,5 +84,8 @@ def busy_keys(rows: DataFrame, key: str) -> dict[int, int]:
     )
     sampled = counts.pop(None, 0)
     all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = {key_hash: math.ceil(all_slices * count / sampled) for key_hash, count in counts.items() if count > 1}
-    return {key_hash: slices for key_hash, slices in needed.items() if slices > 1}
+    return {
+        key_hash: math.ceil(all_slices * count / sampled)
+        for key_hash, count in counts.items()
+        if count >= _FEWEST_SIGHTINGS and all_slices * count > sampled
+    }

@@ -21,6 +21,14 @@ from stayline.operators.frames import aggregate, unpivot
 # A rank error that makes no difference to a report or a fence, as a share of the rows.
 COARSE = 0.0005
 
+# While the range is unknown, bins are fine near zero, one unit wide up to 1,024, and 32 to a doubling
+# beyond. That makes under 80,000 bins for all doubles there are.
+_FIRST_BIN = """
+    int(sign(value)) * CASE
+        WHEN abs(value) < 16 THEN int(abs(value) * 256)
+        WHEN abs(value) < 1024 THEN 4096 + int(abs(value))
+        ELSE 5120 + int(32 * log2(abs(value)))
+    END"""
 _BINS_PER_DIVISION = 1024
 
 
@@ -60,7 +68,7 @@ class _Bin(NamedTuple):
 @dataclass
 class _Histogram:
     bins: list[_Bin] = field(default_factory=list)
-    outside: int = 0
+    missing: int = 0
 
 
 def distributions(
@@ -75,7 +83,7 @@ def distributions(
         raise ValueError("probabilities must lie between 0 and 1")
     columns = {name: f"value{index}" for index, name in enumerate(values)}
     df = df.selectExpr(*named({columns[name]: value for name, value in values.items()}))
-    histograms = _histograms(df, [_Stretch(column) for column in columns.values()])
+    histograms = _histograms(_first_cells(df), [_Stretch(column) for column in df.columns])
     found = {column: _pool(histograms[_Stretch(column)], len(probabilities)) for column in columns.values()}
     sizes = {column: found[column].size for column in found if found[column].size}
     positions = {column: [p * (size - 1) for p in probabilities] for column, size in sizes.items()}
@@ -94,7 +102,8 @@ def distributions(
             if stretch.low == stretch.high or stretch.size <= tolerance * sizes[column]:
                 at_rank[column, rank] = searches.pop((column, rank)).value_at(rank)
         if searches:
-            histograms = _histograms(df, sorted(set(searches.values())))
+            stretches = sorted(set(searches.values()))
+            histograms = _histograms(_divided_cells(df, stretches), stretches)
 
     def interpolate(column: str, position: float) -> float:
         below, above = at_rank[column, math.floor(position)], at_rank[column, math.ceil(position)]
@@ -109,12 +118,12 @@ def _pool(histogram: _Histogram, quantile_count: int) -> Distribution:
     """The moments of a whole column, with its quantiles still open."""
     bins, quantiles = histogram.bins, [None] * quantile_count
     if not bins:
-        return Distribution(quantiles, histogram.outside)
+        return Distribution(quantiles, histogram.missing)
     size = sum(part.size for part in bins)
     mean = math.fsum(part.size / size * part.mean for part in bins)
     squares = math.fsum(part.size * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in bins)
     std = math.sqrt(squares / (size - 1)) if size > 1 else None
-    return Distribution(quantiles, histogram.outside, size, mean, std, min(bins).low, max(bins).high)
+    return Distribution(quantiles, histogram.missing, size, mean, std, min(bins).low, max(bins).high)
 
 
 def _narrow(stretch: _Stretch, bins: Sequence[_Bin], rank: int) -> _Stretch:
@@ -126,38 +135,33 @@ def _narrow(stretch: _Stretch, bins: Sequence[_Bin], rank: int) -> _Stretch:
     raise RuntimeError("the table changed between two scans")
 
 
-def _histograms(df: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, _Histogram]:
-    inside = [f"{column} BETWEEN {literal(low)} AND {literal(high)}" for column, low, high, *_ in stretches]
-    if all(math.isfinite(stretch.low) for stretch in stretches):
-        df = df.where(" OR ".join(inside))
+def _first_cells(df: DataFrame) -> DataFrame:
+    """Every value of every column with its ``bin``. The columns are stacked first, to keep the code small."""
+    cells = df.selectExpr(f"posexplode(array({', '.join(df.columns)})) AS (stretch, value)")
+    return cells.selectExpr("*", f"{_FIRST_BIN} AS bin")
+
+
+def _divided_cells(df: DataFrame, stretches: Sequence[_Stretch]) -> DataFrame:
+    """The values within the stretches, each stretch divided into bins of equal width."""
+    inside = (f"{column} BETWEEN {literal(low)} AND {literal(high)}" for column, low, high, *_ in stretches)
     cells = (
-        {"stretch": str(index), "bin": f"IF({inside[index]}, {_bin(stretch)}, NULL)", "value": stretch.column}
-        for index, stretch in enumerate(stretches)
+        {"stretch": str(index), "value": column, "low": literal(low), "high": literal(high)}
+        for index, (column, low, high, *_) in enumerate(stretches)
     )
+    return (
+        unpivot(df.where(" OR ".join(inside)), cells)
+        .where("value BETWEEN low AND high")
+        .selectExpr("stretch", "value", f"int((value - low) / (high - low) * {_BINS_PER_DIVISION}) AS bin")
+    )
+
+
+def _histograms(cells: DataFrame, stretches: Sequence[_Stretch]) -> dict[_Stretch, _Histogram]:
     figures = ("min(value)", "max(value)", "count(*)", "avg(value)", "var_pop(value)")
-    bins = aggregate(unpivot(df, cells), ["stretch", "bin"], dict(zip(_Bin._fields, figures)))
     histograms = defaultdict(_Histogram)
-    for index, number, *measured in bins.collect():
+    for index, number, *measured in aggregate(cells, ["stretch", "bin"], dict(zip(_Bin._fields, figures))).collect():
         histogram, part = histograms[stretches[index]], _Bin(*measured)
         if number is None:
-            histogram.outside = part.size
+            histogram.missing = part.size
         else:
             histogram.bins.append(part)
     return histograms
-
-
-def _bin(stretch: _Stretch) -> str:
-    """A number that only neighbouring values share.
-
-    While the range is unknown, bins are fine near zero, one unit wide up to 1,024, and 32 to a doubling
-    beyond. That makes under 80,000 bins for all doubles there are.
-    """
-    value = stretch.column
-    if math.isfinite(stretch.low):
-        share = f"({value} - {literal(stretch.low)}) / {literal(stretch.high - stretch.low)}"
-        return f"floor({share} * {_BINS_PER_DIVISION})"
-    size = f"abs({value})"
-    return (
-        f"int(sign({value})) * CASE WHEN {size} < 16 THEN int({size} * 256) WHEN {size} < 1024 THEN 4096 + int({size}) "
-        f"ELSE 5120 + int(32 * log2({size})) END"
-    )

@@ -15,8 +15,10 @@ from stayline.operators.frames import aggregate, column_statistics, require_colu
 from stayline.operators.joins import lookup
 
 # Summing equal fractions can miss their value in the last digit, so a constant is its own mean.
-_MEAN = "IF(min({0}) = max({0}), min({0}), avg({0}))"
-_DEVIATION = "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"
+_STATISTICS = {
+    "mean": "IF(min({0}) = max({0}), min({0}), avg({0}))",
+    "deviation": "IF(min({0}) = max({0}), 0D, stddev_pop({0}))",
+}
 
 
 class Scale(NamedTuple):
@@ -31,10 +33,7 @@ class Scale(NamedTuple):
 
 def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The statistics of all the columns, from one scan."""
-    require_columns(df, columns)
-    values = {name: finite(quote(name)) for name in columns}
-    fitted = column_statistics(df, values, {"mean": _MEAN, "deviation": _DEVIATION})
-    return {name: Scale(mean, deviation) for name, mean, deviation in fitted.collect()}
+    return {name: Scale(mean, deviation) for name, mean, deviation in _statistics(df, columns).collect()}
 
 
 def standardise_within(df: DataFrame, group: str, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -42,13 +41,21 @@ def standardise_within(df: DataFrame, group: str, columns: Sequence[str], keep:
 
     The statistics are aggregated and looked up again, since a window would put a group in one task.
     """
-    require_columns(df, [group, *keep, *columns])
-    values = df.selectExpr(
-        *map(quote, dict.fromkeys([group, *keep])), *named({name: finite(quote(name)) for name in columns})
+    entry = "struct(column_name, mean, IF(deviation = 0, 1D, deviation) AS unit)"
+    scales = aggregate(_statistics(df, columns, [group]), [group], {"_scales": f"sort_array(collect_list({entry}))"})
+    ordered = sorted(columns)
+    values = f"array({', '.join(f'double({quote(name)})' for name in ordered)})"
+    scaled = f"zip_with({values}, _scales, (value, scale) -> ({finite('value')} - scale.mean) / scale.unit)"
+    rows = df.selectExpr(*map(quote, dict.fromkeys([group, *keep, *columns])))
+    return (
+        lookup(rows, scales, group)
+        .selectExpr(*map(quote, keep), f"{scaled} AS _scaled")
+        .selectExpr(*map(quote, keep), *named({name: f"_scaled[{ordered.index(name)}]" for name in columns}))
     )
-    statistics, scaled = {}, {}
-    for index, name in enumerate(columns):
-        statistics[f"_mean{index}"] = _MEAN.format(quote(name))
-        statistics[f"_deviation{index}"] = _DEVIATION.format(quote(name))
-        scaled[name] = f"({quote(name)} - _mean{index}) / IF(_deviation{index} = 0, 1D, _deviation{index})"
-    return lookup(values, aggregate(values, [group], statistics), group).selectExpr(*map(quote, keep), *named(scaled))
+
+
+def _statistics(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and column, however many rows the group has."""
+    require_columns(df, [*by, *columns])
+    of_finite = {name: template.format(finite("{0}")) for name, template in _STATISTICS.items()}
+    return column_statistics(df, {name: f"double({quote(name)})" for name in columns}, of_finite, by)

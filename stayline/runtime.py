@@ -21,6 +21,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # The JVM only interprets longer methods, so beyond this size whole-stage code is a loss.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -26,6 +26,11 @@ def test_strict_encoding_and_casting_name_the_fault(spark):
     assert column(cleaning.cast_columns(df, {"x": "int"}, strict=False), "x") == [7, None]
 
 
+def test_encoding_numbers(spark):
+    df = frame(spark, [(3,), (4,), (None,)], "x bigint")
+    assert column(cleaning.encode_labels(df, "x", {3: 0}, strict=False), "x") == [0, None, None]
+
+
 def test_casting_cuts_off_fractions_and_keeps_null(spark):
     df = frame(spark, [(1.9,), (-1.9,), (NAN,), (None,)], "x double")
     assert column(cleaning.cast_columns(df, {"x": "int"}), "x") == [1, -1, None, None]
