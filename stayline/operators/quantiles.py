@@ -121,7 +121,7 @@ def _pool(histogram: _Histogram, quantile_count: int) -> Distribution:
         return Distribution(quantiles, histogram.missing)
     size = sum(part.size for part in bins)
     mean = math.fsum(part.size / size * part.mean for part in bins)
-    squares = math.fsum(part.size * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in bins)
+    squares = sum(part.size * (part.variance + (part.mean - mean) * (part.mean - mean)) for part in bins)
     std = math.sqrt(squares / (size - 1)) if size > 1 else None
     return Distribution(quantiles, histogram.missing, size, mean, std, min(bins).low, max(bins).high)
 

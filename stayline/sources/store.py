@@ -57,14 +57,17 @@ class Store:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table's contents, and return them as stored."""
-        self._save(df, self._new_folder(name, "full"))
+        self._save(df, self._next_folder(name, self._parts(name), "full"))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, batch: str = "") -> bool:
         """Add rows. A named batch is taken in once: its redelivery writes nothing and returns False."""
-        if batch and batch in self.batches(name):
+        parts = self._parts(name)
+        if batch and any(part.batch == batch for part in parts):
             return False
-        self._save(df, self._new_folder(name, "added", batch))
+        if parts and (stored := self._scan(parts[-1:]).dtypes) != df.dtypes:
+            raise ValueError(f"table {name!r} has the columns {stored}, but the new rows have {df.dtypes}")
+        self._save(df, self._next_folder(name, parts, "added", batch))
         return True
 
     def upsert(self, name: str, df: DataFrame, keys: Sequence[str], batch: str = "") -> bool:
@@ -103,7 +106,7 @@ class Store:
 
     def write_document(self, name: str, document: dict) -> None:
         """Replace a small JSON document, such as fitted statistics or a report."""
-        folder = self._new_folder(name, "full")
+        folder = self._next_folder(name, self._parts(name), "full")
         self._files.create_text(f"{folder}/document.json", json.dumps(document, indent=1, default=str))
         self._files.create_text(f"{folder}/{MARKER}", "")
 
@@ -125,10 +128,10 @@ class Store:
         start = max((index for index, part in enumerate(parts) if part.kind == "full"), default=0)
         return parts[start:]
 
-    def _new_folder(self, name: str, kind: str, batch: str = "") -> str:
+    def _next_folder(self, name: str, parts: Sequence[Part], kind: str, batch: str = "") -> str:
         if not re.fullmatch(r"[\w-]*", batch):
             raise ValueError(f"a batch name may hold only letters, digits, _ and -, unlike {batch!r}")
-        number = max((part.number for part in self._parts(name)), default=0) + 1
+        number = parts[-1].number + 1 if parts else 1
         return f"{self.location}/{name}/{number:06d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
 
     def _save(self, df: DataFrame, folder: str) -> None:

@@ -14,7 +14,7 @@ from stayline.sources.store import Store
 class Feed:
     """Parquet files that land in a folder, and the store that takes what is made of them.
 
-    Without an ``interval``, such as '1 minute', a stream works off what has landed and then ends.
+    Without an ``interval``, such as '1 hour', a stream works off what has landed and then ends.
     Starting it again carries on from its checkpoint, which lies in the store beside its tables.
     """
 
@@ -43,6 +43,8 @@ class Feed:
 
     def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> StreamingQuery:
         """Keep a table current with a streaming aggregation, writing only the groups that a batch changed."""
+        if self.store.exists(table) and f"{table}-0" not in self.store.batches(table):
+            raise ValueError(f"table {table!r} was not made by this stream, whose sums would replace its rows")
 
         def deliver(changed: DataFrame, batch: str) -> None:
             if not self.store.upsert(table, changed, keys, batch):

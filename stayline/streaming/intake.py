@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline import schemas
-from stayline.features.new_period import Intake, with_dates
+from stayline.features.new_period import Intake
 from stayline.models.registry import ChurnModel
 from stayline.plans.scoring import UPLOAD_PREDICTIONS_TABLE, with_prediction
 from stayline.sources.csv_lines import LOG_TABLE, vet_lines
@@ -35,11 +35,10 @@ def append_transactions(feed: Feed, intake: Intake) -> StreamingQuery:
 
     The history must be stored as ``with_dates`` gives it: dates as dates, and integers at full width.
     """
-    rows = feed.read(schemas.TRANSACTIONS)
-    if feed.store.exists(TRANSACTIONS_TABLE) and feed.store.read(TRANSACTIONS_TABLE).dtypes != with_dates(rows).dtypes:
-        raise ValueError("the stored transactions have other column types than the arriving ones")
     return feed.start(
-        "new_transactions", rows, lambda new, batch: feed.store.append(TRANSACTIONS_TABLE, intake.accepted(new), batch)
+        "new_transactions",
+        feed.read(schemas.TRANSACTIONS),
+        lambda arrived, batch: feed.store.append(TRANSACTIONS_TABLE, intake.accepted(arrived), batch),
     )
 
 

@@ -14,6 +14,7 @@ from stayline.models.rebalancing import by_synthetic_rows, by_weights
 from stayline.models.registry import Registry
 from stayline.models.shapley import shapley_contributions
 from stayline.plans import experiments, training
+from stayline.sources.tables import read_table
 from tests.support import assert_same_rows, column, frame
 
 NAMES = ["strong", "weak", "noise", "constant"]
@@ -156,6 +157,31 @@ def test_comparison_covers_every_example_once_per_learner(data):
     assert accuracies == sorted(accuracies, reverse=True)
 
 
+def test_no_model_trains_on_the_rows_it_scores(data, store):
+    scored = training.cross_validate(data, store, folds=2, learner=STUMPS)
+    examples = data.examples.join(scored.select("msno", "fold"), "msno")
+    alone = STUMPS.fit(examples.where("fold = 1")).score(examples.where("fold = 0"))
+    assert_same_rows(scored.where("fold = 0").select("msno", "prob_churn"), alone.select("msno", "prob_churn"))
+    assert sum(column(store.read("confusion_matrix"), "row_count")) == 600
+
+
+def test_the_default_model_is_kept_unless_beaten(data, registry):
+    equal = search.Search({"n_estimators": (2,), "max_depth": (1,), "random_state": (7,)}, trials=1)
+    run = experiments.tune_and_keep_better(data, registry, STUMPS, equal)
+    default, challenger = sorted(run.tables.read(experiments.CANDIDATES_TABLE).collect())
+    assert default.valid_f1 == challenger.valid_f1 > 0.7 and default.kept and not challenger.kept
+    assert run.params["random_state"] == STUMPS.random_state and run.model.version == max(registry.versions())
+
+
+def test_training_straight_from_summaries(spark, tables, registry):
+    uploads = read_table(spark, tables, "unseen_uploads")
+    result = training.train_from_summaries(uploads, "row_id", registry, STUMPS)
+    labelled = uploads.where("is_churn IN (0, 1)").select("row_id", "is_churn")
+    assert_same_rows(result.scores().where("prob_churn BETWEEN 0 AND 1").select("row_id", "is_churn"), labelled)
+    assert "total_transactions" in result.run.tables.read_document("dropped_columns")["correlated"]
+    assert not {"row_id", "upload_id", "msno", "is_churn"} & set(result.model.preparation.inputs)
+
+
 def test_search_scores_equal_those_of_separate_fits(folds):
     family = [replace(STUMPS, n_estimators=length, learning_rate=0.9) for length in (1, 4)]
     for trial in search.evaluate(folds, family):

@@ -26,6 +26,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     assert column(store.write("t", spark.range(7, 8)), "id") == [7]
 
 
+def test_rows_of_other_types_are_refused(spark, store):
+    store.write("t", spark.range(1))
+    with pytest.raises(ValueError, match="has the columns"):
+        store.append("t", spark.range(1).selectExpr("int(id) AS id"))
+
+
 def test_upserts_keep_the_latest_row_through_a_fold(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "UPSERTS_PER_FOLD", 2)
     for number, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):

@@ -53,6 +53,12 @@ def test_listening_features(store, tables, replay):
     assert_matches_sql(summaries.current(store, LISTENING_STAGE.table), features_sql.USER_LOG_FEATURES, tables)
 
 
+def test_a_stream_leaves_a_batch_jobs_table_alone(spark, store, tmp_path):
+    store.write(LISTENING_STAGE.table, spark.range(1))
+    with pytest.raises(ValueError, match="not made by this stream"):
+        summaries.track_listening_features(Feed(str(tmp_path), store))
+
+
 def test_transaction_features(store, tables, replay):
     replay(pq.read_table(f"{tables}/transactions_logs.parquet"), summaries.track_transaction_features)
     assert_matches_sql(summaries.current(store, TRANSACTION_STAGE.table), features_sql.TRANSACTION_FEATURES, tables)
