@@ -1,6 +1,7 @@
 """CSV files with headers, read and written so that every value survives."""
 
 import logging
+import re
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -9,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.functions.sql import named, quote
-from stayline.schemas import Schema, ddl
+from stayline.functions.sql import literal, named, quote
+from stayline.schemas import RAW_DATES, Schema, ddl
 from stayline.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,7 @@ DIALECT = {
 _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd0"
 
 _RECORDS_PER_FILE = 2_000_000
+_COMPLAINT = re.compile(r"(?:\[FAILED_READ_FILE\S*|unreadable:) (.*?)\s*SQLSTATE")
 
 
 class SourceError(Exception):
@@ -53,17 +55,21 @@ def read_csv(
     """Read a file, or a folder of files that share one header, with a declared schema.
 
     Columns are matched by name. Undeclared ones are left out, and declared ones that are neither in
-    the header nor ``required`` (by default all are) come back null. A record that does not fit fails
-    the job instead of losing values. ``multiline`` allows line breaks in quoted values; each file is
-    then read by one task, so leave it off for very large files.
+    the header nor ``required`` (by default all are) come back null. The spellings of Python tools are
+    understood: ``3.0`` for a whole number, ``nan`` and ``inf``, and yyyy-MM-dd for a raw date. Any other
+    record that does not fit fails the job instead of losing values. ``multiline`` allows line breaks in
+    quoted values; each file is then read by one task, so leave it off for very large files.
     """
     header = _header(spark, path, multiline)
     lacking = [name for name in (schema if required is None else required) if name not in header]
     if lacking:
         raise SourceError(f"unreadable: {path} lacks the columns {', '.join(lacking)}")
-    rows = _scan(spark, path, {name: schema.get(name, "string") for name in header}, multiline)
-    columns = {name: quote(name) if name in header else f"cast(NULL AS {kind})" for name, kind in schema.items()}
-    return rows.selectExpr(*named(columns))
+    as_read = {name: schema.get(name, "string").replace("bigint", "string") for name in header}
+    columns = {name: f"cast(NULL AS {kind})" for name, kind in schema.items()}
+    for name in columns.keys() & header:
+        columns[name] = _whole_number(name, path) if schema[name] == "bigint" else quote(name)
+    # Behind a generator each value is converted once; Spark would copy a plain projection into every later filter.
+    return _scan(spark, path, as_read, multiline).selectExpr(f"inline(array(struct({', '.join(named(columns))})))")
 
 
 @contextmanager
@@ -72,10 +78,10 @@ def naming_unreadable_files() -> Iterator[None]:
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
-        complaint = next((line for line in str(error).splitlines() if "FAILED_READ_FILE" in line), None)
+        complaint = _COMPLAINT.search(str(error))
         if complaint is None:
             raise
-        raise SourceError(f"unreadable: {complaint.partition('] ')[2]}") from error
+        raise SourceError(f"unreadable: {complaint[1]}") from error
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -98,6 +104,9 @@ def _scan(spark: SparkSession, path: str, schema: Schema, multiline: bool) -> Da
         path,
         schema=ddl(schema),
         nullValue=_UNUSED_NULL_SPELLING,
+        nanValue="nan",
+        positiveInf="inf",
+        negativeInf="-inf",
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=multiline,
@@ -106,6 +115,15 @@ def _scan(spark: SparkSession, path: str, schema: Schema, multiline: bool) -> Da
     )
 
 
+def _whole_number(column: str, path: str) -> str:
+    text = quote(column)
+    digits = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+    if column in RAW_DATES:
+        digits = f"IF(substr({text}, 5, 1) = '-', replace(left({text}, 10), '-'), {digits})"
+    complaint = f"concat({literal(f'unreadable: {path} holds no whole number in {column}: ')}, {text})"
+    return f"IF({text} != '', coalesce(try_cast({digits} AS bigint), raise_error({complaint})), NULL)"
+
+
 def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
     files = Files(spark, path)
     if not files.exists(path):

@@ -30,9 +30,9 @@ REPORT_TABLE = "file_report"
 _TEXT = r"trim(TRAILING '\r' FROM IF(startswith(line, '\uFEFF'), substr(line, 2), line))"
 
 _COLUMNS = tuple(schemas.LISTENING)
-_FIELD = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(_COLUMNS)}
+_FIELD = {name: f"get(fields, {index})" for index, name in enumerate(_COLUMNS)}
 _TYPED = {
-    "msno": _FIELD["msno"],
+    "msno": f"nullif({_FIELD['msno']}, '')",
     "date": whole_number(_FIELD["date"]),
     **{name: whole_number(_FIELD[name]) for name in schemas.PLAY_COUNTS},
     "total_secs": decimal_number(_FIELD["total_secs"]),
@@ -169,7 +169,7 @@ def vet_lines(lines: DataFrame) -> DataFrame:
         "field_count": f"size(fields) != {len(_COLUMNS)}",
         "empty_msno": "msno IS NULL",
         "bad_date": "date IS NULL",
-        **{f"bad_{name}": f"{name} IS NULL AND {_FIELD[name]} IS NOT NULL" for name in schemas.LISTENING_MEASURES},
+        **{f"bad_{name}": f"{name} IS NULL AND {_FIELD[name]} != ''" for name in schemas.LISTENING_MEASURES},
     }
     return _typed(records).selectExpr(*schemas.CSV_LINES, *_COLUMNS, f"{first_match(faults)} AS reason")
 

@@ -34,6 +34,13 @@ def test_columns_are_matched_by_name(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), SCHEMA, required=["text"]), [("a", 1, None)])
 
 
+def test_spellings_of_python_tools(spark, tmp_path):
+    lines = ["whole,fraction,date", "3.0,nan,2017-03-02", ",inf,2017-03-02 00:00:00", '"",-inf,20170302.0']
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    rows = read_csv(spark, str(tmp_path), {"whole": "bigint", "fraction": "double", "date": "bigint"})
+    assert_same_rows(rows, [(3, NAN, 20170302), (None, INF, 20170302), (None, -INF, 20170302)])
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -41,6 +48,9 @@ def test_columns_are_matched_by_name(spark, tmp_path):
         ("", "empty"),
         ("text,whole\na,1\n", "lacks the columns fraction"),
         ("text,whole,fraction\na,one,1\n", r"unreadable: .*a\.csv"),
+        ("text,whole,fraction\na,1.5,1\n", "no whole number in whole: 1.5$"),
+        ("text,whole,fraction\na,1,one\n", r"unreadable: .*a\.csv"),
+        ("text,whole,fraction\na,1,1,1\n", r"unreadable: .*a\.csv"),
     ],
 )
 def test_unusable_sources_are_named(spark, tmp_path, content, complaint):
