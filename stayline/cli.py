@@ -63,6 +63,7 @@ def analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, and show the first rows of its result."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayline").setLevel(logging.INFO)

@@ -122,6 +122,8 @@ class BoostedTrees(Learner):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
+    """Trees on bootstrap samples, each split chosen among a random few features."""
+
     n_estimators: int = 100
     max_depth: int = 8
     random_state: int = 42
@@ -157,6 +159,8 @@ class ExtraTrees(RandomForest):
 
 @dataclass(frozen=True)
 class Logistic(Learner):
+    """Logistic regression with an L2 ``penalty``."""
+
     max_iterations: int = 100
     penalty: float = 0.01
 

@@ -14,6 +14,7 @@ Rebalancing = Callable[[DataFrame], DataFrame]
 
 
 def unchanged(examples: DataFrame) -> DataFrame:
+    """No rebalancing."""
     return examples
 
 

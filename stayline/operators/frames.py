@@ -28,6 +28,7 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
 
 
 def column_type(df: DataFrame, column: str) -> str:
+    """The column's SQL type."""
     require_columns(df, [column])
     return df.schema[column].dataType.simpleString()
 

@@ -34,6 +34,8 @@ class Fence(NamedTuple):
 
 
 class Step(NamedTuple):
+    """One column's turn: the rows it started with and the fence it set."""
+
     column: str
     rows_before: int
     fence: Fence

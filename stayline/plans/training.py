@@ -106,12 +106,14 @@ def run_model_job(
 
 
 def train_if_flagged(warehouse: Warehouse, settings: Settings) -> Trained | None:
+    """Train the default model on the stored matrix, if its flag is 1."""
     if not warehouse.is_raised("model_training_plain"):
         return None
     return train_plain(TrainingSet.from_store(warehouse.features), warehouse.models, settings.learner)
 
 
 def tune_if_flagged(warehouse: Warehouse, settings: Settings) -> Trained | None:
+    """Tune a model on the stored matrix, if its flag is 1."""
     if not warehouse.is_raised("model_training_tuned"):
         return None
     return train_tuned(TrainingSet.from_store(warehouse.features), warehouse.models, settings.search)

@@ -24,14 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several tables by name."""
     return {name: read_table(spark, folder, name) for name in names}
 
 
 def read_history(spark: SparkSession, folder: str) -> RawTables:
+    """The four sources up to the start of the new period."""
     return RawTables(*read_tables(spark, folder, schemas.HISTORY_TABLES).values())
 
 
 def read_new_period(spark: SparkSession, folder: str) -> RawTables:
+    """The four sources as delivered for the new period."""
     return RawTables(*read_tables(spark, folder, schemas.NEW_PERIOD_TABLES).values())
 
 

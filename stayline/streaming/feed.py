@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.schemas import Schema, ddl
 from stayline.sources.store import Store
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -16,12 +18,15 @@ class Feed:
 
     Without an ``interval``, such as '1 hour', a stream works off what has landed and then ends.
     Starting it again carries on from its checkpoint, which lies in the store beside its tables.
+    ``state_partitions`` divides an aggregation's state, by default as the session divides its shuffles.
+    Spark fixes that number at the first start.
     """
 
     landing: str
     store: Store
     interval: str | None = None
     files_per_batch: int = 1000
+    state_partitions: int | None = None
 
     def read(self, schema: Schema) -> DataFrame:
         reader = self.store.spark.readStream.schema(ddl(schema))
@@ -51,4 +56,11 @@ class Feed:
                 # The rows are stored already, but Spark commits its state only by computing the batch.
                 changed.write.format("noop").mode("append").save()
 
-        return self.start(table, rows, deliver)
+        # A stream copies the session's settings as it starts, so this one is needed for that moment only.
+        settings = self.store.spark.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self.start(table, rows, deliver)
+        finally:
+            settings.set(_PARTITIONS, usual)

@@ -4,6 +4,8 @@ They set no watermark, because a late row must still count. Their state is one s
 per day, and so grows with the table they maintain and not with the rows that stream by.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +31,9 @@ KEYS = {
     QUALITY_TABLE: ["model_name", "day"],
 }
 
+# State by day stays small at any volume, and every partition of it costs a task and files in each batch.
+_DAILY_STATE_PARTITIONS = 4
+
 
 def current(store: Store, table: str) -> DataFrame:
     """The present contents of a table that one of these streams maintains."""
@@ -36,10 +41,12 @@ def current(store: Store, table: str) -> DataFrame:
 
 
 def track_listening_features(feed: Feed) -> StreamingQuery:
+    """Keep each member's listening features current, over all log rows that have landed."""
     return _maintain(feed, LISTENING_STAGE.table, LISTENING_FEATURES.of_stream(feed.read(schemas.LISTENING)))
 
 
 def track_transaction_features(feed: Feed) -> StreamingQuery:
+    """Keep each member's transaction features current, over all transactions that have landed."""
     return _maintain(feed, TRANSACTION_STAGE.table, TRANSACTION_FEATURES.of_stream(feed.read(schemas.TRANSACTIONS)))
 
 
@@ -72,4 +79,6 @@ def track_model_quality(feed: Feed) -> StreamingQuery:
 
 
 def _maintain(feed: Feed, table: str, rows: DataFrame) -> StreamingQuery:
+    if schemas.MEMBER not in KEYS[table]:
+        feed = replace(feed, state_partitions=_DAILY_STATE_PARTITIONS)
     return feed.upsert(table, rows, KEYS[table])

@@ -10,10 +10,11 @@ from stayline.operators import curves, profiling
 from stayline.operators.correlation import correlations
 from stayline.operators.quantiles import distributions
 from stayline.plans.profile_report import write_reports
-from stayline.queries import cleaning, exploration
+from stayline.queries import cleaning, evaluation, evaluation_sql, exploration
+from stayline.queries.shared_sql import day
 from stayline.schemas import LISTENING_MEASURES
 from stayline.sources.tables import read_table
-from tests.support import INF, NAN, assert_same_rows, frame
+from tests.support import INF, NAN, assert_same_rows, database, frame
 
 PROBABILITIES = (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)
 
@@ -120,6 +121,20 @@ def test_member_estimates_are_close_and_blind_to_repeats(spark):
     assert once == pytest.approx({"2017-03": 60_000, "all": 60_000}, rel=0.05)
 
 
+def test_estimates_on_the_tables(spark, tables):
+    exact = dict(database(tables).sql(f"SELECT model_name, auc FROM ({evaluation_sql.ROC_CURVE})").fetchall())
+    areas = evaluation.auc_approx(spark, tables).select("model_name", "auc_estimate")
+    assert dict(areas.collect()) == pytest.approx(exact, abs=0.005)
+
+    counted = database(tables).sql(f"""
+        SELECT unnest([strftime({day("date")}, '%Y-%m'), 'all']) AS month, msno FROM user_logs""")
+    truth = counted.filter("month IS NOT NULL").aggregate("month, count(*), count(DISTINCT msno)").fetchall()
+    estimates = exploration.distinct_members_approx(spark, tables).where("table_name = 'user_logs'")
+    assert {row.month: row[2:] for row in estimates.collect()} == {
+        month: (rows, pytest.approx(members, abs=2)) for month, rows, members in truth
+    }
+
+
 def test_profile_report_warns_and_escapes(spark, tmp_path):
     # The markup in the key is made up, to check that data cannot become part of the page.
     rows = [(f"<script>{number}", float(number), 2.0 * number, None if number % 2 else 0) for number in range(20)]

@@ -103,12 +103,14 @@ def test_late_rows_correct_their_day(spark, store, replay):
     assert days.count() == 14
 
 
-def test_model_quality(store, replay):
+def test_model_quality(spark, store, replay):
     replies = [("1 - churn", 1), ("0", 1), ("0", 0), ("1", None), ("2 - unsure", 1), (None, 0), ("1", 1)]
     rows = [("a", "m", dt.datetime(2016, 12, 1, 23, 59), reply, None, outcome) for reply, outcome in replies]
     replay(arrow_table(rows, schemas.REPLIES), summaries.track_model_quality)
     expected = [("m", dt.date(2016, 12, 1), 7, 2, 1, 1, 0, 1, 2, 0.75)]
     assert_same_rows(summaries.current(store, summaries.QUALITY_TABLE), expected)
+    state = Path(store.location, "_checkpoints", summaries.QUALITY_TABLE, "state", "0")
+    assert len(list(state.glob("[0-9]*"))) < int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
 
 
 def test_uploads_get_their_batch_scores(spark, store, tables, replay):
