@@ -61,8 +61,17 @@ class Summary:
             raise ValueError(f"unknown statistics {sorted(unknown)}; use {', '.join(STATISTICS)}")
 
     def of(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        return self._aggregate(rows, STATISTICS)
+        """One row per key.
+
+        For several distinct counts Spark repeats every row with all other aggregates in tow. So these get a
+        narrow aggregation of their own, which ends up partitioned like the other and joins without a shuffle.
+        """
+        rows, results = self._keyed(rows), self._results(STATISTICS)
+        distinct = [name for name, (statistic, _) in self.outputs.items() if statistic == "nunique"]
+        if not 1 < len(distinct) < len(results):
+            return aggregate(rows, [self.key], results)
+        counts = aggregate(rows, [self.key], {name: results.pop(name) for name in distinct})
+        return aggregate(rows, [self.key], results).join(counts, self.key).select(self.key, *self.outputs)
 
     def of_stream(self, rows: DataFrame) -> DataFrame:
         """The same as a streaming aggregation.
@@ -70,7 +79,8 @@ class Summary:
         A stream has no exact distinct count, so a key's state holds each different value once. That
         suits code columns, where the state is bounded by the code list however many rows a key has.
         """
-        return self._aggregate(rows, {**STATISTICS, "nunique": "bigint(size(collect_set({})))"})
+        results = self._results({**STATISTICS, "nunique": "bigint(size(collect_set({})))"})
+        return aggregate(self._keyed(rows), [self.key], results)
 
     def partials(self, rows: DataFrame) -> DataFrame:
         """Fixed-width rows of sums, counts and extremes, which can be stored and merged with later ones.
@@ -102,9 +112,8 @@ class Summary:
         require_columns(rows, [self.key, *(column for _, column in self.outputs.values())])
         return rows.where(f"{quote(self.key)} IS NOT NULL")
 
-    def _aggregate(self, rows: DataFrame, templates: Mapping[str, str]) -> DataFrame:
-        results = {name: templates[kind].format(quote(column)) for name, (kind, column) in self.outputs.items()}
-        return aggregate(self._keyed(rows), [self.key], results)
+    def _results(self, templates: Mapping[str, str]) -> dict[str, str]:
+        return {name: templates[kind].format(quote(column)) for name, (kind, column) in self.outputs.items()}
 
 
 def summarize(df: DataFrame, key: str, statistics: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -33,6 +33,11 @@ def test_logs_are_condensed_before_their_only_shuffle(spark, tables):
     assert len(re.findall(r"FileScan parquet \[msno#\d+,date#", plan)) == 1
 
 
+def test_features_join_on_the_partitioning_of_their_aggregations(spark, tables, many_partitions):
+    # One each for profiles, labels, listening and the payment sums, and two for the distinct counts.
+    assert physical_plan(features.wide_features(spark, tables)).count("Exchange hashpartitioning") == 6
+
+
 def test_window_and_key_filters_reach_the_scan(spark, tables):
     windowed = physical_plan(deliveries.new_period_window_logs(spark, tables))
     assert "GreaterThanOrEqual(date,20170301)" in windowed
