@@ -4,6 +4,9 @@ Median cuts through a bounded sample divide space into boxes of about equal size
 neighbours among its own points, which gives every point a radius. A point then visits only the other
 boxes that reach into that radius. Equal coordinates are divided by a random draw, so that a large
 group of identical points spreads over many boxes, and with radius 0 visits none.
+
+Few boxes are within reach as long as a few directions dominate the distances, as among unscaled member
+features. Where dozens weigh the same, most boxes are, and the work grows with the square of the points.
 """
 
 import math

@@ -25,7 +25,11 @@ SCORES_TABLE = "scores"
 
 @dataclass(frozen=True)
 class Experiment:
-    """The set-up of an experiment. ``learners`` must have 'boosted_trees', which is the default model."""
+    """The set-up of an experiment.
+
+    ``learners`` must have 'boosted_trees', which is the default model. ``sample`` runs a quick trial on
+    that fraction of the members.
+    """
 
     name: str
     scale_derived: bool = False
@@ -36,6 +40,7 @@ class Experiment:
     folds: int = 5
     unseen_share: float = 0.05
     test_share: float = 0.3
+    sample: float | None = None
 
     def recipe(self, table: DataFrame) -> Recipe:
         """All columns but key and label: text as categories, dates as calendar parts."""
@@ -58,7 +63,7 @@ def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment)
     ``prob_default`` and ``prob_tuned``. The two are equal unless a search found a better model.
     """
     with registry.run(experiment.name) as run:
-        marked = with_split(table, MEMBER, experiment.unseen_share, experiment.test_share)
+        marked = with_split(table, MEMBER, experiment.unseen_share, experiment.test_share, sample=experiment.sample)
         preparation = experiment.recipe(table).fit(marked.where("split = 'train'"))
         examples = preparation.with_features(marked).select(MEMBER, LABEL, "split", "features")
         data = TrainingSet(MEMBER, preparation, settle(examples, MEMBER))
@@ -73,7 +78,7 @@ def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment)
         scores = run.tables.write(SCORES_TABLE, scored.drop("features"))
 
         _report(run, scores.where("split = 'test'").withColumnRenamed("prob_tuned", "prob_churn"))
-        setup = ("scale_derived", "correlation_limit", "folds", "unseen_share", "test_share")
+        setup = ("scale_derived", "correlation_limit", "folds", "unseen_share", "test_share", "sample")
         run.params.update(asdict(kept), **{name: getattr(experiment, name) for name in setup})
         run.fitted = preparation, kept_model
     run.tables.write("feature_importance", split_importance(registry.spark, run.model))
