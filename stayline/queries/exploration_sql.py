@@ -28,11 +28,18 @@ REGISTRATION_TRENDS = union(
     for unit, part in (("year", "year"), ("month", "month"), ("day", "dayname"))
 )
 
+_FIGURES = {
+    "mean": "avg(value)",
+    "std": "stddev_samp(value)",
+    "min": "min(value)",
+    **{f"p{percent}": f"quantile_cont(value, {percent / 100})" for percent in (25, 50, 75)},
+    "max": "max(value)",
+}
+_TO_TWO_DECIMALS = ", ".join(
+    f"round_even({figure}::DECIMAL(30, 9), 2)::DOUBLE AS {name}" for name, figure in _FIGURES.items()
+)
 DESCRIBE_NUMERIC = union(
-    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(value) AS value_count,
-            round(avg(value), 2) AS mean, round(stddev_samp(value), 2) AS std, round(min(value), 2) AS min,
-            round(quantile_cont(value, 0.25), 2) AS p25, round(quantile_cont(value, 0.5), 2) AS p50,
-            round(quantile_cont(value, 0.75), 2) AS p75, round(max(value), 2) AS max
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(value) AS value_count, {_TO_TWO_DECIMALS}
         FROM (SELECT {finite(name)} AS value FROM {table})"""
     for table in ("members_profile", "transactions_logs", "user_logs")
     for name, kind in schemas.TABLES[table].items()
