@@ -13,7 +13,6 @@ MERGE_KINDS = ("inner", "left", "right", "outer")
 
 _SKEW_SAMPLE = 0.02
 _FEWEST_SIGHTINGS = 10
-_MOST_SALTED_KEYS = 100
 _SLICES_PER_PARTITION = 4
 
 
@@ -70,22 +69,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 
 def busy_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """How many slices each of the busiest keys needs, by the key's hash.
+    """How many slices each key needs that holds more than one slice's share of the rows, by the key's hash.
 
-    The shares come from a sample. They steer only the layout of a join, never its result.
+    There are fewer such keys than slices. The shares come from a sample, and steer only the layout of a
+    join, never its result.
     """
+    all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = dict(
         rows.selectExpr(f"xxhash64({quote(key)}) AS key_hash")
         .sample(fraction=_SKEW_SAMPLE, seed=0)
         .rollup("key_hash")
         .count()
+        .where(f"count >= {_FEWEST_SIGHTINGS}")
         .orderBy(F.desc("count"), "key_hash")
-        .take(_MOST_SALTED_KEYS + 1)
+        .take(all_slices + 1)
     )
     sampled = counts.pop(None, 0)
-    all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        key_hash: math.ceil(all_slices * count / sampled)
-        for key_hash, count in counts.items()
-        if count >= _FEWEST_SIGHTINGS and all_slices * count > sampled
-    }
+    slices = {key_hash: math.ceil(all_slices * count / sampled) for key_hash, count in counts.items()}
+    return {key_hash: count for key_hash, count in slices.items() if count > 1}

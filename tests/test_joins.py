@@ -1,6 +1,6 @@
 import pytest
 
-from stayline.operators.joins import lookup, merge
+from stayline.operators.joins import busy_keys, lookup, merge
 from tests.support import assert_same_rows, column, frame
 
 
@@ -47,3 +47,9 @@ def test_lookup_spreads_busy_keys(skewed, many_partitions):
     rows, table = skewed
     assert fullest_task(rows.join(table, "k", "left")) > 20_000
     assert fullest_task(lookup(rows, table, "k")) < 15_000
+
+
+def test_every_key_over_its_share_is_salted(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    assert len(busy_keys(wide.range(600_000).selectExpr("id % 150 AS k"), "k")) == 150
