@@ -13,6 +13,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path as a URI that names its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

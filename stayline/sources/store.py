@@ -55,9 +55,9 @@ class Store:
         """The names of the batches that the table has taken in, oldest first."""
         return [part.batch for part in self._parts(name) if part.batch]
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table's contents, and return them as stored."""
-        self._save(df, self._next_folder(name, self._parts(name), "full"))
+    def write(self, name: str, df: DataFrame, batch: str = "") -> DataFrame:
+        """Replace the table's contents, and return them as stored. ``batch`` names what they newly include."""
+        self._save(df, self._next_folder(name, self._parts(name), "full", batch))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, batch: str = "") -> bool:
