@@ -14,8 +14,8 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
-        """The path as a URI that names its file system."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+        """The path with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
