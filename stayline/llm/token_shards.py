@@ -16,6 +16,7 @@ Only shards in the manifest count. A task that is lost may leave others behind.
 import io
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -176,5 +177,5 @@ def _read_shard(folder: str, shard: str, stem: str) -> pa.Table:
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
-    """The file system and path of a Hadoop URI, whose scheme for S3 pyarrow spells differently."""
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    """The file system and path for pyarrow, which wants a URI escaped and spells the scheme of S3 differently."""
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
