@@ -38,7 +38,7 @@ class QualityRules:
 
     ``min_words`` and ``max_repeat_percent`` are the base rules. ``tail`` is the share of a normally
     distributed cohort that would be rejected. ``support`` is the share of a cohort that is trusted to be
-    sound. A cohort needs ``min_cohort`` distinct vectors, and a task fits about ``block_rows`` at a time.
+    sound. A cohort needs ``min_cohort`` different texts, and a task fits about ``block_rows`` at a time.
     """
 
     min_words: int = 50
@@ -82,8 +82,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .withColumn("vector", F.expr(f"if(base_failed, NULL, {_VECTOR})")),
         "text-statistics",
     )
-    points = save(statistics.where("NOT base_failed").select("origin", "vector").distinct(), "quality-vectors")
-    members = points.selectExpr(_COHORTS, "vector")
+    points = statistics.where("NOT base_failed").select("origin", "key.digest", "vector").distinct()
+    points = save(points, "quality-vectors")
+    members = points.selectExpr(_COHORTS, "digest", "vector")
     models = _refit(members, _robust_models(members, rules))
 
     offered = lookup(points.select("origin").distinct().selectExpr("origin", _COHORTS), models, "cohort")
@@ -109,7 +110,7 @@ def _robust_models(members: DataFrame, rules: QualityRules) -> DataFrame:
     sizes = save(members.groupBy("cohort").count().where(F.col("count") >= rules.min_cohort), "quality-cohorts")
     fits = (
         lookup(members, sizes, "cohort")
-        .withColumn("block", F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / rules.block_rows)))
+        .withColumn("block", F.pmod("digest", F.ceil(F.col("count") / rules.block_rows)))
         .groupBy("cohort", "block")
         .applyInArrow(estimate, "cohort array<string>, centre array<double>, scatter array<double>")
     )
