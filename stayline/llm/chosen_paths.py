@@ -47,8 +47,8 @@ class Search:
 
     @property
     def branches(self) -> int:
-        """So many ways to split a bucket that a linked pair is expected to stay together in well over one."""
-        return math.ceil(1.6 / self.similarity**_SPLIT_TOKENS)
+        """So many ways to split a bucket that even a linked pair of unlucky sketches is expected to share one."""
+        return math.ceil((SKETCH_TOKENS / self.least_agreement) ** _SPLIT_TOKENS)
 
     @property
     def runs(self) -> int:
