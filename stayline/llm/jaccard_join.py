@@ -53,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 def _classes(docs: DataFrame, search: Search) -> DataFrame:
     texts = docs.selectExpr(KEY, "text")
-    sketched = save(_sketch(texts, search), "sketches")
+    sketched = save(_sketch(texts, search), "sketches", bulky=True)
     first = {"first": "min(struct(key, n_shingles, sketch))", "copies": "count(*)"}
     nodes = aggregate(sketched.where("n_shingles > 0"), ["node"], first).select("node", "first.*", "copies")
     nodes = save(nodes, "distinct-sets")

@@ -51,7 +51,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Mapping[bytes, float], round
             yield pa.record_batch({"word": pa.array([END_TOKEN], words.distinct.type), "count": [len(batch)]})
 
     counted = docs.select("text").toDF("text").mapInArrow(count, "word string, count bigint")
-    words = save(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    words = save(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts", bulky=True)
     ends = F.when(F.col("word") == END_TOKEN, F.col("count"))
     totals = words.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
     n_tokens, n_distinct, n_texts = (total or 0 for total in totals)
@@ -102,7 +102,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = 1
 
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, rare array<string>"
     scored = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, columns)
-    scored = save(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    scored = save(scored.withColumn("row", F.monotonically_increasing_id()), "scored", bulky=True)
     found = (
         lookup(scored.selectExpr("row", "explode(rare) AS word"), model.words, "word", "inner")
         .groupBy("row")

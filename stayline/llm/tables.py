@@ -13,12 +13,19 @@ BROADCAST_BYTES = 32 << 20
 KEY = "named_struct('doc_id', bigint(doc_id), 'digest', xxhash64(text)) AS key"
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
+_PARTITIONS_PER_FILE = 32
 
-def save(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into the shared folder, as Parquet so that later steps read only the columns they need."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+def save(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
+    """Compute ``df`` once into the shared folder, as Parquet so that later steps read only the columns they need.
+
+    Most tables are a small fraction of the corpus, for which the session's partitions are sized. Unless it is
+    ``bulky``, a table is therefore gathered into fewer files, though at least one per core.
+    """
+    spark, folder = df.sparkSession, scratch_folder(df.sparkSession, purpose)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+    (df if bulky else df.repartition(max(files, spark.sparkContext.defaultParallelism))).write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def is_small(table: DataFrame) -> bool:
