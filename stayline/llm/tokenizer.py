@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from stayline.llm.arrays import bounds_of, ranges, slices, to_bytes, to_texts
 
 _SLICE_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 16 << 20
 
 # The first bytes of UTF-8 characters that cannot be white space.
 _STARTS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -46,10 +48,9 @@ class Tokenizer:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Runs of rows with the ids of their ``text`` and the bounds of those. ``end_id`` closes every text."""
         encoder = self._load()
-        widths = np.array([len(encoder.id_to_token(token) or "") for token in range(self.size)])
+        encode = _WordMemory(encoder).encode if self._by_words else partial(_encode, encoder)
         for batch in slices(batches, _SLICE_BYTES):
-            texts = batch["text"].fill_null("")
-            ids, bounds = _encode_by_words(encoder, widths, texts) if self._by_words else _encode(encoder, texts)
+            ids, bounds = encode(batch["text"].fill_null(""))
             if end_id is not None:
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield batch, ids, bounds
@@ -63,8 +64,41 @@ class Tokenizer:
         return encoder
 
 
+class _WordMemory:
+    """Gives the ids of ``_encode`` several times faster, by encoding only the words that it has not seen lately."""
+
+    def __init__(self, encoder: tokenizers.Tokenizer):
+        self._encoder = encoder
+        self._widths = np.array([len(encoder.id_to_token(token) or "") for token in range(encoder.get_vocab_size())])
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        data, bounds = to_bytes(texts)
+        cuts, known = _cut_words(data, bounds), len(self._words)
+        coded = pa.concat_arrays([self._words, to_texts(data, cuts)]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        codes, offsets = coded.indices[known:].to_numpy(), self._ids.offsets.to_numpy()
+        lengths = np.diff(offsets)[codes]
+        ids = self._ids.values.to_numpy()[ranges(offsets[codes], lengths)]
+        return ids, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words go into one call. A word that could merge with the one before it opens a call of its own."""
+        data, bounds = to_bytes(words)
+        opens_call = ~_word_starts(data, bounds)[bounds]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids, _ = _encode(self._encoder, to_texts(data, bounds[opens_call]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._widths[ids]), bounds), ids)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether the tokens spell out a text's bytes, and a space before a solid character always starts one."""
+    """Whether the tokens spell out a text's bytes, and never reach across the cuts of ``_cut_words``."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -83,26 +117,13 @@ def _encode(encoder: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray,
     return np.concatenate([np.empty(0, "<u4"), *ids]), bounds_of(np.array(list(map(len, ids))))
 
 
-def _encode_by_words(
-    encoder: tokenizers.Tokenizer, widths: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as ``_encode``, several times faster, because each distinct word is encoded once."""
-    data, text_bounds = to_bytes(texts)
-    is_cut = _word_starts(data, text_bounds)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = to_texts(data, cuts).dictionary_encode()
-
-    # Many words go into one call. A word that could merge with the one before it opens a call of its own.
-    data, word_bounds = to_bytes(words.dictionary)
-    opens_call = ~_word_starts(data, word_bounds)[word_bounds]
-    opens_call[::_WORDS_PER_CALL] = True
-    ids, _ = _encode(encoder, to_texts(data, word_bounds[opens_call]))
-    id_bounds = np.searchsorted(bounds_of(widths[ids]), word_bounds)
-
-    codes = words.indices.to_numpy()
-    lengths = np.diff(id_bounds)[codes]
-    return ids[ranges(id_bounds[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+def _cut_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of words: cuts where one starts, and between an ASCII letter and other ASCII that follows it."""
+    is_cut = _word_starts(data, bounds)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
