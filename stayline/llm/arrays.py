@@ -27,6 +27,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
     for batch in batches:
         for start, stop in runs_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 64, size):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def runs_of(lengths: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -10,11 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from stayline.llm.arrays import bounds_of, ranges, slices, to_bytes, to_texts
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 16 << 20
 
@@ -76,25 +77,32 @@ class _WordMemory:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         data, bounds = to_bytes(texts)
-        cuts, known = _cut_words(data, bounds), len(self._words)
-        coded = pa.concat_arrays([self._words, to_texts(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        codes, offsets = coded.indices[known:].to_numpy(), self._ids.offsets.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        ids = self._ids.values.to_numpy()[ranges(offsets[codes], lengths)]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call. A word that could merge with the one before it opens a call of its own."""
-        data, bounds = to_bytes(words)
+        cuts = _cut_words(data, bounds)
+        coded = to_texts(data, cuts).dictionary_encode()
+        codes, offsets = self._remember(coded.dictionary)[coded.indices.to_numpy()], self._offsets
+        lengths = offsets[codes + 1] - offsets[codes]
+        return self._ids[ranges(offsets[codes], lengths)], bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct words stands in the memory, once the new ones are added."""
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._words, words).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        # Many words go into one call. A word that could merge with the one before it opens a call of its own.
+        data, bounds = to_bytes(words := words.take(new))
         opens_call = ~_word_starts(data, bounds)[bounds]
         opens_call[::_WORDS_PER_CALL] = True
         ids, _ = _encode(self._encoder, to_texts(data, bounds[opens_call]))
-        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._widths[ids]), bounds), ids)
+        ends = len(self._ids) + np.searchsorted(bounds_of(self._widths[ids]), bounds[1:])
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, ends)
+        return places
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
