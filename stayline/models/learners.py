@@ -6,6 +6,7 @@ Learners work on *examples*: rows with the label ``is_churn``, an array of finit
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,26 +28,27 @@ from stayline.schemas import LABEL
 
 PREDICTED_CLASS = "int(prob_churn > 0.5)"
 
-_FEWEST_EXAMPLES_PER_TASK = 20_000
-_MOST_EXAMPLES_PER_TASK = 500_000
+FEWEST_PARTITIONS = 3
+EXAMPLES_PER_PARTITION = 100_000
+
 _COLUMNS = {"featuresCol": "_vector", "labelCol": LABEL, "predictionCol": "_class"}
 
 # Declares both classes, so that a training set which happens to hold one still gives two probabilities.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def settle(examples: DataFrame, key: str) -> DataFrame:
-    """Checkpoint examples for the many passes of training.
+def settle(examples: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Checkpoint examples for the many passes of training, partitioned and sorted by key.
 
-    Each pass costs a task per partition, so their number follows the data and the cluster. Partitioning
-    and sorting by key makes a seeded fit independent of the order in which the rows came.
+    Spark's trees draw their samples partition by partition, so the number of ``partitions`` is a setting
+    of the model, like its seed. By default it follows from the number of rows. Neither the cluster nor
+    the order in which the rows came has any part in it.
     """
     rows = examples.count()
     if not rows:
         raise ValueError("there are no examples to train on")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(rows / _MOST_EXAMPLES_PER_TASK, min(cores, rows / _FEWEST_EXAMPLES_PER_TASK)))
-    return materialize(examples.repartition(tasks, key).sortWithinPartitions(key))
+    partitions = partitions or max(FEWEST_PARTITIONS, math.ceil(rows / EXAMPLES_PER_PARTITION))
+    return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,26 @@ class Classifier:
         return replace(self, model=GBTClassificationModel(shorter).setFeaturesCol("_vector").setPredictionCol("_class"))
 
 
+@dataclass(frozen=True)
+class Ensemble:
+    """Fitted models that have an equal say."""
+
+    members: Sequence[Classifier]
+
+    def score(self, rows: DataFrame, into: str = "prob_churn") -> DataFrame:
+        votes = [f"_vote{number}" for number in range(len(self.members))]
+        for member, vote in zip(self.members, votes):
+            rows = member.score(rows, vote)
+        return rows.withColumn(into, F.expr(f"({' + '.join(votes)}) / {len(votes)}")).drop(*votes)
+
+
 class Learner(ABC):
     """A kind of model with its settings."""
 
-    def fit(self, examples: DataFrame) -> Classifier:
-        inputs = self._inputs(examples)
+    def fit(self, examples: DataFrame) -> Classifier | Ensemble:
+        return self._fit(examples, "features")
+
+    def _fit(self, examples: DataFrame, inputs: str) -> Classifier:
         estimator = self._estimator()
         columns = [array_to_vector(F.expr(inputs)).alias("_vector"), F.expr(LABEL).alias(LABEL, metadata=_TWO_CLASSES)]
         if "weight" in examples.columns:
@@ -86,9 +103,6 @@ class Learner(ABC):
             columns.append("weight")
         return Classifier(estimator.fit(examples.select(columns)), inputs)
 
-    def _inputs(self, examples: DataFrame) -> str:
-        return "features"
-
     @abstractmethod
     def _estimator(self) -> Estimator: ...
 
@@ -139,19 +153,27 @@ class ExtraTrees(RandomForest):
     """Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which Spark has no class for.
 
     Each feature becomes yes/no tests against thresholds drawn uniformly from its range. A forest without
-    bootstrap then picks, at each node, the best of a random few of these tests. Unlike in the paper, the
-    thresholds are drawn once for the whole training set and not again within each node.
+    bootstrap then picks, at each node, the best of a random few of these tests. The thresholds are drawn
+    anew for every ``trees_per_draw`` trees, where the paper draws them for every node.
     """
 
-    thresholds_per_feature: int = 12
+    thresholds_per_feature: int = 6
+    trees_per_draw: int = 10
 
-    def _inputs(self, examples: DataFrame) -> str:
+    def fit(self, examples: DataFrame) -> Ensemble:
         values = examples.selectExpr("posexplode(features) AS (place, value)")
         ranges = sorted(aggregate(values, ["place"], {"low": "min(value)", "high": "max(value)"}).collect())
-        random = np.random.default_rng(self.random_state)
-        thresholds = [random.uniform(low, high, self.thresholds_per_feature).tolist() for _, low, high in ranges]
-        tests = "(value, cuts) -> transform(cuts, cut -> double(value > cut))"
-        return f"flatten(zip_with(features, {literal(thresholds)}, {tests}))"
+        draws = math.ceil(self.n_estimators / self.trees_per_draw)
+
+        def fit_group(draw: int) -> Classifier:
+            random = np.random.default_rng([self.random_state, draw])
+            thresholds = [random.uniform(low, high, self.thresholds_per_feature).tolist() for _, low, high in ranges]
+            tests = "(value, cuts) -> transform(cuts, cut -> double(value > cut))"
+            trees = (self.n_estimators + draw) // draws
+            group = replace(self, n_estimators=trees, random_state=self.random_state + draw)
+            return group._fit(examples, f"flatten(zip_with(features, {literal(thresholds)}, {tests}))")
+
+        return Ensemble(list(map(fit_group, range(draws))))
 
     def _estimator(self) -> Estimator:
         return super()._estimator().setBootstrap(False).setMaxBins(2)

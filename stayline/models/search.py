@@ -1,7 +1,7 @@
 """Choosing boosted-tree settings by the cross-validated F1 of the churn class.
 
 A boosted model contains every shorter one, so settings that differ only in their number of trees share
-one fit per fold. The searches propose such families: 32 trials over four lengths take 8 fits per fold.
+one fit per fold. A random search can propose whole such families: 32 trials over four lengths then take 8 fits.
 """
 
 import itertools
@@ -37,7 +37,7 @@ WEEKLY_SPACE = {
 # Challengers to the default model: smaller and more regularised, against its tendency to overfit.
 CHALLENGER_SPACE = {
     "learning_rate": (0.1, 0.2, 0.3, 0.4),
-    "n_estimators": (20, 40),
+    "n_estimators": (15, 20, 30, 40),
     "max_depth": (2, 3, 4),
     "colsample": (0.6, 0.8, 1.0),
     "subsample": (0.7, 0.85, 1.0),
@@ -47,6 +47,7 @@ CHALLENGER_SPACE = {
 # What the adaptive search assumes: a parameter matters hardly or much, and this share of variance is noise.
 _RELEVANCES = (0.02, 1.0)
 _NOISE = 0.02
+_RANDOM_START = 4
 
 # Prediction plus label is 2 for a true positive and 1 for either kind of error.
 _F1_OF_SUMS = ratio_or_zero("2 * count_if({0} = 2)", "sum({0})")
@@ -59,6 +60,7 @@ class Trial:
     learner: BoostedTrees
     fold_f1: list[float]
     training_f1: list[float]
+    chosen_by: str = "random"
 
     @property
     def mean_f1(self) -> float:
@@ -67,34 +69,39 @@ class Trial:
 
 @dataclass(frozen=True)
 class Search:
-    """A number of trials over a space: all drawn at random, or ``adaptive``."""
+    """A number of trials over a space.
+
+    They are drawn at random, in ``families`` that share their fits or else independently. An ``adaptive``
+    search draws the first few independently, and chooses each of the others from the results of all before it.
+    """
 
     space: Space = field(default_factory=WEEKLY_SPACE.copy)
     trials: int = 32
     adaptive: bool = False
+    families: bool = True
     seed: int = 0
 
     def run(self, folds: Folds, incumbents: Sequence[BoostedTrees] = ()) -> list[Trial]:
-        """The trials in the order they were chosen. ``incumbents`` come first, and so win any tie.
-
-        An adaptive search draws only a quarter of its trials at random. After that it always tries the
-        family that promises most, given the results so far.
-        """
-        lengths = len(self.space["n_estimators"])
-        drawn = random_candidates(self.space, self.trials, self.seed)
-        if self.adaptive:
-            drawn = drawn[: lengths * max(1, self.trials // (4 * lengths))]
+        """The trials in the order they were chosen. ``incumbents`` come first, and so win any tie."""
+        settings = list(itertools.chain(*_families(self.space)))
+        if self.trials > len(settings):
+            raise ValueError(f"the space holds fewer than {self.trials} settings")
+        if self.families and not self.adaptive:
+            drawn = random_candidates(self.space, self.trials, self.seed)
+        else:
+            count = min(self.trials, _RANDOM_START) if self.adaptive else self.trials
+            drawn = random.Random(self.seed).sample(settings, count)
         opening = evaluate(folds, [*incumbents, *drawn])
         standing, done = opening[: len(incumbents)], opening[len(incumbents) :]
         while len(done) < self.trials:
             tried = {trial.learner for trial in done}
-            untried = [family for family in _families(self.space) if family[0] not in tried]
-            promise = expected_improvement(done, list(itertools.chain(*untried)), self.space)
-            done += evaluate(folds, untried[promise.argmax() // lengths][: self.trials - len(done)])
-        return standing + done
+            untried = [learner for learner in settings if learner not in tried]
+            [trial] = evaluate(folds, [untried[expected_improvement(done, untried, self.space).argmax()]])
+            done.append(replace(trial, chosen_by="adaptive"))
+        return [replace(trial, chosen_by="default") for trial in standing] + done
 
 
-CHALLENGE = Search(CHALLENGER_SPACE, trials=10)
+CHALLENGE = Search(CHALLENGER_SPACE, trials=10, families=False)
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -110,7 +117,9 @@ def evaluate(folds: Folds, candidates: Sequence[BoostedTrees]) -> list[Trial]:
 
     def run(task: tuple[BoostedTrees, int]) -> dict[tuple[BoostedTrees, int, bool], float]:
         family, fold = task
-        longest = folds.fit_without(fold, replace(family, n_estimators=max(families[family])))
+        boosted = (known for known in folds.fitted(fold) if isinstance(known, BoostedTrees))
+        ready = {known.n_estimators for known in boosted if replace(known, n_estimators=0) == family}
+        longest = folds.fit_without(fold, replace(family, n_estimators=max(families[family] | ready)))
         scored = folds.examples.selectExpr(LABEL, "features", f"fold = {fold} AS held_out")
         for length in families[family]:
             scored = longest.first_trees(length).score(scored).selectExpr("*", f"{PREDICTED_CLASS} AS after_{length}")
@@ -131,8 +140,6 @@ def evaluate(folds: Folds, candidates: Sequence[BoostedTrees]) -> list[Trial]:
 def random_candidates(space: Space, count: int, seed: int = 0) -> list[BoostedTrees]:
     """Different settings, drawn family by family so that each parameter's values come up about equally often."""
     families = _families(space)
-    if count > len(families) * len(space["n_estimators"]):
-        raise ValueError(f"the space holds fewer than {count} settings")
     random.Random(seed).shuffle(families)
     chosen: list[BoostedTrees] = []
     while len(chosen) < count:
@@ -192,12 +199,14 @@ def trials_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 def challenge_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """The default model, as candidate 0, and its challengers, with training against validation F1."""
     kept = best_trial(trials)
-    rows = (
-        (number, json.dumps(asdict(trial.learner)), fmean(trial.training_f1), trial.mean_f1, trial is kept)
-        for number, trial in enumerate(trials)
-    )
-    schema = {"candidate": "int", "settings": "string", "train_f1": "double", "valid_f1": "double", "kept": "boolean"}
-    return small_table(spark, rows, schema)
+
+    def row(number: int, trial: Trial) -> tuple:
+        scores = trial.fold_f1, fmean(trial.training_f1), trial.mean_f1
+        return number, trial.chosen_by, json.dumps(asdict(trial.learner)), *scores, trial is kept
+
+    scores = {"fold_f1": "array<double>", "train_f1": "double", "valid_f1": "double"}
+    schema = {"candidate": "int", "chosen_by": "string", "settings": "string", **scores, "kept": "boolean"}
+    return small_table(spark, itertools.starmap(row, enumerate(trials)), schema)
 
 
 def _families(space: Space) -> list[list[BoostedTrees]]:

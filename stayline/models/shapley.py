@@ -9,6 +9,7 @@ per leaf and then looks its rows up.
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +68,8 @@ class _Tree(NamedTuple):
 def shapley_contributions(model: ChurnModel, prepared: DataFrame, key: str) -> DataFrame:
     """A row per row of a prepared table and feature, with the feature's value and ``contribution``.
 
-    ``base_value`` plus a row's contributions is its ``raw_score``, the model's log-odds of churn.
+    ``base_value`` plus a row's contributions is its ``raw_score``, the model's log-odds of churn. If
+    the table has an array ``feature_value``, that is shown in place of the prepared values.
     """
     names = model.preparation.features
     nodes = defaultdict(dict)
@@ -84,8 +86,9 @@ def shapley_contributions(model: ChurnModel, prepared: DataFrame, key: str) -> D
                 contributions, scores = _explain(trees, payouts, np.stack(rows.features))
                 yield rows.drop(columns="features").assign(contribution=list(contributions), raw_score=scores)
 
-    values = f"array({', '.join(f'double({quote(name)})' for name in names)}) AS feature_value"
-    rows = model.preparation.assemble(prepared.selectExpr("*", values), keep=[key, "feature_value"])
+    if "feature_value" not in prepared.columns:
+        prepared = _with_values(prepared, names)
+    rows = model.preparation.assemble(prepared, keep=[key, "feature_value"])
     schema = rows.drop("features").schema.toDDL() + ", contribution array<double>, raw_score double"
     return (
         rows.mapInPandas(explain, schema)
@@ -99,6 +102,18 @@ def shapley_contributions(model: ChurnModel, prepared: DataFrame, key: str) -> D
     )
 
 
+def unscaled_contributions(model: ChurnModel, summaries: DataFrame, key: str) -> DataFrame:
+    """The contributions for unprepared member summaries, beside each feature's value before scaling."""
+    names = model.preparation.features
+    unscaled = _with_values(replace(model.preparation, scaled=[]).transform(summaries, [key]), names)
+    scaling = replace(model.preparation, numbers=names, dates=[], categories={})
+    return shapley_contributions(model, scaling.transform(unscaled, [key, "feature_value"]), key)
+
+
+def _with_values(features: DataFrame, names: Sequence[str]) -> DataFrame:
+    return features.selectExpr("*", f"array({', '.join(f'double({quote(name)})' for name in names)}) AS feature_value")
+
+
 def _flatten(nodes: dict[int, Row], weight: float) -> _Tree:
     outputs, paths = [], []
     pending: list[tuple[Row, dict[int, _Condition]]] = [(nodes[0], {})]

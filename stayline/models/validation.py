@@ -34,7 +34,9 @@ class Folds:
     def deal(
         cls, examples: DataFrame, key: str, count: int = 5, rebalance: Rebalancing = unchanged, seed: int = 42
     ) -> "Folds":
-        dealt = settle(with_stratified_folds(examples, key, LABEL, {"fold": count}, seed), key)
+        """Deal settled examples, which keep their number of partitions."""
+        marked = with_stratified_folds(examples, key, LABEL, {"fold": count}, seed)
+        dealt = settle(marked, key, examples.rdd.getNumPartitions())
         others = (dealt.where(f"fold != {fold}") for fold in range(count))
         return cls(dealt, concurrent_map(examples.sparkSession, rebalance, others))
 
@@ -48,6 +50,10 @@ class Folds:
             self._fitted[fold, learner] = learner.fit(self.training[fold])
         return self._fitted[fold, learner]
 
+    def fitted(self, fold: int) -> list[Learner]:
+        """The learners for which ``fit_without`` has a model ready."""
+        return [learner for number, learner in list(self._fitted) if number == fold]
+
     def score_held_out(self, fold: int, learner: Learner) -> DataFrame:
         """A fold's rows with ``prob_churn`` from a model fitted on the other folds."""
         held_out = self.examples.where(f"fold = {fold}")
@@ -66,6 +72,22 @@ def holdout_metrics(scored: DataFrame) -> dict[str, float]:
     return figures.asDict()
 
 
+def quality_grid(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """Confusion counts and six measures for each row of ``groups``, also for one without scored examples.
+
+    A ratio with nothing to divide by is 0, and ``auc`` is null where a class is absent.
+    """
+    by = groups.columns
+    measures = {"accuracy": metrics.ACCURACY, **metrics.class_ratios(1), "kappa": metrics.KAPPA}
+    return (
+        groups.join(confusion_counts(scored, by), by, "left")
+        .fillna(0)
+        .join(roc_area(scored, LABEL, "prob_churn", by), by, "left")
+        .selectExpr("*", *(f"coalesce({value}, 0D) AS {name}" for name, value in measures.items()))
+        .select(*by, *metrics.CELLS, "accuracy", "auc", "recall", "precision", "f1", "kappa")
+    )
+
+
 def out_of_fold(folds: Folds, learner: Learner) -> DataFrame:
     """Every example with ``prob_churn`` from the model that did not see its fold."""
     spark = folds.examples.sparkSession
@@ -81,20 +103,11 @@ def compare_learners(folds: Folds, learners: Mapping[str, Learner]) -> DataFrame
         name, fold = trial
         return folds.score_held_out(fold, learners[name]).selectExpr("*", f"{literal(name)} AS learner")
 
-    by = ["learner", "fold"]
     scored = union_all(concurrent_map(spark, run, trials))
-    measures = {"accuracy": metrics.ACCURACY, **metrics.class_ratios(1), "kappa": metrics.KAPPA}
-    grid = (
-        small_table(spark, trials, {"learner": "string", "fold": "int"})
-        .join(confusion_counts(scored, by), by, "left")
-        .fillna(0)
-        .join(roc_area(scored, LABEL, "prob_churn", by), by, "left")
-        .selectExpr("*", *(f"coalesce({value}, 0D) AS {name}" for name, value in measures.items()))
-        .selectExpr("*", "avg(cast(accuracy AS decimal(16, 14))) OVER (PARTITION BY learner) AS mean_accuracy")
-    )
+    grid = quality_grid(scored, small_table(spark, trials, {"learner": "string", "fold": "int"}))
+    mean = "avg(cast(accuracy AS decimal(16, 14))) OVER (PARTITION BY learner) AS mean_accuracy"
     rank = "dense_rank() OVER (PARTITION BY fold ORDER BY bround(mean_accuracy, 12) DESC, learner) AS learner_rank"
-    ranked = grid.selectExpr(*by, *metrics.CELLS, "accuracy", "auc", "recall", "precision", "f1", "kappa", rank)
-    return ranked.orderBy("learner_rank", "fold")
+    return grid.selectExpr("*", mean).selectExpr(*grid.columns, rank).orderBy("learner_rank", "fold")
 
 
 def learning_curve(

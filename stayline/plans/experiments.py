@@ -1,34 +1,41 @@
 """Experiments on an exported training table: hold out, rebalance, compare learners, tune, and report."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from stayline.functions.sql import literal
 from stayline.models.importance import split_importance
-from stayline.models.learners import LEARNERS, BoostedTrees, Learner, settle
+from stayline.models.learners import LEARNERS, PREDICTED_CLASS, BoostedTrees, Learner, settle
 from stayline.models.preparation import LENIENT_CORRELATION_LIMIT, Recipe
 from stayline.models.rebalancing import Rebalancing, by_weights
 from stayline.models.registry import Registry, Run
 from stayline.models.search import CHALLENGE, Search, best_trial, challenge_table
-from stayline.models.validation import Folds, compare_learners, confusion_counts, holdout_metrics
+from stayline.models.validation import Folds, compare_learners, confusion_counts, holdout_metrics, quality_grid
 from stayline.operators.curves import precision_recall_curve, roc_curve
-from stayline.operators.frames import NUMERIC_TYPES, columns_of_type
+from stayline.operators.frames import NUMERIC_TYPES, columns_of_type, unpivot
 from stayline.operators.sampling import with_split
 from stayline.plans.training import TrainingSet, store_class_reports
 from stayline.runtime import concurrently
 from stayline.schemas import LABEL, MEMBER
+from stayline.sources.tables import small_table
 
 CANDIDATES_TABLE = "candidates"
 SCORES_TABLE = "scores"
+JUDGED_TABLE = "judged_members"
+QUALITY_TABLE = "quality"
+
+_MODELS = ("default", "tuned")
+_JUDGED_SPLITS = ("test", "unseen")
 
 
 @dataclass(frozen=True)
 class Experiment:
     """The set-up of an experiment.
 
-    ``learners`` must have 'boosted_trees', which is the default model. ``sample`` runs a quick trial on
-    that fraction of the members.
+    ``learners`` must have 'boosted_trees', which is the default model; the others matter only to
+    ``compare`` with it. ``sample`` runs a quick trial on that fraction of the members.
     """
 
     name: str
@@ -36,6 +43,7 @@ class Experiment:
     correlation_limit: float | None = None
     search: Search | None = None
     learners: Mapping[str, Learner] = field(default_factory=LEARNERS.copy)
+    compare: bool = True
     rebalance: Rebalancing = by_weights
     folds: int = 5
     unseen_share: float = 0.05
@@ -54,6 +62,7 @@ BASELINE = Experiment("baseline experiment")
 ENGINEERED = Experiment(
     "engineered experiment", scale_derived=True, correlation_limit=LENIENT_CORRELATION_LIMIT, search=CHALLENGE
 )
+ADAPTIVE = replace(ENGINEERED, name="adaptive experiment", search=replace(CHALLENGE, adaptive=True), compare=False)
 
 
 def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment) -> Run:
@@ -61,6 +70,7 @@ def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment)
 
     The run's tables hold the comparison, the test reports and ``scores``: every member with its split,
     ``prob_default`` and ``prob_tuned``. The two are equal unless a search found a better model.
+    ``quality`` judges both models on the test members and on the unseen ones.
     """
     with registry.run(experiment.name) as run:
         marked = with_split(table, MEMBER, experiment.unseen_share, experiment.test_share, sample=experiment.sample)
@@ -77,9 +87,10 @@ def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment)
         scored = kept_model.score(default_model.score(data.examples, into="prob_default"), into="prob_tuned")
         scores = run.tables.write(SCORES_TABLE, scored.drop("features"))
 
-        _report(run, scores.where("split = 'test'").withColumnRenamed("prob_tuned", "prob_churn"))
+        _report(run, scores)
         setup = ("scale_derived", "correlation_limit", "folds", "unseen_share", "test_share", "sample")
-        run.params.update(asdict(kept), **{name: getattr(experiment, name) for name in setup})
+        run.params.update(asdict(kept), partitions=data.partitions)
+        run.params.update({name: getattr(experiment, name) for name in setup})
         run.fitted = preparation, kept_model
     run.tables.write("feature_importance", split_importance(registry.spark, run.model))
     return run
@@ -91,14 +102,15 @@ def tune_and_keep_better(
     """Challenge the default model over five folds of all examples, and register whichever is kept."""
     with registry.run("challenge") as run:
         kept = _challenge(run, Folds.deal(data.examples, data.key), default, search)
-        run.params.update(asdict(kept))
+        run.params.update(asdict(kept), partitions=data.partitions)
         run.fitted = data.preparation, kept.fit(data.examples)
     return run
 
 
 def _compare_and_tune(run: Run, data: TrainingSet, experiment: Experiment) -> BoostedTrees:
     folds = Folds.deal(data.part("train"), data.key, experiment.folds, experiment.rebalance)
-    run.tables.write("comparison", compare_learners(folds, experiment.learners))
+    if experiment.compare:
+        run.tables.write("comparison", compare_learners(folds, experiment.learners))
     default = experiment.learners["boosted_trees"]
     return _challenge(run, folds, default, experiment.search) if experiment.search else default
 
@@ -106,16 +118,33 @@ def _compare_and_tune(run: Run, data: TrainingSet, experiment: Experiment) -> Bo
 def _challenge(run: Run, folds: Folds, default: BoostedTrees, search: Search) -> BoostedTrees:
     trials = search.run(folds, incumbents=[default])
     run.tables.write(CANDIDATES_TABLE, challenge_table(run.tables.spark, trials))
+    for number, trial in enumerate(trials):
+        run.params.update({f"candidate_{number}_{name}": value for name, value in asdict(trial.learner).items()})
+        run.metrics[f"candidate_{number}_f1"] = trial.mean_f1
     kept = best_trial(trials)
     run.metrics["validation_f1"] = kept.mean_f1
     return kept.learner
 
 
-def _report(run: Run, test: DataFrame) -> None:
+def _report(run: Run, scores: DataFrame) -> None:
+    test = scores.where("split = 'test'").withColumnRenamed("prob_tuned", "prob_churn")
     concurrently(
         test.sparkSession,
+        lambda: _judge(run, scores),
         lambda: run.metrics.update(holdout_metrics(test)),
         lambda: run.tables.write("roc_curve", roc_curve(test, LABEL, "prob_churn")),
         lambda: run.tables.write("precision_recall_curve", precision_recall_curve(test, LABEL, "prob_churn")),
         lambda: store_class_reports(run.tables, confusion_counts(test)),
     )
+
+
+def _judge(run: Run, scores: DataFrame) -> None:
+    """Store and log how each model does on each set of members that had no part in it."""
+    per_model = ({"model": literal(name), "prob_churn": f"prob_{name}"} for name in _MODELS)
+    judged = unpivot(scores.where(f"split IN {_JUDGED_SPLITS}"), per_model, keep=[MEMBER, LABEL, "split"])
+    judged = run.tables.write(JUDGED_TABLE, judged.selectExpr("*", f"{PREDICTED_CLASS} AS churn"))
+    pairs = [(name, split) for name in _MODELS for split in _JUDGED_SPLITS]
+    groups = small_table(scores.sparkSession, pairs, {"model": "string", "split": "string"})
+    quality = run.tables.write(QUALITY_TABLE, quality_grid(judged, groups))
+    for name, split, *figures in quality.collect():
+        run.metrics.update({f"{name}_{split}_{metric}": value for metric, value in zip(quality.columns[2:], figures)})

@@ -36,21 +36,27 @@ class TrainingSet:
     examples: DataFrame
 
     @classmethod
-    def from_store(cls, store: Store, key: str = MEMBER) -> "TrainingSet":
+    def from_store(cls, store: Store, key: str = MEMBER, partitions: int | None = None) -> "TrainingSet":
         """From the matrix and labels that the data job stored."""
         preparation = Preparation.load(store)
-        return cls._split(preparation, preparation.assemble(labelled_matrix(store, key), [key, LABEL]), key)
+        return cls._split(preparation, preparation.assemble(labelled_matrix(store, key), [key, LABEL]), key, partitions)
 
     @classmethod
-    def from_summaries(cls, summaries: DataFrame, recipe: Recipe, key: str = MEMBER) -> "TrainingSet":
+    def from_summaries(
+        cls, summaries: DataFrame, recipe: Recipe, key: str = MEMBER, partitions: int | None = None
+    ) -> "TrainingSet":
         """From unprepared, labelled member summaries, which are read several times."""
         preparation = recipe.fit(summaries)
-        return cls._split(preparation, preparation.with_features(summaries), key)
+        return cls._split(preparation, preparation.with_features(summaries), key, partitions)
 
     @classmethod
-    def _split(cls, preparation: Preparation, examples: DataFrame, key: str) -> "TrainingSet":
+    def _split(cls, preparation: Preparation, examples: DataFrame, key: str, partitions: int | None) -> "TrainingSet":
         marked = with_split(examples, key, unseen=0, test=TEST_SHARE, seed=SPLIT_SEED)
-        return cls(key, preparation, settle(marked.select(key, LABEL, "split", "features"), key))
+        return cls(key, preparation, settle(marked.select(key, LABEL, "split", "features"), key, partitions))
+
+    @property
+    def partitions(self) -> int:
+        return self.examples.rdd.getNumPartitions()
 
     def part(self, split: str) -> DataFrame:
         return self.examples.where(f"split = '{split}'")
@@ -94,29 +100,31 @@ def train_tuned(data: TrainingSet, registry: Registry, search: Search = Search()
 
 
 def run_model_job(
-    spark: SparkSession, sources: Sources, location: str, settings: Settings = Settings()
+    spark: SparkSession, sources: Sources, location: str, settings: Settings = Settings(), tune: bool = True
 ) -> Trained | None:
-    """The weekly model job: the data job's stages, then a tuned model, tested and registered."""
+    """The weekly model job: the data job's stages, then a tuned or else a default model, tested and registered."""
     warehouse = Warehouse(spark, location, rebuild=settings.rebuild)
     with warehouse.reporting("model job"):
         warehouse.set_flags(FLAGS)
         build_merged_table(warehouse, sources, settings)
         build_matrix(warehouse, settings)
-        return tune_if_flagged(warehouse, settings)
+        return (tune_if_flagged if tune else train_if_flagged)(warehouse, settings)
 
 
 def train_if_flagged(warehouse: Warehouse, settings: Settings) -> Trained | None:
     """Train the default model on the stored matrix, if its flag is 1."""
     if not warehouse.is_raised("model_training_plain"):
         return None
-    return train_plain(TrainingSet.from_store(warehouse.features), warehouse.models, settings.learner)
+    data = TrainingSet.from_store(warehouse.features, partitions=settings.training_partitions)
+    return train_plain(data, warehouse.models, settings.learner)
 
 
 def tune_if_flagged(warehouse: Warehouse, settings: Settings) -> Trained | None:
     """Tune a model on the stored matrix, if its flag is 1."""
     if not warehouse.is_raised("model_training_tuned"):
         return None
-    return train_tuned(TrainingSet.from_store(warehouse.features), warehouse.models, settings.search)
+    data = TrainingSet.from_store(warehouse.features, partitions=settings.training_partitions)
+    return train_tuned(data, warehouse.models, settings.search)
 
 
 def labelled(summaries: DataFrame) -> DataFrame:
@@ -153,7 +161,7 @@ def store_class_reports(store: Store, counts: DataFrame) -> None:
 
 
 def _fit_and_test(run: Run, data: TrainingSet, learner: BoostedTrees) -> None:
-    run.params.update(asdict(learner))
+    run.params.update(asdict(learner), partitions=data.partitions)
     classifier = learner.fit(data.part("train"))
     run.metrics.update(holdout_metrics(classifier.score(data.part("test"))))
     log.info("%s: test accuracy %.4f", run.name, run.metrics["test_accuracy"])

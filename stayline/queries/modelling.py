@@ -1,25 +1,35 @@
-"""Training, tuning, comparing and explaining churn models."""
+"""Training, tuning, comparing and explaining churn models.
+
+``location`` is the warehouse whose registry takes the run, its model and its reports. Without one, each call
+gets a new warehouse in the shared folder.
+"""
+
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayline.features.wide import baseline_features
+from stayline.features import wide
 from stayline.models import importance, shapley, validation
-from stayline.models.learners import LEARNERS, PREDICTED_CLASS, BoostedTrees
+from stayline.models.learners import LEARNERS, PREDICTED_CLASS, BoostedTrees, Learner
 from stayline.models.preparation import FROM_SUMMARIES, STANDARD
 from stayline.models.rebalancing import by_weights
-from stayline.models.registry import Registry
-from stayline.models.search import Search
+from stayline.models.registry import Run
+from stayline.models.search import CHALLENGE, Search
 from stayline.operators.frames import aggregate
-from stayline.plans import experiments, training
-from stayline.plans.training import TrainingSet
+from stayline.plans import experiments, explanations, training
+from stayline.plans.control import Warehouse
+from stayline.plans.experiments import ADAPTIVE, BASELINE, ENGINEERED, Experiment
+from stayline.plans.training import Trained, TrainingSet
 from stayline.queries.deliveries import export
 from stayline.queries.features import wide_features
 from stayline.runtime import materialize, scratch_folder
 from stayline.schemas import LABEL, MEMBER
-from stayline.sources.store import Store
-from stayline.sources.tables import read_history, read_table
+from stayline.sources.tables import read_history, read_new_period, read_table
 
 HEADLINE_PARAMETERS = ("learning_rate", "n_estimators", "random_state")
+DEFAULT = BoostedTrees()
 
 
 def history_training_set(spark: SparkSession, folder: str) -> TrainingSet:
@@ -27,116 +37,197 @@ def history_training_set(spark: SparkSession, folder: str) -> TrainingSet:
     return TrainingSet.from_summaries(materialize(wide_features(spark, folder)), STANDARD)
 
 
-def train_plain_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_plain_model(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
     """Every member's score from default boosted trees, which are tested and registered."""
-    return training.train_plain(history_training_set(spark, folder), _registry(spark)).scores()
+    registry = _warehouse(spark, location).models
+    return training.train_plain(history_training_set(spark, folder), registry, learner).scores()
 
 
-def trainer_job(spark: SparkSession, folder: str) -> DataFrame:
+def trainer_job(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
     """Both class probabilities for each labelled upload row, from a model trained straight on the uploads."""
-    trained = training.train_from_summaries(read_table(spark, folder, "unseen_uploads"), "row_id", _registry(spark))
+    uploads = read_table(spark, folder, "unseen_uploads")
+    trained = training.train_from_summaries(uploads, "row_id", _warehouse(spark, location).models, learner)
     return trained.scores().selectExpr("row_id", LABEL, "split", "1 - prob_churn AS prob_not_churn", "prob_churn")
 
 
-def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """An out-of-fold score for each labelled upload row, over twenty stratified folds."""
+def cross_validation(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT, folds: int = 20
+) -> DataFrame:
+    """An out-of-fold score for each labelled upload row, over stratified folds."""
     summaries = training.labelled(read_table(spark, folder, "unseen_uploads"))
     data = TrainingSet.from_summaries(summaries, FROM_SUMMARIES, "row_id")
-    return training.cross_validate(data, Store.scratch(spark, "validation"))
+    with _warehouse(spark, location).models.run("cross-validation") as run:
+        return training.cross_validate(data, run.tables, folds, learner)
 
 
-def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
+def hyperparameter_search(
+    spark: SparkSession, folder: str, location: str | None = None, search: Search = Search()
+) -> DataFrame:
     """32 random boosted-tree settings by five-fold F1. The best is refitted and registered."""
-    return _trials(spark, folder, Search())
+    trained = training.train_tuned(history_training_set(spark, folder), _warehouse(spark, location).models, search)
+    return trained.run.tables.read(training.TRIALS_TABLE)
 
 
-def bayesian_search(spark: SparkSession, folder: str) -> DataFrame:
-    """32 boosted-tree settings, chosen by the F1 of the earlier ones. The best is refitted and registered."""
-    return _trials(spark, folder, Search(adaptive=True))
+def bayesian_search(
+    spark: SparkSession, folder: str, location: str | None = None, search: Search = Search()
+) -> DataFrame:
+    """32 boosted-tree settings, each chosen by the F1 of the earlier ones. The best is refitted and registered."""
+    return hyperparameter_search(spark, folder, location, replace(search, adaptive=True))
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
     """Four kinds of learner over the same five folds, with the classes rebalanced."""
     folds = validation.Folds.deal(history_training_set(spark, folder).examples, MEMBER, rebalance=by_weights)
-    return validation.compare_learners(folds, LEARNERS)
+    return validation.compare_learners(folds, learners)
 
 
-def tune_and_keep_better(spark: SparkSession, folder: str) -> DataFrame:
+def tune_and_keep_better(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    learner: BoostedTrees = DEFAULT,
+    search: Search = CHALLENGE,
+) -> DataFrame:
     """The default model against ten random challengers. The one kept is refitted and registered."""
-    run = experiments.tune_and_keep_better(history_training_set(spark, folder), _registry(spark))
-    return run.tables.read(experiments.CANDIDATES_TABLE)
+    registry = _warehouse(spark, location).models
+    run = experiments.tune_and_keep_better(history_training_set(spark, folder), registry, learner, search)
+    return run.tables.read(experiments.CANDIDATES_TABLE).drop("chosen_by", "fold_f1")
 
 
-def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+def learning_curve(spark: SparkSession, folder: str, learner: Learner = DEFAULT) -> DataFrame:
     """Training and test quality as the default model gets more members to learn from."""
-    return validation.learning_curve(history_training_set(spark, folder).examples, MEMBER, BoostedTrees())
+    return validation.learning_curve(history_training_set(spark, folder).examples, MEMBER, learner)
 
 
-def feature_importance_top10(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance_top10(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
     """The ten features that the default model splits on most. All importances are saved with the model."""
-    trained = training.train_plain(history_training_set(spark, folder), _registry(spark))
+    trained = training.train_plain(history_training_set(spark, folder), _warehouse(spark, location).models, learner)
     ranking = trained.run.tables.write("feature_importance", importance.split_importance(spark, trained.model))
     return ranking.where("position <= 10")
 
 
-def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, folder: str, learner: Learner = DEFAULT) -> DataFrame:
     """How much test quality the default model loses when one feature at a time is shuffled."""
     data = history_training_set(spark, folder)
-    classifier = BoostedTrees().fit(data.part("train"))
+    classifier = learner.fit(data.part("train"))
     return importance.permutation_importance(classifier, data.part("test"), MEMBER, data.preparation.features)
 
 
-def morris_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def morris_sensitivity(spark: SparkSession, folder: str, learner: Learner = DEFAULT) -> DataFrame:
     """Mean and spread of the change in every member's score when one feature at a time takes a step."""
     data = history_training_set(spark, folder)
-    classifier = BoostedTrees().fit(data.part("train"))
+    classifier = learner.fit(data.part("train"))
     return importance.morris_sensitivity(classifier, data.examples, MEMBER, data.preparation.features)
 
 
-def shapley_contributions(spark: SparkSession, folder: str) -> DataFrame:
+def shapley_contributions(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
     """Each test member's log-odds of churn as one additive contribution per feature."""
-    summaries = materialize(wide_features(spark, folder))
-    data = TrainingSet.from_summaries(summaries, STANDARD)
-    trained = training.train_plain(data, _registry(spark))
-    tested = data.preparation.transform(summaries.join(data.part("test"), MEMBER, "left_semi"), [MEMBER])
-    explained = trained.run.tables.write("contributions", shapley.shapley_contributions(trained.model, tested, MEMBER))
+    trained, tested = _with_test_members(_warehouse(spark, location), folder, learner)
+    prepared = trained.model.preparation.transform(tested, [MEMBER])
+    explained = trained.run.tables.write("contributions", shapley.shapley_contributions(trained.model, prepared, MEMBER))
     sizes = aggregate(explained, ["feature"], {"mean_abs_contribution": "avg(abs(contribution))"})
     trained.run.tables.write("mean_contributions", sizes)
     return explained
 
 
-def model_run_log(spark: SparkSession, folder: str) -> DataFrame:
+def shapley_dependence(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
+    """Each feature's contributions to the test members' scores, in twenty bins of its value."""
+    trained, tested = _with_test_members(_warehouse(spark, location), folder, learner)
+    return explanations.store_dependence(trained.model, tested)
+
+
+def member_reasons(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    version: int | None = None,
+    learner: BoostedTrees = DEFAULT,
+) -> DataFrame:
+    """The ranked reasons for the score of each member of the new period, by a registered model.
+
+    A warehouse that has no model yet first gets one, trained on the history.
+    """
+    warehouse = _warehouse(spark, location)
+    if not warehouse.models.versions():
+        training.train_plain(history_training_set(spark, folder), warehouse.models, learner)
+    summaries = materialize(wide.wide_features(read_new_period(spark, folder)))
+    return explanations.store_reasons(warehouse, summaries, version).drop("model_version")
+
+
+def model_run_log(
+    spark: SparkSession, folder: str, location: str | None = None, learner: BoostedTrees = DEFAULT
+) -> DataFrame:
     """The run log after two trainings: their versions, test metrics and main parameters."""
-    data, registry = history_training_set(spark, folder), _registry(spark)
+    data, registry = history_training_set(spark, folder), _warehouse(spark, location).models
     for name in ("first", "second"):
-        training.train_plain(data, registry, name=name)
+        training.train_plain(data, registry, learner, name)
     shown = registry.runs().where(f"kind = 'metric' OR name IN {HEADLINE_PARAMETERS}")
     return shown.select("run_name", "model_version", "kind", "name", "value")
 
 
-def baseline_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_experiment_job(
+    spark: SparkSession, folder: str, location: str | None = None, experiment: Experiment = BASELINE
+) -> DataFrame:
     """Every member's score from the baseline experiment on the first-version table."""
-    scores = _experiment_scores(baseline_features(read_history(spark, folder)), experiments.BASELINE)
-    scores = scores.selectExpr(MEMBER, LABEL, "split", "prob_default AS prob_churn")
+    run = _experiment(wide.baseline_features(read_history(spark, folder)), location, experiment)
+    scores = run.tables.read(experiments.SCORES_TABLE).selectExpr(MEMBER, LABEL, "split", "prob_default AS prob_churn")
     return scores.selectExpr("*", f"{PREDICTED_CLASS} AS churn")
 
 
-def engineered_experiment_job(spark: SparkSession, folder: str) -> DataFrame:
+def engineered_experiment_job(
+    spark: SparkSession, folder: str, location: str | None = None, experiment: Experiment = ENGINEERED
+) -> DataFrame:
     """Every member's default and tuned score from the experiment on the engineered table."""
-    return _experiment_scores(wide_features(spark, folder), experiments.ENGINEERED)
+    return _experiment(wide_features(spark, folder), location, experiment).tables.read(experiments.SCORES_TABLE)
 
 
-def _registry(spark: SparkSession) -> Registry:
-    return Registry(spark, scratch_folder(spark, "models"))
+def adaptive_tuning_job(
+    spark: SparkSession, folder: str, location: str | None = None, experiment: Experiment = ADAPTIVE
+) -> DataFrame:
+    """The default model and ten adaptively chosen challengers, with the test ROC area of the one that is kept."""
+    tables = _experiment(wide_features(spark, folder), location, experiment).tables
+    area = tables.read(experiments.QUALITY_TABLE).where("model = 'tuned' AND split = 'test'").select("auc").scalar()
+    return tables.read(experiments.CANDIDATES_TABLE).drop("train_f1").withColumn("test_auc", F.when(F.col("kept"), area))
 
 
-def _trials(spark: SparkSession, folder: str, search: Search) -> DataFrame:
-    trained = training.train_tuned(history_training_set(spark, folder), _registry(spark), search)
-    return trained.run.tables.read(training.TRIALS_TABLE)
+def unseen_set_metrics(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    baseline: Experiment = BASELINE,
+    engineered: Experiment = ENGINEERED,
+) -> DataFrame:
+    """How the baseline, default and tuned models of the two experiments do on their test and unseen members."""
+
+    def quality(table: DataFrame, experiment: Experiment) -> DataFrame:
+        return _experiment(table, location, replace(experiment, compare=False)).tables.read(experiments.QUALITY_TABLE)
+
+    first = quality(wide.baseline_features(read_history(spark, folder)), baseline).where("model = 'default'")
+    return first.withColumn("model", F.lit("baseline")).unionByName(quality(wide_features(spark, folder), engineered))
+
+
+def _warehouse(spark: SparkSession, location: str | None) -> Warehouse:
+    return Warehouse(spark, location or scratch_folder(spark, "warehouse"))
+
+
+def _with_test_members(warehouse: Warehouse, folder: str, learner: BoostedTrees) -> tuple[Trained, DataFrame]:
+    """A newly registered model, and the summaries of the members that it was tested on."""
+    summaries = materialize(wide_features(warehouse.spark, folder))
+    data = TrainingSet.from_summaries(summaries, STANDARD)
+    return training.train_plain(data, warehouse.models, learner), summaries.join(data.part("test"), MEMBER, "left_semi")
 
 
-def _experiment_scores(table: DataFrame, experiment: experiments.Experiment) -> DataFrame:
+def _experiment(table: DataFrame, location: str | None, experiment: Experiment) -> Run:
     """Experiments start from the exported table, so that anyone can repeat one from the same file."""
     exported = materialize(export(table, "training_table"))
-    run = experiments.run_experiment(exported, _registry(table.sparkSession), experiment)
-    return run.tables.read(experiments.SCORES_TABLE)
+    return experiments.run_experiment(exported, _warehouse(table.sparkSession, location).models, experiment)
