@@ -1,12 +1,11 @@
-"""Exact nearest neighbours by Euclidean distance, as a spatially partitioned join.
+"""Approximate nearest neighbours by Euclidean distance, with work in proportion to the points.
 
-Median cuts through a bounded sample divide space into boxes of about equal size. Each box first finds
-neighbours among its own points, which gives every point a radius. A point then visits only the other
-boxes that reach into that radius. Equal coordinates are divided by a random draw, so that a large
-group of identical points spreads over many boxes, and with radius 0 visits none.
+A few random projection trees (Dasgupta and Freund, 2008) each put the points in an order that keeps close ones
+together. Each order is cut into boxes of bounded size, which are searched by brute force. Then, for a few
+rounds, the neighbours of every point are compared with each other (Dong, Charikar and Li, 2011).
 
-Few boxes are within reach as long as a few directions dominate the distances, as among unscaled member
-features. Where dozens weigh the same, most boxes are, and the work grows with the square of the points.
+Boxes are cut by position, so a large group of identical points spreads over many. Points that all fit one
+box get their exact neighbours.
 """
 
 import math
@@ -18,137 +17,116 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayline.functions.chance import uniform
-from stayline.functions.sql import literal
+from stayline.operators.frames import aggregate
+from stayline.operators.ordering import with_position
 from stayline.runtime import materialize
 
 # Task code travels with the job, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# At most 2**14 boxes, so the sample never exceeds about 400,000 points; beyond that the boxes grow.
-_MOST_LEVELS = 14
-_SAMPLE_PER_BOX = 24
-_DISTANCES_AT_ONCE = 2_000_000
+_SAMPLED_POINTS = 50_000
+_SAMPLED_PER_LEAF = 8
+_LINKS = "id bigint, neighbour bigint, distance double"
 
 
-class _Cuts(NamedTuple):
-    """A complete binary tree of cuts. Node n has the children 2n and 2n+1; the root is node 1."""
+class _Tree(NamedTuple):
+    """Median cuts across the line between two sampled points. Node n has the children 2n and 2n+1."""
 
     levels: int
-    axis: np.ndarray
-    value: np.ndarray
-    draw: np.ndarray
+    direction: np.ndarray
+    cut: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, draws: np.ndarray, levels: int) -> "_Cuts":
-        cuts = cls(levels, np.zeros(2**levels, dtype=int), np.zeros(2**levels), np.zeros(2**levels))
-        members = {1: np.arange(len(points))}
-        for node in range(1, 2**levels):
-            rows = members.pop(node)
-            if len(rows):
-                axis = cuts.axis[node] = points[rows].var(axis=0).argmax()
-                rows = rows[np.lexsort((draws[rows], points[rows, axis]))]
-                median = rows[len(rows) // 2]
-                cuts.value[node], cuts.draw[node] = points[median, axis], draws[median]
-            members[2 * node], members[2 * node + 1] = np.split(rows, [len(rows) // 2])
-        return cuts
-
-    def home(self, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """The box of each point."""
-        node = np.ones(len(points), dtype=int)
+    def fit(cls, sample: np.ndarray, seed: int) -> "_Tree":
+        levels, random = (len(sample) // _SAMPLED_PER_LEAF).bit_length(), np.random.default_rng(seed)
+        tree = cls(levels, np.zeros((2 << levels, sample.shape[1])), np.zeros(2 << levels))
+        members = {1: sample}
+        for node in range(1, 2 << levels):
+            points = members.pop(node)
+            tree.direction[node] = np.subtract(*points[random.choice(len(points), 2, replace=False)])
+            along = points @ tree.direction[node]
+            tree.cut[node] = np.median(along)
+            members[2 * node], members[2 * node + 1] = np.array_split(points[np.argsort(along)], 2)
+        return tree
+
+    def locate(self, points: np.ndarray) -> dict[str, np.ndarray]:
+        """Each point's leaf, and where it lies along that leaf's own line."""
+        node = np.ones(len(points), np.int64)
         for _ in range(self.levels):
-            gap = points[np.arange(len(points)), self.axis[node]] - self.value[node]
-            node = 2 * node + ((gap > 0) | ((gap == 0) & (draws >= self.draw[node])))
-        return node
-
-    def within_reach(self, points: np.ndarray, radii: np.ndarray) -> list[list[int]]:
-        """For each point, the boxes that come closer than its radius."""
-        reached = [[] for _ in points]
-        pending = [(1, np.arange(len(points)), np.zeros_like(points))]
-        while pending:
-            node, rows, gaps = pending.pop()
-            if node >= 2**self.levels:
-                for row in rows:
-                    reached[row].append(node)
-                continue
-            axis = self.axis[node]
-            beyond_cut = points[rows, axis] - self.value[node]
-            for child, outside in ((2 * node, beyond_cut), (2 * node + 1, -beyond_cut)):
-                child_gaps = gaps.copy()
-                child_gaps[:, axis] = np.maximum(gaps[:, axis], outside)
-                near = np.linalg.norm(child_gaps, axis=1) < radii[rows]
-                if near.any():
-                    pending.append((child, rows[near], child_gaps[near]))
-        return reached
-
-
-def nearest_neighbours(points: DataFrame, k: int, box_size: int = 1024) -> DataFrame:
-    """The ``k`` nearest other points of each point, as rows of id, rank (from 1), neighbour and distance.
-
-    ``points`` has a unique bigint ``id`` and a ``point`` of finite doubles. It is read three times.
+            node = 2 * node + ((points * self.direction[node]).sum(axis=1) > self.cut[node])
+        return {"leaf": node, "along": (points * self.direction[node]).sum(axis=1)}
+
+
+def nearest_neighbours(points: DataFrame, k: int, box_size: int = 2048, trees: int = 6, rounds: int = 2) -> DataFrame:
+    """The ``k`` nearest other points found for each point, as rows of id, rank (from 1), neighbour and distance.
+
+    ``points`` is a stored table of two or more rows, with a unique bigint ``id`` and a ``point`` of finite
+    doubles. A point is copied once per tree and about ``4 * k`` times per round. More of either find more
+    of the true neighbours, as is needed where very many points fill dozens of dimensions evenly.
     """
-    drawn = points.selectExpr("id", "point", f"{uniform(0, 'tie', 'id')} AS draw")
-    cuts = _fit_cuts(drawn, box_size)
+    width = 2 * k
+    links = _closest(_search_boxes(points, width, box_size, trees), "id", "neighbour", width)
+    for _ in range(rounds):
+        links = materialize(links.drop("rank"))
+        links = _closest(links.unionByName(_introduce(links, points, width)), "id", "neighbour", width)
+    return links.where(f"rank <= {int(k)}").select("id", "rank", "neighbour", "distance")
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in filter(len, batches):
-            yield batch[["id", "point"]].assign(box=cuts.home(np.stack(batch.point), batch.draw.to_numpy()))
-
-    def search_home(residents: pd.DataFrame) -> pd.DataFrame:
-        ids, distances = _closest(residents, residents, min(k, len(residents) - 1))
-        radii = distances.max(axis=1) if len(residents) > k else np.full(len(residents), np.inf)
-        reach = cuts.within_reach(np.stack(residents.point), radii)
-        return residents.assign(neighbour=list(ids), distance=list(distances), radius=radii, reach=reach)
-
-    def search_abroad(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        ids, distances = _closest(visitors, residents, min(k, len(residents)))
-        rows, columns = np.nonzero(distances < visitors.radius.to_numpy()[:, None])
-        return pd.DataFrame(
-            {"id": visitors.id.to_numpy()[rows], "neighbour": ids[rows, columns], "distance": distances[rows, columns]}
-        )
-
-    placed = "id bigint, point array<double>, box bigint"
-    found = "neighbour array<bigint>, distance array<double>, radius double, reach array<bigint>"
-    boxes = drawn.mapInPandas(place, placed).groupBy("box")
-    at_home = materialize(boxes.applyInPandas(search_home, f"{placed}, {found}"))
-    visitors = at_home.selectExpr("id", "point", "radius", "explode(array_remove(reach, box)) AS visited")
-    residents = at_home.select("id", "point", "box").toDF("id", "point", "box")
-    abroad = (
-        visitors.groupBy("visited")
-        .cogroup(residents.groupBy("box"))
-        .applyInPandas(search_abroad, "id bigint, neighbour bigint, distance double")
-    )
-    candidates = at_home.selectExpr("id", "inline(arrays_zip(neighbour, distance))").unionByName(abroad)
-    rank = "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour) AS rank"
-    return candidates.selectExpr("id", rank, "neighbour", "distance").where(f"rank <= {int(k)}")
-
-
-def _fit_cuts(points: DataFrame, box_size: int) -> _Cuts:
+
+def _search_boxes(points: DataFrame, width: int, box_size: int, trees: int) -> DataFrame:
     total = points.count()
-    levels = min(math.ceil(math.log2(max(total / box_size, 1))), _MOST_LEVELS)
-    share = _SAMPLE_PER_BOX * 2**levels / total if levels else 0.0
-    sample = points.where(f"{uniform(0, 'cuts', 'id')} < {literal(share)}").toArrow().sort_by("id").to_pandas()
-    return _Cuts.fit(np.array(list(sample.point)), sample.draw.to_numpy(), levels)
-
-
-def _closest(seekers: pd.DataFrame, residents: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of, and distances to, each seeker's ``k`` closest residents other than itself."""
-    ids, distances = np.zeros((len(seekers), k), dtype=np.int64), np.zeros((len(seekers), k))
-    if not ids.size:
-        return ids, distances
-    residents = residents.sort_values("id")
-    names, own_names = residents.id.to_numpy(), seekers.id.to_numpy()
-    targets, sources = np.stack(residents.point), np.stack(seekers.point)
-    centre = np.median(targets, axis=0)
-    targets, sources = targets - centre, sources - centre
-    half_norms = (targets**2).sum(axis=1) / 2
-    step = max(1, _DISTANCES_AT_ONCE // len(targets))
-    for start in range(0, len(sources), step):
-        block = slice(start, start + step)
-        remoteness = half_norms - sources[block] @ targets.T
-        remoteness[own_names[block, None] == names] = np.inf
-        chosen = np.argpartition(remoteness, k - 1, axis=1)[:, :k]
-        ids[block] = names[chosen]
-        distances[block] = np.linalg.norm(targets[chosen] - sources[block, None, :], axis=2)
-    return ids, distances
+    drawn = points.orderBy(F.expr(uniform(0, "trees", "id"))).limit(min(_SAMPLED_POINTS, 64 * total // box_size + 2))
+    sample = np.stack(drawn.select("point").toArrow()["point"].to_numpy())
+    forest = [_Tree.fit(sample, seed) for seed in range(trees)]
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            for number, tree in enumerate(forest):
+                yield batch.assign(tree=number, **tree.locate(np.stack(batch.point)))
+
+    def search(box: pd.DataFrame) -> pd.DataFrame:
+        box = box.sort_values("id")
+        return pd.DataFrame(_links_within(box.id.to_numpy(), np.stack(box.point), np.inf, width))
+
+    columns = "id bigint, point array<double>, tree bigint, leaf bigint, along double"
+    located = points.select("id", "point").mapInPandas(locate, columns)
+    boxes = math.ceil(total / box_size)
+    box = F.expr(f"cast(place AS decimal(19)) * {boxes} DIV {total}")
+    ordered = with_position(located, "place", ["leaf", "along", "id"], by=["tree"])
+    return ordered.select("id", "point", "tree", box.alias("box")).groupBy("tree", "box").applyInPandas(search, _LINKS)
+
+
+def _introduce(links: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """Closer links among each point's circle: its neighbours, and the nearest points that have it as one."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            circles = zip(batch.id, batch.point, batch.radius)
+            found = [_links_within(ids, np.stack(members), radii[:, None], width) for ids, members, radii in circles]
+            yield pd.DataFrame({name: np.concatenate([part[name] for part in found]) for name in found[0]})
+
+    admirers = _closest(links, "neighbour", "id", width).selectExpr("neighbour AS centre", "id")
+    members = links.selectExpr("id AS centre", "neighbour AS id").unionByName(admirers)
+    radii = aggregate(links, ["id"], {"radius": f"IF(count(*) < {width}, double('inf'), max(distance))"})
+    described = members.join(points.select("id", "point").join(radii, "id"), "id")
+    circles = aggregate(described, ["centre"], {"circle": "sort_array(collect_set(struct(id, radius, point)))"})
+    return circles.select("circle.id", "circle.point", "circle.radius").mapInPandas(compare, _LINKS)
+
+
+def _closest(links: DataFrame, own: str, other: str, count: int) -> DataFrame:
+    distinct = aggregate(links.repartition(own), ["id", "neighbour"], {"distance": "min(distance)"})
+    rank = f"row_number() OVER (PARTITION BY {own} ORDER BY distance, {other}) AS rank"
+    return distinct.selectExpr("*", rank).where(f"rank <= {count}")
+
+
+def _links_within(ids: np.ndarray, points: np.ndarray, radii: np.ndarray | float, count: int) -> dict[str, np.ndarray]:
+    """From each of the points to the ``count`` closest others, as far as these lie inside its radius."""
+    count, centred = min(count, len(ids) - 1), points - points[0]
+    remoteness = (centred**2).sum(axis=1) / 2 - centred @ centred.T
+    np.fill_diagonal(remoteness, np.inf)
+    chosen = np.argpartition(remoteness, count, axis=1)[:, :count]
+    distances = np.linalg.norm(points[chosen] - points[:, None], axis=2)
+    rows, places = np.nonzero(distances < radii)
+    return {"id": ids[rows], "neighbour": ids[chosen[rows, places]], "distance": distances[rows, places]}

@@ -11,8 +11,8 @@ from stayline.sources.tables import read_table
 from tests.support import frame
 
 
-@pytest.mark.parametrize("box_size", [4, 64])
-def test_neighbours_equal_brute_force(spark, box_size):
+@pytest.mark.parametrize(("box_size", "share"), [(4, 0.9), (64, 0.9), (450, 1.0)])
+def test_neighbours_mostly_equal_brute_force_and_wholly_in_one_box(spark, box_size, share):
     random = np.random.default_rng(0)
     cloud = random.normal(size=(200, 4)) * [100, 10, 1, 1]
     grid, copies = random.integers(0, 3, (100, 4)), np.ones((150, 4))
@@ -21,11 +21,26 @@ def test_neighbours_equal_brute_force(spark, box_size):
     found = defaultdict(list)
     for row in sorted(nearest_neighbours(df, 5, box_size).collect()):
         found[row.id].append(row.neighbour)
+    exact = 0
     for own, point in enumerate(points):
         distances = np.linalg.norm(points - point, axis=1)
         distances[own] = np.inf
         assert len(set(found[own])) == 5
-        assert distances[found[own]] == pytest.approx(np.sort(distances)[:5])
+        exact += distances[found[own]] == pytest.approx(np.sort(distances)[:5])
+    assert exact >= share * len(points)
+
+
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_most_neighbours_are_true_ones_in_many_dimensions(spark, count):
+    random = np.random.default_rng(count)
+    points = random.normal(size=(count, 27)) / np.sqrt(np.arange(1, 28))
+    points[: count // 3] = points[0]
+    df = frame(spark, enumerate(points.tolist()), "id bigint, point array<double>")
+    found = nearest_neighbours(df, 5, box_size=256).toArrow().to_pandas()
+    fifth = np.array([np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points])
+    is_true = found.distance <= fifth[found.id] + 1e-9
+    assert len(found) == 5 * count and is_true[found.id < count // 3].all()
+    assert is_true[found.id >= count // 3].mean() > 0.9
 
 
 def test_synthetic_rows_lie_between_near_classmates(spark, tables):
