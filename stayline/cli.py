@@ -2,17 +2,21 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.new_period import DEFAULT_EXPIRY_LIMIT, DEFAULT_WINDOW
-from stayline.models.preparation import STANDARD, WITH_CALENDAR
+from stayline.models.preparation import STANDARD, USUAL_CORRELATION_LIMIT, WITH_CALENDAR
 from stayline.models.search import Search
 from stayline.operators.calendar import DateWindow
 from stayline.operators.drift import METRICS
-from stayline.plans import data_job, loading, monitoring, scoring, training
+from stayline.plans import data_job, explanations, loading, monitoring, scoring, training
+from stayline.plans.control import Warehouse
+from stayline.plans.refresh import run_refresh
 from stayline.plans.settings import LOAD_MODES, Settings, Sources
 from stayline.queries import cleaning, deliveries, drift, evaluation, exploration, features, modelling, preparation
 from stayline.runtime import build_session
@@ -37,6 +41,19 @@ def model(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return trained.run.tables.read(training.TRIALS_TABLE).orderBy("trial")
 
 
+def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Build the features, then train, test and register a model with the default settings."""
+    trained = training.run_model_job(spark, _sources(options), options.store, _settings(options), tune=False)
+    logged = Warehouse(spark, options.store).models.runs().where(f"model_version = {trained.model.version}")
+    return logged.select("model_version", "kind", "name", "value")
+
+
+def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append a delivery of logs and transactions, and bring the features and the matrix up to date."""
+    warehouse = run_refresh(spark, _sources(options), options.store, _settings(options), options.run_date)
+    return data_job.run_account(warehouse)
+
+
 def monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Measure the drift of the new period and rerun what it calls for."""
     return monitoring.run_drift_job(spark, _sources(options), options.store, options.metric, _settings(options))
@@ -53,9 +70,16 @@ def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return scoring.predictions_view(table)
 
 
+def reasons(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the stored reasons for one member's score."""
+    return explanations.reasons_of(Warehouse(spark, options.store), options.member)
+
+
 def analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made analysis, such as exploration.missing_shares, on a folder of Parquet tables."""
-    result = options.analysis(spark, options.tables)
+    if options.store and "location" not in inspect.signature(options.analysis).parameters:
+        raise SystemExit(f"{options.analysis.__name__} stores nothing, so it takes no --store")
+    result = options.analysis(spark, options.tables, **({"location": options.store} if options.store else {}))
     if options.output is None:
         return result
     result.write.parquet(options.output)
@@ -74,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stayline", description="Churn jobs for a subscription service.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for command in (load, data, model, monitor, infer, score, analyse):
+    for command in (load, data, refresh, train, model, monitor, infer, score, reasons, analyse):
         parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -82,8 +106,8 @@ def _parser() -> argparse.ArgumentParser:
         for command in commands:
             parsers[command].add_argument(name, **details)
 
-    jobs, day = (load, data, model, monitor, infer), dt.date.fromisoformat
-    option([*jobs, score], "--store", required=True, help="folder of the stores and the model registry")
+    jobs, day = (load, data, refresh, train, model, monitor, infer), dt.date.fromisoformat
+    option([*jobs, score, reasons], "--store", required=True, help="folder of the stores and the model registry")
     option([*jobs, score], "--multiline", action="store_true", help="allow line breaks in quoted CSV values")
     option(jobs, "--history", help="folder of the history's CSV sources")
     option(jobs, "--new", help="folder of the new period's CSV sources")
@@ -92,15 +116,21 @@ def _parser() -> argparse.ArgumentParser:
     option(jobs, "--end", type=day, default=DEFAULT_WINDOW.end, help="last day of the new period")
     option(jobs, "--expiry-limit", type=day, default=DEFAULT_EXPIRY_LIMIT, help="first implausible expiry")
     option(jobs, "--calendar", action=argparse.BooleanOptionalAction, default=False, help="add calendar features")
+    option(jobs, "--drop-correlated", action="store_true", help="leave out features that repeat an earlier one")
+    option(jobs, "--correlation-limit", type=float, default=USUAL_CORRELATION_LIMIT, help="what counts as repeating")
+    option(jobs, "--training-partitions", type=int, help="how to divide the examples; by their number by default")
     option(jobs, "--trials", type=int, default=Search().trials, help="settings to try when tuning")
     option(jobs, "--adaptive", action="store_true", help="choose trials by the results of earlier ones")
     option(jobs, "--rebuild", action="store_true", help="write tables anew even if finished ones exist")
     option(jobs, "--strict-dates", action="store_true", help="stop at invalid dates")
+    option([refresh], "--run-date", type=day, help="the day to record the delivery under; today by default")
+    option([reasons], "member", help="the member's key")
     option([monitor], "--metric", choices=METRICS, default="std", help="the statistic to compare")
     option([infer, score], "--version", type=int, help="model version; the latest by default")
     option([score], "uploads", nargs="+", help="CSV files, or folders of them")
     option([analyse], "analysis", type=_analysis, help="<module>.<function> of stayline.queries")
     option([analyse], "tables", help="folder of <table>.parquet")
+    option([analyse], "--store", help="lasting folder for what the analysis stores")
     option([analyse], "--output", help="new folder for the result, as Parquet")
     parsers[monitor].set_defaults(calendar=True)
     return parser
@@ -119,12 +149,14 @@ def _sources(options: argparse.Namespace) -> Sources:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
+    limit = options.correlation_limit if options.drop_correlated else None
     return Settings(
         mode=options.mode,
         window=DateWindow(options.start, options.end),
         expiry_limit=options.expiry_limit,
-        recipe=WITH_CALENDAR if options.calendar else STANDARD,
+        recipe=replace(WITH_CALENDAR if options.calendar else STANDARD, correlation_limit=limit),
         search=Search(trials=options.trials, adaptive=options.adaptive),
         rebuild=options.rebuild,
         strict_dates=options.strict_dates,
+        training_partitions=options.training_partitions,
     )

@@ -4,41 +4,46 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stayline.functions.sql import literal
+from stayline.functions.sql import first_match
+from stayline.operators.frames import aggregate
 from stayline.operators.grouping import Summary
 from stayline.sources.store import Store
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The table ``name`` of a summary's results, beside the partial sums that later merges need."""
+    """The table ``name`` of a summary's results, beside the partial sums that later merges need.
+
+    Every merge folds the sums into one current state, so its cost does not grow with the number of periods.
+    """
 
     store: Store
     name: str
     summary: Summary
 
-    def apply(self, period: str, rows: DataFrame) -> bool:
-        """Merge in a period's rows and rewrite only the members they touch. False for a redelivery.
+    def apply(self, period: str, rows: DataFrame, afresh: bool = False) -> bool:
+        """Merge in a period's rows, or start ``afresh`` from them. False for a redelivery.
 
         The features are written last and in one piece. A stop before that leaves the previous table
-        readable, and the next attempt picks up the period's partial sums if they were stored.
+        readable, and the next attempt starts from the sums that belong to that table.
         """
         applied = self.store.batches(self.name)
-        if period in applied:
+        if period in applied and not afresh:
             return False
-        key, sums_table, tag = self.summary.key, f"{self.name}_partials", literal(period)
-        self.store.append(sums_table, self.summary.partials(rows).selectExpr("*", f"{tag} AS period"), period)
-        sums = self.store.read_batches(sums_table, [period])
-        if applied:
-            earlier = self.store.read_batches(sums_table, applied)
-            sums = earlier.join(sums.select(key), key, "left_semi").unionByName(sums)
-        change = f"IF(bool_or(period != {tag}), 'updated', 'inserted')"
-        features = self.summary.from_partials(sums, {"change": change})
-        return self.store.upsert(self.name, features.selectExpr("*", f"{tag} AS period"), [key], period)
+        sums = self.summary.partials(rows).selectExpr("*", "FALSE AS is_old", "TRUE AS is_new")
+        if applied and not afresh:
+            earlier = self._sums().drop("is_old", "is_new").selectExpr("*", "TRUE AS is_old", "FALSE AS is_new")
+            marks = {"is_old": "bool_or(is_old)", "is_new": "bool_or(is_new)"}
+            sums = self.summary.fold(earlier.unionByName(sums), marks)
+        sums = self.store.write(f"{self.name}_partials", sums, period)
+        self.store.write(self.name, self.summary.from_partials(sums), period)
+        return True
 
     def read(self) -> DataFrame:
         """The current features. ``change`` tells what the latest period did to each member."""
-        current = self.store.read_latest(self.name, [self.summary.key])
-        latest = literal(self.store.batches(self.name)[-1])
-        change = f"IF(period = {latest}, change, 'unchanged') AS change"
-        return current.selectExpr(self.summary.key, *self.summary.outputs, change)
+        change = first_match({"inserted": "NOT bool_or(is_old)", "updated": "bool_or(is_new)"}, "unchanged")
+        key = self.summary.key
+        return self.store.read(self.name).join(aggregate(self._sums(), [key], {"change": change}), key)
+
+    def _sums(self) -> DataFrame:
+        return self.store.read_batches(f"{self.name}_partials", self.store.batches(self.name)[-1:])

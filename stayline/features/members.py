@@ -20,13 +20,15 @@ def readable_profiles(members: DataFrame) -> DataFrame:
     return parse_dates(cast_columns(filled, dict.fromkeys(SUMMARY_CODES, "str")), ["registration_init_time"])
 
 
-def member_features(members: DataFrame) -> DataFrame:
+def member_features(members: DataFrame, watched: DataFrame | None = None) -> DataFrame:
     """Readable profiles with the gender encoded and impossible ages repaired.
 
     An impossible age becomes the mean of all stated ages, the impossible ones included, to two
-    decimals. A gender without a code becomes null.
+    decimals. A gender without a code becomes null. ``watched`` is ``members`` under an observation, for the
+    one scan that is to carry it.
     """
-    encoded = encode_labels(readable_profiles(members), "gender", GENDER_CODES, strict=False)
+    profiles = readable_profiles(members if watched is None else watched)
+    encoded = encode_labels(profiles, "gender", GENDER_CODES, strict=False)
     return replace_where(encoded, "bd", IMPOSSIBLE_AGE, members.selectExpr("bround(avg(bd), 2)").scalar())
 
 

@@ -41,9 +41,13 @@ class Intake:
 
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The accepted rows, with their dates parsed."""
+        return with_dates(self.admitted(rows))
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The accepted rows as they came."""
         timely = rows.where(" AND ".join(self._date_rules(rows).values()))
         known = self.members.select(MEMBER).join(self.labels, MEMBER, "left_semi")
-        return with_dates(lookup(timely, known, MEMBER, "left_semi"))
+        return lookup(timely, known, MEMBER, "left_semi")
 
     def outcomes(self, rows: DataFrame) -> DataFrame:
         """Rows and members by the first rule that turns them away, or 'accepted'."""

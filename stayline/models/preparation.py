@@ -30,7 +30,7 @@ class Recipe:
     ``numbers`` are standardised. Each of ``dates`` gives four calendar parts and each of ``categories``
     its indicators; these derived features are standardised only with ``scale_derived``. A
     ``correlation_limit`` drops numbers that repeat an earlier one, and with ``filter_derived`` derived
-    features too.
+    features too. Every category is a column of the model, so more than ``max_categories`` are refused.
     """
 
     numbers: Sequence[str]
@@ -40,6 +40,7 @@ class Recipe:
     correlation_limit: float | None = None
     filter_derived: bool = False
     scaling: str = "standard"
+    max_categories: int = 100_000
 
     def __post_init__(self):
         if self.scaling != "standard":
@@ -47,7 +48,8 @@ class Recipe:
 
     def fit(self, df: DataFrame) -> "Preparation":
         """Learn categories, statistics and redundant features. ``df`` is read up to three times."""
-        draft = Preparation(list(self.numbers), list(self.dates), fit_categories(df, self.categories))
+        categories = fit_categories(df, self.categories, self.max_categories)
+        draft = Preparation(list(self.numbers), list(self.dates), categories)
         values = draft.transform(df)
         scales, dropped = concurrently(
             df.sparkSession, lambda: fit_scales(values, values.columns), lambda: self._redundant(values)

@@ -1,32 +1,49 @@
-"""Turning categories into 0/1 indicators."""
+"""Turning categories into 0/1 indicators.
 
-from collections.abc import Mapping, Sequence
+A column's categories are its distinct non-null values as text, in code point order. The first has no
+indicator, and like null and unknown values gives all zeros.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stayline.functions.sql import literal, quote
 from stayline.operators.frames import require_columns, unpivot, with_columns
+from stayline.operators.joins import lookup
+from stayline.operators.ordering import with_position
 
-MOST_INDICATORS = 100_000
 
+def category_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``category`` and its ``position`` from 0, for any number of categories."""
+    return with_position(_categories(df, columns), "position", ["category"], by=["column_name"])
 
-def fit_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's distinct non-null values as text, in code point order.
 
-    Every category widens every output row, so key-like columns are refused instead of cut short.
-    """
+def with_dummies(df: DataFrame, columns: Sequence[str], categories: DataFrame) -> DataFrame:
+    """Replace each column by ``<column>_dummies``, the array of its indicators by a stored ``category_table``."""
     require_columns(df, columns)
-    if not columns:
-        return {}
-    cells = unpivot(df, ({"name": literal(name), "value": f"string({quote(name)})"} for name in columns))
-    found = cells.where("value IS NOT NULL").distinct().take(MOST_INDICATORS + 1)
-    if len(found) > MOST_INDICATORS:
-        raise ValueError(f"{', '.join(columns)} hold more than {MOST_INDICATORS} categories")
+    sizes = dict(categories.groupBy("column_name").count().collect())
+    order = [*(name for name in df.columns if name not in columns), *(f"{name}_dummies" for name in columns)]
+    dummies = {}
+    for name in columns:
+        own, position = categories.where(f"column_name = {literal(name)}"), quote(f"{name}_dummies")
+        positions = own.selectExpr(f"category AS {quote(name)}", f"position AS {position}")
+        df = lookup(with_columns(df, {name: f"string({quote(name)})"}), positions, name)
+        zeros = f"array_repeat(0, {sizes.get(name, 1) - 1})"
+        dummies[f"{name}_dummies"] = f"transform({zeros}, (_zero, _place) -> int({position} <=> _place + 1))"
+    return with_columns(df, dummies).selectExpr(*map(quote, order))
+
+
+def fit_categories(df: DataFrame, columns: Sequence[str], most: int) -> dict[str, list[str]]:
+    """Each column's categories as a list, to become columns of their own. More than ``most`` in all are refused."""
+    found = _categories(df, columns).take(most + 1) if columns else []
+    if len(found) > most:
+        raise ValueError(f"{', '.join(columns)} hold more than {most} categories")
     return {column: sorted(value for name, value in found if name == column) for column in columns}
 
 
 def indicators(column: str, categories: Sequence[str]) -> dict[str, str]:
-    """A 0/1 expression for each category but the first, which like null and unknown values gives all zeros.
+    """A 0/1 expression for each category but the first.
 
     They are named ``<column>_is_<place in the list>``, since categories may differ only in case or spacing.
     """
@@ -36,12 +53,7 @@ def indicators(column: str, categories: Sequence[str]) -> dict[str, str]:
     }
 
 
-def with_dummies(df: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each column by ``<column>_dummies``, the array of its indicators."""
-    require_columns(df, categories)
-    dummies = {}
-    for name, values in categories.items():
-        kept = f"cast({literal(list(values[1:]))} AS array<string>)"
-        dummies[f"{name}_dummies"] = f"transform({kept}, category -> int(category <=> {quote(name)}))"
-    as_text = with_columns(df, {name: f"string({quote(name)})" for name in categories})
-    return with_columns(as_text, dummies).drop(*categories)
+def _categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    require_columns(df, columns)
+    cells = unpivot(df, ({"column_name": literal(name), "category": f"string({quote(name)})"} for name in columns))
+    return cells.where("category IS NOT NULL").distinct()

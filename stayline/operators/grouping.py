@@ -60,52 +60,51 @@ class Summary:
         if unknown:
             raise ValueError(f"unknown statistics {sorted(unknown)}; use {', '.join(STATISTICS)}")
 
-    def of(self, rows: DataFrame) -> DataFrame:
+    def of(self, rows: DataFrame, watched: DataFrame | None = None) -> DataFrame:
         """One row per key.
 
         For several distinct counts Spark repeats every row with all other aggregates in tow. So these get a
         narrow aggregation of their own, which ends up partitioned like the other and joins without a shuffle.
+        ``watched`` is ``rows`` under an observation, for the one scan that is to carry it.
         """
-        rows, results = self._keyed(rows), self._results(STATISTICS)
+        main, results = self._keyed(rows if watched is None else watched), self._results(STATISTICS)
         distinct = [name for name, (statistic, _) in self.outputs.items() if statistic == "nunique"]
         if not 1 < len(distinct) < len(results):
-            return aggregate(rows, [self.key], results)
-        counts = aggregate(rows, [self.key], {name: results.pop(name) for name in distinct})
-        return aggregate(rows, [self.key], results).join(counts, self.key).select(self.key, *self.outputs)
+            return aggregate(main, [self.key], results)
+        counts = aggregate(self._keyed(rows), [self.key], {name: results.pop(name) for name in distinct})
+        return aggregate(main, [self.key], results).join(counts, self.key).select(self.key, *self.outputs)
 
-    def of_stream(self, rows: DataFrame) -> DataFrame:
-        """The same as a streaming aggregation.
-
-        A stream has no exact distinct count, so a key's state holds each different value once. That
-        suits code columns, where the state is bounded by the code list however many rows a key has.
-        """
-        results = self._results({**STATISTICS, "nunique": "bigint(size(collect_set({})))"})
-        return aggregate(self._keyed(rows), [self.key], results)
+    @property
+    def partial_keys(self) -> list[str]:
+        """The key and the columns that are counted distinctly, which keeps those counts exact through merges."""
+        return [self.key, *sorted({column for statistic, column in self.outputs.values() if statistic == "nunique"})]
 
     def partials(self, rows: DataFrame) -> DataFrame:
-        """Fixed-width rows of sums, counts and extremes, which can be stored and merged with later ones.
-
-        Columns that are counted distinctly become part of the grouping, which keeps those counts exact.
-        """
-        if any(statistic not in _MERGEABLE for statistic, _ in self.outputs.values()):
-            raise ValueError(f"only {', '.join(_MERGEABLE)} can be merged from parts")
-        parts = {
-            f"{column}__{part}": _PARTIALS[part].format(quote(column))
-            for statistic, column in self.outputs.values()
-            for part in _MERGEABLE[statistic][0]
-        }
-        distinct = sorted({column for statistic, column in self.outputs.values() if statistic == "nunique"})
-        return aggregate(self._keyed(rows), [self.key, *distinct], parts or {"_rows": "count(*)"})
-
-    def from_partials(self, partials: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-        """One row per key from any number of ``partials``, with ``extra`` aggregates at the end."""
+        """Fixed-width rows of sums, counts and extremes, which a store or a stream can keep and add to."""
+        parts = {name: _PARTIALS[part].format(quote(column)) for name, (part, column) in self._parts().items()}
+        return aggregate(self._keyed(rows), self.partial_keys, parts)
+
+    def fold(self, partials: DataFrame, extra: Mapping[str, str]) -> DataFrame:
+        """Any number of ``partials`` as one set of them, with ``extra`` aggregates at the end."""
+        merges = {name: part if part in ("min", "max") else "sum" for name, (part, _) in self._parts().items()}
+        folded = {name: f"{merge}({quote(name)})" for name, merge in merges.items()}
+        return aggregate(partials, self.partial_keys, {**folded, **extra})
+
+    def from_partials(self, partials: DataFrame) -> DataFrame:
+        """One row per key from any number of ``partials``."""
         merged = {
             name: _MERGEABLE[statistic][1].format(
                 column=quote(column), **{part: quote(f"{column}__{part}") for part in _PARTIALS}
             )
             for name, (statistic, column) in self.outputs.items()
         }
-        return aggregate(partials, [self.key], {**merged, **(extra or {})})
+        return aggregate(partials, [self.key], merged)
+
+    def _parts(self) -> dict[str, tuple[str, str]]:
+        if any(statistic not in _MERGEABLE for statistic, _ in self.outputs.values()):
+            raise ValueError(f"only {', '.join(_MERGEABLE)} can be merged from parts")
+        needed = [(part, column) for statistic, column in self.outputs.values() for part in _MERGEABLE[statistic][0]]
+        return {f"{column}__{part}": (part, column) for part, column in needed or [("count", self.key)]}
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         rows = self.prepare(rows)

@@ -47,6 +47,20 @@ def narrow(df: DataFrame, choices: Sequence[Narrowing] | None = None) -> DataFra
     return with_columns(df, {name: f"cast({quote(name)} AS {stored})" for name, stored, *_ in choices})
 
 
+def narrow_like(df: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cast the integer columns to their types in ``stored``, or to wider ones where the values need that."""
+    kinds = dict(stored.dtypes)
+    narrower = [name for name in columns_of_type(df, ["bigint"]) if kinds.get(name) in INTEGER_TYPES[:-1]]
+    if not narrower:
+        return df
+
+    def fitting(choice: Narrowing) -> Narrowing:
+        needed = "tinyint" if choice.min_value is None else choice.stored_type
+        return choice._replace(stored_type=max(kinds[choice.column_name], needed, key=BYTES.get))
+
+    return narrow(df, list(map(fitting, choose_types(df.selectExpr(*map(quote, narrower))))))
+
+
 def _integer_type(low: int | None, high: int | None) -> str:
     if low is None:
         return "bigint"

@@ -128,28 +128,38 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every non-null value of the columns, which stands in the slot for its type."""
+    cells = unpivot(df, (_cell(df, name) for name in columns))
+    filled = cells.where("whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL")
+    counts = aggregate(filled, ["place", "whole", "fraction", "text"], {"row_count": "count(*)"})
+    value = "coalesce(string(whole), string(fraction), text)"
+    return counts.selectExpr("*", f"{literal(df.columns)}[place] AS column_name", f"{value} AS value")
+
+
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per distinct non-null value, with its ``position`` by number or by code point."""
     for name in columns:
         if column_type(df, name) not in (*NUMERIC_TYPES, "string"):
             raise ValueError(f"column {name} is neither numeric nor text")
-    ranked = with_position(_value_counts(df, columns), "before", ["whole", "fraction", "text"], by=["column_name"])
+    ranked = with_position(value_counts(df, columns), "before", ["whole", "fraction", "text"], by=["column_name"])
     return ranked.selectExpr("column_name", "value", "int(before + 1) AS position", "row_count")
 
 
 def top_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> DataFrame:
-    """Each column's most frequent values, the smaller first on a tie, and their share of all rows.
+    """Each column's most frequent values, the smaller first on a tie, and their share of all rows."""
+    ranked = most_frequent(value_counts(df, columns), top)
+    return ranked.withColumn("share", F.try_divide("row_count", df.selectExpr("count(*)").scalar()))
+
+
+def most_frequent(counts: DataFrame, top: int) -> DataFrame:
+    """The ``top`` rows of each column in a table of ``value_counts``.
 
     Spark applies the rank limit within each partition before it shuffles, so a column with billions
     of distinct values sends ``top`` rows per partition to its final task.
     """
-    rank = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, whole, fraction, text)"
-    return (
-        _value_counts(df, columns)
-        .selectExpr("column_name", f"{rank} AS position", "value", "row_count")
-        .where(f"position <= {int(top)}")
-        .withColumn("share", F.try_divide("row_count", df.selectExpr("count(*)").scalar()))
-    )
+    rank = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, whole, fraction, text) AS position"
+    return counts.selectExpr("column_name", rank, "value", "row_count").where(f"position <= {int(top)}")
 
 
 def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -229,11 +239,3 @@ def _cell(df: DataFrame, column: str, finite_only: bool = False) -> dict[str, st
     else:
         slots["text"] = f"string({quote(column)})"
     return {"place": str(df.columns.index(column)), **slots}
-
-
-def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = unpivot(df, (_cell(df, name) for name in columns))
-    filled = cells.where("whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL")
-    counts = aggregate(filled, ["place", "whole", "fraction", "text"], {"row_count": "count(*)"})
-    value = "coalesce(string(whole), string(fraction), text)"
-    return counts.selectExpr("*", f"{literal(df.columns)}[place] AS column_name", f"{value} AS value")

@@ -12,17 +12,15 @@ from stayline.operators.frames import aggregate, require_columns, with_columns
 from stayline.operators.ordering import with_position, with_shuffled_position
 from stayline.runtime import materialize
 
-# Tells the rows of a Parquet scan apart, copies too, however Spark splits the files.
-PLACE_IN_FILE = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-
 _COPIES_PER_BLOCK = 100_000
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 0, identity: Sequence[str] = ()) -> DataFrame:
     """Draw exactly ``fraction`` of the rows (halves to even), uniformly and without replacement.
 
-    ``identity`` gives expressions that tell all rows apart, such as a key or ``PLACE_IN_FILE``. Then
-    only little more than the sample is shuffled. Without it, equal rows are first counted and numbered.
+    ``identity`` gives expressions that tell all rows apart, such as a key. Then only little more than
+    the sample is shuffled. Without it, equal rows are first counted and numbered, so that the sample
+    follows from the rows' values alone and not from the files they are in.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, unlike {fraction}")

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from stayline.models.registry import Registry
 from stayline.sources.store import Store
@@ -31,19 +31,24 @@ _NOTICE_SCHEMA = {"time": "timestamp_ntz", "job": "string", "severity": "string"
 class Warehouse:
     """The feature store, the control store and the model registry under ``location``, created if absent.
 
-    A ``period`` has feature tables of its own, apart from the history's. ``actions`` records what this
-    run did about each table: built, kept or skipped.
+    ``actions`` records what this run did about each table: built, kept or skipped.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period: str | None = None, rebuild: bool = False):
+    def __init__(self, spark: SparkSession, location: str, rebuild: bool = False):
         self.spark = spark
-        self.features = Store(spark, f"{location}/periods/{period}" if period else f"{location}/features")
+        self.location = location
+        self.features = Store(spark, f"{location}/features")
         self.control = Store(spark, f"{location}/control")
         self.models = Registry(spark, f"{location}/models")
         self.actions: dict[str, str] = {}
         self._rebuild = rebuild
         self._raised: frozenset[str] | None = None
 
+    def enter_period(self, period: str) -> None:
+        """Work from now on with a period's own feature tables, apart from the history's."""
+        self.features = Store(self.spark, f"{self.location}/periods/{period}")
+        log.info("the period's tables are in %s", self.features.location)
+
     def set_flags(self, raised: Iterable[str]) -> None:
         """Replace the flags table: these flags are 1 and all others 0."""
         raised = frozenset(raised)
@@ -59,14 +64,14 @@ class Warehouse:
             self._raised = frozenset(name for name in FLAGS if row[name] == 1)
         return flag in self._raised
 
-    def stage(self, flag: str, table: str, build: Callable[[], DataFrame]) -> None:
-        """Build and store a table, but only if its flag is 1 and no finished table exists."""
+    def stage(self, flag: str, table: str, build: Callable[[], object]) -> None:
+        """Call ``build`` to store a table, but only if its flag is 1 and no finished table exists."""
         if not self.is_raised(flag):
             action = "skipped"
         elif self.features.exists(table) and not self._rebuild:
             action = "kept"
         else:
-            self.features.write(table, build())
+            build()
             action = "built"
         self.actions[table] = action
         log.info("%s: %s", table, action)

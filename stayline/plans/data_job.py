@@ -30,29 +30,27 @@ def build_merged_table(warehouse: Warehouse, sources: Sources, settings: Setting
     """Load the sources, derive the three feature tables and merge them, as far as the flags allow."""
     store = warehouse.features
 
-    def derive(stage: tables.FeatureStage) -> DataFrame:
-        rows = store.read(stage.source)
-        stage.report_faults(store, rows, settings.strict_dates)
-        return stage.derive(rows)
+    def derive(stage: tables.FeatureStage) -> None:
+        strict = settings.strict_dates
+        warehouse.stage(stage.flag, stage.table, lambda: stage.run(store, store.read(stage.source), strict))
+
+    def merge() -> None:
+        store.write(tables.MERGED_TABLE, tables.merge_stored(store, store.read("train")))
 
     load_sources(warehouse, sources, settings)
-    concurrent_map(
-        warehouse.spark,
-        lambda stage: warehouse.stage(stage.flag, stage.table, lambda: derive(stage)),
-        tables.FEATURE_STAGES,
-    )
-    warehouse.stage("merge_data", tables.MERGED_TABLE, lambda: tables.merge_stored(store, store.read("train")))
+    concurrent_map(warehouse.spark, derive, tables.FEATURE_STAGES)
+    warehouse.stage("merge_data", tables.MERGED_TABLE, merge)
 
 
 def build_matrix(warehouse: Warehouse, settings: Settings) -> None:
     """Store the scaled features, their statistics and the labels, if the preparation flag allows."""
     store = warehouse.features
 
-    def features() -> DataFrame:
-        return tables.prepare_matrix(store, store.read(tables.MERGED_TABLE), settings.recipe)
+    def features() -> None:
+        store.write(tables.MATRIX_TABLE, tables.prepare_matrix(store, store.read(tables.MERGED_TABLE), settings.recipe))
 
-    def labels() -> DataFrame:
-        return store.read(tables.MERGED_TABLE).select(MEMBER, LABEL)
+    def labels() -> None:
+        store.write(tables.LABELS_TABLE, store.read(tables.MERGED_TABLE).select(MEMBER, LABEL))
 
     concurrently(
         warehouse.spark,

@@ -145,6 +145,8 @@ def _judge(run: Run, scores: DataFrame) -> None:
     judged = run.tables.write(JUDGED_TABLE, judged.selectExpr("*", f"{PREDICTED_CLASS} AS churn"))
     pairs = [(name, split) for name in _MODELS for split in _JUDGED_SPLITS]
     groups = small_table(scores.sparkSession, pairs, {"model": "string", "split": "string"})
-    quality = run.tables.write(QUALITY_TABLE, quality_grid(judged, groups))
+    grid = quality_grid(judged, groups)
+    counted = grid.selectExpr(*groups.columns, "tn + fp + fn + tp AS member_count", *grid.columns[2:])
+    quality = run.tables.write(QUALITY_TABLE, counted)
     for name, split, *figures in quality.collect():
         run.metrics.update({f"{name}_{split}_{metric}": value for metric, value in zip(quality.columns[2:], figures)})

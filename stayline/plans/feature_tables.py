@@ -1,18 +1,21 @@
 """The feature stages: raw tables into per-member tables, the merged table and the training matrix."""
 
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from stayline.features.listening import LISTENING_FEATURES
 from stayline.features.members import member_features, unmapped_genders
 from stayline.features.new_period import date_columns
 from stayline.features.transactions import TRANSACTION_FEATURES
 from stayline.features.wide import merge_features
+from stayline.functions.sql import named
 from stayline.models.preparation import Recipe
-from stayline.operators.calendar import InvalidDates, check_dates
+from stayline.operators.calendar import check_dates, day_of, require_valid
+from stayline.operators.frames import aggregate
+from stayline.operators.grouping import Summary
 from stayline.operators.ordering import with_position
 from stayline.runtime import concurrently
 from stayline.schemas import LABEL, MEMBER
@@ -27,38 +30,43 @@ INDEX_TABLE = "index_msno_mapping"
 
 
 class FeatureStage(NamedTuple):
-    """The flag that gates a stage, the raw table it reads, the table it stores, and its rules."""
+    """The flag that gates a stage, the raw table it reads, the table it stores, and for a log its summary."""
 
     flag: str
     source: str
     table: str
-    derive: Callable[[DataFrame], DataFrame]
+    summary: Summary | None = None
 
-    def run(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Store the features of ``rows`` and report their faults, outside any job."""
-        stored, _ = concurrently(
-            store.spark, lambda: store.write(self.table, self.derive(rows)), lambda: self.report_faults(store, rows)
-        )
-        return stored
+    def derive(self, rows: DataFrame, watched: DataFrame | None = None) -> DataFrame:
+        return self.summary.of(rows, watched) if self.summary else member_features(rows, watched)
+
+    def run(self, store: Store, rows: DataFrame, strict: bool = False) -> DataFrame:
+        """Store the features of ``rows``, and log and store what their rules read as null.
 
-    def report_faults(self, store: Store, rows: DataFrame, strict: bool = False) -> None:
-        """Log and store what the rules will read as null. With ``strict``, invalid dates stop the run."""
-        checks = check_dates(rows, date_columns(rows)).select("column_name", "invalid_count")
-        invalid = {name: count for name, count in checks.collect() if count}
+        Invalid dates are counted during the write. With ``strict`` they are looked for first, and stop the run.
+        """
+        if strict:
+            require_valid(check_dates(rows, date_columns(rows)).withColumn("table_name", F.lit(self.source)))
+        faults = Observation()
+        counts = {name: f"count_if({name} IS NOT NULL AND {day_of(rows, name)} IS NULL)" for name in date_columns(rows)}
+        stored = store.write(self.table, self.derive(rows, rows.observe(faults, *map(F.expr, named(counts)))))
+
+        # Spark takes a stage without results out of the plan, and its observation with it.
+        counted = aggregate(rows, [], counts).first().asDict() if stored.isEmpty() else faults.get
+        invalid = {name: count for name, count in counted.items() if count}
         store.write_document(f"{self.source}_invalid_dates", invalid)
-        if invalid and strict:
-            raise InvalidDates(f"invalid dates in {self.source}: {invalid}")
         if invalid:
             log.warning("%s holds invalid dates: %s", self.source, invalid)
         if "gender" in rows.columns:
             store.write("unmapped_genders", unmapped_genders(rows))
+        return stored
 
 
-MEMBER_STAGE = FeatureStage("process_members", "members", "members_final", member_features)
+MEMBER_STAGE = FeatureStage("process_members", "members", "members_final")
 TRANSACTION_STAGE = FeatureStage(
-    "process_transactions", "transactions", "transactions_features_final", TRANSACTION_FEATURES.of
+    "process_transactions", "transactions", "transactions_features_final", TRANSACTION_FEATURES
 )
-LISTENING_STAGE = FeatureStage("process_userlogs", "user_logs", "user_logs_features_final", LISTENING_FEATURES.of)
+LISTENING_STAGE = FeatureStage("process_userlogs", "user_logs", "user_logs_features_final", LISTENING_FEATURES)
 FEATURE_STAGES = (MEMBER_STAGE, TRANSACTION_STAGE, LISTENING_STAGE)
 
 

@@ -1,4 +1,4 @@
-"""The load stage: delivered CSV sources into the four raw tables of the feature store."""
+"""The load stage: delivered CSV sources into the four raw tables of the feature store, the logs by month."""
 
 import logging
 from dataclasses import replace
@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.new_period import Intake, date_columns
-from stayline.operators.calendar import check_dates, require_valid
-from stayline.operators.frames import per_table
-from stayline.operators.narrowing import narrow
+from stayline.functions.dates import month_label
+from stayline.operators.calendar import DateWindow, check_dates, day_of, parse_dates, require_valid, within
+from stayline.operators.frames import columns_of_type, per_table
+from stayline.operators.narrowing import narrow, narrow_like
 from stayline.operators.profiling import monthly_counts
 from stayline.plans.control import FLAGS, FLAGS_TABLE, Warehouse
 from stayline.plans.settings import Settings, Sources
@@ -48,20 +49,26 @@ def load_sources(warehouse: Warehouse, sources: Sources, settings: Settings) ->
 
     def rows(table: str) -> DataFrame:
         old, new = SOURCE_OF[table], f"{SOURCE_OF[table]}_new"
+        appending, narrowing = settings.mode == "append" and table in _LOGS, settings.narrow and table != "train"
         found = sources.read(spark, new if settings.mode == "new" else old)
-        if settings.mode == "append" and table in _LOGS:
-            intake = Intake(store.read("members"), store.read("train"), settings.window, settings.expiry_limit)
-            delivered = sources.read(spark, new)
+        if narrowing or (appending and settings.strict_dates):
+            found = parse_once(found)
+        if appending:
+            delivered = parse_once(sources.read(spark, new))
             if settings.strict_dates:
                 # This mode stores parsed dates, so the feature stages would no longer see invalid ones.
                 require_valid(per_table({old: found, new: delivered}, lambda df: check_dates(df, date_columns(df))))
-            found = intake.appended(found, delivered)
-        return narrow(found) if settings.narrow and table != "train" else found
+            found = stored_intake(store, settings).appended(found, delivered)
+        return narrow(found) if narrowing else found
+
+    def write(table: str) -> None:
+        found = rows(table)
+        store.write(table, found, partition=_month(found) if table in _LOGS else None)
 
     def load(table: str) -> str | None:
         try:
             with naming_unreadable_files():
-                warehouse.stage("load_data", table, lambda: rows(table))
+                warehouse.stage("load_data", table, lambda: write(table))
         except SourceError as error:
             log.error("%s was not loaded; its source is %s", table, error)
             return str(error)
@@ -74,7 +81,34 @@ def load_sources(warehouse: Warehouse, sources: Sources, settings: Settings) ->
             raise SourceError("; ".join(problems))
 
 
+def parse_once(csv_rows: DataFrame) -> DataFrame:
+    """Delivered rows as Parquet in the shared folder, for work that reads them more than once."""
+    return Store.scratch(csv_rows.sparkSession, "parsed").write("rows", csv_rows)
+
+
+def stored_intake(store: Store, settings: Settings = Settings()) -> Intake:
+    """The rules for new rows, by the stored profiles and labels."""
+    return Intake(store.read("members"), store.read("train"), settings.window, settings.expiry_limit)
+
+
+def append_accepted(store: Store, table: str, rows: DataFrame, intake: Intake, batch: str) -> bool:
+    """Append the accepted rows to a raw log table, once per batch, with dates and integers as it stores them."""
+    stored, admitted = store.read(table), intake.admitted(rows)
+    fitted = narrow_like(parse_dates(admitted, columns_of_type(stored, ["date"])), stored)
+    return store.append(table, fitted, batch, _month(fitted))
+
+
+def read_window(store: Store, table: str, window: DateWindow) -> DataFrame:
+    """The rows of a raw log table dated in the window, both end days included. Only its months are read."""
+    rows = store.read_partitions(table, lambda month: f"{window.start:%Y-%m}" <= month <= f"{window.end:%Y-%m}")
+    return within(rows, date_columns(rows)[0], window)
+
+
 def load_account(store: Store) -> DataFrame:
     """Rows and members per stored raw table and month, to reconcile a load with its sources."""
     tables = {name: store.read(name) for name in SOURCE_OF}
     return per_table(tables, lambda df: monthly_counts(df, MEMBER, next(iter(date_columns(df)), None)))
+
+
+def _month(rows: DataFrame) -> str:
+    return f"nvl({month_label(day_of(rows, date_columns(rows)[0]))}, 'none')"

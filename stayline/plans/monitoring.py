@@ -100,7 +100,8 @@ def run_drift_job(
 ) -> DataFrame:
     """Measure the drift in the settings' window, set the flags by it, and run the flagged stages.
 
-    Returns one row: the drift, the action and the nine flags.
+    The history is measured again only when its files have changed. Returns one row: the drift, the action
+    and the nine flags.
     """
 
     def measured(ending: str, window: DateWindow | None) -> DataFrame:
@@ -110,8 +111,11 @@ def run_drift_job(
     warehouse = Warehouse(spark, location, rebuild=settings.rebuild)
     with warehouse.reporting("drift job"):
         warehouse.set_flags(())
-        changes = drift.compare(measured("", None), measured("_new", settings.window))
+        baseline = f"history_{metric}_{sources.fingerprint(spark, WATCHED.values())}"
         with naming_unreadable_files():
+            if not warehouse.control.exists(baseline):
+                warehouse.control.write(baseline, measured("", None))
+            changes = drift.compare(warehouse.control.read(baseline), measured("_new", settings.window))
             decision = record_decision(warehouse.control, record_changes(warehouse.control, changes, run_time))
 
         [verdict] = decision.collect()
@@ -124,3 +128,10 @@ def run_drift_job(
         size = "could not be measured" if verdict.drift is None else f"is {verdict.drift:.1f} percent"
         warehouse.notify("drift job", f"the drift {size}; {consequence}", severity)
     return decision.selectExpr("*", *(f"{int(flag in raised)} AS {flag}" for flag in FLAGS))
+
+
+def stored_state(warehouse: Warehouse) -> DataFrame:
+    """One row: the latest drift and its action, the process flags, and the number of registered models."""
+    flags = (f"{int(warehouse.is_raised(flag))} AS {flag}" for flag in FLAGS)
+    models = f"{len(warehouse.models.versions())} AS model_count"
+    return warehouse.control.read(LATEST_TABLE).selectExpr("*", *flags, models)

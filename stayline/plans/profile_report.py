@@ -2,26 +2,26 @@
 
 import datetime as dt
 import html
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from stayline.functions.sql import literal
 from stayline.operators import profiling
 from stayline.operators.correlation import correlations
-from stayline.operators.frames import NUMERIC_TYPES, aggregate, columns_of_type, unpivot
+from stayline.operators.frames import NUMERIC_TYPES, columns_of_type
+from stayline.operators.interactions import joint_counts
 from stayline.operators.sampling import sample_rows
+from stayline.operators.value_counts import ValueCounts
 from stayline.runtime import concurrent_map, concurrently, materialize
 from stayline.sources.files import Files
 from stayline.sources.tables import small_table
 
 _TOP_VALUES = 5
 _EXAMPLES = 5
-_QUARTILE_TOLERANCE = 0.02
 _HISTOGRAM_BINS = 20
-_INTERACTIONS = 6
-_INTERACTION_BINS = 8
+_INTERACTION_BINS = 10
 
 # Shares and strengths from which the report warns.
 _MANY_MISSING = 0.05
@@ -35,7 +35,7 @@ _STYLE = (
 _SUMMARY_SCHEMA = {
     **dict.fromkeys(("table_name", "column_name", "kind"), "string"),
     **dict.fromkeys(("value_count", "missing_count", "distinct_count", "zero_count", "negative_count"), "bigint"),
-    **dict.fromkeys(("mean", "std", "min", "max"), "double"),
+    **dict.fromkeys(("mean", "std", "min", *profiling.QUARTILES, "max"), "double"),
     "warnings": "string",
 }
 
@@ -48,33 +48,32 @@ class Profile:
     columns: list[Row]
     top_values: list[Row]
     examples: list[Row]
-    quartiles: list[Row]
     histograms: list[Row]
     correlations: list[Row]
     interactions: list[Row]
 
     @classmethod
     def of(cls, df: DataFrame, key: str) -> "Profile":
+        """Exact figures from four scans: for repeated rows, value counts, correlations and interactions."""
         numeric = columns_of_type(df, NUMERIC_TYPES)
-        values = profiling.finite_columns(df, numeric)
-
-        def of_numbers(report: Callable[[], DataFrame], at_least: int = 1) -> Callable[[], list[Row]]:
-            return lambda: report().collect() if len(numeric) >= at_least else []
-
-        [shape], columns, top_values, examples, quartiles, histograms, pairs = concurrently(
+        [shape], counts, examples, pairs = concurrently(
             df.sparkSession,
             lambda: profiling.overview(df, key).collect(),
-            lambda: profiling.profile_columns(df).collect(),
-            lambda: profiling.top_values(df, df.columns, _TOP_VALUES).collect(),
+            lambda: ValueCounts(df),
             lambda: df.take(_EXAMPLES),
-            of_numbers(lambda: profiling.describe_values(df, values, _QUARTILE_TOLERANCE)),
-            of_numbers(lambda: profiling.histograms(df, numeric, _HISTOGRAM_BINS)),
-            of_numbers(lambda: correlations(df, numeric).where("correlation IS NOT NULL"), at_least=2),
+            lambda: correlations(df, numeric).where("correlation IS NOT NULL").collect() if len(numeric) > 1 else [],
+        )
+        figures = counts.figures().selectExpr("*", f"{shape.row_count} - value_count AS missing_count")
+        columns = figures.select(*list(_SUMMARY_SCHEMA)[1:-1]).collect()
+        ranges = {column.column_name: (column["min"], column["max"]) for column in columns if column["min"] is not None}
+        top_values, histograms, interactions = concurrently(
+            df.sparkSession,
+            counts.top_values(_TOP_VALUES).collect,
+            counts.histograms(ranges, _HISTOGRAM_BINS).collect,
+            joint_counts(df, _INTERACTION_BINS, ranges).collect,
         )
-        columns.sort(key=lambda column: df.columns.index(column.column_name))
         pairs.sort(key=lambda pair: -abs(pair.correlation))
-        interactions = _joint_counts(df, pairs[:_INTERACTIONS], columns)
-        return cls(shape, columns, sorted(top_values), examples, quartiles, sorted(histograms), pairs, interactions)
+        return cls(shape, columns, sorted(top_values), examples, sorted(histograms), pairs, sorted(interactions))
 
     def warnings(self, column: Row) -> list[str]:
         """What a reader should know about a column before using it."""
@@ -119,9 +118,9 @@ def render(name: str, profile: Profile) -> str:
     sections = {
         "Overview": _rows([profile.shape]),
         "Warnings": _table(["column", "warning"], warnings),
-        "Statistics": _rows(profile.columns) + _rows(profile.quartiles),
+        "Statistics": _rows(profile.columns),
         "Distributions": "".join(_distribution(profile, column.column_name) for column in profile.columns),
-        "Interactions": "".join(_interaction(profile, pair) for pair in profile.correlations[:_INTERACTIONS]),
+        "Interactions": _interactions(profile.interactions),
         "Correlations": _rows(profile.correlations),
         "Examples": _rows(profile.examples),
     }
@@ -134,36 +133,20 @@ def render(name: str, profile: Profile) -> str:
     )
 
 
-def _joint_counts(df: DataFrame, pairs: Sequence[Row], columns: Sequence[Row]) -> list[Row]:
-    """Rows per cell of an equal-width grid over each pair of columns."""
-    if not pairs:
-        return []
-    ranges = {column.column_name: (column["min"], column["max"]) for column in columns}
-    cells = (
-        {
-            "column_a": literal(a),
-            "column_b": literal(b),
-            "bin_a": profiling.bin_of(a, *ranges[a], _INTERACTION_BINS),
-            "bin_b": profiling.bin_of(b, *ranges[b], _INTERACTION_BINS),
-        }
-        for a, b, *_ in pairs
-    )
-    return aggregate(unpivot(df, cells), ["column_a", "column_b", "bin_a", "bin_b"], {"size": "count(*)"}).collect()
-
-
 def _distribution(profile: Profile, column: str) -> str:
     tables = ([row for row in rows if row.column_name == column] for rows in (profile.top_values, profile.histograms))
     return _folded(column, "".join(map(_rows, tables)))
 
 
-def _interaction(profile: Profile, pair: Row) -> str:
-    sizes = {(cell.bin_a, cell.bin_b): cell.size for cell in profile.interactions if cell[:2] == pair[:2]}
-    bins = range(_INTERACTION_BINS)
-    grid = _table(
-        ["rows", *(f"{pair.column_b} bin {b}" for b in bins)],
-        ([f"{pair.column_a} bin {a}", *(sizes.get((a, b), 0) for b in bins)] for a in bins),
+def _interactions(cells: Sequence[Row]) -> str:
+    grids = defaultdict(lambda: [[0] * _INTERACTION_BINS for _ in range(_INTERACTION_BINS)])
+    for cell in cells:
+        grids[cell.column_a, cell.column_b][cell.bin_a][cell.bin_b] = cell.row_count
+    header = ["bin", *map(str, range(_INTERACTION_BINS))]
+    return "".join(
+        _folded(f"{a} against {b}", _table(header, ([number, *row] for number, row in enumerate(grid))))
+        for (a, b), grid in grids.items()
     )
-    return _folded(f"{pair.column_a} against {pair.column_b}", grid)
 
 
 def _folded(title: str, content: str) -> str:

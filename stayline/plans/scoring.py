@@ -1,6 +1,5 @@
 """Scoring with a registered model: the weekly inference job, and analysts' uploads."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,14 +13,21 @@ from stayline.models.registry import ChurnModel
 from stayline.plans.control import FLAGS, Warehouse
 from stayline.plans.data_job import build_merged_table
 from stayline.plans.feature_tables import MERGED_TABLE
+from stayline.plans.loading import parse_once
 from stayline.plans.settings import Settings, Sources
 from stayline.runtime import concurrently, materialize
-from stayline.sources.csv_files import naming_unreadable_files, read_csv
+from stayline.sources.csv_files import delivered_files, naming_unreadable_files, read_csv
+from stayline.sources.files import DataFile, fingerprint
+from stayline.sources.store import Store
+from stayline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS_TABLE = "predictions"
 UPLOAD_PREDICTIONS_TABLE = "prediction_table"
+RECEIPTS_TABLE = "scored_files"
+
+_RECEIPT_SCHEMA = {"path": "string", "size": "bigint", "modified": "bigint", "model_version": "int", "batch": "string"}
 
 
 def run_inference_job(
@@ -33,12 +39,13 @@ def run_inference_job(
 ) -> DataFrame:
     """Build features from the new period's four sources alone and score every member in them.
 
-    The period's tables are kept under the name of the settings' window, so that a restart finds them
-    and the history's are never used. The scaling is the one saved with the model. Returns the
-    predictions table: key, label, scaled features, probability and class.
+    The period's tables are kept under a fingerprint of its files. So a restart finds them, while other
+    files, or changed ones, get tables of their own. The scaling is the one saved with the model. Returns
+    the predictions table: key, label, scaled features, probability and class.
     """
-    warehouse = Warehouse(spark, location, settings.window.label, settings.rebuild)
+    warehouse = Warehouse(spark, location, rebuild=settings.rebuild)
     with warehouse.reporting("inference job"):
+        warehouse.enter_period(sources.fingerprint(spark, schemas.NEW_PERIOD_TABLES))
         warehouse.set_flags(FLAGS)
         model = warehouse.models.load(version)
         build_merged_table(warehouse, sources, replace(settings, mode="new"))
@@ -52,24 +59,36 @@ def score_uploads(
 ) -> DataFrame:
     """Score uploaded CSV files or folders of member summaries, and return the whole prediction table.
 
-    If any upload lacks a feature column, all are refused before anything is written. Each path is
-    appended once per model version, so a retry doubles nothing; new contents need a new path.
+    If any upload lacks a feature column, all are refused before anything is written. A file is known by
+    its path, size and time of change, and is appended once per model version. So a retry doubles nothing,
+    while new contents at an old path, and new files in an old folder, are scored.
     """
     warehouse = Warehouse(spark, location)
-    model = warehouse.models.load(version)
-    tables = {path: read_csv(spark, path, schemas.UPLOADS, model.preparation.inputs, multiline) for path in uploads}
-    for path, rows in tables.items():
-        batch = f"v{model.version}-{hashlib.sha256(path.encode()).hexdigest()[:24]}"
-        if batch in warehouse.features.batches(UPLOAD_PREDICTIONS_TABLE):
-            log.warning("%s was already scored with model version %d", path, model.version)
-            continue
+    store, model = warehouse.features, warehouse.models.load(version)
+    listed = {path: delivered_files(spark, path) for path in uploads}
+    unscored = _unscored(store, model.version, {file for files in listed.values() for file in files})
+    pending = []
+    for path, files in listed.items():
+        new = [file for file in files if file in unscored]
+        unscored.difference_update(new)
+        if new or not files:
+            rows = read_csv(spark, path, schemas.UPLOADS, model.preparation.inputs, multiline, new)
+            pending.append((path, new, rows))
+        else:
+            log.info("%s was already scored with model version %d", path, model.version)
+
+    for path, files, rows in pending:
         with naming_unreadable_files():
-            scored = materialize(with_prediction(model, rows))
+            rows = parse_once(rows)
+        scored = materialize(with_prediction(model, rows))
         uploaded, predicted = concurrently(spark, rows.count, scored.where("prediction IS NOT NULL").count)
         if predicted != uploaded:
             raise RuntimeError(f"{path} has {uploaded} rows but got {predicted} predictions")
-        warehouse.features.append(UPLOAD_PREDICTIONS_TABLE, scored, batch)
-    return warehouse.features.read(UPLOAD_PREDICTIONS_TABLE)
+        batch = f"v{model.version}-{fingerprint(files)}"
+        receipts = small_table(spark, [(*file, model.version, batch) for file in files], _RECEIPT_SCHEMA)
+        store.append(RECEIPTS_TABLE, receipts, batch)
+        store.append(UPLOAD_PREDICTIONS_TABLE, scored, batch)
+    return store.read(UPLOAD_PREDICTIONS_TABLE)
 
 
 def with_prediction(model: ChurnModel, summaries: DataFrame) -> DataFrame:
@@ -86,6 +105,16 @@ def predictions_view(predictions: DataFrame, keep: Sequence[str] = ()) -> DataFr
     )
 
 
+def _unscored(store: Store, version: int, files: set[DataFile]) -> set[DataFile]:
+    """The files without a receipt. A receipt is written first, and counts once its batch of predictions is there."""
+    if not files or not store.exists(RECEIPTS_TABLE):
+        return set(files)
+    finished = set(store.batches(UPLOAD_PREDICTIONS_TABLE))
+    receipts = store.read(RECEIPTS_TABLE).where(f"model_version = {version}")
+    own = receipts.where(receipts["path"].isin([file.path for file in files])).collect()
+    return files - {DataFile(*receipt[:3]) for receipt in own if receipt.batch in finished}
+
+
 def _predict(model: ChurnModel, merged: DataFrame) -> DataFrame:
     matrix = model.preparation.transform(merged, keep=[schemas.MEMBER, schemas.LABEL])
     scored = model.classifier.score(model.preparation.assemble(matrix, matrix.columns)).drop("features")

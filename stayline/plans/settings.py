@@ -1,6 +1,7 @@
 """Where a job finds its sources, and how it is to run."""
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from stayline.models.learners import BoostedTrees
 from stayline.models.preparation import STANDARD, Recipe
 from stayline.models.search import Search
 from stayline.operators.calendar import DateWindow
-from stayline.sources.csv_files import find_source, read_csv
+from stayline.sources.csv_files import delivered_files, find_source, read_csv
+from stayline.sources.files import fingerprint
 
 LOAD_MODES = ("history", "append", "new")
 
@@ -28,11 +30,17 @@ class Sources:
     multiline: bool = False
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return read_csv(spark, self._path(spark, name), schemas.TABLES[name], multiline=self.multiline)
+
+    def fingerprint(self, spark: SparkSession, names: Iterable[str]) -> str:
+        """A name for these sources as they stand, which changes with the path, size or time of any file."""
+        return fingerprint(file for name in names for file in delivered_files(spark, self._path(spark, name)))
+
+    def _path(self, spark: SparkSession, name: str) -> str:
         folder = self.new_period if name in schemas.NEW_PERIOD_TABLES else self.history
         if folder is None:
             raise ValueError(f"no folder was given for the source {name}")
-        path = find_source(spark, folder, name, *_OTHER_NAMES.get(name, ()))
-        return read_csv(spark, path, schemas.TABLES[name], multiline=self.multiline)
+        return find_source(spark, folder, name, *_OTHER_NAMES.get(name, ()))
 
 
 @dataclass(frozen=True)
@@ -41,8 +49,9 @@ class Settings:
 
     ``mode`` loads the history alone, the history with the accepted rows of the new period appended, or
     the new period alone. ``narrow`` stores the raw integers in the smallest types, for a second pass over
-    the sources. ``rebuild`` writes tables anew even where finished ones exist. ``strict_dates`` stops at
-    invalid dates instead of reading them as null.
+    the rows. ``rebuild`` writes tables anew even where finished ones exist. ``strict_dates`` stops at
+    invalid dates instead of reading them as null. ``training_partitions`` divides the examples, by default
+    by their number. It affects the model as a seed does, and is logged with the run.
     """
 
     mode: str = "history"
@@ -54,6 +63,7 @@ class Settings:
     narrow: bool = False
     rebuild: bool = False
     strict_dates: bool = False
+    training_partitions: int | None = None
 
     def __post_init__(self):
         if self.mode not in LOAD_MODES:

@@ -1,6 +1,6 @@
 """Ready-made analyses over a folder of delivered Parquet tables.
 
-Each is a function of ``(spark, folder)`` that returns a DataFrame. What it stores on the way goes to a new
-folder under ``spark.checkpoint.dir``. A module's ``_sql`` neighbour states the same results in DuckDB SQL,
-and the tests compare the two.
+Each is a function of ``(spark, folder)`` that returns a DataFrame. What it stores on the way goes to its
+``location`` if one is given, and else to a new folder under ``spark.checkpoint.dir``. A module's ``_sql``
+neighbour states the same results in DuckDB SQL, and the tests compare the two.
 """

@@ -21,22 +21,28 @@ _FIGURES = ("old_value", "new_value", "prcnt_difference")
 
 
 def drift_by_column(
-    spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW, exclude: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    window: DateWindow = DEFAULT_WINDOW,
+    exclude: Sequence[str] = (),
+    location: str | None = None,
 ) -> DataFrame:
     """The change in spread and mean of every raw measure, also appended to the drift log."""
     old = monitoring.measure_sources(_watched(spark, folder), list(drift.METRICS), exclude=exclude)
     new = monitoring.measure_sources(_watched(spark, folder, "_new"), list(drift.METRICS), window, exclude)
-    logged = monitoring.record_changes(Store.scratch(spark, "drift"), drift.compare(old, new))
+    logged = monitoring.record_changes(Store.scratch(spark, "drift", location), drift.compare(old, new))
     return logged.select("source", "column_name", "metric", *_FIGURES)
 
 
-def drift_weekly_history(spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def drift_weekly_history(
+    spark: SparkSession, folder: str, window: DateWindow = DEFAULT_WINDOW, location: str | None = None
+) -> DataFrame:
     """The drift log after each weekly run that falls in the window.
 
     The history is measured once for all runs. The last run is tried twice, as after a lost
     acknowledgement, which leaves the log as it was.
     """
-    store, new = Store.scratch(spark, "drift"), _watched(spark, folder, "_new")
+    store, new = Store.scratch(spark, "drift", location), _watched(spark, folder, "_new")
     history = store.write("drift_baseline", monitoring.measure_sources(_watched(spark, folder), ["std"]))
     days = (window.start + dt.timedelta(days) for days in range((window.end - window.start).days + 1))
     run_dates = [day for day in days if day.weekday() == RUN_WEEKDAY]

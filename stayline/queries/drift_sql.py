@@ -26,8 +26,8 @@ def verdicts(changes: str, group: str = "") -> str:
             THEN avg(prcnt_difference) FILTER (WHERE source = '@') END"""
     return f"""
         SELECT *, coalesce((drift_userlog + drift_transaction) / 2, drift_userlog, drift_transaction) AS drift,
-            CASE WHEN drift <= 10 THEN 'none' WHEN drift <= 20 THEN 'retrain' WHEN drift <= 30 THEN 'retune'
-                ELSE 'manual' END AS action
+            CASE WHEN drift < 0 THEN 'manual' WHEN drift <= 10 THEN 'none' WHEN drift <= 20 THEN 'retrain'
+                WHEN drift <= 30 THEN 'retune' ELSE 'manual' END AS action
         FROM (
             SELECT {group + "," if group else ""} {each(mean, ["user_logs"])} AS drift_userlog,
                 {each(mean, ["transactions_logs"])} AS drift_transaction

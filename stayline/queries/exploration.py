@@ -13,8 +13,9 @@ from stayline.operators import profiling
 from stayline.operators.calendar import with_calendar_labels
 from stayline.operators.correlation import correlations
 from stayline.operators.frames import NUMERIC_TYPES, aggregate, columns_of_type, per_table, unpivot
+from stayline.operators.interactions import joint_counts
 from stayline.operators.quantiles import COARSE
-from stayline.operators.sampling import PLACE_IN_FILE, sample_rows
+from stayline.operators.sampling import sample_rows
 from stayline.plans.profile_report import write_reports
 from stayline.queries.deliveries import LARGE_TABLES
 from stayline.queries.features import wide_features
@@ -25,11 +26,11 @@ from stayline.sources.tables import read_table, read_tables
 log = logging.getLogger(__name__)
 
 
-def table_overview(spark: SparkSession, folder: str) -> DataFrame:
+def table_overview(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The shape of each raw table. Column types and a few rows of each are logged and stored."""
     tables = read_tables(spark, folder, [*schemas.HISTORY_TABLES, *schemas.NEW_PERIOD_TABLES])
     previews = dict(zip(tables, concurrent_map(spark, profiling.preview, tables.values())))
-    Store.scratch(spark, "overview").write_document("previews", previews)
+    Store.scratch(spark, "overview", location).write_document("previews", previews)
     for name, preview in previews.items():
         log.info("%s: %s", name, preview)
     return per_table(tables, lambda df: profiling.overview(df, schemas.MEMBER))
@@ -80,10 +81,10 @@ def missing_shares(spark: SparkSession, folder: str) -> DataFrame:
     return per_table(read_tables(spark, folder, schemas.HISTORY_TABLES), profiling.missing_shares)
 
 
-def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+def profile_columns(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """A profile of every column of the uploaded summaries, saved under the table's name and the run time."""
     name = f"unseen_uploads_profile_{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}"
-    return Store.scratch(spark, "profile").write(name, profiling.profile_columns(_summaries(spark, folder)))
+    return Store.scratch(spark, "profile", location).write(name, profiling.profile_columns(_summaries(spark, folder)))
 
 
 def profile_histograms(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +97,11 @@ def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.top_values(read_table(spark, folder, "user_logs"), [schemas.MEMBER, "date", *schemas.PLAY_COUNTS])
 
 
+def profile_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows on a grid of ten by ten bins, for every pair of numeric columns in the uploaded summaries."""
+    return joint_counts(_summaries(spark, folder))
+
+
 def profile_report(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
     """Write an HTML profile of each history table and of the merged table, and summarise their columns."""
     store = Store.scratch(spark, "profile")
@@ -106,7 +112,7 @@ def profile_report(spark: SparkSession, folder: str, output_folder: str | None =
 
 def sample_logs(spark: SparkSession, folder: str, fraction: float = 0.001, seed: int = 0) -> DataFrame:
     """A uniform random sample of the log rows, of exactly the given fraction."""
-    return sample_rows(read_table(spark, folder, "user_logs"), fraction, seed, PLACE_IN_FILE)
+    return sample_rows(read_table(spark, folder, "user_logs"), fraction, seed)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:

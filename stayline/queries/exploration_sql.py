@@ -94,3 +94,14 @@ PROFILE_TOP_VALUES = union(
 )
 
 CORRELATION_MATRIX = correlations("unseen_uploads", _SUMMARY_NUMBERS, "row_id")
+
+PROFILE_INTERACTIONS = f"""
+    WITH binned AS (
+        SELECT *, min(value) OVER own AS low, max(value) OVER own AS high,
+            CASE WHEN low = high THEN 0 ELSE least(floor(10 * (value - low) / (high - low)), 9) END::INT AS bin,
+            low + bin * (high - low) / 10 AS edge
+        FROM ({cells("unseen_uploads", _SUMMARY_NUMBERS, "row_id")})
+        WHERE value IS NOT NULL WINDOW own AS (PARTITION BY place))
+    SELECT a.column_name AS column_a, b.column_name AS column_b, a.bin AS bin_a, b.bin AS bin_b,
+        a.edge AS lower_a, b.edge AS lower_b, count(*) AS row_count
+    FROM binned a JOIN binned b ON a.row_id = b.row_id AND a.place < b.place GROUP BY ALL"""

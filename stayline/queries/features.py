@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.features import wide
+from stayline.features import segments, wide
 from stayline.features.incremental import FeatureTable
-from stayline.features.listening import LISTENING_FEATURES
 from stayline.features.new_period import DEFAULT_WINDOW
 from stayline.features.renewals import membership_outcomes
-from stayline.features.transactions import TRANSACTION_FEATURES, transaction_rows
+from stayline.features.transactions import transaction_rows
 from stayline.operators.frames import union_all
-from stayline.operators.grouping import Summary
 from stayline.plans import feature_tables
 from stayline.plans.loading import SOURCE_OF
 from stayline.queries.deliveries import export, history_intake
@@ -18,9 +16,9 @@ from stayline.sources.store import Store
 from stayline.sources.tables import read_history, read_table, read_tables
 
 
-def member_features(spark: SparkSession, folder: str) -> DataFrame:
+def member_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Cleaned profiles: encoded gender, repaired ages, codes as text and a parsed registration date."""
-    return _run_stage(spark, folder, feature_tables.MEMBER_STAGE)
+    return _run_stage(spark, folder, location, feature_tables.MEMBER_STAGE)
 
 
 def transaction_row_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,14 +26,14 @@ def transaction_row_features(spark: SparkSession, folder: str) -> DataFrame:
     return transaction_rows(read_table(spark, folder, "transactions_logs"))
 
 
-def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each member's payments, plans, discounts and cancellations in twenty features."""
-    return _run_stage(spark, folder, feature_tables.TRANSACTION_STAGE)
+    return _run_stage(spark, folder, location, feature_tables.TRANSACTION_STAGE)
 
 
-def user_log_features(spark: SparkSession, folder: str) -> DataFrame:
+def user_log_features(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Each member's listening: log-scale means of the seven measures, login frequency and last login."""
-    return _run_stage(spark, folder, feature_tables.LISTENING_STAGE)
+    return _run_stage(spark, folder, location, feature_tables.LISTENING_STAGE)
 
 
 def wide_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +51,9 @@ def baseline_wide_job(spark: SparkSession, folder: str, output_folder: str | Non
     return export(wide.baseline_features(read_history(spark, folder)), "baseline_table", output_folder)
 
 
-def wide_features_with_new_period(spark: SparkSession, folder: str) -> DataFrame:
+def wide_features_with_new_period(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The merged feature table over the history and the accepted rows of the new period."""
-    intake, store = history_intake(spark, folder), Store.scratch(spark, "features")
+    intake, store = history_intake(spark, folder), Store.scratch(spark, "features", location)
 
     def build(stage: feature_tables.FeatureStage) -> None:
         rows = read_table(spark, folder, SOURCE_OF[stage.source])
@@ -67,14 +65,14 @@ def wide_features_with_new_period(spark: SparkSession, folder: str) -> DataFrame
     return store.write(feature_tables.MERGED_TABLE, feature_tables.merge_stored(store, intake.labels))
 
 
-def user_log_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def user_log_features_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored listening features after the new period is merged in, with what changed per member."""
-    return _upsert(spark, folder, "user_logs", feature_tables.LISTENING_STAGE.table, LISTENING_FEATURES)
+    return _upsert(spark, folder, location, feature_tables.LISTENING_STAGE)
 
 
-def transaction_features_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_features_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored transaction features after the new period is merged in, with what changed per member."""
-    return _upsert(spark, folder, "transactions_logs", feature_tables.TRANSACTION_STAGE.table, TRANSACTION_FEATURES)
+    return _upsert(spark, folder, location, feature_tables.TRANSACTION_STAGE)
 
 
 def churn_from_renewals(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +86,18 @@ def merge_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return wide.merge_coverage(read_history(spark, folder))
 
 
-def _run_stage(spark: SparkSession, folder: str, stage: feature_tables.FeatureStage) -> DataFrame:
-    return stage.run(Store.scratch(spark, "features"), read_table(spark, folder, SOURCE_OF[stage.source]))
+def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The churn rate by profile, payment habits, year of registration and month of last login."""
+    return segments.churn_by_segment(wide_features(spark, folder))
 
 
-def _upsert(spark: SparkSession, folder: str, source: str, name: str, summary: Summary) -> DataFrame:
-    table, intake = FeatureTable(Store.scratch(spark, "features"), name, summary), history_intake(spark, folder)
+def _run_stage(spark: SparkSession, folder: str, location: str | None, stage: feature_tables.FeatureStage) -> DataFrame:
+    return stage.run(Store.scratch(spark, "features", location), read_table(spark, folder, SOURCE_OF[stage.source]))
+
+
+def _upsert(spark: SparkSession, folder: str, location: str | None, stage: feature_tables.FeatureStage) -> DataFrame:
+    table = FeatureTable(Store.scratch(spark, "features", location), stage.table, stage.summary)
+    source, intake = SOURCE_OF[stage.source], history_intake(spark, folder)
     table.apply("history", read_table(spark, folder, source))
     table.apply(intake.window.label, intake.accepted(read_table(spark, folder, f"{source}_new")))
     return table.read()

@@ -115,3 +115,15 @@ MERGE_COVERAGE = f"""
     LEFT JOIN (SELECT msno, count(*) AS size FROM transactions_logs GROUP BY msno) t ON t.msno = member
     LEFT JOIN (SELECT msno, count(*) AS size FROM user_logs GROUP BY msno) l ON l.msno = member
     GROUP BY 1, 2, 3, 4"""
+
+_SEGMENT_CODES = "city gender registered_via is_autorenew_change_flag is_cancel_change_flag is_discount_max".split()
+CHURN_BY_SEGMENT = f"""
+    WITH members AS ({MERGED_HISTORY}), segments AS (
+        SELECT is_churn, unnest([{each("'@'", _SEGMENT_CODES)}, 'registration_year', 'last_login_month']) AS dimension,
+            unnest([{each("@::VARCHAR", _SEGMENT_CODES)}, strftime(registration_init_time, '%Y'),
+                strftime(last_login, '%Y-%m')]) AS value
+        FROM members)
+    SELECT dimension, coalesce(value, 'none') AS segment, count(*) AS member_count,
+        sum(is_churn)::BIGINT AS churner_count, avg(is_churn) AS churn_rate,
+        avg(is_churn) / (SELECT nullif(avg(is_churn), 0) FROM members) AS lift
+    FROM segments GROUP BY 1, 2"""

@@ -131,8 +131,8 @@ def shapley_contributions(
 ) -> DataFrame:
     """Each test member's log-odds of churn as one additive contribution per feature."""
     trained, tested = _with_test_members(_warehouse(spark, location), folder, learner)
-    prepared = trained.model.preparation.transform(tested, [MEMBER])
-    explained = trained.run.tables.write("contributions", shapley.shapley_contributions(trained.model, prepared, MEMBER))
+    model, prepared = trained.model, trained.model.preparation.transform(tested, [MEMBER])
+    explained = trained.run.tables.write("contributions", shapley.shapley_contributions(model, prepared, MEMBER))
     sizes = aggregate(explained, ["feature"], {"mean_abs_contribution": "avg(abs(contribution))"})
     trained.run.tables.write("mean_contributions", sizes)
     return explained
@@ -197,7 +197,8 @@ def adaptive_tuning_job(
     """The default model and ten adaptively chosen challengers, with the test ROC area of the one that is kept."""
     tables = _experiment(wide_features(spark, folder), location, experiment).tables
     area = tables.read(experiments.QUALITY_TABLE).where("model = 'tuned' AND split = 'test'").select("auc").scalar()
-    return tables.read(experiments.CANDIDATES_TABLE).drop("train_f1").withColumn("test_auc", F.when(F.col("kept"), area))
+    candidates = tables.read(experiments.CANDIDATES_TABLE).drop("train_f1")
+    return candidates.withColumn("test_auc", F.when(F.col("kept"), area))
 
 
 def unseen_set_metrics(

@@ -10,7 +10,7 @@ from stayline.functions.sql import literal, quote
 from stayline.models import preparation as recipes
 from stayline.models.preparation import Preparation
 from stayline.operators.correlation import exceeds, strongest_earlier_correlation
-from stayline.operators.encoding import fit_categories, with_dummies
+from stayline.operators.encoding import category_table, with_dummies
 from stayline.operators.frames import union_all, unpivot
 from stayline.operators.oversampling import synthetic_rows
 from stayline.operators.sampling import with_split, with_stratified_folds
@@ -26,9 +26,9 @@ from stayline.sources.tables import read_history, read_new_period, read_table, s
 log = logging.getLogger(__name__)
 
 
-def model_matrix_with_dates(spark: SparkSession, folder: str) -> DataFrame:
+def model_matrix_with_dates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The training matrix with calendar features, as the drift job's retraining prepares it."""
-    store = Store.scratch(spark, "matrix")
+    store = Store.scratch(spark, "matrix", location)
     merged = store.write(feature_tables.MERGED_TABLE, wide_features(spark, folder))
     feature_tables.store_matrix(store, merged, recipes.WITH_CALENDAR)
     return feature_tables.labelled_matrix(store)
@@ -50,18 +50,18 @@ def unseen_preparation_refit(spark: SparkSession, folder: str) -> DataFrame:
     return standardise_within(uploads, "upload_id", MODEL_FEATURES, keep=["row_id", "upload_id", MEMBER])
 
 
-def trainer_preparation(spark: SparkSession, folder: str) -> DataFrame:
+def trainer_preparation(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Labelled summaries without correlated columns, with calendar features, all scaled; a row per value."""
     summaries = labelled(read_table(spark, folder, "unseen_uploads"))
-    store = Store.scratch(spark, "matrix")
+    store = Store.scratch(spark, "matrix", location)
     matrix, _ = feature_tables.store_matrix(store, summaries, recipes.FROM_SUMMARIES, "row_id")
     cells = ({"feature": literal(name), "value": quote(name)} for name in matrix.columns[1:])
     return unpivot(matrix, cells, keep=["row_id"])
 
 
-def correlated_feature_filter(spark: SparkSession, folder: str) -> DataFrame:
+def correlated_feature_filter(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Which training features repeat an earlier one. The merged table is stored without them."""
-    store = Store.scratch(spark, "correlation")
+    store = Store.scratch(spark, "correlation", location)
     merged = store.write(feature_tables.MERGED_TABLE, wide_features(spark, folder))
     strengths = strongest_earlier_correlation(merged, MODEL_FEATURES)
     usual, lenient = recipes.USUAL_CORRELATION_LIMIT, recipes.LENIENT_CORRELATION_LIMIT
@@ -74,18 +74,19 @@ def correlated_feature_filter(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, {"feature": "string", "position": "int", "max_abs_corr": "double", **verdicts})
 
 
-def one_hot_drop_first(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile's categories as 0/1 indicators. The category lists are stored for later data."""
-    members = read_table(spark, folder, "members_profile").select(MEMBER, "city", "gender", "registered_via")
-    categories = fit_categories(members, members.columns[1:])
-    Store.scratch(spark, "encoding").write_document("categories", categories)
-    return with_dummies(members, categories)
+def one_hot_drop_first(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The profile's categories as 0/1 indicators. Later data gets the layout already stored at ``location``."""
+    columns, store = ["city", "gender", "registered_via"], Store.scratch(spark, "encoding", location)
+    members = read_table(spark, folder, "members_profile").select(MEMBER, *columns)
+    if not store.exists("categories"):
+        store.write("categories", category_table(members, columns))
+    return with_dummies(members, columns, store.read("categories"))
 
 
-def row_index_map(spark: SparkSession, folder: str) -> DataFrame:
+def row_index_map(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """A gapless number for each training member."""
     members = materialize(wide.merged_members(read_history(spark, folder)))
-    return feature_tables.store_index(Store.scratch(spark, "index"), members)
+    return feature_tables.store_index(Store.scratch(spark, "index", location), members)
 
 
 def holdout_split(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -99,14 +100,14 @@ def stratified_folds(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     return with_stratified_folds(labels, MEMBER, LABEL, {"fold_5": 5, "fold_20": 20}, seed)
 
 
-def minority_oversampling(spark: SparkSession, folder: str) -> DataFrame:
+def minority_oversampling(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The synthetic rows that balance the labelled summaries. They are stored together with the real ones."""
     summaries = labelled(read_table(spark, folder, "unseen_uploads"))
     scales = fit_scales(summaries, MODEL_FEATURES)
     point = ", ".join(f"coalesce({finite(name)}, {literal(scales[name].mean or 0.0)})" for name in MODEL_FEATURES)
     real = summaries.selectExpr("row_id", f"array({point}) AS features", LABEL, "FALSE AS synthetic")
     made = synthetic_rows(real, "row_id", "features", LABEL).selectExpr("*", "TRUE AS synthetic")
-    balanced = Store.scratch(spark, "oversampling").write("balanced_rows", union_all([real, made]))
+    balanced = Store.scratch(spark, "oversampling", location).write("balanced_rows", union_all([real, made]))
     return balanced.where("synthetic").selectExpr(
         "base AS base_row_id", "neighbour AS neighbour_row_id", "weight", "features", LABEL
     )

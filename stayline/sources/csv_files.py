@@ -3,7 +3,7 @@
 import logging
 import re
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.sql import literal, named, quote
 from stayline.schemas import RAW_DATES, Schema, ddl
-from stayline.sources.files import Files
+from stayline.sources.files import DataFile, Files
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +45,23 @@ def find_source(spark: SparkSession, folder: str, *names: str) -> str:
     raise SourceError(f"missing: {folder}/{names[0]}.csv")
 
 
+def delivered_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The file at ``path``, or the files below it."""
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise SourceError(f"missing: {path}")
+    return list(files.data_files(path))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: Schema,
     required: Iterable[str] | None = None,
     multiline: bool = False,
+    files: Sequence[DataFile] | None = None,
 ) -> DataFrame:
-    """Read a file, or a folder of files that share one header, with a declared schema.
+    """Read a file, or all or the given ``files`` of a folder that share one header, with a declared schema.
 
     Columns are matched by name. Undeclared ones are left out, and declared ones that are neither in
     the header nor ``required`` (by default all are) come back null. The spellings of Python tools are
@@ -60,7 +69,7 @@ def read_csv(
     record that does not fit fails the job instead of losing values. ``multiline`` allows line breaks in
     quoted values; each file is then read by one task, so leave it off for very large files.
     """
-    header = _header(spark, path, multiline)
+    header = _header(spark, path, files or delivered_files(spark, path), multiline)
     lacking = [name for name in (schema if required is None else required) if name not in header]
     if lacking:
         raise SourceError(f"unreadable: {path} lacks the columns {', '.join(lacking)}")
@@ -68,8 +77,9 @@ def read_csv(
     columns = {name: f"cast(NULL AS {kind})" for name, kind in schema.items()}
     for name in columns.keys() & header:
         columns[name] = _whole_number(name, path) if schema[name] == "bigint" else quote(name)
+    rows = _scan(spark, [_unglobbed(file.path) for file in files] if files else path, as_read, multiline)
     # Behind a generator each value is converted once; Spark would copy a plain projection into every later filter.
-    return _scan(spark, path, as_read, multiline).selectExpr(f"inline(array(struct({', '.join(named(columns))})))")
+    return rows.selectExpr(f"inline(array(struct({', '.join(named(columns))})))")
 
 
 @contextmanager
@@ -99,7 +109,7 @@ def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     return _scan(df.sparkSession, path, dict(df.dtypes), multiline=True)
 
 
-def _scan(spark: SparkSession, path: str, schema: Schema, multiline: bool) -> DataFrame:
+def _scan(spark: SparkSession, path: str | list[str], schema: Schema, multiline: bool) -> DataFrame:
     return spark.read.csv(
         path,
         schema=ddl(schema),
@@ -124,14 +134,16 @@ def _whole_number(column: str, path: str) -> str:
     return f"IF({text} != '', coalesce(try_cast({digits} AS bigint), raise_error({complaint})), NULL)"
 
 
-def _header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
-    files = Files(spark, path)
-    if not files.exists(path):
-        raise SourceError(f"missing: {path}")
-    sizes = dict(files.data_files(path))
+def _header(spark: SparkSession, path: str, files: Sequence[DataFile], multiline: bool) -> list[str]:
+    sizes = {file.path: file.size for file in files}
     for name, size in sizes.items():
         if not size:
             log.warning("empty file: %s", name)
     if not any(sizes.values()):
         raise SourceError(f"empty: {path}")
-    return spark.read.csv(max(sizes, key=sizes.get), multiLine=multiline, **DIALECT).columns
+    return spark.read.csv(_unglobbed(max(sizes, key=sizes.get)), multiLine=multiline, **DIALECT).columns
+
+
+def _unglobbed(path: str) -> str:
+    """A file's path such that Spark does not take any part of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

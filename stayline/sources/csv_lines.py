@@ -120,7 +120,7 @@ def load_files(spark: SparkSession, paths: Sequence[str], store: Store) -> DataF
         files = Files(spark, path)
         if files.exists(path):
             present.append(path)
-            unread.update({name: "empty" for name, size in files.data_files(path) if not size})
+            unread.update({name: "empty" for name, size, _ in files.data_files(path) if not size})
         else:
             unread[path] = "missing"
     for path, reason in unread.items():

@@ -1,11 +1,26 @@
 """The few file operations the jobs need, on whatever file system a path names."""
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it stands. Other contents under the same path make another one."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def fingerprint(files: Iterable[DataFile]) -> str:
+    """A short name for exactly these files."""
+    return hashlib.sha256(repr(sorted(map(tuple, files))).encode()).hexdigest()[:24]
+
+
 class Files:
     """Access to the Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
 
@@ -29,8 +44,8 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         return [found.getPath().toString() for found in self._system.globStatus(self._path(pattern)) or ()]
 
-    def data_files(self, path: str) -> Iterator[tuple[str, int]]:
-        """Path and size of every file at or below ``path`` that Spark would read."""
+    def data_files(self, path: str) -> Iterator[DataFile]:
+        """Every file at or below ``path`` that Spark would read."""
         for entry in self._system.listStatus(self._path(path)):
             found = entry.getPath().toString()
             if found.rpartition("/")[2].startswith(("_", ".")):
@@ -38,7 +53,7 @@ class Files:
             if entry.isDirectory():
                 yield from self.data_files(found)
             else:
-                yield found, entry.getLen()
+                yield DataFile(found, entry.getLen(), entry.getModificationTime())
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new small file; fails if the path is taken."""

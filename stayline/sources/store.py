@@ -9,13 +9,14 @@ same rules hold on object stores. One job at a time may write to a table.
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from stayline.functions.sql import quote
+from stayline.operators.frames import INTEGER_TYPES
 from stayline.runtime import scratch_folder
 from stayline.sources.files import Files
 
@@ -23,6 +24,9 @@ MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 UPSERTS_PER_FOLD = 24
 
+_SCHEMA_FILE = "_schema.json"
+_PARTITION = "_partition"
+
 
 class Part(NamedTuple):
     """One finished write."""
@@ -41,12 +45,11 @@ class Store:
         self.location = location.rstrip("/")
         self._files = Files(spark, self.location)
         self._files.make_folder(self.location)
-        self._written_schemas: dict[str, StructType] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
-        """A new, empty store in the shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+    def scratch(cls, spark: SparkSession, purpose: str, location: str | None = None) -> "Store":
+        """A new, empty store in the shared folder, unless the ``location`` of a lasting one is given."""
+        return cls(spark, location or scratch_folder(spark, purpose))
 
     def exists(self, name: str) -> bool:
         return bool(self._parts(name))
@@ -55,19 +58,25 @@ class Store:
         """The names of the batches that the table has taken in, oldest first."""
         return [part.batch for part in self._parts(name) if part.batch]
 
-    def write(self, name: str, df: DataFrame, batch: str = "") -> DataFrame:
-        """Replace the table's contents, and return them as stored. ``batch`` names what they newly include."""
-        self._save(df, self._next_folder(name, self._parts(name), "full", batch))
+    def write(self, name: str, df: DataFrame, batch: str = "", partition: str | None = None) -> DataFrame:
+        """Replace the table's contents, and return them as stored.
+
+        ``batch`` names what they newly include. The rows are divided into folders by the expression ``partition``.
+        """
+        self._save(_partitioned(df, partition), self._next_folder(name, self._parts(name), "full", batch))
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, batch: str = "") -> bool:
-        """Add rows. A named batch is taken in once: its redelivery writes nothing and returns False."""
+    def append(self, name: str, df: DataFrame, batch: str = "", partition: str | None = None) -> bool:
+        """Add rows. A named batch is taken in once: its redelivery writes nothing and returns False.
+
+        The columns must be those of the table, but wider integers are allowed and widen it.
+        """
         parts = self._parts(name)
         if batch and any(part.batch == batch for part in parts):
             return False
-        if parts and (stored := self._scan(parts[-1:]).dtypes) != df.dtypes:
+        if parts and not _holds(df.dtypes, stored := self.read_parts(parts[-1:]).dtypes):
             raise ValueError(f"table {name!r} has the columns {stored}, but the new rows have {df.dtypes}")
-        self._save(df, self._next_folder(name, parts, "added", batch))
+        self._save(_partitioned(df, partition), self._next_folder(name, parts, "added", batch))
         return True
 
     def upsert(self, name: str, df: DataFrame, keys: Sequence[str], batch: str = "") -> bool:
@@ -77,22 +86,41 @@ class Store:
         reading it does not get ever slower.
         """
         taken = self.append(name, df, batch)
-        if len(self._current(name)) > UPSERTS_PER_FOLD:
+        if len(self.current_parts(name)) > UPSERTS_PER_FOLD:
             self.write(name, self.read_latest(name, keys))
         return taken
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(self._current(name))
+        return self.read_parts(self.current_parts(name))
+
+    def current_parts(self, name: str) -> list[Part]:
+        """The writes that make up the table now, oldest first."""
+        parts = self._parts(name)
+        if not parts:
+            raise LookupError(f"no finished table {name!r} in {self.location}")
+        start = max((index for index, part in enumerate(parts) if part.kind == "full"), default=0)
+        return parts[start:]
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        return self._reader(parts).parquet(*(part.path for part in parts))
+
+    def read_partitions(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows in the wanted partitions and in writes that have none. No other file is listed or opened."""
+        parts, folders = self.current_parts(name), []
+        for part in parts:
+            found = self._files.glob(f"{part.path}/{_PARTITION}=*")
+            folders += [folder for folder in found if wanted(folder.rpartition("=")[2])] if found else [part.path]
+        return self._reader(parts).parquet(*folders)
 
     def read_batches(self, name: str, batches: Sequence[str]) -> DataFrame:
         """The rows that the named batches added."""
         parts = {part.batch: part for part in self._parts(name)}
-        return self._scan([parts[batch] for batch in batches])
+        return self.read_parts([parts[batch] for batch in batches])
 
     def read_latest(self, name: str, keys: Sequence[str]) -> DataFrame:
         """The most recently written row of each key."""
-        parts = self._current(name)
-        rows = self._scan(parts)
+        parts = self.current_parts(name)
+        rows = self.read_parts(parts)
         if len(parts) == 1:
             return rows
         written = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1))"
@@ -111,7 +139,7 @@ class Store:
         self._files.create_text(f"{folder}/{MARKER}", "")
 
     def read_document(self, name: str) -> dict:
-        return json.loads(self._files.read_text(f"{self._current(name)[-1].path}/document.json"))
+        return json.loads(self._files.read_text(f"{self.current_parts(name)[-1].path}/document.json"))
 
     def _parts(self, name: str) -> list[Part]:
         parts = []
@@ -121,13 +149,6 @@ class Store:
             parts.append(Part(int(number), kind, batch, f"{self.location}/{name}/{folder}"))
         return sorted(parts)
 
-    def _current(self, name: str) -> list[Part]:
-        parts = self._parts(name)
-        if not parts:
-            raise LookupError(f"no finished table {name!r} in {self.location}")
-        start = max((index for index, part in enumerate(parts) if part.kind == "full"), default=0)
-        return parts[start:]
-
     def _next_folder(self, name: str, parts: Sequence[Part], kind: str, batch: str = "") -> str:
         if not re.fullmatch(r"[\w-]*", batch):
             raise ValueError(f"a batch name may hold only letters, digits, _ and -, unlike {batch!r}")
@@ -135,10 +156,27 @@ class Store:
         return f"{self.location}/{name}/{number:06d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
 
     def _save(self, df: DataFrame, folder: str) -> None:
-        df.write.option(MARKER_OPTION, "true").parquet(folder)
-        self._written_schemas[folder] = df.schema
+        # With the schema at hand, reading starts no job to infer it, and works even where no row made a file.
+        self._files.create_text(f"{folder}/{_SCHEMA_FILE}", df.drop(_PARTITION).schema.json())
+        partitions = [_PARTITION] if _PARTITION in df.columns else []
+        df.write.option(MARKER_OPTION, "true").mode("append").parquet(folder, partitionBy=partitions)
+
+    def _reader(self, parts: Sequence[Part]) -> DataFrameReader:
+        reader, schema = self.spark.read.option("recursiveFileLookup", True), f"{parts[-1].path}/{_SCHEMA_FILE}"
+        if not self._files.exists(schema):
+            return reader
+        return reader.schema(StructType.fromJson(json.loads(self._files.read_text(schema))))
+
+
+def _partitioned(df: DataFrame, partition: str | None) -> DataFrame:
+    return df.selectExpr("*", f"{partition} AS {_PARTITION}") if partition else df
+
+
+def _holds(new: Sequence[tuple[str, str]], stored: Sequence[tuple[str, str]]) -> bool:
+    """Whether the stored rows can be read as the new columns."""
+
+    def readable_as(name: str, kind: str) -> set[tuple[str, str]]:
+        kinds = INTEGER_TYPES[INTEGER_TYPES.index(kind) :] if kind in INTEGER_TYPES else [kind]
+        return {(name, wider) for wider in kinds}
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        known = self._written_schemas.get(parts[-1].path)
-        reader = self.spark.read if known is None else self.spark.read.schema(known)
-        return reader.parquet(*(part.path for part in parts))
+    return len(new) == len(stored) and all(column in readable_as(*old) for column, old in zip(new, stored))

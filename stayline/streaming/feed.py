@@ -29,7 +29,14 @@ class Feed:
     state_partitions: int | None = None
 
     def read(self, schema: Schema) -> DataFrame:
-        reader = self.store.spark.readStream.schema(ddl(schema))
+        """The landing files as a stream. It has a session of its own, so its partitions concern no other job."""
+        shared, own = self.store.spark.conf, self.store.spark.newSession()
+        for name, value in shared.getAll.items():
+            if shared.isModifiable(name):
+                own.conf.set(name, value)
+        if self.state_partitions:
+            own.conf.set(_PARTITIONS, self.state_partitions)
+        reader = own.readStream.schema(ddl(schema))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 
     def start(self, name: str, rows: DataFrame, deliver: Callable[[DataFrame, str], object]) -> StreamingQuery:
@@ -46,21 +53,25 @@ class Feed:
             .start()
         )
 
-    def upsert(self, table: str, rows: DataFrame, keys: list[str]) -> StreamingQuery:
-        """Keep a table current with a streaming aggregation, writing only the groups that a batch changed."""
-        if self.store.exists(table) and f"{table}-0" not in self.store.batches(table):
-            raise ValueError(f"table {table!r} was not made by this stream, whose sums would replace its rows")
+    def upsert(
+        self, table: str, rows: DataFrame, keys: list[str], then: Callable[[str], object] | None = None
+    ) -> StreamingQuery:
+        """Keep a table current with a streaming aggregation, writing only the groups that a batch changed.
+
+        ``then`` is called with the name of each batch once it is stored.
+        """
+        self.require_own(table, table)
 
         def deliver(changed: DataFrame, batch: str) -> None:
             if not self.store.upsert(table, changed, keys, batch):
                 # The rows are stored already, but Spark commits its state only by computing the batch.
                 changed.write.format("noop").mode("append").save()
+            if then:
+                then(batch)
 
-        # A stream copies the session's settings as it starts, so this one is needed for that moment only.
-        settings = self.store.spark.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.state_partitions or usual)
-        try:
-            return self.start(table, rows, deliver)
-        finally:
-            settings.set(_PARTITIONS, usual)
+        return self.start(table, rows, deliver)
+
+    def require_own(self, table: str, stream: str) -> None:
+        """Refuse a table that the named stream did not begin."""
+        if self.store.exists(table) and f"{stream}-0" not in self.store.batches(table):
+            raise ValueError(f"table {table!r} was not made by this stream, whose sums would replace its rows")

@@ -1,4 +1,4 @@
-"""Streams that append rows: CSV lines, new transactions, and scored uploads. They keep no state."""
+"""Streams that append rows: CSV lines, new log rows, and scored uploads. They keep no state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline import schemas
 from stayline.features.new_period import Intake
 from stayline.models.registry import ChurnModel
+from stayline.plans.loading import append_accepted
 from stayline.plans.scoring import UPLOAD_PREDICTIONS_TABLE, with_prediction
 from stayline.sources.csv_lines import LOG_TABLE, vet_lines
 from stayline.streaming.feed import Feed
 
 QUARANTINE_TABLE = "quarantine"
 TRANSACTIONS_TABLE = "transactions"
+LISTENING_TABLE = "user_logs"
 
 
 def ingest_csv_lines(feed: Feed) -> StreamingQuery:
@@ -31,15 +33,13 @@ def ingest_csv_lines(feed: Feed) -> StreamingQuery:
 
 
 def append_transactions(feed: Feed, intake: Intake) -> StreamingQuery:
-    """Append the accepted transactions to the stored history, which is not rewritten.
+    """Append the accepted transactions to the stored history, which is not rewritten."""
+    return _append(feed, TRANSACTIONS_TABLE, schemas.TRANSACTIONS, intake)
 
-    The history must be stored as ``with_dates`` gives it: dates as dates, and integers at full width.
-    """
-    return feed.start(
-        "new_transactions",
-        feed.read(schemas.TRANSACTIONS),
-        lambda arrived, batch: feed.store.append(TRANSACTIONS_TABLE, intake.accepted(arrived), batch),
-    )
+
+def append_listening(feed: Feed, intake: Intake) -> StreamingQuery:
+    """Append the accepted listening rows to the stored history, which is not rewritten."""
+    return _append(feed, LISTENING_TABLE, schemas.LISTENING, intake)
 
 
 def score_uploads(feed: Feed, model: ChurnModel) -> StreamingQuery:
@@ -49,3 +49,10 @@ def score_uploads(feed: Feed, model: ChurnModel) -> StreamingQuery:
         with_prediction(model, feed.read(schemas.UPLOADS)),
         lambda scored, batch: feed.store.append(UPLOAD_PREDICTIONS_TABLE, scored, batch),
     )
+
+
+def _append(feed: Feed, table: str, schema: schemas.Schema, intake: Intake) -> StreamingQuery:
+    """The table may be a batch job's, in any load mode; the weekly refresh then takes the new rows in."""
+    return feed.start(
+        f"new_{table}", feed.read(schema), lambda rows, batch: append_accepted(feed.store, table, rows, intake, batch)
+    )

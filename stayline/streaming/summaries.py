@@ -1,6 +1,6 @@
 """Streams that keep aggregates current: member features, daily drift and model quality.
 
-They set no watermark, because a late row must still count. Their state is one small row per member, or
+They set no watermark, because a late row must still count. Their state is a few small rows per member, or
 per day, and so grows with the table they maintain and not with the rows that stream by.
 """
 
@@ -42,19 +42,32 @@ def current(store: Store, table: str) -> DataFrame:
 
 def track_listening_features(feed: Feed) -> StreamingQuery:
     """Keep each member's listening features current, over all log rows that have landed."""
-    return _maintain(feed, LISTENING_STAGE.table, LISTENING_FEATURES.of_stream(feed.read(schemas.LISTENING)))
+    return _maintain(feed, LISTENING_STAGE.table, LISTENING_FEATURES.of(feed.read(schemas.LISTENING)))
 
 
 def track_transaction_features(feed: Feed) -> StreamingQuery:
-    """Keep each member's transaction features current, over all transactions that have landed."""
-    return _maintain(feed, TRANSACTION_STAGE.table, TRANSACTION_FEATURES.of_stream(feed.read(schemas.TRANSACTIONS)))
+    """Keep each member's transaction features current, over all transactions that have landed.
+
+    A stream has no exact distinct count. Its state is therefore a row of sums per member, payment method and
+    plan length, and the features of the members that a batch touched are derived from those rows.
+    """
+    store, table, summary = feed.store, TRANSACTION_STAGE.table, TRANSACTION_FEATURES
+    sums_table = f"{table}_sums"
+
+    def derive(batch: str) -> None:
+        touched = store.read_batches(sums_table, [batch]).select(summary.key)
+        sums = store.read_latest(sums_table, summary.partial_keys).join(touched, summary.key, "left_semi")
+        store.upsert(table, summary.from_partials(sums), KEYS[table], batch)
+
+    feed.require_own(table, sums_table)
+    return feed.upsert(sums_table, summary.partials(feed.read(schemas.TRANSACTIONS)), summary.partial_keys, derive)
 
 
 def track_daily_drift(feed: Feed, history: DataFrame, window: DateWindow) -> StreamingQuery:
     """Compare each day's spread of the listening measures with the history's, which is measured only once."""
     if not feed.store.exists(DRIFT_BASELINE_TABLE):
         feed.store.write(DRIFT_BASELINE_TABLE, drift.measure(history, schemas.LISTENING_MEASURES, ["std"]))
-    logs = within(feed.read(schemas.LISTENING), "date", window)
+    logs = within(_by_day(feed).read(schemas.LISTENING), "date", window)
     dated = logs.selectExpr("*", f"{day_of(logs, 'date')} AS day")
     days = drift.measure(dated, schemas.LISTENING_MEASURES, ["std"], by=["day"])
     return _maintain(feed, DAILY_DRIFT_TABLE, drift.compare(feed.store.read(DRIFT_BASELINE_TABLE), days).drop("metric"))
@@ -62,7 +75,7 @@ def track_daily_drift(feed: Feed, history: DataFrame, window: DateWindow) -> Str
 
 def track_model_quality(feed: Feed) -> StreamingQuery:
     """Per model and day: replies, those that are unreadable or unlabelled, and the confusion counts of the rest."""
-    replies = feed.read(schemas.REPLIES).selectExpr(
+    replies = _by_day(feed).read(schemas.REPLIES).selectExpr(
         "model_name", "date(scored_at) AS day", "is_churn", f"{predicted_class('prediction')} AS predicted"
     )
     counts = aggregate(
@@ -78,7 +91,9 @@ def track_model_quality(feed: Feed) -> StreamingQuery:
     return _maintain(feed, QUALITY_TABLE, counts.selectExpr("*", f"{metrics.ACCURACY} AS accuracy"))
 
 
+def _by_day(feed: Feed) -> Feed:
+    return replace(feed, state_partitions=_DAILY_STATE_PARTITIONS)
+
+
 def _maintain(feed: Feed, table: str, rows: DataFrame) -> StreamingQuery:
-    if schemas.MEMBER not in KEYS[table]:
-        feed = replace(feed, state_partitions=_DAILY_STATE_PARTITIONS)
     return feed.upsert(table, rows, KEYS[table])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from stayline.operators import calendar, cleaning, drift, narrowing, profiling
-from stayline.operators.encoding import fit_categories, with_dummies
+from stayline.operators.encoding import category_table, fit_categories, with_dummies
 from stayline.operators.grouping import summarize
 from stayline.operators.outliers import remove_outliers
 from stayline.queries.deliveries import date_validation
@@ -61,13 +61,26 @@ def test_narrowing_at_the_type_limits(spark):
     assert_same_rows(narrowed, rows)
 
 
-def test_later_data_gets_the_fitted_indicator_layout(spark):
-    categories = fit_categories(frame(spark, [(3, "x"), (10, "x"), (4, None)], "a int, b string"), ["a", "b"])
-    assert categories == {"a": ["10", "3", "4"], "b": ["x"]}
-    later = with_dummies(frame(spark, [(4, "x"), (99, "y")], "a int, b string"), categories)
+def test_later_data_gets_the_fitted_indicator_layout(spark, store):
+    known = frame(spark, [(3, "x"), (10, "x"), (4, None)], "a int, b string")
+    assert fit_categories(known, ["a", "b"], most=4) == {"a": ["10", "3", "4"], "b": ["x"]}
+    categories = store.write("categories", category_table(known, ["a", "b"]))
+    later = with_dummies(frame(spark, [(4, "x"), (99, "y")], "a int, b string"), ["a", "b"], categories)
     assert_same_rows(later, [([0, 1], []), ([0, 0], [])])
 
 
+def test_indicators_take_any_number_of_categories(spark, store):
+    codes = spark.range(1_000_000, 1_150_000).toDF("code")
+    categories = store.write("categories", category_table(codes, ["code"]))
+    encoded = with_dummies(codes.where("code = 1123456"), ["code"], categories)
+    assert_same_rows(encoded.selectExpr("size(code_dummies)", "array_position(code_dummies, 1)"), [(149_999, 123_456)])
+
+
+def test_single_precision_cast_rounds(spark):
+    cast = cleaning.cast_columns(frame(spark, [(16_777_217.0,), (None,)], "x double"), {"x": "float32"})
+    assert cast.dtypes == [("x", "float")] and column(cast, "x") == [16_777_216.0, None]
+
+
 def test_drift_actions_at_their_bounds(spark):
     actions = {0.0: "none", 10.0: "none", 10.01: "retrain", 20.0: "retrain", 20.01: "retune", 30.0: "retune"}
     actions |= dict.fromkeys((30.01, -1.0, INF, None), "manual")

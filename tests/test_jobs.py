@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,9 @@ from stayline.plans.control import FLAGS, NOTICES_TABLE, Warehouse
 from stayline.plans.feature_tables import LISTENING_STAGE, MERGED_TABLE, labelled_matrix
 from stayline.plans.settings import Settings, Sources
 from stayline.queries import features_sql, preparation_sql
-from stayline.schemas import LISTENING_MEASURES, MODEL_FEATURES, PAYMENT_MEASURES
+from stayline.schemas import LISTENING_MEASURES, MODEL_FEATURES, NEW_PERIOD_TABLES, PAYMENT_MEASURES, UPLOADS
 from stayline.sources.csv_files import SourceError, write_csv
+from stayline.sources.store import Store
 from stayline.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, column
 
@@ -54,12 +56,58 @@ def test_a_second_run_rewrites_nothing(spark, sources, location, capsys):
     assert capsys.readouterr().out.count("kept") == 10 and stored_files(location) == before
 
 
-def test_inference_uses_the_new_period_and_the_saved_scaling(spark, tables, sources, location):
-    predictions = scoring.run_inference_job(spark, Sources(new_period=sources.new_period), location, version=1)
+def test_inference_scores_the_files_it_is_given(spark, tables, sources, location, tmp_path):
+    predictions = scoring.run_inference_job(spark, sources, location, version=1)
     assert_matches_sql(predictions.select("msno", *MODEL_FEATURES), preparation_sql.INFERENCE_MATRIX, tables)
     assert all(0 <= row.prob_churn <= 1 and row.churn == (row.prob_churn > 0.5) for row in predictions.collect())
-    restarted = scoring.run_inference_job(spark, Sources(), location, version=1)
-    assert_same_rows(restarted, predictions)
+
+    for name in NEW_PERIOD_TABLES:
+        write_csv(read_table(spark, tables, name).where("msno = 'blank'"), str(tmp_path / name))
+    following = Sources(new_period=str(tmp_path))
+    assert column(scoring.run_inference_job(spark, following, location, version=1), "msno") == ["blank"]
+
+    assert_same_rows(scoring.run_inference_job(spark, sources, location, version=1), predictions)
+    assert len(list(Path(location).glob(f"periods/*/{MERGED_TABLE}/*"))) == 2
+    before = following.fingerprint(spark, NEW_PERIOD_TABLES)
+    (tmp_path / "churn_logs_new" / "late.csv").write_text("msno,is_churn\nlate,0\n")
+    assert following.fingerprint(spark, NEW_PERIOD_TABLES) != before
+
+
+def test_changed_and_added_upload_files_are_scored_once_each(spark, location, tmp_path, monkeypatch):
+    def upload(name, *row_ids):
+        header = ",".join(UPLOADS)
+        (tmp_path / name).write_text("\n".join([header, *(f"{row_id}{',' * header.count(',')}" for row_id in row_ids)]))
+
+    def stored_ids(*paths):
+        table = scoring.score_uploads(spark, list(map(str, paths)), location, version=1)
+        return sorted(column(table, "row_id"))
+
+    def append_or_stop(self, name, *arguments, append=Store.append):
+        if name == scoring.UPLOAD_PREDICTIONS_TABLE:
+            raise InterruptedError
+        return append(self, name, *arguments)
+
+    monkeypatch.setattr(scoring, "UPLOAD_PREDICTIONS_TABLE", "other_predictions")
+    upload("upload.csv", 1)
+    assert stored_ids(tmp_path / "upload.csv", tmp_path) == [1]
+    upload("upload.csv", 2, 3)
+    upload("upload [1].csv", 4)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "append", append_or_stop)
+        stored_ids(tmp_path)
+    assert stored_ids(tmp_path) == stored_ids(tmp_path, tmp_path / "upload.csv") == [1, 2, 3, 4]
+
+
+def test_plain_training_registers_the_features_that_the_filter_keeps(spark, sources, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "Settings", partial(Settings, learner=SHORT.learner))
+    options = ["--history", sources.history, "--drop-correlated", "--training-partitions", "2"]
+    cli.main(["train", "--store", str(tmp_path), *options])
+    warehouse = Warehouse(spark, str(tmp_path))
+    preparation = warehouse.models.load(1).preparation
+    assert "total_transactions" in preparation.dropped
+    assert warehouse.features.read("x").columns[1:] == preparation.features
+    logged = warehouse.models.runs().where("name = 'partitions'")
+    assert_same_rows(logged.select("run_name", "value"), [("plain model", 2.0)])
 
 
 def test_uploads_are_checked_and_appended_once(spark, tables, location, tmp_path):
@@ -78,24 +126,31 @@ def test_uploads_are_checked_and_appended_once(spark, tables, location, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("percent", "action", "severity", "run_name"),
-    [(5, "none", "low", None), (15, "retrain", "moderate", "plain model"), (25, "retune", "high", "tuned model")],
+    ("metric", "values", "percent", "action", "severity", "run_name"),
+    [
+        ("std", (50, 155), 5, "none", "low", None),
+        ("std", (0, 115), 15, "retrain", "moderate", "plain model"),
+        ("std", (0, 125), 25, "retune", "high", "tuned model"),
+        ("mean", (8, 108), 16, "retrain", "moderate", "plain model"),
+    ],
 )
-def test_drift_decides_what_is_rerun(spark, location, tmp_path, percent, action, severity, run_name):
-    """Every measure has two values, which lie ``percent`` further apart in the new period."""
+def test_drift_decides_what_is_rerun(spark, location, tmp_path, metric, values, percent, action, severity, run_name):
+    """Every measure is 0 or 100 in the history, and has the two ``values`` in the new period."""
     layouts = {
         "user_logs": (["date"], LISTENING_MEASURES),
         "transactions_logs": (["transaction_date", "membership_expire_date"], PAYMENT_MEASURES),
     }
     for name, (dates, measures) in layouts.items():
-        for ending, spread in (("", 100), ("_new", 100 + percent)):
-            rows = [["a", *["20170301"] * len(dates), *[str(value)] * len(measures)] for value in (0, spread)]
+        for ending, pair in (("", (0, 100)), ("_new", values)):
+            rows = [["a", *["20170301"] * len(dates), *[str(value)] * len(measures)] for value in pair]
             lines = map(",".join, [["msno", *dates, *measures], *rows])
             (tmp_path / f"{name}{ending}.csv").write_text("\n".join(lines))
 
     warehouse = Warehouse(spark, location)
     latest = max(warehouse.models.versions())
-    [verdict] = monitoring.run_drift_job(spark, Sources(str(tmp_path), str(tmp_path)), location, "std", SHORT).collect()
+    delivered = Sources(str(tmp_path), str(tmp_path))
+    [verdict] = monitoring.run_drift_job(spark, delivered, location, metric, SHORT).collect()
+    assert_same_rows(monitoring.stored_state(warehouse), [(*verdict, latest + bool(run_name))])
     assert (verdict.drift, verdict.action) == (pytest.approx(percent), action)
     assert all(verdict[flag] == warehouse.is_raised(flag) for flag in FLAGS)
     new_runs = warehouse.models.runs().where(f"model_version > {latest}")

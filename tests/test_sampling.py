@@ -6,8 +6,9 @@ import pytest
 from stayline.operators.ordering import with_position
 from stayline.operators.sampling import sample_rows, with_split, with_stratified_folds
 from stayline.queries import exploration, features_sql, preparation
+from stayline.schemas import LISTENING
 from stayline.sources.tables import read_table
-from tests.support import assert_same_rows, column, database
+from tests.support import assert_same_rows, column, database, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,18 @@ def test_log_sample_is_exact_repeatable_and_part_of_the_table(spark, tables):
     assert_same_rows(exploration.sample_logs(spark, tables, fraction=0.1), sample)
 
 
+def test_log_sample_follows_the_rows_and_not_their_files(spark, tmp_path):
+    def sample(folder, *files):
+        for name in files:
+            write_parquet(tmp_path / folder / "user_logs.parquet" / name, rows, LISTENING)
+        return sorted(column(exploration.sample_logs(spark, str(tmp_path / folder), fraction=0.05), "date"))
+
+    rows = [("a", number, *[None] * 7) for number in range(500)]
+    twins = sample("twins", "day=1/part.parquet", "day=2/part.parquet")
+    assert len(twins) == 50 and len(set(twins)) > 45
+    assert sample("renamed", "day=1/one.parquet", "day=2/other.parquet") == twins
+
+
 def test_fractions_out_of_range_are_refused(members):
     with pytest.raises(ValueError, match="between 0 and 1"):
         sample_rows(members, 1.5)

@@ -10,7 +10,7 @@ from stayline.operators import curves, profiling
 from stayline.operators.correlation import correlations
 from stayline.operators.quantiles import distributions
 from stayline.plans.profile_report import write_reports
-from stayline.queries import cleaning, evaluation, evaluation_sql, exploration
+from stayline.queries import cleaning, evaluation, evaluation_sql, exploration, features_sql
 from stayline.queries.shared_sql import day
 from stayline.schemas import LISTENING_MEASURES
 from stayline.sources.tables import read_table
@@ -148,3 +148,16 @@ def test_profile_report_warns_and_escapes(spark, tmp_path):
     }
     [page] = (path.read_text() for path in tmp_path.glob("t_*.html"))
     assert "a against b" in page and "&lt;script&gt;0" in page and "<script>" not in page
+
+
+def test_profile_report_has_exact_figures_and_every_pair(spark, tables, tmp_path):
+    summary = exploration.profile_report(spark, tables, str(tmp_path))
+    found = summary.where("table_name = 'merged' AND kind = 'numeric'").collect()
+    merged = database(tables).sql(features_sql.WIDE_FEATURES_JOB).df()
+    for row in found:
+        values = merged[row.column_name].astype(float)
+        described = [row[name] for name in ("value_count", "mean", "std", "min", "p25", "p50", "p75", "max")]
+        assert described == pytest.approx(list(values.describe()))
+        assert (row.missing_count, row.zero_count) == (values.isna().sum(), (values == 0).sum())
+    [page] = (path.read_text() for path in tmp_path.glob("merged_*.html"))
+    assert page.count(" against ") == math.comb(len(found), 2) > 400 and len(list(tmp_path.glob("*.html"))) == 5

@@ -46,16 +46,21 @@ def test_feature_table_survives_a_stop_and_a_redelivery(spark, store, monkeypatc
     table.apply("old", frame(spark, [("a", 1), ("a", 2), ("b", 5), (None, 0)], "k string, x int"))
     new = frame(spark, [("a", 2), ("a", 7), ("c", None)], "k string, x int")
 
-    def stop(*_):
-        raise InterruptedError
+    def stop_before_the_features(name, *arguments, write=store.write):
+        if name == "t":
+            raise InterruptedError
+        return write(name, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "upsert", stop)
+        patch.setattr(store, "write", stop_before_the_features)
         table.apply("new", new)
     assert_same_rows(table.read(), [("a", 1.5, 2, "inserted"), ("b", 5.0, 1, "inserted")])
     assert table.apply("new", new)
     assert not table.apply("new", new)
     assert_same_rows(table.read(), [("a", 3.0, 3, "updated"), ("b", 5.0, 1, "unchanged"), ("c", None, 0, "inserted")])
+    assert table.apply("newer", new)
+    assert_same_rows(table.read(), [("a", 3.5, 3, "updated"), ("b", 5.0, 1, "unchanged"), ("c", None, 0, "updated")])
+    assert store.read("t_partials").count() == 5
 
 
 def fake_session(master, setting):
