@@ -72,7 +72,8 @@ class Search:
     """A number of trials over a space.
 
     They are drawn at random, in ``families`` that share their fits or else independently. An ``adaptive``
-    search draws the first few independently, and chooses each of the others from the results of all before it.
+    search spreads the first few over the space, and chooses each of the others from the results
+    of all before it.
     """
 
     space: Space = field(default_factory=WEEKLY_SPACE.copy)
@@ -86,11 +87,12 @@ class Search:
         settings = list(itertools.chain(*_families(self.space)))
         if self.trials > len(settings):
             raise ValueError(f"the space holds fewer than {self.trials} settings")
-        if self.families and not self.adaptive:
+        if self.adaptive:
+            drawn = _spread([[learner] for learner in settings], self.space, min(self.trials, _RANDOM_START), self.seed)
+        elif self.families:
             drawn = random_candidates(self.space, self.trials, self.seed)
         else:
-            count = min(self.trials, _RANDOM_START) if self.adaptive else self.trials
-            drawn = random.Random(self.seed).sample(settings, count)
+            drawn = random.Random(self.seed).sample(settings, self.trials)
         opening = evaluate(folds, [*incumbents, *drawn])
         standing, done = opening[: len(incumbents)], opening[len(incumbents) :]
         while len(done) < self.trials:
@@ -139,14 +141,7 @@ def evaluate(folds: Folds, candidates: Sequence[BoostedTrees]) -> list[Trial]:
 
 def random_candidates(space: Space, count: int, seed: int = 0) -> list[BoostedTrees]:
     """Different settings, drawn family by family so that each parameter's values come up about equally often."""
-    families = _families(space)
-    random.Random(seed).shuffle(families)
-    chosen: list[BoostedTrees] = []
-    while len(chosen) < count:
-        freshest = min(families, key=lambda family: sum(_shared(family[0], other, space) ** 2 for other in chosen))
-        families.remove(freshest)
-        chosen.extend(freshest)
-    return chosen[:count]
+    return _spread(_families(space), space, count, seed)
 
 
 def expected_improvement(done: Sequence[Trial], candidates: Sequence[BoostedTrees], space: Space) -> np.ndarray:
@@ -217,5 +212,16 @@ def _families(space: Space) -> list[list[BoostedTrees]]:
     ]
 
 
+def _spread(groups: list[list[BoostedTrees]], space: Space, count: int, seed: int) -> list[BoostedTrees]:
+    """Draw groups of settings at random, each from those that have least in common with the earlier ones."""
+    random.Random(seed).shuffle(groups)
+    chosen: list[BoostedTrees] = []
+    while len(chosen) < count:
+        freshest = min(groups, key=lambda group: sum(_shared(group[0], other, space) ** 2 for other in chosen))
+        groups.remove(freshest)
+        chosen.extend(freshest)
+    return chosen[:count]
+
+
 def _shared(one: BoostedTrees, other: BoostedTrees, space: Space) -> int:
     return sum(getattr(one, name) == getattr(other, name) for name in space)

@@ -86,6 +86,24 @@ def test_test_labels_and_row_order_do_not_reach_the_model(members, trained):
     assert_same_rows(scores.select("msno", "prob_churn"), trained.scores().select("msno", "prob_churn"))
 
 
+def test_the_model_does_not_depend_on_the_cluster(spark, members, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        data = training.TrainingSet.from_summaries(copied.repartition(cores), Recipe(NAMES))
+        assert data.partitions == 3
+        fitted = replace(STUMPS, max_depth=3, subsample=0.5).fit(data.examples)
+        return fitted.score(data.examples.where("msno LIKE '%/0'"))
+
+    copied = members.selectExpr("*", "explode(sequence(0, 119)) AS copy")
+    copied = copied.selectExpr("msno || '/' || copy AS msno", "is_churn", *NAMES)
+    assert_same_rows(*(scores(cores).select("msno", "prob_churn") for cores in (2, 4)))
+
+
+def test_extra_trees_draw_thresholds_for_every_group(data):
+    groups = ExtraTrees(n_estimators=5, max_depth=1, trees_per_draw=2).fit(data.examples).members
+    assert len({group.inputs for group in groups}) == 3 and sum(group.model.getNumTrees for group in groups) == 5
+
+
 def test_a_failed_run_is_logged_and_registers_nothing(trained, registry):
     versions = registry.versions()
     with pytest.raises(InterruptedError), registry.run("doomed") as run:
@@ -195,13 +213,28 @@ def test_random_settings_differ_and_cover_the_space():
     assert all({getattr(one, name) for one in drawn} == set(values) for name, values in search.WEEKLY_SPACE.items())
 
 
+def test_challengers_are_drawn_independently(monkeypatch):
+    monkeypatch.setattr(search, "evaluate", lambda _, candidates: [search.Trial(one, [0], []) for one in candidates])
+    assert len({replace(trial.learner, n_estimators=0) for trial in search.CHALLENGE.run(None)}) == 10
+
+
+def test_a_longer_fit_serves_a_later_shorter_trial(folds):
+    longer = replace(STUMPS, learning_rate=0.7)
+    for learner in (longer, replace(longer, n_estimators=1)):
+        search.evaluate(folds, [learner])
+    assert [known for known in folds.fitted(0) if known.learning_rate == 0.7] == [longer]
+
+
 @pytest.mark.parametrize("best_depth", [1, 5])
 def test_adaptive_search_follows_the_results(monkeypatch, best_depth):
     def made_up_scores(_, candidates):
+        steps.append(len(candidates))
         return [search.Trial(one, [10 * one.learning_rate - abs(one.max_depth - best_depth)], []) for one in candidates]
 
+    steps = []
     monkeypatch.setattr(search, "evaluate", made_up_scores)
     trials = search.Search(adaptive=True).run(None)
+    assert steps == [4, *[1] * 28]
     best = search.best_trial(trials).learner
     assert len({trial.learner for trial in trials}) == 32 and (best.max_depth, best.learning_rate) == (best_depth, 0.1)
     assert sum(trial.learner.max_depth == best_depth for trial in trials) >= 16
