@@ -4,6 +4,8 @@ A word is spelt with a space before it. Its lattice has a node between every two
 piece that matches there. No piece reaches across a space, so a text's lattice is the chain of its words'.
 """
 
+import math
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ from stayline.llm.arrays import bounds_of, runs_of, to_bytes
 END = b""
 
 _BYTES_AT_ONCE = 1 << 18
+_LONG_WORD = 1 << 13
 
 
 class Edges(NamedTuple):
@@ -111,10 +114,13 @@ class Lattices:
 
 
 def _forward(edges: Edges, log_weights: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log probability of all paths from a word's start to just before each byte, and through each word.
+    """The log probability of all paths from a word's start to just before each byte, and through each word."""
+    recursion = _edge_by_edge if np.diff(bounds).max() > _LONG_WORD else _all_words_in_step
+    return recursion(edges, log_weights, bounds)
 
-    Step ``n`` of the recursion extends all words of more than ``n`` bytes together.
-    """
+
+def _all_words_in_step(edges: Edges, log_weights: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Step ``n`` extends all words of more than ``n`` bytes together."""
     reach = edges.last - edges.first
     arriving = np.full((reach.max() + 1, bounds[-1]), -np.inf)
     arriving[reach, edges.last] = log_weights[edges.piece]
@@ -130,3 +136,17 @@ def _forward(edges: Edges, log_weights: np.ndarray, bounds: np.ndarray) -> tuple
         words = words[here + 1 < bounds[words + 1]]
         before[bounds[words] + step + 1] = whole[words]
     return before, whole
+
+
+def _edge_by_edge(edges: Edges, log_weights: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same sums in plain numbers, which is far faster where a single word would take most steps alone."""
+    before, through = (array("d", [start]) * int(bounds[-1]) for start in (0.0, -math.inf))
+    starts = set(bounds.tolist())
+    for chosen in np.array_split(np.argsort(edges.last), 1 + len(edges.last) // _BYTES_AT_ONCE):
+        weights = log_weights[edges.piece[chosen]]
+        for first, last, weight in zip(edges.first[chosen].tolist(), edges.last[chosen].tolist(), weights.tolist()):
+            if first not in starts:
+                before[first] = through[first - 1]
+            new, known = before[first] + weight, through[last]
+            through[last] = max(new, known) + math.log1p(math.exp(-abs(new - known)))
+    return np.asarray(before), np.asarray(through)[bounds[1:] - 1]

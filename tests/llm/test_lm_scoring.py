@@ -30,7 +30,9 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), END]
 
 
-def test_lattice_sums_equal_those_over_all_segmentations(monkeypatch):
+@pytest.mark.parametrize("long_word", [0, 100])
+def test_lattice_sums_equal_those_over_all_segmentations(monkeypatch, long_word):
+    monkeypatch.setattr(lattice, "_LONG_WORD", long_word)
     monkeypatch.setattr(lattice, "_BYTES_AT_ONCE", 20)
     words = {"kakakaka": 3, "k": 1, "laké": 2, "語": 1, "akakakla": 5, "\x00ka": 1}
     likelihoods, uses = [], Counter()
@@ -47,8 +49,8 @@ def test_lattice_sums_equal_those_over_all_segmentations(monkeypatch):
 
 
 def test_a_very_long_word_does_not_underflow():
-    expected = math.log(VOCABULARY[b" "]) + 5000 * math.log(VOCABULARY[b"x"])
-    assert Lattices(PIECES).log_likelihoods(pa.array(["x" * 5000]), np.log(WEIGHTS)) == pytest.approx([expected])
+    expected = math.log(VOCABULARY[b" "]) + 500_000 * math.log(VOCABULARY[b"x"])
+    assert Lattices(PIECES).log_likelihoods(pa.array(["x" * 500_000]), np.log(WEIGHTS)) == pytest.approx([expected])
 
 
 def test_scores_are_exact_however_many_words_are_looked_up_in_tasks(spark, many_partitions):
@@ -73,10 +75,8 @@ def test_training_favours_held_out_text_of_the_same_kind(spark):
     assert sum(vocabulary.values()) == pytest.approx(1) and vocabulary[b" the"] > vocabulary[b" theory"]
     training = documents(spark, [(number, prose(number, 2000)) for number in range(20)])
     tested = documents(spark, [(1, prose("held out", 200)), (2, "the theory of another kind of writing")])
-    before, after = (
-        dict(score_documents(tested, fit_language_model(training, vocabulary, rounds)).select("doc_id", "score").collect())
-        for rounds in (0, 2)
-    )
+    models = (fit_language_model(training, vocabulary, rounds) for rounds in (0, 2))
+    before, after = (dict(score_documents(tested, model).select("doc_id", "score").collect()) for model in models)
     assert after[1] > before[1] and after[2] < before[2]
 
 

@@ -43,7 +43,8 @@ def test_bin_completion_equals_exhaustive_search():
     chance, improved = random.Random(0), 0
     for _ in range(500):
         capacity = chance.randint(8, 60)
-        lengths = chance.choices(range(capacity // 6, capacity * chance.randint(5, 10) // 10 + 1), k=chance.randint(0, 11))
+        longest = capacity * chance.randint(5, 10) // 10
+        lengths = chance.choices(range(capacity // 6, longest + 1), k=chance.randint(0, 11))
         bins, optimal = complete_bins(lengths, capacity, max_steps=100_000)
         assert optimal and len(bins) == fewest_bins(lengths, capacity)
         assert max(loads(bins, lengths), default=0) <= capacity

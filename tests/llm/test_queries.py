@@ -51,7 +51,8 @@ def test_word_count_scores(spark, folder, docs):
 
 
 def test_held_out_documents_get_their_language(spark, folder, docs):
-    predicted = dict(queries.predicted_languages(spark, folder).where("held_out").select("doc_id", "lang_pred").collect())
+    unseen = queries.predicted_languages(spark, folder).where("held_out")
+    predicted = dict(unseen.select("doc_id", "lang_pred").collect())
     assert sorted(predicted) == sorted(held_out(docs, 4))
     assert sum(predicted.get(row["doc_id"]) == row["lang"] for row in docs.to_pylist()) > 0.95 * len(predicted)
 
