@@ -69,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
+        docs = save(stage(spark, docs, sf_dir), name, bulky=True)
     return docs
