@@ -20,11 +20,14 @@ def save(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
     """Compute ``df`` once into the shared folder, as Parquet so that later steps read only the columns they need.
 
     Most tables are a small fraction of the corpus, for which the session's partitions are sized. Unless it is
-    ``bulky``, a table is therefore gathered into fewer files, though at least one per core.
+    ``bulky``, a table is therefore gathered into fewer files, though as many as there are cores. Partitions
+    are gathered whole, so a task that is run again sends its rows to the same file.
     """
     spark, folder = df.sparkSession, scratch_folder(df.sparkSession, purpose)
-    files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
-    (df if bulky else df.repartition(max(files, spark.sparkContext.defaultParallelism))).write.parquet(folder)
+    if not bulky:
+        files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_FILE
+        df = df.repartitionById(max(files, spark.sparkContext.defaultParallelism), F.spark_partition_id())
+    df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
