@@ -40,18 +40,19 @@ def run_inference_job(
     """Build features from the new period's four sources alone and score every member in them.
 
     The period's tables are kept under a fingerprint of its files. So a restart finds them, while other
-    files, or changed ones, get tables of their own. The scaling is the one saved with the model. Returns
-    the predictions table: key, label, scaled features, probability and class.
+    files, or changed ones, get tables of their own. The scaling is the one saved with the model. Replaces
+    and returns the warehouse's predictions table: key, label, scaled features, probability and class.
     """
     warehouse = Warehouse(spark, location, rebuild=settings.rebuild)
+    store = warehouse.features
     with warehouse.reporting("inference job"):
         warehouse.enter_period(sources.fingerprint(spark, schemas.NEW_PERIOD_TABLES))
         warehouse.set_flags(FLAGS)
         model = warehouse.models.load(version)
         build_merged_table(warehouse, sources, replace(settings, mode="new"))
         if warehouse.is_raised("prediction"):
-            warehouse.features.write(PREDICTIONS_TABLE, _predict(model, warehouse.features.read(MERGED_TABLE)))
-    return warehouse.features.read(PREDICTIONS_TABLE)
+            store.write(PREDICTIONS_TABLE, _predict(model, warehouse.features.read(MERGED_TABLE)))
+    return store.read(PREDICTIONS_TABLE)
 
 
 def score_uploads(
