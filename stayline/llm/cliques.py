@@ -1,0 +1,67 @@
+"""Proving that most of a large group of near copies are all linked, without comparing any two of them.
+
+Take any set of ``c`` shingles as a pivot. Two sets that lack ``r`` of them between them and add ``a`` others
+share at least ``c - r`` and hold at most ``c + a`` in all. So they reach the similarity ``s`` if
+``r + s * a <= (1 - s) * c``, and all sets that use at most half of that allowance form a clique.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayline.llm.arrays import slices
+from stayline.llm.chosen_paths import Search
+from stayline.llm.shingles import SLICE_BYTES, shingle_sets
+from stayline.llm.tables import KEY_TYPE, broadcast_if_small, lookup, save
+from stayline.operators.frames import aggregate
+from stayline.schemas import ddl
+from stayline.sources.tables import small_table
+
+_VOTERS = 9
+_MEMBER = {"key": KEY_TYPE, "node": "bigint", "copies": "bigint", "clique": "bigint"}
+
+
+def find_cliques(members: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """The ``key``, ``node``, ``copies`` and ``clique`` of those members of large leaves that lie close to a pivot.
+
+    A node is in one clique at most. The pivot is what a few members mostly agree on, which for a filled-in
+    template is the template. A poor pivot makes the clique smaller, but never wrong.
+    """
+
+    def elect(voters: pa.Table) -> pa.Table:
+        sets = shingle_sets(voters["text"].combine_chunks(), search.shingle_words)
+        shingles, votes = np.unique(sets.values, return_counts=True)
+        return pa.table({"clique": voters["clique"][:1], "pivot": [shingles[2 * votes > len(voters)].tobytes()]})
+
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, SLICE_BYTES):
+            sets = shingle_sets(batch["text"], search.shingle_words)
+            pivots = (np.frombuffer(pivot.as_buffer(), np.uint64) for pivot in batch["pivot"])
+            pairs = zip(np.split(sets.values, sets.bounds[1:-1]), pivots)
+            yield batch.select(list(_MEMBER)).filter([_is_close(*pair, search.similarity) for pair in pairs])
+
+    large = save(members.groupBy("leaf").count().where(F.col("count") > search.bucket_size), "large-leaves")
+    if large.isEmpty():
+        return small_table(members.sparkSession, [], _MEMBER)
+    crowd = save(aggregate(lookup(members, large, "leaf"), ["key", "node", "copies"], {"clique": "min(leaf)"}), "crowd")
+    crowd = save(texts.join(broadcast_if_small(crowd), "key"), "crowd-texts")
+    turn = "row_number() OVER (PARTITION BY clique ORDER BY node) AS turn"
+    voters = crowd.selectExpr("clique", "text", turn).where(f"turn <= {_VOTERS}")
+    pivots = save(voters.groupBy("clique").applyInArrow(elect, "clique bigint, pivot binary"), "pivots")
+    return save(lookup(crowd, pivots, "clique").mapInArrow(admit, ddl(_MEMBER)).distinct(), "cliques")
+
+
+def links_within(cliques: DataFrame) -> DataFrame:
+    """For each member: the documents of the others as ``links``, and the clique's first as its ``neighbour``."""
+    totals = save(aggregate(cliques, ["clique"], {"documents": "sum(copies)", "neighbour": "min(key)"}), "clique-sizes")
+    counted = lookup(cliques, totals, "clique").selectExpr("key", "node", "documents - copies AS links", "neighbour")
+    return counted.where("links > 0")
+
+
+def _is_close(shingles: np.ndarray, pivot: np.ndarray, similarity: float) -> bool:
+    shared = len(np.intersect1d(shingles, pivot, assume_unique=True))
+    used = len(pivot) - shared + similarity * (len(shingles) - shared)
+    return 2 * used < (1 - similarity) * len(pivot) - 1e-6

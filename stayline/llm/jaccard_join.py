@@ -3,7 +3,8 @@
 Documents with equal shingle sets are collapsed into one node. Chosen paths gather the nodes into leaves, and
 each leaf is searched by brute force, twice: on sketches, to spare fetching texts that have no likely partner,
 and then exactly. A search returns each member's number of links and one edge that keeps it connected. Pairs
-never become rows, so a group of near copies yields as many rows as it has members.
+never become rows, so a group of near copies yields as many rows as it has members. In a large leaf, the pairs
+inside a proven clique are not even compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import slices
 from stayline.llm.chosen_paths import Search, find_leaves
+from stayline.llm.cliques import find_cliques, links_within
 from stayline.llm.components import connected_components
-from stayline.llm.shingles import SKETCH_TYPE, Sets, digests, intersections, shingle_sets, sketches
+from stayline.llm.shingles import SKETCH_TYPE, SLICE_BYTES, Sets, digests, intersections, shingle_sets, sketches
 from stayline.llm.tables import KEY, KEY_TYPE, broadcast_if_small, keyed, lookup, save, without
 from stayline.operators.frames import aggregate, union_all
 
-_SLICE_BYTES = 1 << 19
 _BLOCK_SHINGLES = 1 << 19
 _SKETCH_ROWS = 32
 
@@ -58,9 +59,11 @@ def _classes(docs: DataFrame, search: Search) -> DataFrame:
     nodes = aggregate(sketched.where("n_shingles > 0"), ["node"], first).select("node", "first.*", "copies")
     nodes = save(nodes, "distinct-sets")
 
-    members = nodes.join(broadcast_if_small(find_leaves(nodes, search)), "node")
-    likely = save(_with_likely_partner(save(members, "leaf-members"), search), "likely-members")
-    links = save(_verified_links(likely, texts, search), "links")
+    members = save(nodes.join(broadcast_if_small(find_leaves(nodes, search)), "node"), "leaf-members")
+    cliques = find_cliques(members, texts, search)
+    members = members.join(broadcast_if_small(cliques.select("node", "clique")), "node", "left")
+    likely = save(_with_likely_partner(members, search), "likely-members")
+    links = save(_verified_links(likely, texts, search).unionByName(links_within(cliques)), "links")
 
     # What is known of a node is gathered under the key of its first document, and then given to all its copies.
     facts = [
@@ -80,7 +83,7 @@ def _classes(docs: DataFrame, search: Search) -> DataFrame:
 
 def _sketch(texts: DataFrame, search: Search) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, SLICE_BYTES):
             sets = shingle_sets(batch["text"], search.shingle_words)
             found = {"node": digests(sets), "n_shingles": sets.sizes, "sketch": list(map(bytes, sketches(sets)))}
             yield pa.record_batch({"key": batch["key"], **found})
@@ -127,13 +130,32 @@ def _verified_links(members: DataFrame, texts: DataFrame, search: Search) -> Dat
 
 
 def _in_blocks(members: DataFrame, search: Search) -> DataFrame:
-    """Deal the members of each leaf into so many ``blocks`` that any two of them fit a task."""
-    needed = f"int(ceil(greatest(count(*) / {search.bucket_size}, sum(n_shingles) / {_BLOCK_SHINGLES})))"
-    large = aggregate(members, ["leaf"], {"blocks": f"least({needed}, int(count(*)))"}).where("blocks > 1")
+    """Deal the members of each leaf into blocks of which any two fit a task.
+
+    A member has its ``block`` and ``faces`` that many, from block 0 on. Those of the leaf's largest clique get
+    the last blocks, and face only the earlier ones.
+    """
+
+    def blocks(rows: str, shingles: str) -> str:
+        return f"int(least({rows}, ceil(greatest(({rows}) / {search.bucket_size}, ({shingles}) / {_BLOCK_SHINGLES}))))"
+
+    groups = aggregate(members, ["leaf", "clique"], {"size": "count(*)", "shingles": "sum(n_shingles)"})
+    largest = "max(struct(size, shingles, clique)) FILTER (WHERE clique IS NOT NULL)"
+    leaves = aggregate(groups, ["leaf"], {"size": "sum(size)", "shingles": "sum(shingles)", "core": largest})
+    layouts = leaves.selectExpr(
+        "leaf",
+        "core.clique AS core_clique",
+        f"{blocks('core.size', 'core.shingles')} AS core_blocks",
+        f"{blocks('size - nvl(core.size, 0)', 'shingles - nvl(core.shingles, 0)')} AS other_blocks",
+    )
     return (
-        lookup(members, save(large, "large-leaves"), "leaf", "left")
-        .fillna(1, "blocks")
-        .withColumn("block", F.expr("int(pmod(node, blocks))"))
+        lookup(members, save(layouts.where("core_blocks > 0 OR other_blocks > 1"), "leaf-layouts"), "leaf", "left")
+        .fillna({"core_blocks": 0, "other_blocks": 1})
+        .selectExpr(
+            *members.columns,
+            "int(if(clique = core_clique, other_blocks + pmod(node, core_blocks), pmod(node, other_blocks))) AS block",
+            "if(clique = core_clique, other_blocks, other_blocks + core_blocks) AS faces",
+        )
     )
 
 
@@ -154,7 +176,8 @@ def _search_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.Rec
         yield from map(compare, unfinished)
 
     return (
-        members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
+        members.where("faces > 0")
+        .selectExpr("*", "explode(sequence(0, faces - 1)) AS facing")
         .selectExpr("*", "xxhash64(leaf, least(block, facing), greatest(block, facing)) AS tile")
         .repartition("tile")
         .sortWithinPartitions("tile")
@@ -163,8 +186,10 @@ def _search_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.Rec
 
 
 def _own_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """Which pairs of a tile's rows are compared here and in no other tile of the leaf."""
-    return (tile["block"].to_numpy()[:, None] == tile["facing"].to_numpy()) & ~np.eye(len(tile), dtype=bool)
+    """Which pairs of a tile's rows are compared here: in no other tile of the leaf, and not inside a clique."""
+    cliques = tile["clique"].dictionary_encode().indices.to_numpy(zero_copy_only=False)  # NaN, without a clique.
+    apart = (cliques[:, None] != cliques) & ~np.eye(len(tile), dtype=bool)
+    return (tile["block"].to_numpy()[:, None] == tile["facing"].to_numpy()) & apart
 
 
 def _first_connected(linked: np.ndarray) -> np.ndarray:

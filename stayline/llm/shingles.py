@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 from stayline.llm.arrays import bounds_of, ranges, runs_of, to_bytes
 
+SLICE_BYTES = 1 << 19
 SKETCH_TOKENS = 128
 SKETCH_TYPE = np.dtype("<u2")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayline.llm import jaccard_join as join_module
 from stayline.llm import shingles
 from stayline.llm.chosen_paths import Search, find_leaves
 from stayline.llm.components import connected_components
@@ -56,6 +57,18 @@ def test_classes_and_links_equal_those_of_comparing_all_pairs(spark, large_table
     assert_same_rows(jaccard_join(documents(spark, rows), Search(bucket_size=32)), joined_by_hand(rows))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def counting(members, *arguments, search_tiles=join_module._search_tiles):
+        compared.append(sum(column(members, "faces")))
+        return search_tiles(members, *arguments)
+
+    compared, template = [], prose("template", 120)
+    monkeypatch.setattr(join_module, "_search_tiles", counting)
+    found = jaccard_join(documents(spark, [(number, edited(template, number, 1)) for number in range(10_000)]))
+    assert_same_rows(found, [(number, 0, 9999, 0) for number in range(10_000)])
+    assert sum(compared) <= 2 * 10_000
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     long = ODD_ROWS[-2][1]
     rows = [
