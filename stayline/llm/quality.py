@@ -46,7 +46,7 @@ class QualityRules:
     tail: float = 1e-4
     support: float = 0.55
     min_cohort: int = 100
-    block_rows: int = 20_000
+    block_rows: int = 600
 
     def __post_init__(self):
         if not (0.5 <= self.support < 1 and 0 < self.tail < 1 and min(self.min_words, self.block_rows) > 0):
