@@ -28,7 +28,7 @@ def by_weights(examples: DataFrame) -> DataFrame:
 def by_synthetic_rows(examples: DataFrame, key: str = MEMBER) -> DataFrame:
     """Add rows between neighbours of the rare class, marked as ``synthetic``, until the classes are equal.
 
-    Neighbours are costly to find among many standardised features, so prefer weights for large sets.
+    Finding the neighbours copies each rare row some fifty times, so prefer weights for large sets.
     """
     made = synthetic_rows(examples, key, "features", LABEL).selectExpr(LABEL, "features", "TRUE AS synthetic")
     return materialize(union_all([examples.selectExpr("*", "FALSE AS synthetic"), made]))

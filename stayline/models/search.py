@@ -47,7 +47,9 @@ CHALLENGER_SPACE = {
 # What the adaptive search assumes: a parameter matters hardly or much, and this share of variance is noise.
 _RELEVANCES = (0.02, 1.0)
 _NOISE = 0.02
+
 _RANDOM_START = 4
+_PASSES_BESIDES_TREES = 10
 
 # Prediction plus label is 2 for a true positive and 1 for either kind of error.
 _F1_OF_SUMS = ratio_or_zero("2 * count_if({0} = 2)", "sum({0})")
@@ -73,7 +75,7 @@ class Search:
 
     They are drawn at random, in ``families`` that share their fits or else independently. An ``adaptive``
     search spreads the first few over the space, and chooses each of the others from the results
-    of all before it.
+    of all before it, as the setting that promises the most improvement per pass over the examples.
     """
 
     space: Space = field(default_factory=WEEKLY_SPACE.copy)
@@ -98,7 +100,8 @@ class Search:
         while len(done) < self.trials:
             tried = {trial.learner for trial in done}
             untried = [learner for learner in settings if learner not in tried]
-            [trial] = evaluate(folds, [untried[expected_improvement(done, untried, self.space).argmax()]])
+            passes = [_PASSES_BESIDES_TREES + learner.max_depth * learner.n_estimators for learner in untried]
+            [trial] = evaluate(folds, [untried[(expected_improvement(done, untried, self.space) / passes).argmax()]])
             done.append(replace(trial, chosen_by="adaptive"))
         return [replace(trial, chosen_by="default") for trial in standing] + done
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, with work in proportion to the points.
 
 A few random projection trees (Dasgupta and Freund, 2008) each put the points in an order that keeps close ones
-together. Each order is cut into boxes of bounded size, which are searched by brute force. Then, for a few
-rounds, the neighbours of every point are compared with each other (Dong, Charikar and Li, 2011).
+together. Each order is cut into boxes of bounded size, which are searched by brute force. Then, a few times
+over, the neighbours of every point are compared with each other (Dong, Charikar and Li, 2011).
 
 Boxes are cut by position, so a large group of identical points spreads over many. Points that all fit one
 box get their exact neighbours.
@@ -60,16 +60,18 @@ class _Tree(NamedTuple):
         return {"leaf": node, "along": (points * self.direction[node]).sum(axis=1)}
 
 
-def nearest_neighbours(points: DataFrame, k: int, box_size: int = 2048, trees: int = 6, rounds: int = 2) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, box_size: int = 2048, trees: int = 6, refinements: int = 2
+) -> DataFrame:
     """The ``k`` nearest other points found for each point, as rows of id, rank (from 1), neighbour and distance.
 
     ``points`` is a stored table of two or more rows, with a unique bigint ``id`` and a ``point`` of finite
-    doubles. A point is copied once per tree and about ``4 * k`` times per round. More of either find more
-    of the true neighbours, as is needed where very many points fill dozens of dimensions evenly.
+    doubles. A point is copied once per tree and about ``4 * k`` times per refinement. More of either find
+    more of the true neighbours, as is needed where very many points fill dozens of dimensions evenly.
     """
     width = 2 * k
     links = _closest(_search_boxes(points, width, box_size, trees), "id", "neighbour", width)
-    for _ in range(rounds):
+    for _ in range(refinements):
         links = materialize(links.drop("rank"))
         links = _closest(links.unionByName(_introduce(links, points, width)), "id", "neighbour", width)
     return links.where(f"rank <= {int(k)}").select("id", "rank", "neighbour", "distance")
