@@ -10,7 +10,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for the undirected edges in two columns.
 
     Roots themselves are not listed. Every edge points from its greater node to a parent, and the steps
-    only ever move it to a lesser parent, so the edges never multiply. Even a long chain needs few rounds.
+    only ever move it to a lesser parent, so the edges never multiply. Even a long chain needs few steps.
     """
     edges = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:

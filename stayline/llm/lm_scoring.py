@@ -35,12 +35,12 @@ class LanguageModel:
     log_weights: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, vocabulary: Mapping[bytes, float], rounds: int = 2) -> LanguageModel:
+def fit_language_model(docs: DataFrame, vocabulary: Mapping[bytes, float], passes: int = 2) -> LanguageModel:
     """Count all tokens of ``docs``, and adapt the weights of an existing ``vocabulary`` to them.
 
-    The pieces stay as they are. Each of the ``rounds`` sets their weights to their expected uses in the
+    The pieces stay as they are. Each of the ``passes`` sets their weights to their expected uses in the
     counted words, with the vocabulary's own probabilities as a prior worth one use per piece. With no
-    rounds, or no documents, those probabilities are used unchanged. Repeated rows count each time.
+    passes, or no documents, those probabilities are used unchanged. Repeated rows count each time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Mapping[bytes, float], round
 
     pieces, prior = list(vocabulary), np.array(list(vocabulary.values()))
     lattices, log_weights = Lattices(pieces), np.log(prior)
-    for _ in range(rounds):
+    for _ in range(passes):
         uses = _expected_uses(words.where(F.col("word") != END_TOKEN), lattices, log_weights) + prior * len(pieces)
         uses[pieces.index(END)] += n_texts
         log_weights = np.log(uses / uses.sum())

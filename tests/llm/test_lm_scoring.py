@@ -55,7 +55,7 @@ def test_a_very_long_word_does_not_underflow():
 
 def test_scores_are_exact_however_many_words_are_looked_up_in_tasks(spark, many_partitions):
     training = [*ODD_ROWS[:8], *((number, prose(number, 100).title()) for number in range(20))]
-    model = fit_language_model(documents(spark, training), VOCABULARY, rounds=0)
+    model = fit_language_model(documents(spark, training), VOCABULARY, passes=0)
     counts = Counter(token for _, text, *_ in training for token in tokens_of(text))
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
 
@@ -75,7 +75,7 @@ def test_training_favours_held_out_text_of_the_same_kind(spark):
     assert sum(vocabulary.values()) == pytest.approx(1) and vocabulary[b" the"] > vocabulary[b" theory"]
     training = documents(spark, [(number, prose(number, 2000)) for number in range(20)])
     tested = documents(spark, [(1, prose("held out", 200)), (2, "the theory of another kind of writing")])
-    models = (fit_language_model(training, vocabulary, rounds) for rounds in (0, 2))
+    models = (fit_language_model(training, vocabulary, passes) for passes in (0, 2))
     before, after = (dict(score_documents(tested, model).select("doc_id", "score").collect()) for model in models)
     assert after[1] > before[1] and after[2] < before[2]
 
