@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.sql import named
 from stayline.llm.shingles import SKETCH_TOKENS, SKETCH_TYPE
 from stayline.llm.tables import broadcast_if_small, lookup, save
 from stayline.operators import joins
@@ -115,9 +116,10 @@ def _densities(members: DataFrame) -> DataFrame:
 
     Equal tokens get equal random signs, so the square of a token's mean sign is the share of pairs that agree in it.
     """
-    signs = members.selectExpr("path", "sketch", f"explode(sequence(0, {_DENSITY_PROBES - 1})) AS probe")
-    means = aggregate(signs, ["path", "probe"], {"sign": f"avg(if(xxhash64({_token('probe')}) < 0, -1, 1))"})
-    return aggregate(means, ["path"], {"density": "avg(sign * sign)"})
+    signs = {f"sign{probe}": f"shiftright(xxhash64({_token(str(probe))}), 63) | 1" for probe in range(_DENSITY_PROBES)}
+    squares = f"array({', '.join(f'pow(sum({name}) / count(*), 2)' for name in signs)})"
+    mean = f"aggregate({squares}, 0D, (total, square) -> total + square) / {_DENSITY_PROBES}"
+    return aggregate(members.selectExpr("path", *named(signs)), ["path"], {"density": mean})
 
 
 def _token(position: str) -> str:
