@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import slices
 from stayline.llm.chosen_paths import Search
 from stayline.llm.shingles import SLICE_BYTES, shingle_sets
-from stayline.llm.tables import KEY_TYPE, broadcast_if_small, lookup, save
+from stayline.llm.tables import KEY_TYPE, broadcast_if_small, lookup, map_texts, save
 from stayline.operators.frames import aggregate
 from stayline.schemas import ddl
 from stayline.sources.tables import small_table
@@ -51,7 +51,7 @@ def find_cliques(members: DataFrame, texts: DataFrame, search: Search) -> DataFr
     turn = "row_number() OVER (PARTITION BY clique ORDER BY node) AS turn"
     voters = crowd.selectExpr("clique", "text", turn).where(f"turn <= {_VOTERS}")
     pivots = save(voters.groupBy("clique").applyInArrow(elect, "clique bigint, pivot binary"), "pivots")
-    return save(lookup(crowd, pivots, "clique").mapInArrow(admit, ddl(_MEMBER)).distinct(), "cliques")
+    return save(map_texts(lookup(crowd, pivots, "clique"), admit, ddl(_MEMBER)).distinct(), "cliques")
 
 
 def links_within(cliques: DataFrame) -> DataFrame:

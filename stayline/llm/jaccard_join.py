@@ -20,7 +20,7 @@ from stayline.llm.chosen_paths import Search, find_leaves
 from stayline.llm.cliques import find_cliques, links_within
 from stayline.llm.components import connected_components
 from stayline.llm.shingles import SKETCH_TYPE, SLICE_BYTES, Sets, digests, intersections, shingle_sets, sketches
-from stayline.llm.tables import KEY, KEY_TYPE, broadcast_if_small, keyed, lookup, save, without
+from stayline.llm.tables import KEY, KEY_TYPE, broadcast_if_small, keyed, lookup, map_texts, save, without
 from stayline.operators.frames import aggregate, union_all
 
 _BLOCK_SHINGLES = 1 << 19
@@ -88,7 +88,7 @@ def _sketch(texts: DataFrame, search: Search) -> DataFrame:
             found = {"node": digests(sets), "n_shingles": sets.sizes, "sketch": list(map(bytes, sketches(sets)))}
             yield pa.record_batch({"key": batch["key"], **found})
 
-    return texts.mapInArrow(describe, f"key {KEY_TYPE}, node bigint, n_shingles bigint, sketch binary")
+    return map_texts(texts, describe, f"key {KEY_TYPE}, node bigint, n_shingles bigint, sketch binary")
 
 
 def _with_likely_partner(members: DataFrame, search: Search) -> DataFrame:
@@ -175,14 +175,12 @@ def _search_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.Rec
                 yield pa.concat_batches([compare(batch[start:stop]) for start, stop in zip(starts, starts[1:])])
         yield from map(compare, unfinished)
 
-    return (
+    tiled = (
         members.where("faces > 0")
         .selectExpr("*", "explode(sequence(0, faces - 1)) AS facing")
         .selectExpr("*", "xxhash64(leaf, least(block, facing), greatest(block, facing)) AS tile")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(run, result)
     )
+    return map_texts(tiled.repartition("tile").sortWithinPartitions("tile"), run, result)
 
 
 def _own_pairs(tile: pa.RecordBatch) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.llm.arrays import SLICE_BYTES, slices, to_bytes
-from stayline.llm.tables import lookup, save
+from stayline.llm.tables import lookup, map_texts, save
 
 UNDETERMINED = "und"
 
@@ -81,7 +81,7 @@ def fit_language_models(docs: DataFrame, order: int = 4, max_nodes: int = 1 << 2
 
     summed = F.sum("count").alias("count")
     labelled = docs.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL")
-    counted = labelled.mapInArrow(count, "lang string, ngram bigint, count bigint")
+    counted = map_texts(labelled, count, "lang string, ngram bigint, count bigint")
     longest = save(counted.groupBy("lang", "ngram").agg(summed), "byte-ngrams")
     sizes = save(longest.groupBy("lang").agg(F.sum("count").alias("bytes")), "language-sizes")
     nodes_per_level = max_nodes // (max(sizes.count(), 1) * (order + 1))
@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", r"if(text RLIKE '\\p{L}', text, '') AS text")
-    return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double, bits_per_byte double")
+    return map_texts(texts, identify, "doc_id bigint, lang_pred string, score double, bits_per_byte double")
 
 
 def _mask(depth: int) -> int:

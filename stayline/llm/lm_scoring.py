@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import Parts, bounds_of, slices, split_words
 from stayline.llm.lattice import END, Lattices
-from stayline.llm.tables import save
+from stayline.llm.tables import map_texts, save
 from stayline.operators.joins import lookup
 
 END_TOKEN = ""
@@ -49,7 +49,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Mapping[bytes, float], passe
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.code)})
             yield pa.record_batch({"word": pa.array([END_TOKEN], words.distinct.type), "count": [len(batch)]})
 
-    counted = docs.select("text").toDF("text").mapInArrow(count, "word string, count bigint")
+    counted = map_texts(docs.select("text"), count, "word string, count bigint")
     words = save(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts", bulky=True)
     ends = F.when(F.col("word") == END_TOKEN, F.col("count"))
     totals = words.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
@@ -100,7 +100,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, common_words: int = 1
             )
 
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, rare array<string>"
-    scored = docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(score, columns)
+    scored = map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), score, columns)
     scored = save(scored.withColumn("row", F.monotonically_increasing_id()), "scored", bulky=True)
     found = (
         lookup(scored.selectExpr("row", "explode(rare) AS word"), model.words, "word", "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import bounds_of, ranges
 from stayline.llm.bin_completion import complete_bins
-from stayline.llm.tables import save
+from stayline.llm.tables import map_texts, save
 from stayline.llm.tokenizer import Tokenizer
 from stayline.operators.ordering import with_position
 
@@ -86,7 +86,7 @@ def pack_documents(
         placed = {"sequence_id": sequence_ids, "offset": offsets, "optimal": pa.repeat(optimal, len(pool))}
         return pa.table({**{name: pool[name] for name in pool.column_names if name not in ("rank", "pool")}, **placed})
 
-    pieces = save(docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, _PIECES), "pieces")
+    pieces = save(map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, _PIECES), "pieces")
     pools = pieces.count() // pool_pieces + 1
     return (
         with_position(pieces, "rank", ["-length", "doc_id", "start", "ids_crc32"])

@@ -1,4 +1,6 @@
-"""Storing intermediate tables, and joining them to the documents they speak of."""
+"""Reading texts in tasks, storing intermediate tables, and joining them to the documents they speak of."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,17 @@ KEY = "named_struct('doc_id', bigint(doc_id), 'digest', xxhash64(text)) AS key"
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 _PARTITIONS_PER_FILE = 32
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of text. A session that has no limit of its own on a batch's bytes gets a low one.
+
+    By default both the JVM and Python hold several copies of batches that weigh tens of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def save(df: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:

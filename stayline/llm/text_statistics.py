@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stayline.llm.arrays import Parts, slices, split_lines, split_words, to_bytes
+from stayline.llm.tables import map_texts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 SYMBOLS = "#*$%&|<>"
@@ -38,7 +39,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         for batch in slices(batches, _SLICE_BYTES):
             yield pa.record_batch({**{name: batch[name] for name in carried.names}, **_counts(batch["text"])})
 
-    return rows.mapInArrow(count, StructType([*carried, *(StructField(name, LongType()) for name in COUNTS)]))
+    return map_texts(rows, count, StructType([*carried, *(StructField(name, LongType()) for name in COUNTS)]))
 
 
 def _counts(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm.tables import broadcast_if_small, save
+from stayline.llm.tables import broadcast_if_small, map_texts, save
 from stayline.llm.tokenizer import Tokenizer
 from stayline.operators.frames import union_all
 from stayline.sources.store import Store
@@ -29,11 +29,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         for batch, _, bounds in tokenizer.encode(batches):
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(bounds)))
 
-    return (
-        docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "string(lang) AS lang", "text")
-        .mapInArrow(count, "doc_id bigint, source string, lang string, n_tokens bigint")
-        .withColumn("tokenizer_version", F.lit(tokenizer.version))
-    )
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source", "string(lang) AS lang", "text")
+    counted = map_texts(rows, count, "doc_id bigint, source string, lang string, n_tokens bigint")
+    return counted.withColumn("tokenizer_version", F.lit(tokenizer.version))
 
 
 class TokenLedger:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline.llm.arrays import bounds_of
 from stayline.llm.best_fit import best_fit_decreasing
 from stayline.llm.packing import cut_pieces
+from stayline.llm.tables import map_texts
 from stayline.llm.tokenizer import Tokenizer
 from stayline.sources.files import Files
 
@@ -80,7 +81,8 @@ def write_token_shards(
             sizes = {"n_sequences": len(matrix), "n_segments": len(segments["doc_ids"]), "n_tokens": len(ids)}
             yield pa.RecordBatch.from_pylist([{"shard": shard, "stem": stem, **sizes}])
 
-    docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    map_texts(texts, write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 
 
