@@ -101,7 +101,11 @@ class Learner(ABC):
         if "weight" in examples.columns:
             estimator.setWeightCol("weight")
             columns.append("weight")
-        return Classifier(estimator.fit(examples.select(columns)), inputs)
+        model = estimator.fit(examples.select(columns))
+        if getattr(model, "hasSummary", False):
+            # The summary holds the session, which Spark 4.1 cannot send to a task once it has had an observation.
+            model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return Classifier(model, inputs)
 
     @abstractmethod
     def _estimator(self) -> Estimator: ...

@@ -6,6 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from stayline.models import importance, search, validation
 from stayline.models.learners import BoostedTrees, ExtraTrees, Logistic, RandomForest
@@ -104,6 +106,12 @@ def test_extra_trees_draw_thresholds_for_every_group(data):
     assert len({group.inputs for group in groups}) == 3 and sum(group.model.getNumTrees for group in groups) == 5
 
 
+@pytest.mark.parametrize("learner", [RandomForest(2, 1), Logistic(max_iterations=1)])
+def test_a_model_scores_in_a_session_that_has_observed_something(spark, data, learner):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert learner.fit(data.examples).score(data.examples).where("prob_churn BETWEEN 0 AND 1").count() == 600
+
+
 def test_a_failed_run_is_logged_and_registers_nothing(trained, registry):
     versions = registry.versions()
     with pytest.raises(InterruptedError), registry.run("doomed") as run:
