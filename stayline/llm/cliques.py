@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stayline.llm.arrays import slices
 from stayline.llm.chosen_paths import Search
 from stayline.llm.shingles import SLICE_BYTES, shingle_sets
-from stayline.llm.tables import KEY_TYPE, broadcast_if_small, lookup, map_texts, save
+from stayline.llm.tables import KEY_TYPE, attach, lookup, map_texts, save
 from stayline.operators.frames import aggregate
 from stayline.schemas import ddl
 from stayline.sources.tables import small_table
@@ -47,7 +47,7 @@ def find_cliques(members: DataFrame, texts: DataFrame, search: Search) -> DataFr
     if large.isEmpty():
         return small_table(members.sparkSession, [], _MEMBER)
     crowd = save(aggregate(lookup(members, large, "leaf"), ["key", "node", "copies"], {"clique": "min(leaf)"}), "crowd")
-    crowd = save(texts.join(broadcast_if_small(crowd), "key"), "crowd-texts")
+    crowd = save(attach(texts, crowd), "crowd-texts")
     turn = "row_number() OVER (PARTITION BY clique ORDER BY node) AS turn"
     voters = crowd.selectExpr("clique", "text", turn).where(f"turn <= {_VOTERS}")
     pivots = save(voters.groupBy("clique").applyInArrow(elect, "clique bigint, pivot binary"), "pivots")

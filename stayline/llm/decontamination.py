@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm.sieve import build_sieve, sift
 from stayline.llm.simhash import fingerprint, hamming_join, radius_for
-from stayline.llm.tables import KEY, broadcast_if_small, lookup, save, without
+from stayline.llm.tables import KEY, attach, lookup, save, without
 from stayline.operators.frames import aggregate
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}\\p{M}]+', 0) AS words"
@@ -31,10 +32,6 @@ _ROUNDING = 1e-9
 # Voting with the roots of the weights makes the cosine that SimHash estimates a share of weight.
 _FINGERPRINT = fingerprint(f"transform(tokens, token -> struct(xxhash64(token) AS hash, sqrt({_WEIGHT}) AS vote))")
 
-# A Bloom filter as a table: a shingle sets three bits in one of 2^20 slots, so it can always be broadcast.
-_SLOT = "shiftrightunsigned(shingle, 44)"
-_MARKS = f"({' | '.join(f'shiftleft(1L, int(shiftright(shingle, {shift}) & 63))' for shift in (8, 14, 20))})"
-
 
 @dataclass(frozen=True)
 class Overlap:
@@ -130,9 +127,8 @@ def _stretches(texts: DataFrame, anchors: DataFrame, overlap: Overlap) -> DataFr
     This is the only step that splits every text, and all but the anchors found stay inside the scan.
     A range has fewer than twice as many starts as its windows have shingles, however long the text is.
     """
-    sieve = anchors.groupBy(F.expr(_SLOT).alias("slot")).agg(F.expr(f"bit_or({_MARKS}) AS marks"))
     shingles = _shingle_rows(texts.selectExpr("key", _WORDS), overlap)
-    sifted = shingles.join(F.broadcast(sieve), F.expr(f"slot = {_SLOT} AND marks & {_MARKS} = {_MARKS}"), "left_semi")
+    sifted = sift(shingles, build_sieve(anchors, "shingle"), "shingle")
     tiles = (
         lookup(save(sifted, "sifted-shingles"), anchors, "shingle")
         .groupBy("key", "size", "n_shingles", F.expr("position DIV size").alias("tile"))
@@ -156,7 +152,7 @@ def _windows(texts: DataFrame, stretches: DataFrame, lexicon: DataFrame, overlap
     extra_words = overlap.shingle_words - 1
     cut = f"slice(words, stretch.first + 1, stretch.last - stretch.first + stretch.width + {extra_words})"
     passages = (
-        texts.join(broadcast_if_small(stretches), "key")
+        attach(texts, stretches)
         .selectExpr("key", "stretches", _WORDS)
         .selectExpr("key", f"inline(transform(stretches, stretch -> named_struct('stretch', stretch, 'words', {cut})))")
     )

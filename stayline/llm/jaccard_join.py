@@ -20,7 +20,7 @@ from stayline.llm.chosen_paths import Search, find_leaves
 from stayline.llm.cliques import find_cliques, links_within
 from stayline.llm.components import connected_components
 from stayline.llm.shingles import SKETCH_TYPE, SLICE_BYTES, Sets, digests, intersections, shingle_sets, sketches
-from stayline.llm.tables import KEY, KEY_TYPE, broadcast_if_small, keyed, lookup, map_texts, save, without
+from stayline.llm.tables import KEY, KEY_TYPE, attach, broadcast_if_small, keyed, lookup, map_texts, save, without
 from stayline.operators.frames import aggregate, union_all
 
 _BLOCK_SHINGLES = 1 << 19
@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     kept = without(docs, classes.where("key != root").select("key").unionByName(repeated))
     if repeated.isEmpty():
         return kept
-    once = keyed(docs).join(broadcast_if_small(repeated), "key", "left_semi").dropDuplicates(["key"])
+    once = attach(keyed(docs), repeated, "left_semi").dropDuplicates(["key"])
     return kept.union(once.select("doc.*"))
 
 
@@ -126,7 +126,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, search: Search) -> Dat
     before = Window.partitionBy("node").orderBy("leaf").rowsBetween(Window.unboundedPreceding, -1)
     places = save(_in_blocks(members, search).withColumn("earlier", F.collect_list("leaf").over(before)), "places")
     result = f"key {KEY_TYPE}, node bigint, links bigint, neighbour {KEY_TYPE}"
-    return _search_tiles(texts.join(broadcast_if_small(places), "key"), verify, result)
+    return _search_tiles(attach(texts, places), verify, result)
 
 
 def _in_blocks(members: DataFrame, search: Search) -> DataFrame:

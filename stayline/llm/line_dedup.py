@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import literal
-from stayline.llm.tables import KEY, broadcast_if_small, keyed, save
+from stayline.llm.tables import KEY, attach, keyed, save
 
 _SALTS = 1024
 _LINES = r"split({}, '\n')"
@@ -42,7 +42,7 @@ def _shortened(docs: DataFrame, window: int) -> DataFrame:
     # The array of one element gives the lines a name, so that the text is split once and not once per span.
     rebuilt = rf"transform(array({_LINES.format('doc.text')}), lines -> array_join(flatten({kept}), '\n'))[0]"
     text = F.expr(f"if(spans IS NULL, doc.text, {rebuilt})")
-    joined = keyed(docs).join(broadcast_if_small(spans), "key", "left")
+    joined = attach(keyed(docs), spans, "left")
     return joined.select(F.col("doc").withField("text", text).alias("doc"), "spans")
 
 

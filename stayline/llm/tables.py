@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from stayline.llm.sieve import CAPACITY, build_sieve, sift
 from stayline.operators import joins
 from stayline.runtime import scratch_folder
 
@@ -15,6 +16,7 @@ BROADCAST_BYTES = 32 << 20
 KEY = "named_struct('doc_id', bigint(doc_id), 'digest', xxhash64(text)) AS key"
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
+_KEY_HASH = "xxhash64(key)"
 _PARTITIONS_PER_FILE = 32
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
 
@@ -64,10 +66,26 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.selectExpr(KEY, "struct(*) AS doc")
 
 
+def attach(texts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a saved table to documents by ``key``, shuffling as few of their texts as possible.
+
+    A small table is broadcast. Of a larger one only a sieve is, and the documents that it rules out never
+    leave their scan. All are shuffled only if the table has more rows than a sieve can tell apart.
+    """
+    if is_small(table):
+        return texts.join(F.broadcast(table), "key", how)
+    if table.count() > CAPACITY:
+        return texts.join(table, "key", how)
+    sieve = build_sieve(table, _KEY_HASH)
+    joined = sift(texts, sieve, _KEY_HASH).join(table, "key", how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sift(texts, sieve, _KEY_HASH, passing=False), allowMissingColumns=True)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in ``unwanted``, with all their columns."""
-    keys = broadcast_if_small(save(unwanted.select("key"), "unwanted"))
-    return keyed(docs).join(keys, "key", "left_anti").select("doc.*")
+    return attach(keyed(docs), save(unwanted.select("key"), "unwanted"), "left_anti").select("doc.*")
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
