@@ -4,17 +4,24 @@ A service that logs the whole history with every request stores a conversation a
 snapshots are found by rolling hashes of their turns, and only the longest of them is rendered.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import literal
-from stayline.llm.tables import lookup, save
+from stayline.llm.tables import broadcast_if_small, lookup, save
 from stayline.operators.frames import aggregate
+from stayline.operators.ordering import with_position
 
-_ORDER = "unnumbered, turn, high, low"
+# What a conversation's turns are sorted and told apart by: their number, and a hash of their role and text.
+_PLACE = """struct(
+    said.turn IS NULL AS unnumbered, said.turn AS number,
+    xxhash64(0, said.role, said.text) AS high, xxhash64(1, said.role, said.text) AS low)"""
+_HALVES = ("high", "low")
+_TURN = "struct(conversation, place) AS turn"
+_PART = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -39,70 +46,77 @@ def format_conversations(
     and closing marker, counted from 0 with ``stop`` excluded. Spans follow from lengths, so a marker
     inside a text cannot shift them.
 
-    A conversation is one row with ``part`` 0, unless its turn numbers reach ``turns_per_part``. It then
+    A conversation is one row with ``part`` 0, unless it has more than ``turns_per_part`` turns. It then
     goes on in further rows, so that no task has to hold all of it. Texts are never shortened.
 
     Repeated rows count once. Different rows with one turn number are all kept, in the order of their
-    hashes, and turns without a number end the first part. A null role is ``unknown``, a null text is
-    empty, and the rows with a null ``conv_id`` are one conversation.
+    hashes, and turns without a number come last. A null role is ``unknown``, a null text is empty, and
+    the rows with a null ``conv_id`` are one conversation.
     """
     if turns_per_part < 1:
         raise ValueError("a part needs room for at least one turn")
     turns = conversations.selectExpr(
         "named_struct('conv_id', conv_id) AS conversation",
-        f"greatest(bigint(turn), 0) DIV {int(turns_per_part)} AS part",
-        "turn IS NULL AS unnumbered",
-        "turn",
-        "nvl(role, 'unknown') AS role",
-        "nvl(text, '') AS text",
-    ).selectExpr("*", "xxhash64(0, role, text) AS high", "xxhash64(1, role, text) AS low")
-    hashed = save(turns.drop("role", "text").distinct(), "turn-hashes")
-    return _render(lookup(turns, save(_maximal(hashed), "maximal-conversations"), "conversation"), template)
+        "struct(turn, nvl(role, 'unknown') AS role, nvl(text, '') AS text) AS said",
+    ).selectExpr("*", f"{_PLACE} AS place")
+    hashed = save(turns.drop("said").distinct(), "turn-hashes")
+    with_part = _divider(hashed, turns_per_part)
+    maximal = save(_maximal(_prefixes(with_part(hashed), turns_per_part)), "maximal-conversations")
+    return _render(lookup(with_part(turns), maximal, "conversation"), template)
 
 
-def _maximal(turns: DataFrame) -> DataFrame:
-    """The conversations whose last prefix hash no turn of any conversation continues.
+def _divider(hashed: DataFrame, turns_per_part: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives turns their ``part``.
 
-    A prefix's hash is the exclusive or, in two halves of 64 bits, of its turns hashed with their positions.
-    Both sides of the anti-join have one row per hash, so an opening that most conversations share is no burden.
+    Those of long conversations are counted off in ordered ranges, so a part is bounded whatever the turn numbers.
     """
-    steps = _with_running(turns, "sum", "+", {"position": "1L"}).selectExpr(
-        "conversation", "part", "position", "xxhash64(position, high) AS high", "xxhash64(position, low) AS low"
-    )
-    halves = {"all_high": "high", "all_low": "low"}
-    rolled = _with_running(save(steps, "turn-steps"), "bit_xor", "^", halves, "position")
-    prefixes = save(
-        rolled.selectExpr(
-            "conversation",
-            "array(position - 1, all_high ^ high, all_low ^ low) AS continued",
-            "array(position, all_high, all_low) AS reached",
-        ),
-        "turn-prefixes",
-    )
-    ends = aggregate(prefixes, ["conversation"], {"prefix": "max(reached)"})
-    distinct = aggregate(ends, ["prefix"], {"conversation": "min(conversation)", "n_copies": "count(*)"})
-    return distinct.join(prefixes.selectExpr("continued AS prefix").distinct(), "prefix", "left_anti").drop("prefix")
+    lengths = hashed.groupBy("conversation").count()
+    long = save(lengths.where(F.col("count") > turns_per_part).drop("count"), "long-conversations")
+    if long.isEmpty():
+        return lambda turns: turns.selectExpr("*", "0L AS part")
+    numbered = with_position(lookup(hashed, long, "conversation"), "position", ["place"], by=["conversation"])
+    parts = numbered.selectExpr(_TURN, f"position DIV {int(turns_per_part)} AS part")
+    later = save(parts.where("part > 0"), "later-turns")
+    return lambda turns: lookup(turns.selectExpr("*", _TURN), later, "turn", "left").fillna({"part": 0})
 
 
-def _with_running(
-    turns: DataFrame, function: str, operator: str, amounts: Mapping[str, str], order: str = _ORDER
-) -> DataFrame:
-    """Add running aggregates over each conversation. Only the totals of its parts meet in one task."""
-    earlier_parts = "PARTITION BY conversation ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    so_far = f"PARTITION BY conversation, part ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    part = ["conversation", "part"]
-    carried = aggregate(turns, part, {name: f"{function}({amount})" for name, amount in amounts.items()}).selectExpr(
-        *part, *(f"nvl({function}({name}) OVER ({earlier_parts}), 0) AS {name}" for name in amounts)
-    )
-    return turns.join(carried, part).withColumns(
-        {name: F.expr(f"{name} {operator} {function}({amount}) OVER ({so_far})") for name, amount in amounts.items()}
+def _prefixes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """For every turn, the ``prefix`` that ends with it: its length and the two halves of its hash.
+
+    That hash is the exclusive or of the prefix's turns, each hashed with its position. It rolls on within
+    a part, and only the totals of a conversation's parts meet in one task.
+    """
+    so_far = "PARTITION BY conversation, part ORDER BY place ROWS UNBOUNDED PRECEDING"
+    numbered = turns.selectExpr("*", f"part * {int(turns_per_part)} + row_number() OVER ({so_far}) AS position")
+    rolling = (f"bit_xor(xxhash64(position, place.{half})) OVER ({so_far}) AS {half}" for half in _HALVES)
+    rolled = save(numbered.selectExpr(*_PART, "position", *rolling), "turn-prefixes")
+    carried = rolled.where(F.col("position") % turns_per_part == 0).selectExpr(
+        "conversation",
+        "part + 1 AS part",
+        *(f"bit_xor({half}) OVER (PARTITION BY conversation ORDER BY position) AS carried_{half}" for half in _HALVES),
     )
+    halves = ", ".join(f"{half} ^ nvl(carried_{half}, 0)" for half in _HALVES)
+    joined = rolled.join(broadcast_if_small(save(carried, "carried-hashes")), _PART, "left")
+    return joined.selectExpr("conversation", f"array(position, {halves}) AS prefix")
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The conversations whose last prefix no conversation continues.
+
+    A prefix is continued if more conversations reach it than end with it. Both sides of the anti-join have
+    one row per prefix, so an opening that most conversations share is no burden.
+    """
+    ends = aggregate(prefixes, ["conversation"], {"whole": "max(prefix)"})
+    distinct = aggregate(ends, ["whole"], {"conversation": "min(conversation)", "n_copies": "count(*)"})
+    reached = aggregate(prefixes, ["prefix"], {"n_reaching": "count(*)"})
+    return distinct.join(reached, F.expr("whole = prefix AND n_reaching > n_copies"), "left_anti").drop("whole")
 
 
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    head = f"concat({literal(template.before_role)}, role, {literal(template.after_role)}) AS head"
-    body = f"concat(text, {literal(template.after_text)}) AS body"
-    turn = f"struct({_ORDER}, {head}, {body}, role = {literal(template.learned_role)} AS learned)"
+    """Gather each part's turns, and only then add their markers and hashes, which would swell the shuffle."""
+    head = f"concat({literal(template.before_role)}, said.role, {literal(template.after_role)}) AS head"
+    body = f"concat(said.text, {literal(template.after_text)}) AS body"
+    turn = f"struct({_PLACE} AS place, {head}, {body}, said.role = {literal(template.learned_role)} AS learned)"
     span = "named_struct('start', seen.chars + length(t.head), 'stop', seen.chars + length(t.head) + length(t.body))"
     spans = f"""aggregate(
         turns,
@@ -111,8 +125,8 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
             'chars', seen.chars + length(t.head) + length(t.body) + {len(template.after_turn)},
             'spans', if(t.learned, array_append(seen.spans, {span}), seen.spans)),
         seen -> seen.spans)"""
-    parts = aggregate(turns, ["conversation", "part", "n_copies"], {"turns": f"sort_array(collect_set({turn}))"})
-    return parts.selectExpr(
+    in_order = {"turns": f"sort_array(transform(collect_set(said), said -> {turn}))"}
+    return aggregate(turns, [*_PART, "n_copies"], in_order).selectExpr(
         "conversation.conv_id AS conv_id",
         "part",
         "n_copies",

@@ -55,5 +55,16 @@ def test_nulls_repeats_and_ties(spark):
     assert found == {1: "user:hi; unknown:; user:late; ", None: "unknown:stray; "}
 
 
+def test_parts_follow_the_count_of_turns_and_not_their_numbers(spark):
+    tied = [(None, number % 2 or None, "user", f"t{number}") for number in range(250)]
+    timed = [(1, 1_700_000_000 + 60_000 * number, "user", str(number)) for number in range(3)]
+    found = format_conversations(documents(spark, tied * 2 + timed, TURNS), PLAIN, turns_per_part=100).collect()
+    assert [(row.part, row.text) for row in found if row.conv_id == 1] == [(0, "user:0; user:1; user:2; ")]
+    parts = sorted((row.part, row.n_turns, row.text) for row in found if row.conv_id is None)
+    assert [part[:2] for part in parts] == [(0, 100), (1, 100), (2, 50)]
+    numbers = [int(turn.strip("user:t;")) for part in parts for turn in part[2].split()]
+    assert (sorted(numbers[:125]), sorted(numbers[125:])) == (list(range(1, 250, 2)), list(range(0, 250, 2)))
+
+
 def test_no_conversations(spark):
     assert format_conversations(documents(spark, [], TURNS)).collect() == []
