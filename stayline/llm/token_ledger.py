@@ -40,10 +40,15 @@ class TokenLedger:
     A batch is committed by the one write that adds its entries to the journal. The stored totals then
     advance by the sums of those entries, and catch up at the next commit if a job stops in between.
     No earlier text is needed again. One job at a time may commit.
+
+    A commit looks for earlier entries only within its own range of ids, so one that brings new, higher ids
+    skips them all. After ``batches_per_fold`` batches the journal is folded into the entries that still
+    stand, sorted by id, so that it grows with the corpus and not with its history.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, batches_per_fold: int = 24):
         self._store = Store(spark, location)
+        self._batches_per_fold = batches_per_fold
         self._nothing = small_table(spark, [], _ENTRY)
 
     def commit(self, batch: str, counts: DataFrame | None = None, deletes: DataFrame | None = None) -> bool:
@@ -63,6 +68,8 @@ class TokenLedger:
             self._store.append(_JOURNAL, self._entries(counts, deletes), batch)
         for name in self._not_in_totals():
             self._store.write(_TOTALS, self._advanced([name]), name)
+        if len(self._store.current_parts(_JOURNAL)) > self._batches_per_fold:
+            self._store.write(_JOURNAL, self.documents().orderBy("doc_id", *GROUP))
         return is_new
 
     def batches(self) -> list[str]:
@@ -73,6 +80,11 @@ class TokenLedger:
         """``n_documents`` and ``n_tokens`` of each source, language and tokenizer version that has documents."""
         return self._advanced(self._not_in_totals())
 
+    def documents(self) -> DataFrame:
+        """What each ``doc_id`` now adds to the totals. Deleted documents have no row."""
+        journal = self._store.read(_JOURNAL) if self._store.exists(_JOURNAL) else self._nothing
+        return _summed(journal, ("doc_id", *GROUP))
+
     def changes(self, batch: str) -> DataFrame:
         """The signed amounts by which one batch moved the totals."""
         return _summed(self._store.read_batches(_JOURNAL, [batch]), GROUP)
@@ -92,8 +104,9 @@ class TokenLedger:
 
         touched = changes.selectExpr("doc_id AS touched_id", "tokenizer_version AS touched_version", "deleted")
         is_touched = F.expr("doc_id = touched_id AND (deleted OR tokenizer_version <=> touched_version)")
-        history = self._store.read(_JOURNAL).join(broadcast_if_small(touched), is_touched, "left_semi")
-        standing = _summed(history, ("doc_id", *GROUP))
+        lowest, highest = changes.agg(F.min("doc_id"), F.max("doc_id")).first()
+        in_range = self._store.read(_JOURNAL).where(F.col("doc_id").between(lowest, highest))
+        standing = _summed(in_range.join(broadcast_if_small(touched), is_touched, "left_semi"), ("doc_id", *GROUP))
         return inserted.unionByName(standing.withColumns({name: -F.col(name) for name in ("n_documents", "n_tokens")}))
 
     def _not_in_totals(self) -> list[str]:

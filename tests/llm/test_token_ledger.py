@@ -3,7 +3,7 @@ import pytest
 from stayline.llm.token_ledger import TokenLedger, count_tokens
 from stayline.sources.store import Store
 from tests.llm.support import ODD_ROWS, documents
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 @pytest.fixture
@@ -53,6 +53,34 @@ def test_a_batch_counts_once_despite_a_stop_and_a_redelivery(spark, ledger, tmp_
     assert restarted.batches() == ["only", "removal"]
 
 
+def test_folding_leaves_the_standing_entries_and_forgets_no_batch(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), batches_per_fold=2)
+    ledger.commit("first", counts(spark, (1, "web", "en", "a", 10), (2, "web", "en", "a", 20)))
+    ledger.commit("second", counts(spark, (1, "web", "en", "a", 12)))
+    ledger.commit("third", counts(spark, (None, "web", "en", "a", 5)), ids(spark, 2))
+    standing = [(1, "web", "en", "a", 1, 12), (None, "web", "en", "a", 1, 5)]
+    assert_same_rows(Store(spark, str(tmp_path)).read("token_journal"), standing)
+
+    assert not ledger.commit("first", counts(spark, (2, "web", "en", "a", 20)))
+    assert_same_rows(ledger.changes("second"), [("web", "en", "a", 0, 2)])
+    ledger.commit("fourth", deletes=ids(spark, 1))
+    assert_same_rows(ledger.documents(), standing[1:])
+    assert_same_rows(ledger.totals(), [("web", "en", "a", 1, 5)])
+
+
+def test_a_commit_reads_only_its_own_range_of_ids(spark, ledger, monkeypatch):
+    def planning(store, name, entries, batch, append=Store.append):
+        plans.append(physical_plan(entries))
+        return append(store, name, entries, batch)
+
+    plans = []
+    monkeypatch.setattr(Store, "append", planning)
+    for batch, numbers in {"old": [1], "new": [7, 9], "nameless": [None]}.items():
+        ledger.commit(batch, counts(spark, *((number, "web", "en", "a", 10) for number in numbers)))
+    assert "GreaterThanOrEqual(doc_id,7), LessThanOrEqual(doc_id,9)" in plans[1]
+    assert_same_rows(ledger.totals(), [("web", "en", "a", 4, 40)])
+
+
 def test_no_documents(spark, ledger, tokenizer):
     assert ledger.totals().collect() == []
     assert ledger.commit("empty", count_tokens(documents(spark, []), tokenizer))
