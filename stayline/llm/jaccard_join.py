@@ -4,7 +4,7 @@ Documents with equal shingle sets are collapsed into one node. Chosen paths gath
 each leaf is searched by brute force, twice: on sketches, to spare fetching texts that have no likely partner,
 and then exactly. A search returns each member's number of links and one edge that keeps it connected. Pairs
 never become rows, so a group of near copies yields as many rows as it has members. In a large leaf, the pairs
-inside a proven clique are not even compared.
+inside a family that is proven to be connected are not even compared.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import slices
 from stayline.llm.chosen_paths import Search, find_leaves
-from stayline.llm.cliques import find_cliques, links_within
 from stayline.llm.components import connected_components
+from stayline.llm.families import Kind, cliques, find_families, links_within, stars
 from stayline.llm.shingles import SKETCH_TYPE, SLICE_BYTES, Sets, digests, intersections, shingle_sets, sketches
 from stayline.llm.tables import KEY, KEY_TYPE, attach, broadcast_if_small, keyed, lookup, map_texts, save, without
 from stayline.operators.frames import aggregate, union_all
@@ -38,32 +38,34 @@ def jaccard_join(docs: DataFrame, search: Search = Search()) -> DataFrame:
     one shingle. A null or empty text has none, links to nothing and is a class of its own. Repeated rows
     are copies of each other.
     """
-    return _classes(docs, search).selectExpr("key.doc_id AS doc_id", "root.doc_id AS class_id", "n_links", "n_copies")
+    classes = _classes(docs, search, cliques)
+    return classes.selectExpr("key.doc_id AS doc_id", "root.doc_id AS class_id", "n_links", "n_copies")
 
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """The one row that names each class of ``jaccard_join``, with all its columns."""
-    classes = save(_classes(docs, search).where("n_links > 0"), "classes")
-    repeated = save(classes.where("key = root").groupBy("key").count().where("count > 1").select("key"), "repeated")
-    kept = without(docs, classes.where("key != root").select("key").unionByName(repeated))
-    if repeated.isEmpty():
-        return kept
-    once = attach(keyed(docs), repeated, "left_semi").dropDuplicates(["key"])
-    return kept.union(once.select("doc.*"))
+    """The one row that names each class of ``jaccard_join``, with all its columns.
+
+    No links have to be counted for this, so the copies of one original are compared with it alone.
+    """
+    classes = save(_classes(docs, search, stars).where("n_links > 0").select("key", "root"), "classes")
+    kept = without(docs, classes.where("key != root"))
+    return _once(keyed(kept), classes.where("key = root")).select("doc.*")
 
 
-def _classes(docs: DataFrame, search: Search) -> DataFrame:
+def _classes(docs: DataFrame, search: Search, kind: Kind) -> DataFrame:
+    """Each row's ``key``, ``root``, ``n_copies`` and ``n_links``. With stars, that only tells if there are any."""
     texts = docs.selectExpr(KEY, "text")
     sketched = save(_sketch(texts, search), "sketches", bulky=True)
+    texts = _once(texts, sketched.where("n_shingles > 0"))
     first = {"first": "min(struct(key, n_shingles, sketch))", "copies": "count(*)"}
     nodes = aggregate(sketched.where("n_shingles > 0"), ["node"], first).select("node", "first.*", "copies")
     nodes = save(nodes, "distinct-sets")
 
     members = save(nodes.join(broadcast_if_small(find_leaves(nodes, search)), "node"), "leaf-members")
-    cliques = find_cliques(members, texts, search)
-    members = members.join(broadcast_if_small(cliques.select("node", "clique")), "node", "left")
+    families = find_families(members, texts, search, kind)
+    members = members.join(broadcast_if_small(families.select("node", "family")), "node", "left")
     likely = save(_with_likely_partner(members, search), "likely-members")
-    links = save(_verified_links(likely, texts, search).unionByName(links_within(cliques)), "links")
+    links = save(_verified_links(likely, texts, search).unionByName(links_within(families)), "links")
 
     # What is known of a node is gathered under the key of its first document, and then given to all its copies.
     facts = [
@@ -81,6 +83,14 @@ def _classes(docs: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave one of the rows for each ``key`` that ``keys`` has several times. Only those rows are shuffled."""
+    repeated = save(keys.groupBy("key").count().where("count > 1").select("key"), "repeated")
+    if repeated.isEmpty():
+        return rows
+    return attach(rows, repeated, "left_anti").unionByName(attach(rows, repeated, "left_semi").dropDuplicates(["key"]))
+
+
 def _sketch(texts: DataFrame, search: Search) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
@@ -112,8 +122,8 @@ def _verified_links(members: DataFrame, texts: DataFrame, search: Search) -> Dat
     """
 
     def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
-        _, once = np.unique(tile["node"].to_numpy(), return_index=True)  # A repeated row brings its text twice.
-        tile = tile.take(once[pc.sort_indices(tile["key"].field("doc_id").take(once)).to_numpy()])
+        ranks = pa.table({"doc_id": tile["key"].field("doc_id"), "node": tile["node"]})
+        tile = tile.take(pc.sort_indices(ranks, [(name, "ascending") for name in ranks.column_names]))
         sets = shingle_sets(tile["text"], search.shingle_words)
         shared = intersections(sets)
         linked = (shared / (sets.sizes[:, None] + sets.sizes - shared) >= search.similarity) & _own_pairs(tile)
@@ -132,19 +142,19 @@ def _verified_links(members: DataFrame, texts: DataFrame, search: Search) -> Dat
 def _in_blocks(members: DataFrame, search: Search) -> DataFrame:
     """Deal the members of each leaf into blocks of which any two fit a task.
 
-    A member has its ``block`` and ``faces`` that many, from block 0 on. Those of the leaf's largest clique get
+    A member has its ``block`` and ``faces`` that many, from block 0 on. Those of the leaf's largest family get
     the last blocks, and face only the earlier ones.
     """
 
     def blocks(rows: str, shingles: str) -> str:
         return f"int(least({rows}, ceil(greatest(({rows}) / {search.bucket_size}, ({shingles}) / {_BLOCK_SHINGLES}))))"
 
-    groups = aggregate(members, ["leaf", "clique"], {"size": "count(*)", "shingles": "sum(n_shingles)"})
-    largest = "max(struct(size, shingles, clique)) FILTER (WHERE clique IS NOT NULL)"
+    groups = aggregate(members, ["leaf", "family"], {"size": "count(*)", "shingles": "sum(n_shingles)"})
+    largest = "max(struct(size, shingles, family)) FILTER (WHERE family IS NOT NULL)"
     leaves = aggregate(groups, ["leaf"], {"size": "sum(size)", "shingles": "sum(shingles)", "core": largest})
     layouts = leaves.selectExpr(
         "leaf",
-        "core.clique AS core_clique",
+        "core.family AS core_family",
         f"{blocks('core.size', 'core.shingles')} AS core_blocks",
         f"{blocks('size - nvl(core.size, 0)', 'shingles - nvl(core.shingles, 0)')} AS other_blocks",
     )
@@ -153,8 +163,8 @@ def _in_blocks(members: DataFrame, search: Search) -> DataFrame:
         .fillna({"core_blocks": 0, "other_blocks": 1})
         .selectExpr(
             *members.columns,
-            "int(if(clique = core_clique, other_blocks + pmod(node, core_blocks), pmod(node, other_blocks))) AS block",
-            "if(clique = core_clique, other_blocks, other_blocks + core_blocks) AS faces",
+            "int(if(family = core_family, other_blocks + pmod(node, core_blocks), pmod(node, other_blocks))) AS block",
+            "if(family = core_family, other_blocks, other_blocks + core_blocks) AS faces",
         )
     )
 
@@ -184,9 +194,9 @@ def _search_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], pa.Rec
 
 
 def _own_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """Which pairs of a tile's rows are compared here: in no other tile of the leaf, and not inside a clique."""
-    cliques = tile["clique"].dictionary_encode().indices.to_numpy(zero_copy_only=False)  # NaN, without a clique.
-    apart = (cliques[:, None] != cliques) & ~np.eye(len(tile), dtype=bool)
+    """Which pairs of a tile's rows are compared here: in no other tile of the leaf, and not inside a family."""
+    families = tile["family"].dictionary_encode().indices.to_numpy(zero_copy_only=False)  # NaN, without a family.
+    apart = (families[:, None] != families) & ~np.eye(len(tile), dtype=bool)
     return (tile["block"].to_numpy()[:, None] == tile["facing"].to_numpy()) & apart
 
 

@@ -57,18 +57,50 @@ def test_classes_and_links_equal_those_of_comparing_all_pairs(spark, large_table
     assert_same_rows(jaccard_join(documents(spark, rows), Search(bucket_size=32)), joined_by_hand(rows))
 
 
-def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """For each brute-force search, the number of rows in all its tiles."""
+
     def counting(members, *arguments, search_tiles=join_module._search_tiles):
-        compared.append(sum(column(members, "faces")))
+        rows.append(sum(column(members, "faces")))
         return search_tiles(members, *arguments)
 
-    compared, template = [], prose("template", 120)
+    rows = []
     monkeypatch.setattr(join_module, "_search_tiles", counting)
+    return rows
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, compared):
+    template = prose("template", 120)
     found = jaccard_join(documents(spark, [(number, edited(template, number, 1)) for number in range(10_000)]))
     assert_same_rows(found, [(number, 0, 9999, 0) for number in range(10_000)])
     assert sum(compared) <= 2 * 10_000
 
 
+def test_loose_copies_of_one_original_are_dropped_without_comparing_their_pairs(spark, compared):
+    original = prose("template", 120)
+    rows = [*((number, edited(original, number, 2)) for number in range(5000)), (5000, original)]
+    assert column(drop_near_duplicates(documents(spark, rows)), "doc_id") == [0]
+    assert sum(compared) <= 2 * 5000
+
+
+def test_the_rows_that_stay_name_the_classes_of_comparing_all_pairs(spark, large_tables):
+    originals = [prose(("original", number), 110) for number in range(2)]
+    texts = [edited(originals[number % 2], number, number // 2 % 5) for number in range(300)]
+    texts += [edited(text, -number, 1) for number, text in enumerate(texts[:80])]
+    random.Random(0).shuffle(texts)
+    rows = list(enumerate(texts))
+    names = sorted({row[1] for row in joined_by_hand(rows)})
+    assert 20 < len(names) < 150
+    assert sorted(column(drop_near_duplicates(documents(spark, rows), Search(bucket_size=32)), "doc_id")) == names
+
+
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark, compared):
+    rows = [*[(None, prose(1, 100))] * 2000, (2, prose(1, 101))]
+    assert_same_rows(jaccard_join(documents(spark, rows)), [*[(None, None, 2000, 1999)] * 2000, (2, None, 2000, 0)])
+    assert compared == [2, 2]
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     long = ODD_ROWS[-2][1]
     rows = [
