@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stayline.functions.sql import literal
 from stayline.llm.tables import KEY, attach, keyed, save
 
-_SALTS = 1024
 _LINES = r"split({}, '\n')"
 _WHITE_SPACE = literal(" \t\v\f\r")
 
@@ -63,14 +62,16 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 def _later_occurrences(windows: DataFrame) -> DataFrame:
     """All occurrences but the first of each digest.
 
-    A window may be in most documents. Its occurrences are therefore ranked within salted heats, and only
-    the winners of the heats meet in one task.
+    A window may be in most documents. Its occurrences are therefore ranked in heats, one per input partition,
+    and only the winners meet in one task. A repeated row enters a heat once, so each heat has one winner.
     """
-    is_first = F.rank().over(Window.partitionBy("digest", "heat").orderBy("key", "start")) == 1
+    in_heat = Window.partitionBy("digest", "heat").orderBy("key", "start")
     return (
-        windows.withColumn("heat", F.pmod(F.xxhash64("key", "start"), F.lit(_SALTS)))
-        .withColumn("heat", F.when(~is_first, F.col("heat")))
-        .withColumn("stays", F.col("heat").isNull() & is_first)
+        windows.withColumn("heat", F.spark_partition_id())
+        .withColumns({"rank": F.rank().over(in_heat), "row": F.row_number().over(in_heat)})
+        .where("rank = row")
+        .withColumn("heat", F.when(F.col("rank") > 1, F.col("heat")))
+        .withColumn("stays", F.col("heat").isNull() & (F.rank().over(in_heat) == 1))
         .where("NOT stays")
     )
 

@@ -51,5 +51,10 @@ def test_a_null_id_comes_first_and_one_of_two_equal_ids_wins(spark):
     assert_same_rows(found.selectExpr("doc_id", "length(text)"), [(None, 5), (2, 7), (2, 1)])
 
 
+def test_rows_repeated_within_and_across_partitions_share_their_result(spark):
+    found = remove_repeated_lines(documents(spark, [(2, "a\nb\nc\nd"), (1, "a\nb\nc")] * 300))
+    assert_same_rows(found.select("doc_id", "text"), [(2, "d"), (1, "a\nb\nc")] * 300)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
