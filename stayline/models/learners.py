@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import literal
+from stayline.models import boosting
 from stayline.operators.frames import aggregate
-from stayline.runtime import materialize
+from stayline.runtime import concurrent_map, materialize
 from stayline.schemas import LABEL
 
 PREDICTED_CLASS = "int(prob_churn > 0.5)"
@@ -51,6 +52,11 @@ def settle(examples: DataFrame, key: str, partitions: int | None = None) -> Data
     return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
 
 
+def _estimator_inputs(examples: DataFrame, inputs: str) -> DataFrame:
+    columns = [array_to_vector(F.expr(inputs)).alias("_vector"), F.expr(LABEL).alias(LABEL, metadata=_TWO_CLASSES)]
+    return examples.select(*columns, "weight") if "weight" in examples.columns else examples.select(columns)
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model, and the expression over ``features`` that it was fitted on."""
@@ -95,18 +101,20 @@ class Learner(ABC):
     def fit(self, examples: DataFrame) -> Classifier | Ensemble:
         return self._fit(examples, "features")
 
+    def fit_each(self, sets: Sequence[DataFrame]) -> list[Classifier | Ensemble]:
+        """A model for each of several sets of examples that have the same columns."""
+        return concurrent_map(sets[0].sparkSession, self.fit, sets)
+
     def _fit(self, examples: DataFrame, inputs: str) -> Classifier:
-        estimator = self._estimator()
-        columns = [array_to_vector(F.expr(inputs)).alias("_vector"), F.expr(LABEL).alias(LABEL, metadata=_TWO_CLASSES)]
-        if "weight" in examples.columns:
-            estimator.setWeightCol("weight")
-            columns.append("weight")
-        model = estimator.fit(examples.select(columns))
+        model = self._estimator_for(examples).fit(_estimator_inputs(examples, inputs))
         if getattr(model, "hasSummary", False):
             # The summary holds the session, which Spark 4.1 cannot send to a task once it has had an observation.
             model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         return Classifier(model, inputs)
 
+    def _estimator_for(self, examples: DataFrame) -> Estimator:
+        return self._estimator().setWeightCol("weight") if "weight" in examples.columns else self._estimator()
+
     @abstractmethod
     def _estimator(self) -> Estimator: ...
 
@@ -124,6 +132,25 @@ class BoostedTrees(Learner):
     min_leaf_rows: int = 20
     random_state: int = 42
 
+    def fit(self, examples: DataFrame) -> Classifier:
+        return self.fit_each([examples])[0]
+
+    def fit_each(self, sets: Sequence[DataFrame]) -> list[Classifier]:
+        """Large sets share their passes. Small ones go to Spark's trainer, side by side."""
+        spark, estimator = sets[0].sparkSession, self._estimator_for(sets[0])
+        if not all(concurrent_map(spark, lambda examples: boosting.suits(estimator, examples), sets)):
+            return concurrent_map(spark, super().fit, sets)
+        inputs = [_estimator_inputs(examples, "features") for examples in sets]
+        return list(map(Classifier, boosting.fit_each(estimator, sets, inputs)))
+
+    def grows_like(self, other: Learner, features: int) -> bool:
+        """Whether both give the same trees as far as both go. A share of the features counts in whole features."""
+        return (
+            isinstance(other, BoostedTrees)
+            and replace(other, n_estimators=self.n_estimators, colsample=self.colsample) == self
+            and math.ceil(other.colsample * features) == math.ceil(self.colsample * features)
+        )
+
     def _estimator(self) -> Estimator:
         return GBTClassifier(
             stepSize=self.learning_rate,

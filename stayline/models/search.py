@@ -120,11 +120,18 @@ def evaluate(folds: Folds, candidates: Sequence[BoostedTrees]) -> list[Trial]:
     for candidate in candidates:
         families.setdefault(replace(candidate, n_estimators=0), set()).add(candidate.n_estimators)
 
+    def fit(family: BoostedTrees) -> BoostedTrees:
+        ready = [known for known in folds.fitted(0) if family.grows_like(known, folds.feature_count)]
+        needed = replace(family, n_estimators=max(families[family]))
+        learner = max([*ready, needed], key=lambda one: one.n_estimators)
+        folds.fit_all(learner)
+        return learner
+
+    fitted = dict(zip(families, concurrent_map(folds.examples.sparkSession, fit, families)))
+
     def run(task: tuple[BoostedTrees, int]) -> dict[tuple[BoostedTrees, int, bool], float]:
         family, fold = task
-        boosted = (known for known in folds.fitted(fold) if isinstance(known, BoostedTrees))
-        ready = {known.n_estimators for known in boosted if replace(known, n_estimators=0) == family}
-        longest = folds.fit_without(fold, replace(family, n_estimators=max(families[family] | ready)))
+        longest = folds.fit_without(fold, fitted[family])
         scored = folds.examples.selectExpr(LABEL, "features", f"fold = {fold} AS held_out")
         for length in families[family]:
             scored = longest.first_trees(length).score(scored).selectExpr("*", f"{PREDICTED_CLASS} AS after_{length}")

@@ -1,11 +1,12 @@
 """Testing learners on rows they have not seen.
 
-Every fit is a distributed Spark ML job. Independent fits run side by side, so that the cluster is not
+Every fit is a distributed Spark job. Independent fits run side by side, so that the cluster is not
 left idle while one of them waits between its passes.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -44,12 +45,22 @@ class Folds:
     def numbers(self) -> range:
         return range(len(self.training))
 
+    @cached_property
+    def feature_count(self) -> int:
+        return len(self.examples.first().features)
+
     def fit_without(self, fold: int, learner: Learner) -> Classifier:
         """A model fitted on the other folds. A comparison and a search over the same folds share their fits."""
         if (fold, learner) not in self._fitted:
             self._fitted[fold, learner] = learner.fit(self.training[fold])
         return self._fitted[fold, learner]
 
+    def fit_all(self, learner: Learner) -> None:
+        """Have the learner's model ready for every fold. Fitted together, the folds can share their passes."""
+        if lacking := [fold for fold in self.numbers if (fold, learner) not in self._fitted]:
+            models = learner.fit_each([self.training[fold] for fold in lacking])
+            self._fitted.update({(fold, learner): model for fold, model in zip(lacking, models)})
+
     def fitted(self, fold: int) -> list[Learner]:
         """The learners for which ``fit_without`` has a model ready."""
         return [learner for number, learner in list(self._fitted) if number == fold]
