@@ -108,6 +108,7 @@ def out_of_fold(folds: Folds, learner: Learner) -> DataFrame:
 def compare_learners(folds: Folds, learners: Mapping[str, Learner]) -> DataFrame:
     """Per learner and fold: confusion counts and six measures. ``learner_rank`` goes by mean accuracy."""
     spark = folds.examples.sparkSession
+    concurrent_map(spark, folds.fit_all, learners.values())
     trials = [(name, fold) for name in learners for fold in folds.numbers]
 
     def run(trial: tuple[str, int]) -> DataFrame:

@@ -82,3 +82,9 @@ def test_a_trial_takes_one_pass_per_level_and_an_equivalent_one_none(folds, pass
     [second] = search.evaluate(folds, [replace(SHORT, colsample=0.66)])
     assert passes == [2] * 4 and second.fold_f1 == first.fold_f1 and second.learner.colsample == 0.66
     assert not first.learner.grows_like(replace(SHORT, colsample=0.5), folds.feature_count)
+
+
+def test_a_comparison_and_a_search_share_one_fit_of_all_folds(folds, passes):
+    validation.compare_learners(folds, {"boosted_trees": SHORT})
+    search.evaluate(folds, [SHORT])
+    assert passes == [2] * 4
