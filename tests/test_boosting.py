@@ -88,3 +88,11 @@ def test_a_comparison_and_a_search_share_one_fit_of_all_folds(folds, passes):
     validation.compare_learners(folds, {"boosted_trees": SHORT})
     search.evaluate(folds, [SHORT])
     assert passes == [2] * 4
+
+
+def test_folds_share_their_passes_but_not_their_rows(folds, passes):
+    scored = validation.out_of_fold(folds, SHORT).select("id", "prob_churn")
+    assert passes == [2] * 4 and scored.count() == 45_000
+    for fold in folds.numbers:
+        alone = Learner.fit(SHORT, folds.training[fold]).score(folds.examples.where(f"fold = {fold}"), "alone")
+        assert alone.join(scored, "id").selectExpr("max(abs(alone - prob_churn))").first()[0] < 1e-9
