@@ -36,7 +36,7 @@ class FeatureTable:
             marks = {"is_old": "bool_or(is_old)", "is_new": "bool_or(is_new)"}
             sums = self.summary.fold(earlier.unionByName(sums), marks)
         sums = self.store.write(f"{self.name}_partials", sums, period)
-        self.store.write(self.name, self.summary.from_partials(sums), period)
+        self.store.write(self.name, self.summary.from_partials(sums, folded=True), period)
         return True
 
     def read(self) -> DataFrame:

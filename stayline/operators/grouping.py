@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stayline.functions.numeric import finite
-from stayline.functions.sql import quote
+from stayline.functions.sql import named, quote
 from stayline.operators.frames import (
     FLOATING_TYPES,
     NUMERIC_TYPES,
@@ -26,14 +26,14 @@ STATISTICS = {
     "std": "stddev_samp({})",
 }
 
-# For each statistic that can be merged: the partial aggregates it needs, and how they combine.
+# For each statistic that can be merged: the partial aggregates it needs, and how it follows once they are merged.
 _MERGEABLE = {
-    "count": (["count"], "sum({count})"),
-    "nunique": ([], "count(DISTINCT {column})"),
-    "sum": (["sum"], "coalesce(sum({sum}), 0)"),
-    "mean": (["total", "count"], "try_divide(sum({total}), sum({count}))"),
-    "min": (["min"], "min({min})"),
-    "max": (["max"], "max({max})"),
+    "count": (["count"], "{count}"),
+    "nunique": ([], "{nunique}"),
+    "sum": (["sum"], "coalesce({sum}, 0)"),
+    "mean": (["total", "count"], "try_divide({total}, {count})"),
+    "min": (["min"], "{min}"),
+    "max": (["max"], "{max}"),
 }
 _PARTIALS = {"count": "count({})", "sum": "sum({})", "total": "sum(double({}))", "min": "min({})", "max": "max({})"}
 
@@ -86,19 +86,27 @@ class Summary:
 
     def fold(self, partials: DataFrame, extra: Mapping[str, str]) -> DataFrame:
         """Any number of ``partials`` as one set of them, with ``extra`` aggregates at the end."""
-        merges = {name: part if part in ("min", "max") else "sum" for name, (part, _) in self._parts().items()}
-        folded = {name: f"{merge}({quote(name)})" for name, merge in merges.items()}
-        return aggregate(partials, self.partial_keys, {**folded, **extra})
-
-    def from_partials(self, partials: DataFrame) -> DataFrame:
-        """One row per key from any number of ``partials``."""
-        merged = {
-            name: _MERGEABLE[statistic][1].format(
-                column=quote(column), **{part: quote(f"{column}__{part}") for part in _PARTIALS}
-            )
-            for name, (statistic, column) in self.outputs.items()
+        return aggregate(partials, self.partial_keys, {**self._merges(), **extra})
+
+    def from_partials(self, partials: DataFrame, folded: bool = False) -> DataFrame:
+        """One row per key from any number of ``partials``, or from one ``folded`` set of them.
+
+        One aggregation merges the sums and gathers the distinct values, which the partials list anyway. A folded
+        set without such values has a row per key already, and is not shuffled at all.
+        """
+        counted = {column for statistic, column in self.outputs.values() if statistic == "nunique"}
+        if counted or not folded:
+            sizes = {f"{column}__nunique": f"bigint(size(collect_set({quote(column)})))" for column in sorted(counted)}
+            partials = aggregate(partials, [self.key], {**self._merges(), **sizes})
+        results = {
+            name: _MERGEABLE[kind][1].format(**{part: quote(f"{column}__{part}") for part in (*_PARTIALS, "nunique")})
+            for name, (kind, column) in self.outputs.items()
         }
-        return aggregate(partials, [self.key], merged)
+        return partials.selectExpr(quote(self.key), *named(results))
+
+    def _merges(self) -> dict[str, str]:
+        merges = {name: part if part in ("min", "max") else "sum" for name, (part, _) in self._parts().items()}
+        return {name: f"{merge}({quote(name)})" for name, merge in merges.items()}
 
     def _parts(self) -> dict[str, tuple[str, str]]:
         if any(statistic not in _MERGEABLE for statistic, _ in self.outputs.values()):

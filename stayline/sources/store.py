@@ -27,6 +27,9 @@ UPSERTS_PER_FOLD = 24
 _SCHEMA_FILE = "_schema.json"
 _PARTITION = "_partition"
 
+# Random member keys are most of the bytes, and Snappy does not shrink them.
+_COMPRESSION = "zstd"
+
 
 class Part(NamedTuple):
     """One finished write."""
@@ -159,7 +162,8 @@ class Store:
         # With the schema at hand, reading starts no job to infer it, and works even where no row made a file.
         self._files.create_text(f"{folder}/{_SCHEMA_FILE}", df.drop(_PARTITION).schema.json())
         partitions = [_PARTITION] if _PARTITION in df.columns else []
-        df.write.option(MARKER_OPTION, "true").mode("append").parquet(folder, partitionBy=partitions)
+        writer = df.write.option(MARKER_OPTION, "true").mode("append")
+        writer.parquet(folder, partitionBy=partitions, compression=_COMPRESSION)
 
     def _reader(self, parts: Sequence[Part]) -> DataFrameReader:
         reader, schema = self.spark.read.option("recursiveFileLookup", True), f"{parts[-1].path}/{_SCHEMA_FILE}"

@@ -81,3 +81,20 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrent_map(spark, lambda number: finished.append(1 / number), range(30))
     assert len(finished) == 29
+
+
+@pytest.mark.parametrize(("counted", "shuffles"), [("", 0), ("xy", 1)])
+def test_features_follow_from_stored_sums_in_at_most_one_shuffle(spark, store, monkeypatch, counted, shuffles):
+    def noting_plans(self, name, df, *arguments, write=Store.write):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, name, df, *arguments)
+
+    plans = {}
+    monkeypatch.setattr(Store, "write", noting_plans)
+    rows = spark.sql("SELECT * FROM VALUES ('a', 1, 5), ('a', 3, 5), ('a', 3, NULL), ('b', NULL, NULL) AS t(k, x, y)")
+    outputs = {kind: (kind, "x") for kind in ("count", "sum", "mean", "min", "max")}
+    summary = Summary("k", {**outputs, **{f"{name}_kinds": ("nunique", name) for name in counted}})
+    for period in ("first", "second"):
+        FeatureTable(store, "t", summary).apply(period, rows)
+    assert_same_rows(store.read("t"), summary.of(rows.union(rows)))
+    assert plans["t"].count("Exchange") == shuffles and "Expand" not in plans["t"]
