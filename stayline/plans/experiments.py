@@ -84,7 +84,11 @@ def run_experiment(table: DataFrame, registry: Registry, experiment: Experiment)
             registry.spark, lambda: default.fit(training), lambda: _compare_and_tune(run, data, experiment)
         )
         kept_model = default_model if kept == default else kept.fit(training)
-        scored = kept_model.score(default_model.score(data.examples, into="prob_default"), into="prob_tuned")
+        scored = default_model.score(data.examples, into="prob_default")
+        if kept_model is default_model:
+            scored = scored.selectExpr("*", "prob_default AS prob_tuned")
+        else:
+            scored = kept_model.score(scored, into="prob_tuned")
         scores = run.tables.write(SCORES_TABLE, scored.drop("features"))
 
         _report(run, scores)
