@@ -112,10 +112,12 @@ def tune_and_keep_better(
 
 
 def _compare_and_tune(run: Run, data: TrainingSet, experiment: Experiment) -> BoostedTrees:
+    default = experiment.learners["boosted_trees"]
+    if not (experiment.compare or experiment.search):
+        return default
     folds = Folds.deal(data.part("train"), data.key, experiment.folds, experiment.rebalance)
     if experiment.compare:
         run.tables.write("comparison", compare_learners(folds, experiment.learners))
-    default = experiment.learners["boosted_trees"]
     return _challenge(run, folds, default, experiment.search) if experiment.search else default
 
 

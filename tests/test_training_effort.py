@@ -4,6 +4,7 @@ import pytest
 
 from stayline.models.learners import BoostedTrees, Classifier
 from stayline.models.registry import Registry
+from stayline.models.validation import Folds
 from stayline.plans import experiments
 
 STUMP = BoostedTrees(n_estimators=1, max_depth=1)
@@ -37,3 +38,10 @@ def scored(monkeypatch):
 def test_a_kept_default_model_scores_the_members_once(members, registry, scored):
     scores = experiments.run_experiment(members, registry, UNTUNED).tables.read(experiments.SCORES_TABLE)
     assert len(scored) == 1 and scores.where("prob_default = prob_tuned").count() == 200
+
+
+def test_folds_are_dealt_only_for_a_comparison_or_a_search(members, registry, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(Folds, "deal", lambda *arguments: dealt.append(arguments))
+    run = experiments.run_experiment(members, registry, UNTUNED)
+    assert not dealt and run.tables.read(experiments.QUALITY_TABLE).count() == 4
