@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -45,7 +46,16 @@ class _Profile:
     rows: int
     weight: float
     features: int
-    thresholds: dict[tuple[int, int], list[np.ndarray]] = field(default_factory=dict)
+    _thresholds: dict[tuple[int, int], list[np.ndarray]] = field(default_factory=dict)
+    _lock: Lock = field(default_factory=Lock)
+
+    def thresholds(self, estimator: GBTClassifier, inputs: DataFrame) -> list[np.ndarray]:
+        """Finding them takes two scans, so trials that start together wait for the first one's."""
+        binning = estimator.getMaxBins(), estimator.getSeed()
+        with self._lock:
+            if binning not in self._thresholds:
+                self._thresholds[binning] = spark_trees.candidate_thresholds(estimator.copy(), inputs)
+            return self._thresholds[binning]
 
 
 _PROFILES: WeakKeyDictionary[DataFrame, _Profile] = WeakKeyDictionary()
@@ -180,10 +190,7 @@ class _Fit:
 
     def __init__(self, estimator: GBTClassifier, examples: DataFrame, inputs: DataFrame):
         self.profile = _profile(examples)
-        binning = estimator.getMaxBins(), estimator.getSeed()
-        if binning not in self.profile.thresholds:
-            self.profile.thresholds[binning] = spark_trees.candidate_thresholds(estimator.copy(), inputs)
-        self.thresholds = self.profile.thresholds[binning]
+        self.thresholds = self.profile.thresholds(estimator, inputs)
         self.blocks = _blocks(estimator, examples, self.thresholds)
         # A residual is at most 4 in size, so every sum of such multiples fits the 53 bits of a double.
         self.unit = 2.0 ** (math.frexp(4 * self.profile.weight)[1] - 53)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
-from stayline.models import boosting, histograms, search, validation
+from stayline.models import boosting, histograms, search, spark_trees, validation
 from stayline.models.learners import BoostedTrees, Classifier, Learner, settle
 from stayline.models.rebalancing import by_weights, unchanged
 
@@ -96,3 +96,16 @@ def test_folds_share_their_passes_but_not_their_rows(folds, passes):
     for fold in folds.numbers:
         alone = Learner.fit(SHORT, folds.training[fold]).score(folds.examples.where(f"fold = {fold}"), "alone")
         assert alone.join(scored, "id").selectExpr("max(abs(alone - prob_churn))").first()[0] < 1e-9
+
+
+def test_trials_that_start_together_find_each_folds_thresholds_once(folds, monkeypatch):
+    asked, find = [], spark_trees.candidate_thresholds
+
+    def counted(estimator, inputs):
+        asked.append(estimator.getMaxBins())
+        return find(estimator, inputs)
+
+    monkeypatch.setattr(spark_trees, "candidate_thresholds", counted)
+    stump = BoostedTrees(n_estimators=1, max_depth=1)
+    search.evaluate(folds, [replace(stump, min_leaf_rows=rows, max_bin=bins) for rows in (5, 9) for bins in (15, 63)])
+    assert sorted(asked) == [15, 15, 63, 63]
