@@ -25,10 +25,14 @@ from stayline.sources.tables import small_table
 
 @dataclass(frozen=True)
 class Folds:
-    """Examples dealt into stratified folds, with the rebalanced training rows that go with each fold."""
+    """Examples dealt into stratified folds, with the rebalanced training rows that go with each fold.
+
+    With ``judge_training``, a search also scores each model on the rows it was fitted on, to show overfitting.
+    """
 
     examples: DataFrame
     training: Sequence[DataFrame]
+    judge_training: bool = True
     _fitted: dict[tuple[int, Learner], Classifier] = field(default_factory=dict, repr=False)
 
     @classmethod

@@ -2,10 +2,11 @@
 
 import pytest
 
+from stayline.models import search
 from stayline.models.learners import BoostedTrees, Classifier
 from stayline.models.registry import Registry
 from stayline.models.validation import Folds
-from stayline.plans import experiments
+from stayline.plans import experiments, training
 
 STUMP = BoostedTrees(n_estimators=1, max_depth=1)
 UNTUNED = experiments.Experiment("untuned", learners={"boosted_trees": STUMP}, compare=False)
@@ -45,3 +46,12 @@ def test_folds_are_dealt_only_for_a_comparison_or_a_search(members, registry, mo
     monkeypatch.setattr(Folds, "deal", lambda *arguments: dealt.append(arguments))
     run = experiments.run_experiment(members, registry, UNTUNED)
     assert not dealt and run.tables.read(experiments.QUALITY_TABLE).count() == 4
+
+
+def test_a_trial_of_the_weekly_search_scores_each_member_once(members, registry, scored):
+    data = training.TrainingSet.from_summaries(members, UNTUNED.recipe(members))
+    single = search.Search({"n_estimators": (1,), "max_depth": (1,)}, trials=1)
+    [trial] = training.train_tuned(data, registry, single).run.tables.read(training.TRIALS_TABLE).collect()
+    assert sum(rows.count() for rows in scored) == 200
+    [expected] = single.run(Folds.deal(data.part("train"), data.key))
+    assert trial.fold_f1 == expected.fold_f1 and len(expected.training_f1) == 5
