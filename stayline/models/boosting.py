@@ -1,7 +1,7 @@
 """The trees of Spark's ``GBTClassifier``, grown with less work on large training sets.
 
 Thresholds, row samples and feature samples are Spark's own, and the result is a Spark model. The passes differ:
-examples are cached as blocks of bins, one Spark job grows a level of the trees of all training sets, and only
+examples are cached as blocks of bins, one Spark job grows a level of the trees of all settings and sets, and only
 the smaller of two sibling nodes is added up, since the other is their parent less that one.
 
 Of splits with equal gain the first is taken, where Spark leaves the choice to its rounding errors.
@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched, product
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -19,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from stayline.functions.sql import literal
+from stayline.functions.sql import literal, named
 from stayline.models import spark_trees
-from stayline.models.histograms import ROOT, Request, Step, advanced, binned, summed
+from stayline.models.histograms import DRAWN, ROOT, Progress, Request, Step, binned, renewed, summed
 from stayline.runtime import concurrent_map, shared_folder
 from stayline.schemas import LABEL
 
@@ -32,6 +33,7 @@ FEWEST_EXAMPLES = 20_000
 
 # The driver holds a level's histograms. Spark's trainer divides larger levels over several passes.
 _MOST_CELLS_PER_LEVEL = 2**19
+_MOST_ESTIMATORS = 12
 
 _ROWS_PER_TASK = range(50_000, 4_000_000)
 _MOST_TASKS_TO_DRIVER = 48
@@ -69,38 +71,59 @@ def suits(estimator: GBTClassifier, examples: DataFrame) -> bool:
 
 
 def fit_each(
-    estimator: GBTClassifier, sets: Sequence[DataFrame], inputs: Sequence[DataFrame]
-) -> list[GBTClassificationModel]:
-    """A model for each set of examples. ``inputs`` are the same sets with the columns that the estimator reads."""
-    spark = sets[0].sparkSession
-    shared_folder(spark)
-    fits = concurrent_map(spark, lambda pair: _Fit(estimator, *pair), zip(sets, inputs))
-    blocks = _dealt(fits).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    cached = [blocks]
+    estimators: Sequence[GBTClassifier], sets: Sequence[DataFrame], inputs: Sequence[DataFrame]
+) -> list[list["Fit"]]:
+    """By estimator, its trees on each set. ``inputs`` are the same sets with the columns that the estimators read."""
+    shared_folder(sets[0].sparkSession)
+    return [fits for some in batched(estimators, _MOST_ESTIMATORS) for fits in _fit_together(some, sets, inputs)]
+
+
+def _fit_together(
+    estimators: Sequence[GBTClassifier], sets: Sequence[DataFrame], inputs: Sequence[DataFrame]
+) -> list[list["Fit"]]:
+    pairs = list(product(estimators, range(len(sets))))
+    by_bins: dict[tuple[int, int, int], list[int]] = {}
+    for model, (estimator, place) in enumerate(pairs):
+        by_bins.setdefault((place, estimator.getMaxBins(), estimator.getSeed()), []).append(model)
+
+    def start(models: Sequence[int]) -> tuple[dict[int, Fit], RDD]:
+        place = pairs[models[0]][1]
+        alike = {model: Fit(pairs[model][0], sets[place], inputs[place]) for model in models}
+        return alike, _blocks(alike, sets[place])
+
+    groups = concurrent_map(sets[0].sparkSession, start, by_bins.values())
+    fits = {model: fit for alike, _ in groups for model, fit in alike.items()}
+    _boost(fits, _dealt(groups))
+    return [[fits[model] for model in models] for models in batched(range(len(pairs)), len(sets))]
+
+
+def _boost(fits: dict[int, "Fit"], blocks: RDD) -> None:
+    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     try:
-        for number in range(estimator.getMaxIter()):
+        for number in range(max(fit.estimator.getMaxIter() for fit in fits.values())):
+            fits = {model: fit for model, fit in fits.items() if number < fit.estimator.getMaxIter()}
             included = number - number % _TREES_PER_CACHE
             if number and number == included:
-                blocks = _advanced(blocks, [fit.steps[-_TREES_PER_CACHE:] for fit in fits])
+                steps = {model: fit.steps[-_TREES_PER_CACHE:] for model, fit in fits.items()}
+                blocks = blocks.flatMap(partial(renewed, steps=steps, samples={fit.sample for fit in fits.values()}))
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
                 if number % _TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            trees = [_Tree(estimator, number, fit.profile.features) for fit in fits]
+            trees = {model: _Tree(fit.estimator, number, fit.profile.features) for model, fit in fits.items()}
             while requests := {
-                model: Request(number, fit.steps[included:], tree.splits, tree.wanted(), fit.unit)
-                for model, (fit, tree) in enumerate(zip(fits, trees))
-                if tree.open
+                model: Request(number, fit.steps[included:], tree.splits, tree.wanted(), fit.unit, fit.sample)
+                for model, fit in fits.items()
+                if (tree := trees[model]).open
             }:
                 for model, histograms in _add_up(blocks, requests).items():
                     trees[model].grow(dict(zip(requests[model].nodes, histograms)))
-            for fit, tree in zip(fits, trees):
-                fit.add(tree)
+            for model, fit in fits.items():
+                fit.add(trees[model])
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
         for held in cached:
             held.unpersist()
-    return [spark_trees.assembled(estimator, fit.trees, fit.weights, fit.profile.features) for fit in fits]
 
 
 class _Tree:
@@ -185,13 +208,15 @@ class _Tree:
         return self._is_first and abs(self._mean(node)) == 1
 
 
-class _Fit:
-    """A training set with its thresholds and the trees grown on it so far."""
+class Fit:
+    """An estimator's thresholds on a training set, and the trees grown on it so far."""
 
     def __init__(self, estimator: GBTClassifier, examples: DataFrame, inputs: DataFrame):
+        self.estimator = estimator
         self.profile = _profile(examples)
         self.thresholds = self.profile.thresholds(estimator, inputs)
-        self.blocks = _blocks(estimator, examples, self.thresholds)
+        share = estimator.getSubsamplingRate()
+        self.sample = f"{DRAWN} {share} by {estimator.getSeed()}".replace(".", "_") if share < 1 else None
         # A residual is at most 4 in size, so every sum of such multiples fits the 53 bits of a double.
         self.unit = 2.0 ** (math.frexp(4 * self.profile.weight)[1] - 53)
         self.steps: list[Step] = []
@@ -203,6 +228,9 @@ class _Fit:
         self.trees.append(tree.nodes(self.thresholds))
         self.weights.append(tree.weight)
 
+    def model(self) -> GBTClassificationModel:
+        return spark_trees.assembled(self.estimator, self.trees, self.weights, self.profile.features)
+
 
 def _profile(examples: DataFrame) -> _Profile:
     if examples not in _PROFILES:
@@ -212,41 +240,47 @@ def _profile(examples: DataFrame) -> _Profile:
     return _PROFILES[examples]
 
 
-def _blocks(estimator: GBTClassifier, examples: DataFrame, thresholds: Sequence[np.ndarray]) -> RDD:
-    columns = ["cast(features AS array<double>) AS features", f"tinyint(2 * {LABEL} - 1) AS sign"]
+def _blocks(fits: dict[int, Fit], examples: DataFrame) -> RDD:
+    """The examples binned once for fits that have the same thresholds, each block with a margin per fit."""
+    models, thresholds = list(fits), next(iter(fits.values())).thresholds
+    columns = {"features": "cast(features AS array<double>)", "sign": f"tinyint(2 * {LABEL} - 1)"}
     if "weight" in examples.columns:
-        columns.append("double(weight) AS weight")
-    if (share := estimator.getSubsamplingRate()) < 1:
-        seeds = (estimator.getSeed() + number + 1 for number in range(estimator.getMaxIter()))
-        columns.append(f"array({', '.join(f'rand({seed}) < {literal(share)}' for seed in seeds)}) AS drawn")
+        columns["weight"] = "double(weight)"
+    # Of the fits that draw the same rows, the longest comes last and so provides the draws for all.
+    for fit in sorted(fits.values(), key=lambda fit: fit.estimator.getMaxIter()):
+        if fit.sample:
+            share = literal(fit.estimator.getSubsamplingRate())
+            seeds = (fit.estimator.getSeed() + number + 1 for number in range(fit.estimator.getMaxIter()))
+            columns[fit.sample] = f"array({', '.join(f'rand({seed}) < {share}' for seed in seeds)})"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in binned(batches, thresholds):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    return examples.selectExpr(*columns).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    def unpack(row: Row) -> Progress:
+        block = pickle.loads(row.block)
+        return block, dict.fromkeys(models, np.zeros(len(block["sign"])))
 
+    return examples.selectExpr(*named(columns)).mapInArrow(pack, "block binary").rdd.map(unpack)
 
-def _dealt(fits: Sequence[_Fit]) -> RDD:
-    """All blocks by model, in whole waves of tasks. A task gets blocks of few models, so it returns few sums."""
-    context = fits[0].blocks.context
-    rows, cores = sum(fit.profile.rows for fit in fits), context.defaultParallelism
-    waves = math.ceil(rows / (cores * _ROWS_PER_TASK.stop))
-    sources = sum(fit.blocks.getNumPartitions() for fit in fits)
-    tasks = min(waves * cores, math.ceil(rows / _ROWS_PER_TASK.start), sources)
 
-    def marked(model: int) -> RDD:
-        return fits[model].blocks.map(lambda block: (model, block))
+def _dealt(groups: Sequence[tuple[dict[int, Fit], RDD]]) -> RDD:
+    """All blocks, in whole waves of equally busy tasks. A task gets blocks of few sets, so it returns few sums."""
+    context = groups[0][1].context
+    rows, cores = sum(fit.profile.rows for fits, _ in groups for fit in fits.values()), context.defaultParallelism
+    efforts = []
+    for fits, blocks in groups:
+        effort = sum(fit.profile.rows * (1 + fit.estimator.getMaxDepth()) for fit in fits.values())
+        efforts += [effort / blocks.getNumPartitions()] * blocks.getNumPartitions()
+    waves = math.ceil(rows / (cores * _ROWS_PER_TASK.stop))
+    tasks = min(waves * cores, math.ceil(rows / _ROWS_PER_TASK.start), len(efforts))
+    places = ((np.cumsum(efforts) - np.divide(efforts, 2)) * tasks // sum(efforts)).astype(int).tolist()
 
     def placed(source: int, blocks: Iterator) -> Iterator:
-        return ((source * tasks // sources, block) for block in blocks)
-
-    blocks = context.union(list(map(marked, range(len(fits)))))
-    return blocks.mapPartitionsWithIndex(placed).partitionBy(tasks, int).values()
-
+        return ((places[source], block) for block in blocks)
 
-def _advanced(blocks: RDD, steps: Sequence[Sequence[Step]]) -> RDD:
-    return blocks.map(lambda pair: (pair[0], advanced(pair[1], steps[pair[0]])))
+    everything = context.union([blocks for _, blocks in groups])
+    return everything.mapPartitionsWithIndex(placed).partitionBy(tasks, int).values()
 
 
 def _add_up(blocks: RDD, requests: dict[int, Request]) -> dict[int, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import gc
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROOT = 1
 
+# The names of row samples start like this. A sample has a flag for each example and tree.
+DRAWN = "drawn"
+
 # Arrays by name, each with the examples along its last axis.
 Block = dict[str, np.ndarray]
 
+# A block, and its examples' margins in each model that learns from it.
+Progress = tuple[Block, Mapping[int, np.ndarray]]
+
 # By node, parents first: the feature and the last bin that goes to child 2n rather than 2n + 1.
 Splits = Mapping[int, tuple[int, int]]
 
@@ -38,10 +44,11 @@ class Request(NamedTuple):
     splits: Splits
     nodes: Sequence[int]
     unit: float
+    sample: str | None = None
 
 
 def binned(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray]) -> Iterator[Block]:
-    """Blocks of bounded size from rows with ``features``, a ``sign`` and optionally ``weight`` and ``drawn``."""
+    """Blocks of bounded size from rows with ``features``, a ``sign`` and optionally ``weight`` and samples."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
@@ -53,28 +60,35 @@ def binned(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray])
         yield _block(pa.Table.from_batches(held), thresholds)
 
 
-def advanced(block: Block, steps: Sequence[Step]) -> Block:
-    """The block with the outputs of further trees added to its margins."""
-    margin = block["margin"]
+def advanced(margin: np.ndarray, bins: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
+    """The margins with the outputs of further trees added."""
     for splits, outputs in steps:
-        leaves = _members(block["bins"], splits)
+        leaves = _members(bins, splits)
         place = np.zeros(len(margin), np.min_scalar_type(len(leaves)))
         for number, inside in enumerate(leaves.values()):
             place += inside.view(np.uint8) * place.dtype.type(number)
         margin = margin + np.array([outputs[leaf] for leaf in leaves]).take(place)
-    return {**block, "margin": margin}
+    return margin
+
+
+def renewed(progress: Progress, steps: Mapping[int, Sequence[Step]], samples: Collection[str]) -> list[Progress]:
+    """The block after the ``steps`` of the models that still grow, less all that only finished ones needed."""
+    block, before = progress
+    margins = {model: advanced(before[model], block["bins"], steps[model]) for model in before if model in steps}
+    needed = {name: values for name, values in block.items() if name in samples or not name.startswith(DRAWN)}
+    return [(needed, margins)] if margins else []
 
 
-def summed(blocks: Iterable[tuple[int, Block]], requests: Mapping[int, Request]) -> Iterable[tuple[int, np.ndarray]]:
+def summed(blocks: Iterable[Progress], requests: Mapping[int, Request]) -> Iterable[tuple[int, np.ndarray]]:
     """For each model with a request, the sum of its blocks' histograms."""
     # A worker collects garbage after every task, and walking the imported libraries takes longer than a pass.
     if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
         gc.collect()
         gc.freeze()
     totals = {}
-    for model, block in blocks:
-        if model in requests:
-            totals[model] = totals.get(model, 0) + _histograms(block, requests[model])
+    for block, margins in blocks:
+        for model in margins.keys() & requests.keys():
+            totals[model] = totals.get(model, 0) + _histograms(block, margins[model], requests[model])
     return totals.items()
 
 
@@ -88,12 +102,12 @@ def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
         "bins": np.array(bins, np.min_scalar_type(width)),
         "width": np.array(width),
         "sign": rows["sign"].to_numpy(),
-        "margin": np.zeros(len(rows)),
     }
     if "weight" in rows.column_names:
         block["weight"] = rows["weight"].to_numpy()
-    if "drawn" in rows.column_names:
-        block["drawn"] = np.packbits(matrix("drawn"), axis=1)
+    for name in rows.column_names:
+        if name.startswith(DRAWN):
+            block[name] = np.ascontiguousarray(np.packbits(matrix(name), axis=0, bitorder="little"))
     return block
 
 
@@ -107,13 +121,13 @@ def _members(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
     return leaves
 
 
-def _histograms(block: Block, request: Request) -> np.ndarray:
+def _histograms(block: Block, margin: np.ndarray, request: Request) -> np.ndarray:
     """By node, sum, feature and bin. The sums are of rows, of weights if there are any, and of weighted residuals."""
     bins, width, unit = block["bins"], int(block["width"]), request.unit
     leaves = _members(bins, request.splits)
     members = [leaves[node] for node in request.nodes]
-    if "drawn" in block:
-        drawn = np.unpackbits(block["drawn"][request.tree], count=bins.shape[1]).view(bool)
+    if request.sample:
+        drawn = (block[request.sample][request.tree // 8] & (1 << request.tree % 8)) > 0
         members = [inside & drawn for inside in members]
     groups = list(map(np.flatnonzero, members))
     rows = np.concatenate(groups)
@@ -122,7 +136,7 @@ def _histograms(block: Block, request: Request) -> np.ndarray:
     # The first tree fits the signs themselves, and each later one the negative gradient of the log loss.
     residual = block["sign"][rows].astype(float)
     if request.tree:
-        residual = 4 * residual / (1 + np.exp(2 * residual * advanced(block, request.steps)["margin"][rows]))
+        residual = 4 * residual / (1 + np.exp(2 * residual * advanced(margin, bins, request.steps)[rows]))
     weight = np.rint(block["weight"][rows] / unit) if "weight" in block else 1 / unit
 
     # As the two parts of a complex number, weights and residuals are added up in one sweep.

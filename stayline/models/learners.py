@@ -8,6 +8,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -136,12 +137,25 @@ class BoostedTrees(Learner):
         return self.fit_each([examples])[0]
 
     def fit_each(self, sets: Sequence[DataFrame]) -> list[Classifier]:
-        """Large sets share their passes. Small ones go to Spark's trainer, side by side."""
-        spark, estimator = sets[0].sparkSession, self._estimator_for(sets[0])
-        if not all(concurrent_map(spark, lambda examples: boosting.suits(estimator, examples), sets)):
-            return concurrent_map(spark, super().fit, sets)
-        inputs = [_estimator_inputs(examples, "features") for examples in sets]
-        return list(map(Classifier, boosting.fit_each(estimator, sets, inputs)))
+        return self.fit_together([self], sets)[0]
+
+    @staticmethod
+    def fit_together(learners: Sequence["BoostedTrees"], sets: Sequence[DataFrame]) -> list[list[Classifier]]:
+        """By learner, a model for each set. Large sets share all passes; small ones go to Spark's trainer."""
+        spark, estimators = sets[0].sparkSession, {learner: learner._estimator_for(sets[0]) for learner in learners}
+        sharing = {
+            learner: estimator
+            for learner, estimator in estimators.items()
+            if all(concurrent_map(spark, partial(boosting.suits, estimator), sets))
+        }
+        others = [learner for learner in estimators if learner not in sharing]
+        apart = concurrent_map(spark, lambda other: concurrent_map(spark, partial(Learner.fit, other), sets), others)
+        models = dict(zip(others, apart))
+        if sharing:
+            inputs = [_estimator_inputs(examples, "features") for examples in sets]
+            for learner, fits in zip(sharing, boosting.fit_each(list(sharing.values()), sets, inputs)):
+                models[learner] = [Classifier(fit.model()) for fit in fits]
+        return [models[learner] for learner in learners]
 
     def grows_like(self, other: Learner, features: int) -> bool:
         """Whether both give the same trees as far as both go. A share of the features counts in whole features."""

@@ -120,14 +120,13 @@ def evaluate(folds: Folds, candidates: Sequence[BoostedTrees]) -> list[Trial]:
     for candidate in candidates:
         families.setdefault(replace(candidate, n_estimators=0), set()).add(candidate.n_estimators)
 
-    def fit(family: BoostedTrees) -> BoostedTrees:
+    def longest_of(family: BoostedTrees) -> BoostedTrees:
         ready = [known for known in folds.fitted(0) if family.grows_like(known, folds.feature_count)]
         needed = replace(family, n_estimators=max(families[family]))
-        learner = max([*ready, needed], key=lambda one: one.n_estimators)
-        folds.fit_all(learner)
-        return learner
+        return max([*ready, needed], key=lambda one: one.n_estimators)
 
-    fitted = dict(zip(families, concurrent_map(folds.examples.sparkSession, fit, families)))
+    fitted = {family: longest_of(family) for family in families}
+    folds.fit_together(fitted.values())
 
     def run(task: tuple[BoostedTrees, int]) -> dict[tuple[BoostedTrees, int, bool], float]:
         family, fold = task

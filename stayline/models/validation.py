@@ -4,7 +4,7 @@ Every fit is a distributed Spark job. Independent fits run side by side, so that
 left idle while one of them waits between its passes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from stayline.functions.chance import uniform
 from stayline.functions.sql import literal, named, quote
-from stayline.models.learners import PREDICTED_CLASS, Classifier, Learner, settle
+from stayline.models.learners import PREDICTED_CLASS, BoostedTrees, Classifier, Learner, settle
 from stayline.models.rebalancing import Rebalancing, unchanged
 from stayline.operators import metrics
 from stayline.operators.curves import roc_area
@@ -65,6 +65,12 @@ class Folds:
             models = learner.fit_each([self.training[fold] for fold in lacking])
             self._fitted.update({(fold, learner): model for fold, model in zip(lacking, models)})
 
+    def fit_together(self, learners: Iterable[BoostedTrees]) -> None:
+        """``fit_all`` for several settings of boosted trees, which share their passes as well."""
+        lacking = [one for one in learners if any((fold, one) not in self._fitted for fold in self.numbers)]
+        for learner, models in zip(lacking, BoostedTrees.fit_together(lacking, self.training)):
+            self._fitted.update({(fold, learner): model for fold, model in enumerate(models)})
+
     def fitted(self, fold: int) -> list[Learner]:
         """The learners for which ``fit_without`` has a model ready."""
         return [learner for number, learner in list(self._fitted) if number == fold]

@@ -109,3 +109,12 @@ def test_trials_that_start_together_find_each_folds_thresholds_once(folds, monke
     stump = BoostedTrees(n_estimators=1, max_depth=1)
     search.evaluate(folds, [replace(stump, min_leaf_rows=rows, max_bin=bins) for rows in (5, 9) for bins in (15, 63)])
     assert sorted(asked) == [15, 15, 63, 63]
+
+
+def test_different_settings_share_their_passes_and_keep_their_own_trees(folds, passes):
+    learners = [SHORT, SAMPLING, replace(SAMPLING, n_estimators=3, max_depth=1), replace(SHORT, subsample=0.8)]
+    search.evaluate(folds, learners)
+    assert len(passes) == SAMPLING.n_estimators * SAMPLING.max_depth and passes[0] == 8
+    for learner in learners:
+        alone = Learner.fit(learner, folds.training[1])
+        assert largest_gap(folds.fit_without(1, learner), alone, folds.examples) < 1e-9
