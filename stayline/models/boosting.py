@@ -228,6 +228,13 @@ class Fit:
         self.trees.append(tree.nodes(self.thresholds))
         self.weights.append(tree.weight)
 
+    def steps_by_value(self) -> list[Step]:
+        """The steps with thresholds in place of bins, for examples that are not binned."""
+        return [
+            ({node: (feature, float(self.thresholds[feature][at])) for node, (feature, at) in splits.items()}, outputs)
+            for splits, outputs in self.steps
+        ]
+
     def model(self) -> GBTClassificationModel:
         return spark_trees.assembled(self.estimator, self.trees, self.weights, self.profile.features)
 

@@ -3,6 +3,7 @@
 import gc
 import sys
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,15 @@ Splits = Mapping[int, tuple[int, int]]
 # A finished tree's splits, and what each of its leaves adds to the margin.
 Step = tuple[Splits, Mapping[int, float]]
 
+TALLIES = {
+    "model": "bigint",
+    "length": "bigint",
+    "held_out": "boolean",
+    "hits": "bigint",
+    "flagged": "bigint",
+    "churners": "bigint",
+}
+
 _BYTES_PER_BLOCK = 2**25
 _MOST_TRACKED_OBJECTS = 20_000
 
@@ -49,15 +59,7 @@ class Request(NamedTuple):
 
 def binned(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray]) -> Iterator[Block]:
     """Blocks of bounded size from rows with ``features``, a ``sign`` and optionally ``weight`` and samples."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _BYTES_PER_BLOCK:
-            yield _block(pa.Table.from_batches(held), thresholds)
-            held, size = [], 0
-    if held:
-        yield _block(pa.Table.from_batches(held), thresholds)
+    return (_block(rows, thresholds) for rows in _gathered(batches))
 
 
 def advanced(margin: np.ndarray, bins: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
@@ -92,12 +94,50 @@ def summed(blocks: Iterable[Progress], requests: Mapping[int, Request]) -> Itera
     return totals.items()
 
 
-def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
-    def matrix(name: str) -> np.ndarray:
-        return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
+def tallied(
+    batches: Iterable[pa.RecordBatch], models: Sequence[tuple[int, Sequence[Step], Collection[int]]], everywhere: bool
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``TALLIES`` for models given by held-out fold, steps over unbinned features, and numbers of trees.
+
+    A model is judged on its fold, or ``everywhere``. ``flagged`` counts predicted churners, ``hits`` the true ones.
+    """
+    for rows in _gathered(batches):
+        values, folds = np.ascontiguousarray(_matrix(rows, "features")), rows["fold"].to_numpy()
+        churned, tallies = rows["churned"].to_numpy(), []
+        for fold, numbers in groupby(range(len(models)), key=lambda model: models[model][0]):
+            seen, outcome, own = (
+                column if everywhere else column.compress(folds == fold, axis=-1)
+                for column in (values, churned, folds == fold)
+            )
+            for model in numbers:
+                (_, steps, lengths), margin = models[model], np.zeros(len(own))
+                for done, length in pairwise([0, *sorted(lengths)]):
+                    margin = advanced(margin, seen, steps[done:length])
+                    marks = (margin > 0) & outcome, margin > 0, outcome
+                    for held_out, side in ((True, own), (False, ~own)):
+                        tallies.append((model, length, held_out, *(np.count_nonzero(mark & side) for mark in marks)))
+        yield pa.record_batch(dict(zip(TALLIES, map(list, zip(*tallies)))))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_BLOCK:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _matrix(rows: pa.Table, name: str) -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
 
+
+def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
     width = 1 + max(map(len, thresholds))
-    bins = [cuts.searchsorted(values) for cuts, values in zip(thresholds, matrix("features"), strict=True)]
+    bins = [cuts.searchsorted(values) for cuts, values in zip(thresholds, _matrix(rows, "features"), strict=True)]
     block = {
         "bins": np.array(bins, np.min_scalar_type(width)),
         "width": np.array(width),
@@ -107,7 +147,7 @@ def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
         block["weight"] = rows["weight"].to_numpy()
     for name in rows.column_names:
         if name.startswith(DRAWN):
-            block[name] = np.ascontiguousarray(np.packbits(matrix(name), axis=0, bitorder="little"))
+            block[name] = np.ascontiguousarray(np.packbits(_matrix(rows, name), axis=0, bitorder="little"))
     return block
 
 

@@ -8,7 +8,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -80,7 +80,19 @@ class Classifier:
         shorter = self.model._new_java_obj(
             fitted.getClass().getName(), self.model.uid, fitted.trees()[:count], fitted.treeWeights()[:count]
         )
-        return replace(self, model=GBTClassificationModel(shorter).setFeaturesCol("_vector").setPredictionCol("_class"))
+        model = GBTClassificationModel(shorter).setFeaturesCol("_vector").setPredictionCol("_class")
+        return Classifier(model, self.inputs)
+
+
+class GrownTrees(Classifier):
+    """Boosted trees from shared passes. They become a Spark model on first use, since a search needs none."""
+
+    def __init__(self, fit: boosting.Fit):
+        self.fit = fit
+
+    @cached_property
+    def model(self) -> Model:
+        return self.fit.model()
 
 
 @dataclass(frozen=True)
@@ -154,7 +166,7 @@ class BoostedTrees(Learner):
         if sharing:
             inputs = [_estimator_inputs(examples, "features") for examples in sets]
             for learner, fits in zip(sharing, boosting.fit_each(list(sharing.values()), sets, inputs)):
-                models[learner] = [Classifier(fit.model()) for fit in fits]
+                models[learner] = list(map(GrownTrees, fits))
         return [models[learner] for learner in learners]
 
     def grows_like(self, other: Learner, features: int) -> bool:
