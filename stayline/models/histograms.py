@@ -1,6 +1,7 @@
 """What a boosting task does with a block of binned examples: add up their residuals by node, feature and bin."""
 
 import gc
+import math
 import sys
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
@@ -18,7 +19,7 @@ ROOT = 1
 # The names of row samples start like this. A sample has a flag for each example and tree.
 DRAWN = "drawn"
 
-# Arrays by name, each with the examples along its last axis.
+# Arrays by name, each with the examples along its last axis, and the features' numbers of bins as ``widths``.
 Block = dict[str, np.ndarray]
 
 # A block, and its examples' margins in each model that learns from it.
@@ -42,6 +43,10 @@ TALLIES = {
 _BYTES_PER_BLOCK = 2**25
 _MOST_TRACKED_OBJECTS = 20_000
 
+# A joint table pays while it fits the processor's cache and has far fewer cells than there are rows.
+_MOST_JOINT_CELLS = 2**15
+_ROWS_PER_JOINT_CELL = 6
+
 
 class Request(NamedTuple):
     """The ``nodes`` of a growing tree to add up, after the ``steps`` that the margins do not include yet.
@@ -136,11 +141,11 @@ def _matrix(rows: pa.Table, name: str) -> np.ndarray:
 
 
 def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
-    width = 1 + max(map(len, thresholds))
+    widths = [1 + len(cuts) for cuts in thresholds]
     bins = [cuts.searchsorted(values) for cuts, values in zip(thresholds, _matrix(rows, "features"), strict=True)]
     block = {
-        "bins": np.array(bins, np.min_scalar_type(width)),
-        "width": np.array(width),
+        "bins": np.array(bins, np.min_scalar_type(max(widths))),
+        "widths": np.array(widths),
         "sign": rows["sign"].to_numpy(),
     }
     if "weight" in rows.column_names:
@@ -163,31 +168,78 @@ def _members(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
 
 def _histograms(block: Block, margin: np.ndarray, request: Request) -> np.ndarray:
     """By node, sum, feature and bin. The sums are of rows, of weights if there are any, and of weighted residuals."""
-    bins, width, unit = block["bins"], int(block["width"]), request.unit
-    leaves = _members(bins, request.splits)
-    members = [leaves[node] for node in request.nodes]
-    if request.sample:
-        drawn = (block[request.sample][request.tree // 8] & (1 << request.tree % 8)) > 0
-        members = [inside & drawn for inside in members]
-    groups = list(map(np.flatnonzero, members))
-    rows = np.concatenate(groups)
-    offsets = np.repeat(width * np.arange(len(groups)), list(map(len, groups)))
+    bins, sign, weight, unit = block["bins"], block["sign"], block.get("weight"), request.unit
+    drawn = request.sample and (block[request.sample][request.tree // 8] & (1 << request.tree % 8)) > 0
+    if request.splits:
+        leaves = _members(bins, request.splits)
+        groups = [np.flatnonzero(leaves[node] & drawn if request.sample else leaves[node]) for node in request.nodes]
+        rows, count = np.concatenate(groups), len(groups)
+        group = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), list(map(len, groups)))
+        bins, sign, margin = _columns(bins, rows), sign.take(rows), margin.take(rows)
+        weight = None if weight is None else weight.take(rows)
+    elif request.sample:
+        # Adding up the few rows that were not drawn, in a group of their own, costs less than picking out the others.
+        group, count = (~drawn).view(np.uint8), 2
+    else:
+        group, count = np.zeros(len(sign), np.uint8), 1
 
     # The first tree fits the signs themselves, and each later one the negative gradient of the log loss.
-    residual = block["sign"][rows].astype(float)
     if request.tree:
-        residual = 4 * residual / (1 + np.exp(2 * residual * advanced(margin, bins, request.steps)[rows]))
-    weight = np.rint(block["weight"][rows] / unit) if "weight" in block else 1 / unit
+        residual = advanced(margin, bins, request.steps) * (2 * sign)
+        np.exp(residual, out=residual)
+        residual += 1
+        np.divide(4 * sign, residual, out=residual)
+    else:
+        residual = sign.astype(float)
+    multiples = 1 / unit if weight is None else np.rint(weight / unit)
+    residual *= multiples
 
     # As the two parts of a complex number, weights and residuals are added up in one sweep.
-    terms = np.empty(len(rows), complex)
-    terms.real, terms.imag = weight * unit, np.rint(weight * residual) * unit
-    sums, counts = np.zeros((len(bins), len(groups) * width), complex), []
-    takes_all = len(groups[0]) == bins.shape[1]
-    for own, total in zip(bins, sums):
-        cells = own.astype(np.intp) if takes_all else offsets + own.take(rows)
-        np.add.at(total, cells, terms)
-        if "weight" in block:
-            counts.append(np.bincount(cells, minlength=len(total)))
-    found = np.array([counts, sums.real, sums.imag] if counts else [sums.real, sums.imag])
-    return found.reshape(len(found), len(bins), len(groups), width).transpose(2, 0, 1, 3)
+    terms = np.empty(len(sign), complex)
+    terms.real = multiples * unit
+    np.multiply(np.rint(residual, out=residual), unit, out=terms.imag)
+    return _sums_by_bin(terms, group, count, bins, block["widths"].tolist(), weight is not None)[: len(request.nodes)]
+
+
+def _columns(bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    chosen = np.empty((len(bins), len(rows)), bins.dtype)
+    for own, into in zip(bins, chosen):
+        own.take(rows, out=into, mode="wrap")
+    return chosen
+
+
+def _sums_by_bin(
+    terms: np.ndarray, group: np.ndarray, groups: int, bins: np.ndarray, widths: Sequence[int], counted: bool
+) -> np.ndarray:
+    """One sweep fills the joint table of a bundle of features, and each feature's sums are that table's totals."""
+    found = np.zeros((groups, 2 + counted, len(bins), max(widths)))
+    for bundle in _bundles(widths, min(_MOST_JOINT_CELLS, len(terms) // _ROWS_PER_JOINT_CELL) // groups):
+        size = groups * math.prod(widths[feature] for feature in bundle)
+        cells = group.astype(np.promote_types(bins.dtype, np.min_scalar_type(size)))
+        for feature in bundle:
+            cells *= widths[feature]
+            cells += bins[feature]
+        cells, sums = cells.astype(np.intp), np.zeros(size, complex)
+        np.add.at(sums, cells, terms)
+        counts = [np.bincount(cells, minlength=size)] if counted else []
+        joint = np.array([*counts, sums.real, sums.imag])
+        for feature in bundle:
+            joint = joint.reshape(len(joint), groups, widths[feature], -1)
+            found[:, :, feature, : widths[feature]] = joint.sum(axis=3).swapaxes(0, 1)
+            joint = joint.sum(axis=2)
+    return found
+
+
+def _bundles(widths: Sequence[int], most_cells: int) -> list[list[int]]:
+    """The features in few bundles, each with at most so many combinations of bins unless it is a single feature."""
+    bundles, sizes = [], []
+    for feature in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        for place, size in enumerate(sizes):
+            if size * widths[feature] <= most_cells:
+                bundles[place].insert(0, feature)
+                sizes[place] *= widths[feature]
+                break
+        else:
+            bundles.append([feature])
+            sizes.append(widths[feature])
+    return bundles
