@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row
 
 from stayline.functions.sql import literal, named
 from stayline.models import spark_trees
-from stayline.models.histograms import DRAWN, ROOT, Progress, Request, Step, binned, renewed, summed
+from stayline.models.histograms import DRAWN, ROOT, Progress, Request, Step, binned, merged, renewed, summed
 from stayline.runtime import concurrent_map, shared_folder
 from stayline.schemas import LABEL
 
@@ -35,7 +35,7 @@ FEWEST_EXAMPLES = 20_000
 _MOST_CELLS_PER_LEVEL = 2**19
 _MOST_ESTIMATORS = 12
 
-_ROWS_PER_TASK = range(50_000, 4_000_000)
+_ROWS_PER_TASK = range(150_000, 4_000_000)
 _MOST_TASKS_TO_DRIVER = 48
 _TREES_PER_CACHE = 5
 _TREES_PER_CHECKPOINT = 50
@@ -287,7 +287,7 @@ def _dealt(groups: Sequence[tuple[dict[int, Fit], RDD]]) -> RDD:
         return ((places[source], block) for block in blocks)
 
     everything = context.union([blocks for _, blocks in groups])
-    return everything.mapPartitionsWithIndex(placed).partitionBy(tasks, int).values()
+    return everything.mapPartitionsWithIndex(placed).partitionBy(tasks, int).values().mapPartitions(merged)
 
 
 def _add_up(blocks: RDD, requests: dict[int, Request]) -> dict[int, np.ndarray]:

@@ -41,6 +41,7 @@ TALLIES = {
 }
 
 _BYTES_PER_BLOCK = 2**25
+_ROWS_PER_MERGED_BLOCK = 200_000
 _MOST_TRACKED_OBJECTS = 20_000
 
 # A joint table pays while it fits the processor's cache and has far fewer cells than there are rows.
@@ -67,6 +68,17 @@ def binned(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray])
     return (_block(rows, thresholds) for rows in _gathered(batches))
 
 
+def merged(blocks: Iterable[Progress]) -> Iterator[Progress]:
+    """Blocks of the same models joined into larger ones, since each block costs a pass a set of histograms."""
+    held: dict[tuple[int, ...], list[Progress]] = {}
+    for block, margins in blocks:
+        alike = held.setdefault(tuple(margins), [])
+        alike.append((block, margins))
+        if sum(len(other["sign"]) for other, _ in alike) >= _ROWS_PER_MERGED_BLOCK:
+            yield _joined(held.pop(tuple(margins)))
+    yield from map(_joined, held.values())
+
+
 def advanced(margin: np.ndarray, bins: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
     """The margins with the outputs of further trees added."""
     for splits, outputs in steps:
@@ -156,6 +168,13 @@ def _block(rows: pa.Table, thresholds: Sequence[np.ndarray]) -> Block:
     return block
 
 
+def _joined(alike: Sequence[Progress]) -> Progress:
+    block, margins = (
+        {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]} for parts in zip(*alike)
+    )
+    return {**block, "widths": alike[0][0]["widths"]}, margins
+
+
 def _members(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
     """For each leaf, which examples are in it."""
     leaves = {ROOT: np.ones(bins.shape[1], bool)}

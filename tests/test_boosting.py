@@ -142,3 +142,23 @@ def test_features_share_their_sweeps_and_keep_their_own_sums():
         expected = [[np.bincount(own[inside], terms[inside], 300) for own in values] for terms in (signs**2, signs)]
         assert np.array_equal(sums, expected)
     assert len(histograms._bundles(widths, 5000)) == 2
+
+
+def test_small_partitions_are_added_up_as_one_block(examples, monkeypatch):
+    layouts, add_up = [], boosting._add_up
+
+    def noted(blocks, requests):
+        layouts.append(blocks.map(lambda progress: len(progress[0]["sign"])).glom().collect())
+        return add_up(blocks, requests)
+
+    monkeypatch.setattr(boosting, "_add_up", noted)
+    BoostedTrees(n_estimators=1, max_depth=1).fit(examples.union(examples))
+    assert layouts == [[[90_000]]]
+
+
+def test_merged_blocks_stay_bounded_and_apart_by_model(monkeypatch):
+    monkeypatch.setattr(histograms, "_ROWS_PER_MERGED_BLOCK", 2)
+    [block] = histograms.binned([pa.record_batch({"features": [[0.5]], "sign": [1]})], [np.array([0.5])])
+    parts = [(block, {model: np.array([margin])}) for margin, model in enumerate([0, 1, 0, 0])]
+    found = [{model: own.tolist() for model, own in margins.items()} for _, margins in histograms.merged(parts)]
+    assert found == [{0: [0, 2]}, {1: [1]}, {0: [3]}]
