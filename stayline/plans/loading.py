@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.new_period import Intake, date_columns
-from stayline.functions.dates import month_label
 from stayline.operators.calendar import DateWindow, check_dates, day_of, parse_dates, require_valid, within
 from stayline.operators.frames import columns_of_type, per_table
 from stayline.operators.narrowing import narrow, narrow_like
@@ -100,7 +99,7 @@ def append_accepted(store: Store, table: str, rows: DataFrame, intake: Intake, b
 
 def read_window(store: Store, table: str, window: DateWindow) -> DataFrame:
     """The rows of a raw log table dated in the window, both end days included. Only its months are read."""
-    rows = store.read_partitions(table, lambda month: f"{window.start:%Y-%m}" <= month <= f"{window.end:%Y-%m}")
+    rows = store.read_partitions(table, lambda month: f"{window.start:%Y-%m}" <= month[:7] <= f"{window.end:%Y-%m}")
     return within(rows, date_columns(rows)[0], window)
 
 
@@ -111,4 +110,5 @@ def load_account(store: Store) -> DataFrame:
 
 
 def _month(rows: DataFrame) -> str:
-    return f"nvl({month_label(day_of(rows, date_columns(rows)[0]))}, 'none')"
+    """The first day of each row's month. The writer sorts every row by this, and dates sort faster than text."""
+    return f"trunc({day_of(rows, date_columns(rows)[0])}, 'month')"

@@ -90,3 +90,14 @@ def test_a_load_is_accounted_for_read_by_month_and_widened_by_appends(spark, tmp
     assert_same_rows(march.select("date", "num_25"), [(20170301, 1), (20170331, 1), (20170315, 70_000)])
     assert {("num_25", "int"), ("num_50", "tinyint")} <= set(march.dtypes)
     assert len(march.inputFiles()) == 2 and len(store.read("user_logs").inputFiles()) == 4
+
+
+def test_months_are_stored_by_date_and_those_stored_by_name_stay_readable(spark, tmp_path):
+    def logs(*days):
+        return spark.createDataFrame([("a", day) for day in days], "msno string, date bigint")
+
+    store, known = Store(spark, str(tmp_path)), spark.sql("SELECT 'a' AS msno")
+    store.write("user_logs", logs(20170305), partition="'2017-03'")
+    loading.append_accepted(store, "user_logs", logs(20170320), Intake(known, known), "week")
+    assert len(list(tmp_path.rglob("*=2017-03-01"))) == 1
+    assert_same_rows(loading.read_window(store, "user_logs", DEFAULT_WINDOW), [("a", 20170305), ("a", 20170320)])
