@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.sql import literal
-from stayline.models import boosting
+from stayline.models import boosting, forests
 from stayline.operators.frames import aggregate
 from stayline.runtime import concurrent_map, materialize
 from stayline.schemas import LABEL
@@ -199,6 +199,17 @@ class RandomForest(Learner):
     max_depth: int = 8
     random_state: int = 42
 
+    def fit(self, examples: DataFrame) -> Classifier | Ensemble:
+        return self.fit_each([examples])[0]
+
+    def fit_each(self, sets: Sequence[DataFrame]) -> list[Classifier | Ensemble]:
+        """Large sets are grown from cached bins and share their bootstrap draws; others go to Spark's trainer."""
+        spark, estimator = sets[0].sparkSession, self._estimator_for(sets[0])
+        if not all(concurrent_map(spark, partial(forests.suits, estimator), sets)):
+            return concurrent_map(spark, partial(Learner.fit, self), sets)
+        inputs = [_estimator_inputs(examples, "features") for examples in sets]
+        return list(map(Classifier, forests.fit_bagged(estimator, sets, inputs)))
+
     def _estimator(self) -> Estimator:
         return RandomForestClassifier(
             numTrees=self.n_estimators, maxDepth=self.max_depth, seed=self.random_state, **_COLUMNS
@@ -217,20 +228,26 @@ class ExtraTrees(RandomForest):
     thresholds_per_feature: int = 6
     trees_per_draw: int = 10
 
-    def fit(self, examples: DataFrame) -> Ensemble:
+    def fit_each(self, sets: Sequence[DataFrame]) -> list[Ensemble]:
+        """On a large set all groups of trees share their passes; on others Spark's trainer fits them in turn."""
+        return concurrent_map(sets[0].sparkSession, self._fit_groups, sets)
+
+    def _fit_groups(self, examples: DataFrame) -> Ensemble:
         values = examples.selectExpr("posexplode(features) AS (place, value)")
         ranges = sorted(aggregate(values, ["place"], {"low": "min(value)", "high": "max(value)"}).collect())
-        draws = math.ceil(self.n_estimators / self.trees_per_draw)
-
-        def fit_group(draw: int) -> Classifier:
+        draws, groups, cuts = math.ceil(self.n_estimators / self.trees_per_draw), [], []
+        for draw in range(draws):
             random = np.random.default_rng([self.random_state, draw])
-            thresholds = [random.uniform(low, high, self.thresholds_per_feature).tolist() for _, low, high in ranges]
-            tests = "(value, cuts) -> transform(cuts, cut -> double(value > cut))"
+            cuts.append([random.uniform(low, high, self.thresholds_per_feature).tolist() for _, low, high in ranges])
             trees = (self.n_estimators + draw) // draws
-            group = replace(self, n_estimators=trees, random_state=self.random_state + draw)
-            return group._fit(examples, f"flatten(zip_with(features, {literal(thresholds)}, {tests}))")
-
-        return Ensemble(list(map(fit_group, range(draws))))
+            groups.append(replace(self, n_estimators=trees, random_state=self.random_state + draw))
+
+        estimators = [group._estimator_for(examples) for group in groups]
+        if all(forests.suits(estimator, examples, self.thresholds_per_feature, draws) for estimator in estimators):
+            return Ensemble(list(map(Classifier, forests.fit_on_tests(estimators, np.array(cuts), examples))))
+        tests = "(value, cuts) -> transform(cuts, cut -> double(value > cut))"
+        inputs = (f"flatten(zip_with(features, {literal(thresholds)}, {tests}))" for thresholds in cuts)
+        return Ensemble([group._fit(examples, columns) for group, columns in zip(groups, inputs)])
 
     def _estimator(self) -> Estimator:
         return super()._estimator().setBootstrap(False).setMaxBins(2)

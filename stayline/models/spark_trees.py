@@ -1,16 +1,29 @@
-"""The parts of Spark ML's boosted trees that have no Python wrapper: thresholds, feature draws, model assembly."""
+"""The parts of Spark ML's trees that have no Python wrapper: thresholds, random draws, model assembly."""
 
 import json
 from collections.abc import Sequence
 from functools import lru_cache
+from threading import Lock
 
 import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import DataFrame, SparkSession
 
+from stayline.functions.sql import literal
 
-def candidate_thresholds(estimator: GBTClassifier, inputs: DataFrame) -> list[np.ndarray]:
+# Spark looks for thresholds in a sample of about this size.
+_ROWS_FOR_THRESHOLDS = 10_000
+_NODE_ARRAY = "[Lorg.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData;"
+_DRAWING = Lock()
+
+
+def candidate_thresholds(estimator: GBTClassifier | RandomForestClassifier, inputs: DataFrame) -> list[np.ndarray]:
     """For each feature, the ascending thresholds that the estimator would try. Invalid inputs are refused."""
     jvm = SparkContext._jvm
     estimator._transfer_params_to_java()
@@ -25,19 +38,52 @@ def candidate_thresholds(estimator: GBTClassifier, inputs: DataFrame) -> list[np
     return [np.array([split["threshold"] for split in feature], float) for feature in features]
 
 
+def threshold_sample(spark: SparkSession, seed: int, sizes: Sequence[int]) -> tuple[float, DataFrame]:
+    """The share of examples in which Spark looks for two bins, and each one's ``part`` and ``example`` number."""
+    share, every = min(1.0, _ROWS_FOR_THRESHOLDS / sum(sizes)), _numbered(spark, sizes)._jdf
+    generator = SparkContext._jvm.org.apache.spark.util.random.XORShiftRandom(seed)
+    drawn = every.rdd().sample(False, share, generator.nextInt())
+    return share, DataFrame(spark._jsparkSession.createDataFrame(drawn, every.schema()), spark)
+
+
+def bootstrap_draws(spark: SparkSession, estimator: RandomForestClassifier, sizes: Sequence[int]) -> DataFrame:
+    """In partitions of these sizes, each ``place`` as often as it is drawn. Places count by example, then by tree."""
+    jvm, trees = SparkContext._jvm, estimator.getNumTrees()
+    encoders = jvm.org.apache.spark.sql.Encoders
+    as_pairs = encoders.tuple(encoders.INT(), encoders.INT())
+    every = (
+        _numbered(spark, sizes)
+        .selectExpr("example", f"explode(sequence(0, {trees - 1})) AS tree")
+        .selectExpr("0 AS key", f"example * {trees} + tree AS place")
+    )
+    pairs = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(getattr(every._jdf, "as")(as_pairs).javaRDD())
+    # Of Spark's samplers, only this one seeds its partitions as a forest does.
+    drawn = pairs.sampleByKey(True, {0: 1.0}, estimator.getSeed() + 1)
+    return DataFrame(spark._jsparkSession.createDataset(drawn.rdd(), as_pairs).toDF(), spark).selectExpr("_2 AS place")
+
+
 @lru_cache(maxsize=1024)
 def feature_draws(seed: int, nodes: int, features: int, wanted: int) -> list[list[int]]:
-    """The ``wanted`` features that Spark offers to each of the first ``nodes`` that it splits in a tree."""
-    draws = [list(range(wanted)) for _ in range(nodes)]
+    """The ``wanted`` features that Spark offers to each of the first ``nodes`` that it splits in a tree or forest."""
+    draws = np.tile(np.arange(wanted), (nodes, 1))
     if wanted < features:
-        seeds = SparkContext._jvm.java.util.Random(seed)
-        generator = SparkContext._jvm.org.apache.spark.util.random.XORShiftRandom
-        for reservoir in draws:
-            uniform = generator(seeds.nextLong()).nextDouble
-            for feature in range(wanted, features):
-                if (place := int(uniform() * (feature + 1))) < wanted:
-                    reservoir[place] = feature
-    return draws
+        with _DRAWING:
+            states = np.array(_generator_states(seed, nodes), np.int64).view(np.uint64)
+        for feature in range(wanted, features):
+            uniform = ((_next_bits(states, 26) << 27) + _next_bits(states, 27)) / 2**53
+            places = (uniform * (feature + 1)).astype(int)
+            draws[places < wanted, places[places < wanted]] = feature
+    return draws.tolist()
+
+
+@lru_cache(maxsize=1024)
+def tree_order(trees: frozenset[int]) -> list[int]:
+    """The order in which Spark splits the nodes of these trees, which is that of a Scala map."""
+    table = SparkContext._jvm.scala.collection.mutable.HashMap()
+    for tree in trees:
+        table.update(tree, tree)
+    keys = table.toMap(getattr(getattr(SparkContext._jvm, "scala.$less$colon$less$"), "MODULE$").refl()).keysIterator()
+    return json.loads(keys.mkString("[", ",", "]"))
 
 
 def assembled(
@@ -46,7 +92,7 @@ def assembled(
     """A model with the estimator's settings, from each tree's nodes in the form in which Spark saves them."""
     jvm, new_array = SparkContext._jvm, SparkContext._gateway.new_array
     ml, parser = jvm.org.apache.spark.ml, jvm.com.google.gson.Gson()
-    node_array = jvm.java.lang.Class.forName("[Lorg.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData;")
+    node_array = jvm.java.lang.Class.forName(_NODE_ARRAY)
     reader, tree_class = _scala_object("ml.tree.DecisionTreeModelReadWrite"), ml.regression.DecisionTreeRegressionModel
     members, factors = new_array(tree_class, len(trees)), new_array(jvm.double, len(trees))
     for place, (nodes, weight) in enumerate(zip(trees, weights, strict=True)):
@@ -56,5 +102,42 @@ def assembled(
     return estimator._copyValues(model)
 
 
+def assembled_forest(
+    estimator: RandomForestClassifier, trees: Sequence[Sequence[dict]], features: int
+) -> RandomForestClassificationModel:
+    """``assembled`` for a forest over two classes."""
+    jvm, uid = SparkContext._jvm, estimator.uid
+    classes, parser = jvm.org.apache.spark.ml.classification, jvm.com.google.gson.Gson()
+    node_array, tree_class = jvm.java.lang.Class.forName(_NODE_ARRAY), classes.DecisionTreeClassificationModel
+    reader = _scala_object("ml.tree.DecisionTreeModelReadWrite")
+    members = SparkContext._gateway.new_array(tree_class, len(trees))
+    for place, nodes in enumerate(trees):
+        root = reader.buildTreeFromNodes(parser.fromJson(json.dumps(nodes), node_array), "gini")
+        members[place] = tree_class(f"{uid}_{place}", root, features, 2)
+    model = RandomForestClassificationModel(classes.RandomForestClassificationModel(uid, members, features, 2))
+    return estimator._copyValues(model)
+
+
+def _numbered(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
+    """Stand-ins for examples. Spark's samples go by partition and place, so they can be drawn without a scan."""
+    parts = spark.range(0, len(sizes), 1, len(sizes)).selectExpr("id", f"int({literal(list(sizes))}[int(id)]) AS size")
+    return parts.where("size > 0").selectExpr("id AS part", "explode(sequence(0, size - 1)) AS example")
+
+
+@lru_cache(maxsize=32)
+def _generator_states(seed: int, nodes: int) -> list[int]:
+    """Where each node's random generator starts. A forest needs too many numbers to fetch each from the JVM."""
+    jvm = SparkContext._jvm
+    seeds = json.loads(jvm.java.util.Arrays.toString(jvm.java.util.Random(seed).longs(nodes).toArray()))
+    return list(map(_scala_object("util.random.XORShiftRandom").hashSeed, seeds))
+
+
+def _next_bits(states: np.ndarray, bits: int) -> np.ndarray:
+    states ^= states << 21
+    states ^= states >> 35
+    states ^= states << 4
+    return states & (2**bits - 1)
+
+
 def _scala_object(name: str):
     return getattr(getattr(SparkContext._jvm, f"org.apache.spark.{name}$"), "MODULE$")
