@@ -5,7 +5,7 @@ A *test* asks whether a feature lies above one of its thresholds. Tests are numb
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -49,6 +49,17 @@ class Request(NamedTuple):
     sums: np.ndarray | None
 
 
+class Routes(NamedTuple):
+    """A finished tree, filled up to its full depth. Node ``n`` leads to ``2n`` if its feature is at most its cut.
+
+    ``shares`` are those of the two classes in each node of the last level.
+    """
+
+    features: np.ndarray
+    cuts: np.ndarray
+    shares: np.ndarray
+
+
 def binned(batches: Iterable[pa.RecordBatch], thresholds: Sequence[np.ndarray]) -> list[Binned]:
     """All rows with ``features`` and a ``label`` as one item, or no item if there are no rows."""
     kind, parts = np.min_scalar_type(max(map(len, thresholds))), []
@@ -106,6 +117,28 @@ def gini(sums: np.ndarray) -> np.ndarray:
     return 1 - shares[0] * shares[0] - shares[1] * shares[1]
 
 
+def voting(forests: Sequence[Sequence[Routes]], features: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from a batch of examples' features to the forests' mean probability of churn."""
+
+    def vote(batch: pa.Array) -> pa.Array:
+        values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), features)
+        return pa.array(sum(_probability(trees, values) for trees in forests) / len(forests))
+
+    return vote
+
+
+def _probability(trees: Sequence[Routes], values: np.ndarray) -> np.ndarray:
+    starts, votes = np.arange(len(values)) * values.shape[1], np.zeros((len(values), 2))
+    for features, cuts, shares in trees:
+        node = np.ones(len(values), np.intp)
+        for _ in range(len(shares).bit_length() - 1):
+            left = values.take(starts + features.take(node)) <= cuts.take(node)
+            node += node
+            node += ~left
+        votes += shares.take(node - len(shares), axis=0)
+    return votes[:, 1] / (votes[:, 0] + votes[:, 1])
+
+
 def _best(histogram: np.ndarray, request: Request) -> Splits:
     running, nodes = histogram.cumsum(axis=3), np.arange(len(request.offered))
     width = running.shape[3]

@@ -18,10 +18,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.models import spark_trees
-from stayline.models.forest_levels import Request, Splits, binned, by_class, chosen, gini, sampled, summed
+from stayline.models.forest_levels import (
+    Request,
+    Routes,
+    Splits,
+    binned,
+    by_class,
+    chosen,
+    gini,
+    sampled,
+    summed,
+    voting,
+)
 from stayline.models.histograms import ROOT
 from stayline.operators.frames import aggregate
 from stayline.runtime import concurrent_map
@@ -76,7 +88,7 @@ def suits(estimator: RandomForestClassifier, examples: DataFrame, columns: int =
 
 def fit_bagged(
     estimator: RandomForestClassifier, sets: Sequence[DataFrame], inputs: Sequence[DataFrame]
-) -> list[RandomForestClassificationModel]:
+) -> list["Fit"]:
     """A forest with bootstrap on each set. ``inputs`` are the same sets with the columns that the estimator reads."""
     spark = sets[0].sparkSession
     thresholds = concurrent_map(spark, lambda rows: spark_trees.candidate_thresholds(estimator.copy(), rows), inputs)
@@ -91,7 +103,7 @@ def fit_bagged(
         tests = [np.array(list(map(len, own))) for own in thresholds]
         forests = [_Forest(estimator, _Columns(np.arange(len(own)), own.cumsum() - own, own)) for own in tests]
 
-        def fit(place: int) -> RandomForestClassificationModel:
+        def fit(place: int) -> Fit:
             weights = _profile(sets[place]).weights
             pairs = bins[place].glom().zip(draws[bins[place].getNumPartitions()].glom())
             blocks = pairs.flatMap(lambda pair: [by_class(rows, weights, copies) for rows, copies in zip(*pair)])
@@ -100,9 +112,7 @@ def fit_bagged(
         return concurrent_map(spark, fit, range(len(sets)))
 
 
-def fit_on_tests(
-    estimators: Sequence[RandomForestClassifier], cuts: np.ndarray, examples: DataFrame
-) -> list[RandomForestClassificationModel]:
+def fit_on_tests(estimators: Sequence[RandomForestClassifier], cuts: np.ndarray, examples: DataFrame) -> list["Fit"]:
     """Forests without bootstrap, whose columns tell whether a feature is above each of the forest's cuts for it.
 
     ``cuts`` go by forest and feature. The models have the cuts in their splits, so they score the plain features.
@@ -118,6 +128,25 @@ def fit_on_tests(
         return _grown(forests, bins.map(partial(by_class, weights=_profile(examples).weights)), thresholds)
 
 
+def mean_probability(fits: Sequence["Fit"]) -> Column:
+    """The mean of the forests' probabilities of churn for ``features``, found for a batch of rows at a time."""
+    routes = [[tree.routes(fit.thresholds) for tree in fit.trees] for fit in fits]
+    return F.arrow_udf(voting(routes, len(fits[0].thresholds)), "double")(F.expr("cast(features AS array<double>)"))
+
+
+class Fit(NamedTuple):
+    """An estimator's finished trees, and each feature's thresholds, by which their tests are numbered."""
+
+    estimator: RandomForestClassifier
+    trees: Sequence["_Tree"]
+    thresholds: Sequence[np.ndarray]
+
+    def model(self) -> RandomForestClassificationModel:
+        tests = [(feature, cut) for feature, cuts in enumerate(self.thresholds) for cut in cuts.tolist()]
+        trees = [tree.nodes(tests) for tree in self.trees]
+        return spark_trees.assembled_forest(self.estimator, trees, len(self.thresholds))
+
+
 class _Tree:
     """A classification tree that grows level by level. ``open`` has the nodes to split, in Spark's order."""
 
@@ -153,13 +182,8 @@ class _Tree:
         self._path.append((kept // 2, 2 * self._tests[self.open // 2] + self.open % 2))
 
     def nodes(self, tests: Sequence[tuple[int, float]]) -> list[dict]:
-        """The nodes as Spark saves them, in preorder. Twin leaves of one class are merged. Rows are not counted."""
-        classes, inner = self._sums.argmax(axis=0).tolist(), set()
-        for node in np.flatnonzero(self._gains > 0)[::-1].tolist():
-            if inner & {2 * node, 2 * node + 1} or classes[2 * node] != classes[2 * node + 1]:
-                inner.add(node)
-            else:
-                classes[node] = classes[2 * node]
+        """The nodes as Spark saves them, in preorder. Rows are not counted."""
+        classes, inner = self._pruned()
         every = [ROOT, *(2 * node + side for node in inner for side in (0, 1))]
         ids, impurities = dict(zip(sorted(every, key=bin), count())), gini(self._sums)
 
@@ -179,6 +203,26 @@ class _Tree:
 
         return list(map(saved, ids))
 
+    def routes(self, thresholds: Sequence[np.ndarray]) -> Routes:
+        """The same tree as arrays. A leaf hands its sums down to all places below it."""
+        (_, inner), leaves = self._pruned(), list(range(2 * self._first_leaf))
+        for node in range(ROOT, self._first_leaf):
+            if node not in inner:
+                leaves[2 * node] = leaves[2 * node + 1] = leaves[node]
+        sums, tests = self._sums[:, leaves[self._first_leaf :]], self._tests[: self._first_leaf]
+        features = np.repeat(np.arange(len(thresholds)), list(map(len, thresholds)))
+        return Routes(features[tests], np.concatenate(thresholds)[tests], (sums / (sums[0] + sums[1])).T.copy())
+
+    def _pruned(self) -> tuple[list[int], set[int]]:
+        """Each node's class, and the nodes that still split once twin leaves of one class are merged."""
+        classes, inner = self._sums.argmax(axis=0).tolist(), set()
+        for node in np.flatnonzero(self._gains > 0)[::-1].tolist():
+            if inner & {2 * node, 2 * node + 1} or classes[2 * node] != classes[2 * node + 1]:
+                inner.add(node)
+            else:
+                classes[node] = classes[2 * node]
+        return classes, inner
+
 
 class _Forest:
     """An estimator's trees, which take their columns from one sequence of draws."""
@@ -198,9 +242,7 @@ class _Forest:
         return [(self.trees[number], self.trees[number].request(self._draws)) for number in growing]
 
 
-def _grown(
-    forests: Sequence[_Forest], blocks: RDD, thresholds: Sequence[np.ndarray]
-) -> list[RandomForestClassificationModel]:
+def _grown(forests: Sequence[_Forest], blocks: RDD, thresholds: Sequence[np.ndarray]) -> list[Fit]:
     tasks = math.ceil(blocks.getNumPartitions() / _PARTITIONS_PER_MERGING_TASK)
     trees = [tree for forest in forests for tree in forest.trees]
     numbers = dict(zip(trees, count()))
@@ -210,11 +252,7 @@ def _grown(
             by_tree = sums.repartitionAndSortWithinPartitions(min(tasks, len(requests)), lambda key: key[0])
             for number, splits in by_tree.mapPartitions(partial(chosen, requests=requests)).collect():
                 trees[number].grow(splits)
-    tests = [(feature, cut) for feature, cuts in enumerate(thresholds) for cut in cuts.tolist()]
-    return [
-        spark_trees.assembled_forest(forest.estimator, [tree.nodes(tests) for tree in forest.trees], len(thresholds))
-        for forest in forests
-    ]
+    return [Fit(forest.estimator, forest.trees, thresholds) for forest in forests]
 
 
 def _usable(

@@ -71,6 +71,10 @@ class Classifier:
         probability = F.get(vector_to_array(F.expr("probability")), 1)
         return scored.withColumn(into, probability).drop("_vector", "_class", "rawPrediction", "probability")
 
+    def score_in_bulk(self, rows: DataFrame, into: str = "prob_churn") -> DataFrame:
+        """The probabilities of ``score`` by the fastest way for many rows, which may pass through Python."""
+        return self.score(rows, into)
+
     def first_trees(self, count: int) -> "Classifier":
         """The boosted model as it stood after ``count`` trees, which equals a fit of that length."""
         fitted = self.model._java_obj
@@ -95,6 +99,20 @@ class GrownTrees(Classifier):
         return self.fit.model()
 
 
+class GrownForest(Classifier):
+    """A forest from cached bins. It becomes a Spark model on first use, since a comparison needs none."""
+
+    def __init__(self, fit: forests.Fit):
+        self.fit = fit
+
+    @cached_property
+    def model(self) -> Model:
+        return self.fit.model()
+
+    def score_in_bulk(self, rows: DataFrame, into: str = "prob_churn") -> DataFrame:
+        return rows.withColumn(into, forests.mean_probability([self.fit]))
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Fitted models that have an equal say."""
@@ -107,6 +125,11 @@ class Ensemble:
             rows = member.score(rows, vote)
         return rows.withColumn(into, F.expr(f"({' + '.join(votes)}) / {len(votes)}")).drop(*votes)
 
+    def score_in_bulk(self, rows: DataFrame, into: str = "prob_churn") -> DataFrame:
+        if all(isinstance(member, GrownForest) for member in self.members):
+            return rows.withColumn(into, forests.mean_probability([member.fit for member in self.members]))
+        return self.score(rows, into)
+
 
 class Learner(ABC):
     """A kind of model with its settings."""
@@ -208,7 +231,7 @@ class RandomForest(Learner):
         if not all(concurrent_map(spark, partial(forests.suits, estimator), sets)):
             return concurrent_map(spark, partial(Learner.fit, self), sets)
         inputs = [_estimator_inputs(examples, "features") for examples in sets]
-        return list(map(Classifier, forests.fit_bagged(estimator, sets, inputs)))
+        return list(map(GrownForest, forests.fit_bagged(estimator, sets, inputs)))
 
     def _estimator(self) -> Estimator:
         return RandomForestClassifier(
@@ -244,7 +267,7 @@ class ExtraTrees(RandomForest):
 
         estimators = [group._estimator_for(examples) for group in groups]
         if all(forests.suits(estimator, examples, self.thresholds_per_feature, draws) for estimator in estimators):
-            return Ensemble(list(map(Classifier, forests.fit_on_tests(estimators, np.array(cuts), examples))))
+            return Ensemble(list(map(GrownForest, forests.fit_on_tests(estimators, np.array(cuts), examples))))
         tests = "(value, cuts) -> transform(cuts, cut -> double(value > cut))"
         inputs = (f"flatten(zip_with(features, {literal(thresholds)}, {tests}))" for thresholds in cuts)
         return Ensemble([group._fit(examples, columns) for group, columns in zip(groups, inputs)])

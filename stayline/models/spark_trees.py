@@ -51,11 +51,7 @@ def bootstrap_draws(spark: SparkSession, estimator: RandomForestClassifier, size
     jvm, trees = SparkContext._jvm, estimator.getNumTrees()
     encoders = jvm.org.apache.spark.sql.Encoders
     as_pairs = encoders.tuple(encoders.INT(), encoders.INT())
-    every = (
-        _numbered(spark, sizes)
-        .selectExpr("example", f"explode(sequence(0, {trees - 1})) AS tree")
-        .selectExpr("0 AS key", f"example * {trees} + tree AS place")
-    )
+    every = _numbered(spark, [size * trees for size in sizes]).selectExpr("0 AS key", "example AS place")
     pairs = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(getattr(every._jdf, "as")(as_pairs).javaRDD())
     # Of Spark's samplers, only this one seeds its partitions as a forest does.
     drawn = pairs.sampleByKey(True, {0: 1.0}, estimator.getSeed() + 1)
@@ -120,8 +116,11 @@ def assembled_forest(
 
 def _numbered(spark: SparkSession, sizes: Sequence[int]) -> DataFrame:
     """Stand-ins for examples. Spark's samples go by partition and place, so they can be drawn without a scan."""
-    parts = spark.range(0, len(sizes), 1, len(sizes)).selectExpr("id", f"int({literal(list(sizes))}[int(id)]) AS size")
-    return parts.where("size > 0").selectExpr("id AS part", "explode(sequence(0, size - 1)) AS example")
+    # A range yields its rows as they are read, whereas a task would hold all rows of an exploded sequence at once.
+    longest = max(sizes)
+    slots = spark.range(0, len(sizes) * longest, 1, len(sizes))
+    numbered = slots.selectExpr(f"id DIV {longest} AS part", f"int(id % {longest}) AS example")
+    return numbered.where(f"example < {literal(list(sizes))}[int(part)]")
 
 
 @lru_cache(maxsize=32)

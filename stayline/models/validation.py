@@ -4,15 +4,16 @@ Every fit is a distributed Spark job. Independent fits run side by side, so that
 left idle while one of them waits between its passes.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from stayline.functions.chance import uniform
 from stayline.functions.sql import literal, named, quote
-from stayline.models.learners import PREDICTED_CLASS, BoostedTrees, Classifier, Learner, settle
+from stayline.models.learners import FEWEST_PARTITIONS, PREDICTED_CLASS, BoostedTrees, Classifier, Learner, settle
 from stayline.models.rebalancing import Rebalancing, unchanged
 from stayline.operators import metrics
 from stayline.operators.curves import roc_area
@@ -77,8 +78,10 @@ class Folds:
 
     def score_held_out(self, fold: int, learner: Learner) -> DataFrame:
         """A fold's rows with ``prob_churn`` from a model fitted on the other folds."""
-        held_out = self.examples.where(f"fold = {fold}")
-        return materialize(self.fit_without(fold, learner).score(held_out).drop("features"))
+        # Every task loads the model, so the fold's small shares of the partitions are joined into full ones.
+        tasks = max(FEWEST_PARTITIONS, math.ceil(self.examples.rdd.getNumPartitions() / len(self.training)))
+        held_out = self.examples.where(f"fold = {fold}").coalesce(tasks)
+        return materialize(self.fit_without(fold, learner).score_in_bulk(held_out).drop("features"))
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,14 +122,9 @@ def out_of_fold(folds: Folds, learner: Learner) -> DataFrame:
 def compare_learners(folds: Folds, learners: Mapping[str, Learner]) -> DataFrame:
     """Per learner and fold: confusion counts and six measures. ``learner_rank`` goes by mean accuracy."""
     spark = folds.examples.sparkSession
-    concurrent_map(spark, folds.fit_all, learners.values())
+    scores = concurrent_map(spark, partial(out_of_fold, folds), learners.values())
+    scored = union_all([own.selectExpr("*", f"{literal(name)} AS learner") for name, own in zip(learners, scores)])
     trials = [(name, fold) for name in learners for fold in folds.numbers]
-
-    def run(trial: tuple[str, int]) -> DataFrame:
-        name, fold = trial
-        return folds.score_held_out(fold, learners[name]).selectExpr("*", f"{literal(name)} AS learner")
-
-    scored = union_all(concurrent_map(spark, run, trials))
     grid = quality_grid(scored, small_table(spark, trials, {"learner": "string", "fold": "int"}))
     mean = "avg(cast(accuracy AS decimal(16, 14))) OVER (PARTITION BY learner) AS mean_accuracy"
     rank = "dense_rank() OVER (PARTITION BY fold ORDER BY bround(mean_accuracy, 12) DESC, learner) AS learner_rank"

@@ -5,9 +5,10 @@ import uuid
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from stayline.models import forests
+from stayline.models import forests, spark_trees
 from stayline.models.learners import ExtraTrees, RandomForest
 from stayline.models.rebalancing import by_weights, unchanged
+from stayline.models.validation import Folds, out_of_fold
 from stayline.runtime import materialize
 
 # Among them are a copy and a mirror image, whose splits tie, a constant, and rare outliers on either side.
@@ -65,6 +66,23 @@ def test_partitions_of_one_example_lose_nothing(spark, examples, learner, monkey
     assert found == scores(learner.fit(uneven), examples)
 
 
+@pytest.mark.parametrize("learner", [RandomForest(12, 8), ExtraTrees(7, 6, trees_per_draw=3)])
+def test_held_out_rows_get_the_models_scores_without_building_it(examples, learner, monkeypatch):
+    dealt = examples.selectExpr("*", "id % 3 AS fold")
+    folds = Folds(dealt, [by_weights(dealt.where(f"fold != {fold}")) for fold in range(3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(spark_trees, "assembled_forest", lambda *_: pytest.fail("validation built a Spark model"))
+        found = out_of_fold(folds, learner).select("id", "prob_churn").collect()
+    scored = (folds.fit_without(fold, learner).score(dealt.where(f"fold = {fold}")) for fold in folds.numbers)
+    assert sorted(found) == sorted(row for own in scored for row in own.select("id", "prob_churn").collect())
+
+
+def test_a_partitions_bootstrap_draws_are_never_held_as_rows_all_at_once(spark):
+    estimator = RandomForest()._estimator()
+    small, beyond_memory = (spark_trees.bootstrap_draws(spark, estimator, [size]).take(50) for size in (10, 2_000_000))
+    assert len(small) == 50 and beyond_memory == small
+
+
 def test_more_groups_of_extra_trees_add_one_sample_each_and_no_pass(spark, examples):
     few, many = (jobs_of(spark, lambda: ExtraTrees(trees, 4).fit(examples.select("*"))) for trees in (10, 40))
     assert many - few == 3
